@@ -1,0 +1,67 @@
+"""Exactly-once upserts of micro-batches into a stored table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from seatledger.functions.sql import is_in
+from seatledger.sources.store import TableStore
+
+
+class KeyedTable:
+    """A stored table spread over hash buckets of its key; a batch rewrites only the buckets that it touches.
+
+    The table is the stream's whole state, so no row is ever too late. Each commit records its batch number,
+    which makes a batch that is delivered again after a restart a no-op. The number of buckets is fixed by the
+    first commit.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: Sequence[str], buckets: int | None = None):
+        self.store, self.name, self.key = store, name, list(key)
+        stored = store.current(name)
+        self.buckets = stored.label["buckets"] if stored else buckets or store.spark.sparkContext.defaultParallelism
+
+    def has_batch(self, batch_id: int) -> bool:
+        stored = self.store.current(self.name)
+        return stored is not None and stored.label["batch"] >= batch_id
+
+    def rows(self, like: DataFrame) -> DataFrame:
+        """The stored rows; before the first batch, none with the columns of ``like``."""
+        return self._stored(like).drop("bucket")
+
+    def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets of the changed keys by ``merge(their stored rows, changes)``.
+
+        The changes are read twice, so they should be a plain scan.
+        """
+        touched = [row.bucket for row in self._bucketed(changes).select("bucket").distinct().collect()]
+        before = self._stored(changes).where(is_in("bucket", touched)).drop("bucket")
+        draft = self.store.draft(self.name, self._bucketed(merge(before, changes)), partition_by="bucket")
+        version = self.store.overwriting_partitions(draft, emptied=[f"bucket={bucket}" for bucket in touched])
+        self.store.commit(version, {"batch": batch_id, "buckets": self.buckets})
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        return self.store.read(self.name, self._bucketed(like).schema)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.key)}), {self.buckets}) AS bucket")
+
+
+def start(
+    stream: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery:
+    """Feed ``apply`` each batch that ``table`` lacks, resuming from a checkpoint kept beside the table.
+
+    With ``every``, such as '1 minute', the query keeps running; otherwise it stops once it has caught up.
+    """
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", table.store.path(f"{table.name}_checkpoint"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(apply_once).start()
