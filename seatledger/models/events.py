@@ -89,12 +89,17 @@ def unified_events(catalog: DataFrame, venues: DataFrame, instructors: DataFrame
 def schedule(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each event's start and end as instants, and its place in the calendar. Bad input never raises."""
     known = is_in("stated_zone", known_zones(events.sparkSession))
-    zoned = events.selectExpr("*", f"IF({known}, stated_zone, {literal(settings.business_zone)}) AS time_zone")
+    zoned = events.selectExpr(
+        "*",
+        f"IF({known}, stated_zone, {literal(settings.business_zone)}) AS time_zone",
+        # Only the shop has local times to fall back on.
+        "IF(event_source = 'cms', event_date, NULL) AS local_date",
+    )
     return zoned.selectExpr(
         "event_key",
         "time_zone",
-        f"coalesce(stated_start_at, {local_instant('event_date', 'start_time', 'time_zone')}) AS start_at",
-        f"coalesce(stated_end_at, {local_instant('event_date', 'end_time', 'time_zone')}) AS end_at",
+        f"coalesce(stated_start_at, {local_instant('local_date', 'start_time', 'time_zone')}) AS start_at",
+        f"coalesce(stated_end_at, {local_instant('local_date', 'end_time', 'time_zone')}) AS end_at",
         "CAST(hour(from_utc_timestamp(start_at, time_zone)) AS BIGINT) AS start_hour_local",
         "date_format(event_date, 'EEEE') AS weekday",
         f"{IS_WEEKEND} AS is_weekend",

@@ -1 +1,96 @@
-"""A model of the seats that a class sells."""
+"""A model of the seats that a class sells: the mean, plus one effect for each of its factors.
+
+The effects are fitted by ridge regression, so a venue or instructor seen only a few times counts for little
+and an unseen one for nothing. They live in a table rather than a vector, which lets the number of venues grow
+with the data, and all sums are exact, so the same input always gives the same predictions.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from seatledger.functions.amounts import total
+from seatledger.functions.sql import literal
+from seatledger.operators.relational import aggregate, attach, small_table
+from seatledger.runtime import materialize
+
+CATEGORICAL_FACTORS = ("market", "venue_key", "instructor_key", "weekday", "start_hour_local", "event_month")
+NUMERIC_FACTORS = {"ticket_price": "ticket_price", "capacity": "ln(capacity)"}
+
+_EFFECT = ("factor", "level")
+_CLASS = ("event_key", "split", "seats_sold")
+# All effects move at once; this is the largest step that cannot overshoot however alike the factors are.
+_STEP = 2 / (len(CATEGORICAL_FACTORS) + len(NUMERIC_FACTORS))
+
+
+@dataclass(frozen=True)
+class DemandModel:
+    """A prediction per class, the mean absolute errors per split, and each factor's mean effect in seats."""
+
+    predictions: DataFrame
+    errors: DataFrame
+    influence: DataFrame
+
+
+def fit(segments: DataFrame, first_test_year: int = 2026, passes: int = 4, shrinkage: float = 3.0) -> DemandModel:
+    """Fit on the public classes before ``first_test_year`` and predict all public classes."""
+    split = f"IF(event_year < {first_test_year}, 'train', 'test') AS split"
+    classes = materialize(segments.where("is_public").selectExpr("*", split), "public_classes")
+    moments = _moments(classes.where("split = 'train'"), {"seats_sold": "seats_sold", **NUMERIC_FACTORS})
+    baseline = literal(moments["seats_sold"][0])
+    terms = _terms(classes, moments)
+
+    effects = small_table(segments.sparkSession, [], "factor string, level string, effect double")
+    for _ in range(passes):
+        fitted = _with_effects(terms.where("split = 'train'"), effects)
+        effects = materialize(_improved_effects(fitted, baseline, shrinkage), "effects")
+
+    scored = _with_effects(terms, effects)
+    predictions = aggregate(scored, _CLASS, f"greatest({baseline} + {total('x * effect')}, 0) AS predicted_seats")
+    errors = aggregate(
+        predictions,
+        ["split"],
+        "count(*) AS classes",
+        "avg(abs(seats_sold - predicted_seats)) AS model_error",
+        f"avg(abs(seats_sold - {baseline})) AS baseline_error",
+    )
+    return DemandModel(predictions, errors, aggregate(scored, ["factor"], "avg(abs(x * effect)) AS mean_effect_seats"))
+
+
+def _moments(rows: DataFrame, values: dict[str, str]) -> dict[str, tuple[float, float]]:
+    """The mean and standard deviation of each value; 0 and 1 where the rows do not determine them."""
+    means = (
+        f"coalesce(try_divide({total(f'pow({value}, {power})')}, count({value})), 0D)"
+        for value in values.values()
+        for power in (1, 2)
+    )
+    figures = aggregate(rows, [], *means).first()
+    return {
+        name: (mean, math.sqrt(square - mean**2) if square - mean**2 > 1e-9 else 1.0)
+        for name, mean, square in zip(values, figures[::2], figures[1::2], strict=True)
+    }
+
+
+def _terms(classes: DataFrame, moments: dict[str, tuple[float, float]]) -> DataFrame:
+    """One row per class and factor: the ``level`` whose effect applies, and ``x``, how strongly."""
+    terms = [f"'{name}', coalesce(concat('=', {name}), 'unknown'), 1D" for name in CATEGORICAL_FACTORS]
+    for name, value in NUMERIC_FACTORS.items():
+        mean, deviation = map(literal, moments[name])
+        terms.append(f"'{name}', 'slope', coalesce(({value} - {mean}) / {deviation}, 0D)")
+    return classes.selectExpr(*_CLASS, f"stack({len(terms)}, {', '.join(terms)}) AS (factor, level, x)")
+
+
+def _with_effects(terms: DataFrame, effects: DataFrame) -> DataFrame:
+    return attach(terms, effects, _EFFECT).fillna({"effect": 0.0})
+
+
+def _improved_effects(fitted: DataFrame, baseline: str, shrinkage: float) -> DataFrame:
+    """Move each effect a step towards the value that would be best if all the others stayed."""
+    explained = "sum(CAST(x * effect AS DECIMAL(28, 12))) OVER (PARTITION BY event_key)"
+    residuals = fitted.selectExpr("*", f"seats_sold - {baseline} - {explained} AS residual")
+    best_change = f"({total('x * residual')} - {shrinkage} * effect) / ({total('x * x')} + {shrinkage})"
+    moved = aggregate(residuals, [*_EFFECT, "effect"], f"effect + {literal(_STEP)} * {best_change} AS improved")
+    return moved.selectExpr(*_EFFECT, "improved AS effect")
