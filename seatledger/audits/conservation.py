@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.amounts import agree, money, rounded, tally, total
 from seatledger.models.economics import PURCHASE_ORDER_KEY, SEAT_AMOUNTS
-from seatledger.models.orders import AMOUNT_COLLECTED
+from seatledger.models.orders import AMOUNT_COLLECTED, PAID_IN_SHOP
+from seatledger.operators.ranking import crosswalk
 from seatledger.operators.relational import aggregate, attach, labelled, side_by_side, small_table, stack
+from seatledger.staging import archive
 
 _CURRENT, _LEGACY = "era = 'current'", "era = 'legacy'"
 # Per measure: the orders it applies to, the sum over their lines, and the order-level amount it must equal.
@@ -55,6 +57,27 @@ def order_money_summary(compared: DataFrame) -> DataFrame:
     return side_by_side(["measure"], measures, figures)
 
 
+def payment_agreement(totals: DataFrame, opinion: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Per order that a succeeded charge names: its matched totals against the processor's own figures.
+
+    An order number stands for the paid shop order that has it.
+    """
+    paid = shop_orders.where(PAID_IN_SHOP).selectExpr("order_number AS number", "order_key")
+    named = opinion.selectExpr("*", "IF(ref_kind = 'order_number', order_ref, NULL) AS number")
+    stated = attach(named, crosswalk(paid, "number", "order_key"), "number").selectExpr(
+        "ref_kind",
+        "order_ref",
+        f"IF(ref_kind = 'legacy_id', {archive.order_key('order_ref')}, order_key) AS order_key",
+        "fees AS stated_fees",
+        "refunded AS stated_refunded",
+    )
+    matched = totals.selectExpr("order_key", "fees AS matched_fees", "refunded AS matched_refunded")
+    passed = f"({agree('stated_fees', 'matched_fees')} AND {agree('stated_refunded', 'matched_refunded')}) IS TRUE"
+    return attach(stated, matched, "order_key").selectExpr(
+        *stated.columns, "matched_fees", "matched_refunded", f"{passed} AS passed"
+    )
+
+
 def transfer_balance(economics: DataFrame, holds: DataFrame, archive_lines: DataFrame, lines: DataFrame) -> DataFrame:
     """Per root order, its seats and money before transfers (``lines`` with their deductions) and after."""
     roots = holds.where("root_order_key IS NOT NULL").select("root_order_key").distinct()

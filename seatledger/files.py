@@ -48,5 +48,8 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(self.path(name))
 
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path(self.root), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

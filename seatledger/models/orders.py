@@ -14,8 +14,8 @@ from seatledger.staging.shop import IMPORTED_ORDER, OWN_ORDER, PAID_STATUSES
 
 # What a shop order's lines must add up to: the gift card paid the part that the total leaves out.
 AMOUNT_COLLECTED = "coalesce(gross_revenue, 0) + coalesce(gift_card_applied, 0)"
+PAID_IN_SHOP = f"{OWN_ORDER} AND {is_in('status', PAID_STATUSES)}"
 
-_PAID_IN_SHOP = f"{OWN_ORDER} AND {is_in('status', PAID_STATUSES)}"
 _PURCHASED_AT = "coalesce(paid_at, created_at)"
 _ORDER_ERA = f"IF({IMPORTED_ORDER}, 'legacy', 'current') AS era"
 
@@ -26,7 +26,7 @@ def paid_in_shop(orders: DataFrame, items: DataFrame, refunds: DataFrame) -> Dat
         items, ["order_key"], "count_if(item_type = 'ticket') AS seats", "count_if(item_type = 'giftCard') AS gifts"
     )
     refunded = aggregate(refunds.where("status = 'Succeeded'"), ["order_key"], f"{total('amount')} AS refunds")
-    joined = orders.where(_PAID_IN_SHOP).join(contents, "order_key", "left").join(refunded, "order_key", "left")
+    joined = orders.where(PAID_IN_SHOP).join(contents, "order_key", "left").join(refunded, "order_key", "left")
     order_type = first_match({"ticket": "seats > 0", "gift_card": "gifts > 0"}, "other")
     return joined.selectExpr(
         "*", "'current' AS era", f"{order_type} AS order_type", "coalesce(refunds, 0) AS refunded"
@@ -106,7 +106,7 @@ def order_items(
 
 def ticket_facts(tickets: DataFrame, shop_orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every ticket with its order's era and, if that order was paid in the shop, its business date."""
-    paid_on = f"IF({_PAID_IN_SHOP}, {business_date(_PURCHASED_AT, settings)}, NULL) AS business_date"
+    paid_on = f"IF({PAID_IN_SHOP}, {business_date(_PURCHASED_AT, settings)}, NULL) AS business_date"
     return attach(tickets, shop_orders.selectExpr("order_key", "source", paid_on), "order_key").selectExpr(
         "ticket_key", "order_key", "event_key", "status", "transferred_from_ticket_key", _ORDER_ERA, "business_date"
     )

@@ -13,10 +13,10 @@ def text_struct(members: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"`{member}`: string" for member in members) + ">"
 
 
-def _parsed_list(text: str, members: Iterable[str]) -> str:
-    # The parser stops after the first value; inside brackets, trailing garbage is an error.
-    schema = literal(f"array<{text_struct(members)}>")
-    return f"from_json(concat('[', {text}, ']'), {schema}, map('allowSingleQuotes', 'false'))"
+def json_values(text: str, schema: str, mode: str = "PERMISSIVE") -> str:
+    """The values in a text, as an array. On its own the parser would ignore all that follows the first one."""
+    options = f"map('allowSingleQuotes', 'false', 'mode', '{mode}')"
+    return f"from_json(concat('[', {text}, ']'), {literal(f'array<{schema}>')}, {options})"
 
 
 def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str) -> DataFrame:
@@ -25,5 +25,5 @@ def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str) -
     Members are read as text (nested values as their JSON), so one of the wrong type spoils no other. The
     value passes through a generator, which keeps later filters from each parsing the text again.
     """
-    parsed = rows.selectExpr("*", f"explode(array({_parsed_list(text, members)})) AS _values")
+    parsed = rows.selectExpr("*", f"explode(array({json_values(text, text_struct(members))})) AS _values")
     return parsed.selectExpr("* EXCEPT (_values)", f"IF(size(_values) = 1, _values[0], NULL) AS {name}")

@@ -115,21 +115,15 @@ def publications(settings: Settings) -> dict[str, Publication]:
     }
 
 
-def shop_checks(settings: Settings) -> dict[str, Definition]:
-    """Checks of the values that the shop delivers."""
-    return {
-        "shop.column_rules": view(lambda verdicts: verdicts.where("failed"), "column_verdicts"),
-        "shop.payloads_are_objects": view(sources.unreadable_payloads, "shop_log", settings=settings),
-    }
-
-
-def feed_checks(settings: Settings) -> dict[str, Definition]:
-    """Checks that the feeds are still arriving and that no address got into the payment log."""
+def source_checks(settings: Settings) -> dict[str, Definition]:
+    """Checks that the feeds still arrive, that the shop's values are valid and that no address got stored."""
 
     def stale(*feeds: DataFrame) -> DataFrame:
         return sources.source_freshness(*feeds, settings).where("stale")
 
     return {
         "feeds.fresh": view(stale, "web_sessions", "shop_log", "search_rows"),
+        "shop.column_rules": view(lambda verdicts: verdicts.where("failed"), "column_verdicts"),
+        "shop.payloads_are_objects": view(sources.unreadable_payloads, "shop_log", settings=settings),
         "payments.anonymous": view(sources.logged_addresses, "payment_log"),
     }

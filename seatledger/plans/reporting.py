@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from seatledger.audits import pins
 from seatledger.plans.lineage import Definitions, building_on
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
 from seatledger.plans.scheduled import DAILY_TABLES
+from seatledger.plans.warehouse import view
 from seatledger.run import Run
 
 # The tables that each report consists of.
@@ -24,7 +28,22 @@ REPORTS = {
 
 def write_report(run: Run, definitions: Definitions, report: str) -> None:
     """Publish a report's tables. The brief quotes the KPI mart, so it publishes that first if there is none."""
+    mart = ["daily_kpis"] if report == "brief" and run.store.current("daily_kpis") is None else []
+    tables = select_publications(run.settings, [*mart, *REPORTS[report]])
+    publish_tables(run, _on_published(run, definitions), tables)
+
+
+def check_pins(run: Run, definitions: Definitions, pinned: DataFrame) -> None:
+    """Log, as the check ``figures.pinned``, the pins that the tables miss or no longer meet."""
+
+    def broken(*tables: DataFrame) -> DataFrame:
+        return pins.compare_pins(pinned, pins.built_figures(*tables)).where("verdict != 'ok'")
+
+    check = view(broken, "paid_orders", "bookings", "pace_milestones")
+    model = _on_published(run, definitions | {"figures.pinned": check})
+    publish_tables(run, model, {}, checks={"figures.pinned": model["figures.pinned"]})
+
+
+def _on_published(run: Run, definitions: Definitions) -> Definitions:
     published = {name for name in DAILY_TABLES if run.store.current(name)}
-    model = building_on(definitions | already_published(run.store, published), published)
-    mart = ["daily_kpis"] if report == "brief" and "daily_kpis" not in published else []
-    publish_tables(run, model, select_publications(run.settings, [*mart, *REPORTS[report]]))
+    return building_on(definitions | already_published(run.store, published), published)

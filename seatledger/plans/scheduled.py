@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from seatledger.operators.relational import aggregate, labelled
 from seatledger.plans.lineage import Definitions
-from seatledger.plans.publications import Publication, feed_checks, shop_checks
+from seatledger.plans.publications import Publication, source_checks
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
 from seatledger.plans.warehouse import Definition, view
 from seatledger.run import Run
@@ -20,6 +20,7 @@ from seatledger.settings import Settings
 from seatledger.sources import payment_loader, search_loader, shop_loader, spend_loader
 from seatledger.sources.raw_log import read_raw
 from seatledger.sources.store import TableStore, Version
+from seatledger.staging.shop import DIMENSIONS, KEY_FIELDS
 from seatledger.streaming import lookback
 
 # What a change in the shop must show in within the hour.
@@ -54,18 +55,25 @@ DAILY_TABLES = (
 )
 
 
-def run_daily(run: Run, definitions: Definitions, full: bool = False, tables: Sequence[str] = DAILY_TABLES) -> None:
+def run_daily(
+    run: Run,
+    definitions: Definitions,
+    full: bool = False,
+    tables: Sequence[str] = DAILY_TABLES,
+    shop_export: str | None = None,
+) -> None:
     """Load all four sources and publish ``tables``; ``definitions`` is the lineage over the landed data.
 
     Loads continue from their watermarks and the clickstream tables from their last build. On empty storage,
     or with ``full``, all history is read. A source that fails to load is built from what its log already holds.
+    The shop is loaded from the JSON pages in ``shop_export`` if that is given, else from its landed change log.
     """
 
     def landed(name: str) -> DataFrame:
         return definitions[name].build()
 
     loads = {
-        "load.shop": lambda: shop_loader.load_changes(run, landed("shop_log"), full),
+        "load.shop": lambda: _load_shop(run, definitions, shop_export, full, reload=DIMENSIONS),
         "load.payments": lambda: payment_loader.load_payments(run, landed("payment_objects"), full, backfill_new=True),
         "load.search": lambda: search_loader.load_landed_search(run, landed("search_rows"), full),
         "load.spend": lambda: spend_loader.load_spend(run, landed("spend_files")),
@@ -76,12 +84,12 @@ def run_daily(run: Run, definitions: Definitions, full: bool = False, tables: Se
     targets = select_publications(run.settings, tables)
     for name in set(CLICKSTREAM_TABLES) & set(tables):
         model[name], targets[name] = _continued(run, name, model[name], targets[name], full)
-    publish_tables(run, model, targets, checks=shop_checks(run.settings) | feed_checks(run.settings))
+    publish_tables(run, model, targets, checks=source_checks(run.settings))
 
 
-def run_hourly(run: Run, definitions: Definitions) -> None:
+def run_hourly(run: Run, definitions: Definitions, shop_export: str | None = None) -> None:
     """Load the shop's changes and republish what depends on them. No hit is read and no other source loaded."""
-    run.attempt("load.shop", lambda: shop_loader.load_changes(run, definitions["shop_log"].build()))
+    run.attempt("load.shop", lambda: _load_shop(run, definitions, shop_export))
     model = definitions | _raw_logs(run.store) | already_published(run.store, CLICKSTREAM_TABLES)
     publish_tables(run, model, select_publications(run.settings, HOURLY_TABLES))
 
@@ -92,6 +100,14 @@ def row_counts(store: TableStore, tables: Sequence[str] = DAILY_TABLES) -> DataF
     return labelled("table_name", dict(zip(tables, counts, strict=True)))
 
 
+def _load_shop(
+    run: Run, definitions: Definitions, export: str | None, full: bool = False, reload: Sequence[str] = ()
+) -> int:
+    if export is None:
+        return shop_loader.load_changes(run, definitions["shop_log"].build(), full)
+    return shop_loader.load_export(run, export, KEY_FIELDS if full else reload)
+
+
 def _raw_logs(store: TableStore) -> Definitions:
     """Definitions that start the model from the raw logs instead of the landed data."""
     return {

@@ -144,3 +144,9 @@ def audit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_second_opinion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's charges, refunds and fees from the processor's objects alone."""
     return second_opinion.payment_second_opinion(derive(spark, data_dir, "payment_objects"))
+
+
+def audit_second_opinion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's fees and refunds from order matching beside those from the processor's objects alone."""
+    objects, totals, shop_orders = derive_all(spark, data_dir, "payment_objects", "order_payment_totals", "shop_orders")
+    return conservation.payment_agreement(totals, second_opinion.payment_second_opinion(objects), shop_orders)

@@ -43,6 +43,11 @@ def ad_spend_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, data_dir, "ad_spend_allocation", "unallocated_ad_spend")
 
 
+def unallocated_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend on days and in metros where no event sold a seat."""
+    return derive(spark, data_dir, "unallocated_ad_spend")
+
+
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the KPI mart: traffic, orders and money by date, era, channel and metro."""
     return publish(spark, data_dir, "daily_kpis")

@@ -53,6 +53,11 @@ def stage_payment_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(spark, data_dir, "payment_refunds")
 
 
+def stage_legacy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest copy of every archive order, with its account and parent where it has them."""
+    return derive(spark, data_dir, "archive_orders")
+
+
 def stage_legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's order lines, each once, with the kind of its product."""
     return derive(spark, data_dir, "archive_lines")

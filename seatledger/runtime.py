@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,6 +27,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_open_scopes: list[list[str]] = []
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings that the library's results and skew handling rely on."""
@@ -56,9 +61,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    for scope in _open_scopes:
+        scope.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit the folders that ``materialize`` made meanwhile; DataFrames that scan them stop working."""
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for path in made:
+            Folder(spark, path).remove()
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an action for each of a few items at once, so that independent Spark jobs share the cluster."""
     items = list(items)

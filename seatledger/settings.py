@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class Settings:
     social_connector_enabled: bool = True
     social_account: str = "act_own"
 
-    # Checks named here hold a table back when they find anything; all others only warn.
+    # Checks named here, as `check` or `table.check`, hold their table back; all others only warn.
     blocking_checks: frozenset[str] = frozenset({"unique_key"})
 
     coverage: CoverageRules = field(default_factory=CoverageRules)
@@ -74,3 +76,12 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def read_settings(path: str) -> Settings:
+    """Settings from a TOML file whose keys are the field names, with a ``[coverage]`` table for those rules."""
+    values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    for name, value in values.items():
+        if isinstance(value, list):
+            values[name] = type(getattr(DEFAULTS, name))(value)
+    return Settings(**{**values, "coverage": CoverageRules(**values.get("coverage", {}))})

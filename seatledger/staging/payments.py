@@ -144,7 +144,8 @@ def _reduced_members(already_clean: bool) -> dict[str, str]:
     kept = {key: f"IF(contains(metadata.{key}, '@'), NULL, metadata.{key})" for key in sorted(METADATA_KEYS)}
     members = {"metadata": _struct(kept)}
     for member in ("charge", "payment_intent"):
-        members[member] = f"coalesce({_scalar(f'subject.{member}')}, get_json_object(subject.{member}, '$.id'))"
+        expanded_id = f"get_json_object({_if_object(f'subject.{member}')}, '$.id')"
+        members[member] = f"coalesce({_scalar(f'subject.{member}')}, {_scalar(expanded_id)})"
     if not already_clean:
         members["order_ref"] = extract("subject.description", _ORDER_REF)
         members["customer_hash"] = email_hash(
