@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.operators.forest import with_top_ancestor
-from seatledger.operators.relational import aggregate, attach, stack
+from seatledger.operators.relational import aggregate, attach
 from seatledger.operators.running import match_in_order, running_totals
-from seatledger.runtime import materialize
 from seatledger.settings import DEFAULTS, Settings
 
 
@@ -53,21 +52,25 @@ def seat_holds(roots: DataFrame, archive_lines: DataFrame) -> DataFrame:
     bought = aggregate(tickets, ["order_key AS root_order_key"], "sum(seats) AS seats_bought")
     moved_on = roots.selectExpr("parent_order_key AS order_key", "root_order_key", "true AS moved_on").distinct()
     orders = attach(roots.join(moved_on, ["order_key", "root_order_key"], "left"), bought, "root_order_key")
-    lines = materialize(attach(tickets, orders, "order_key", "inner"), "transfer_lines")
-
-    contends = "root_order_key IS NOT NULL AND moved_on IS NULL"
+    lines = attach(tickets, orders, "order_key", "inner").selectExpr(
+        "*", "root_order_key IS NOT NULL AND moved_on IS NULL AS contends"
+    )
     ranked = running_totals(
-        lines.where(contends),
-        ["root_order_key"],
+        lines,
+        ["root_order_key", "contends"],
         [F.desc("transferred_at"), F.desc("order_id"), "order_item_key"],
         {"lines_ahead": "1", "seats_ahead": "seats"},
     )
     held = "IF(seats_bought IS NULL, seats, greatest(least(seats_bought - seats_ahead, seats), 0))"
-    kept = ("order_item_key", "order_key", "root_order_key", "depth", "transferred_at", "seats")
-    return stack(
-        ranked.selectExpr(*kept, "lines_ahead + 1 AS hold_rank", f"{held} AS seats_held"),
-        lines.where(f"NOT ({contends})").selectExpr(*kept, "0L AS seats_held"),
-    ).selectExpr("*", "root_order_key IS NOT NULL AND seats_held = 0 AS is_superseded")
+    return ranked.selectExpr(
+        *tickets.columns,
+        "root_order_key",
+        "depth",
+        "transferred_at",
+        "IF(contends, lines_ahead + 1, NULL) AS hold_rank",
+        f"IF(contends, {held}, 0) AS seats_held",
+        "root_order_key IS NOT NULL AND seats_held = 0 AS is_superseded",
+    )
 
 
 def seat_transfers(holds: DataFrame, items: DataFrame) -> DataFrame:

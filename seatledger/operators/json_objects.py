@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from seatledger.functions.sql import literal
 
 
-def text_struct(members: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"`{member}`: string" for member in members) + ">"
+def text_struct(members: Iterable[str], **nested: str) -> str:
+    """The schema of an object whose members are all read as text, but for those with a schema of their own."""
+    types = dict.fromkeys(members, "string") | nested
+    return "struct<" + ", ".join(f"`{member}`: {data_type}" for member, data_type in types.items()) + ">"
 
 
 def json_values(text: str, schema: str, mode: str = "PERMISSIVE") -> str:
@@ -19,11 +21,11 @@ def json_values(text: str, schema: str, mode: str = "PERMISSIVE") -> str:
     return f"from_json(concat('[', {text}, ']'), {literal(f'array<{schema}>')}, {options})"
 
 
-def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str) -> DataFrame:
+def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str, **nested: str) -> DataFrame:
     """Add a struct of the given members of a JSON object; it is null where the text is no JSON object.
 
-    Members are read as text (nested values as their JSON), so one of the wrong type spoils no other. The
+    Members are read as text, so one of the wrong type spoils no other; see ``text_struct`` for ``nested``. The
     value passes through a generator, which keeps later filters from each parsing the text again.
     """
-    parsed = rows.selectExpr("*", f"explode(array({json_values(text, text_struct(members))})) AS _values")
+    parsed = rows.selectExpr("*", f"explode(array({json_values(text, text_struct(members, **nested))})) AS _values")
     return parsed.selectExpr("* EXCEPT (_values)", f"IF(size(_values) = 1, _values[0], NULL) AS {name}")

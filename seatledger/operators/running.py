@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from seatledger.operators.relational import aggregate, attach
 from seatledger.runtime import materialize
 
+_SLICE = ["_group", "_slice"]
+
 
 def running_totals(
     rows: DataFrame,
@@ -27,18 +29,19 @@ def running_totals(
     numbered = rows.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
     numbered = numbered.selectExpr("*", "monotonically_increasing_id() AS _row")
     # Range boundaries are sampled, so the numbering is stored for both of its readers to agree.
-    sliced = materialize(numbered, "ordered").selectExpr("*", f"_row DIV {slice_rows} AS _slice")
-
-    keys = ", ".join(group)
+    sliced = materialize(numbered, "ordered").selectExpr(
+        "*", f"struct({', '.join(group)}) AS _group", f"_row DIV {slice_rows} AS _slice"
+    )
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_slice = f"OVER (PARTITION BY {keys}, _slice ORDER BY _row {earlier})"
-    in_group = f"OVER (PARTITION BY {keys} ORDER BY _slice {earlier})"
+    in_slice = f"OVER (PARTITION BY _group, _slice ORDER BY _row {earlier})"
+    in_group = f"OVER (PARTITION BY _group ORDER BY _slice {earlier})"
 
     own = sliced.selectExpr("*", *(f"sum({count}) {in_slice} AS _own_{name}" for name, count in counts.items()))
-    slices = aggregate(sliced, [*group, "_slice"], *(f"sum({count}) AS {name}" for name, count in counts.items()))
-    carried = slices.selectExpr(*group, "_slice", *(f"sum({name}) {in_group} AS _carried_{name}" for name in counts))
+    slices = aggregate(sliced, _SLICE, *(f"sum({count}) AS {name}" for name, count in counts.items()))
+    carried = slices.selectExpr(*_SLICE, *(f"sum({name}) {in_group} AS _carried_{name}" for name in counts))
+    # Only a group that continues from the slice before carries anything: one row per slice at most.
     carried = carried.dropna(subset=[f"_carried_{name}" for name in counts])
-    return own.join(carried, [*group, "_slice"], "left").selectExpr(
+    return own.join(carried, _SLICE, "left").selectExpr(
         *rows.columns, *(f"coalesce(_own_{name}, 0) + coalesce(_carried_{name}, 0) AS {name}" for name in counts)
     )
 

@@ -18,15 +18,23 @@ WITH history AS (
     ANTI JOIN fully_moved_lines USING (order_item_key)
     LEFT JOIN unified_events USING (event_key)
     WHERE booking_kind <> 'transfer_superseded'
+), worth AS (
+    SELECT customer_hash, count(DISTINCT event_key) AS classes, sum(net_seats)::BIGINT AS seats,
+           sum(realized_revenue - refunded_amount - disputed_amount) AS revenue, sum(platform_share) AS share
+    FROM attended
+    GROUP BY customer_hash
+), homes AS (
+    SELECT customer_hash, metro_key AS home_metro_key
+    FROM attended
+    WHERE metro_key IS NOT NULL
+    GROUP BY customer_hash, metro_key
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_hash ORDER BY count(*) DESC, max(purchase_date) DESC, metro_key
+    ) = 1
 )
-SELECT history.*, worth.*,
-       (SELECT metro_key FROM attended a WHERE a.customer_hash = history.customer_hash AND metro_key IS NOT NULL
-        GROUP BY metro_key ORDER BY count(*) DESC, max(purchase_date) DESC, metro_key LIMIT 1) AS home_metro_key
-FROM history,
-LATERAL (
-    SELECT count(DISTINCT event_key) AS lifetime_events, coalesce(sum(net_seats), 0)::BIGINT AS lifetime_seats,
-           round(coalesce(sum(realized_revenue - refunded_amount - disputed_amount), 0), 6) AS lifetime_net_revenue,
-           round(coalesce(sum(platform_share), 0), 6) AS lifetime_platform_share
-    FROM attended a
-    WHERE a.customer_hash = history.customer_hash
-) worth
+SELECT history.*, coalesce(classes, 0) AS lifetime_events, coalesce(seats, 0) AS lifetime_seats,
+       round(coalesce(revenue, 0), 6) AS lifetime_net_revenue, round(coalesce(share, 0), 6) AS lifetime_platform_share,
+       home_metro_key
+FROM history
+LEFT JOIN worth USING (customer_hash)
+LEFT JOIN homes USING (customer_hash)

@@ -1,12 +1,13 @@
 -- Succeeded charges per order number and archive order id.
 WITH transactions AS (
     SELECT object_id, created, j->>'type' AS type, try_cast(j->>'fee' AS BIGINT) AS fee, j->'source' AS s,
-           coalesce(s->>'id', j->>'source') AS source_id, coalesce(s->>'$.charge.id', s->>'charge') AS refunded_id
+           if(json_type(s) = 'VARCHAR', j->>'source', s->>'id') AS source_id,
+           coalesce(s->>'$.charge.id', s->>'charge') AS refunded_id
     FROM current_payment_objects
     WHERE entity = 'balance_transactions'
 ), shown AS (
     SELECT source_id, s FROM transactions
-    WHERE (s->>'object') = 'charge'
+    WHERE (s->>'object') = 'charge' AND source_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY created, object_id) = 1
 ), succeeded AS (
     SELECT s, unnest(['order_number', 'legacy_id']) AS ref_kind,

@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
     # Hot join keys are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A JSON member of an unexpected shape is null and leaves the other members readable.
+    "spark.sql.json.enablePartialResults": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

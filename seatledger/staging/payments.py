@@ -50,6 +50,8 @@ _PERSONAL_MEMBERS = ("description", "billing_details", "receipt_email")
 _PERSONAL_METADATA = ("customer_email", "Customer Email")
 _ORDER_REF = "Order #?([0-9]+)"
 
+_TXN_MEMBERS = sorted(COMMON_MEMBERS + TRANSACTION_MEMBERS)
+_SUBJECT_MEMBERS = sorted(set(COMMON_MEMBERS).union(*KIND_MEMBERS.values()))
 _INTEGERS = {"amount", "amount_captured", "amount_refunded", "arrival_date", "available_on", "created", "fee", "net"}
 _BOOLEANS = {"paid", "refunded", "disputed"}
 _IS_TRANSACTION = "entity = 'balance_transactions'"
@@ -62,18 +64,20 @@ def clean_objects(objects: DataFrame, already_clean: bool = False) -> DataFrame:
     balance transaction. ``txn`` holds a balance transaction's own members. With ``already_clean`` the bodies
     are payloads from ``sanitized_payloads``, which carry the derived members in place of the personal ones.
     """
-    subject_members = sorted({*COMMON_MEMBERS, *(member for kept in KIND_MEMBERS.values() for member in kept)})
-    txn_members = sorted(COMMON_MEMBERS + TRANSACTION_MEMBERS)
-    subject_text = f"IF({_IS_TRANSACTION}, {_if_object('txn.source')}, body)"
+    nested = {"metadata": text_struct(METADATA_KEYS + _PERSONAL_METADATA), "billing_details": text_struct(["email"])}
+    read = [*_SUBJECT_MEMBERS, *_PERSONAL_MEMBERS]
+    source = text_struct(read, **nested)
     kinds = first_match({kind: f"entity = {literal(entity)}" for entity, kind in ENTITY_KINDS.items()})
+    # Each body is parsed once, by one schema or the other.
+    parsed = with_object(objects, f"IF({_IS_TRANSACTION}, body, NULL)", _TXN_MEMBERS, "txn", source=source)
+    parsed = with_object(parsed, f"IF({_IS_TRANSACTION}, NULL, body)", read, "other", **nested).selectExpr(
+        "*", "coalesce(txn.source, other) AS subject", f"IF({_IS_TRANSACTION}, txn.source.object, {kinds}) AS kind"
+    )
 
-    parsed = with_object(objects, f"IF({_IS_TRANSACTION}, body, NULL)", txn_members, "txn")
-    parsed = with_object(parsed, subject_text, [*subject_members, *_PERSONAL_MEMBERS], "subject")
-    parsed = with_object(parsed, _if_object("subject.metadata"), METADATA_KEYS + _PERSONAL_METADATA, "metadata")
-    parsed = parsed.selectExpr("*", f"IF({_IS_TRANSACTION}, subject.object, {kinds}) AS kind")
-
-    txn = {member: _plain("txn", member) for member in txn_members} | {"fee_details": _fee_details()}
-    subject = {member: _plain("subject", member) for member in subject_members} | _reduced_members(already_clean)
+    source_id = _scalar("get_json_object(IF(txn IS NOT NULL AND subject IS NULL, body, NULL), '$.source')")
+    txn = {member: _plain("txn", member) for member in _TXN_MEMBERS}
+    txn |= {"fee_details": _fee_details(), "source": source_id}
+    subject = {member: _plain("subject", member) for member in _SUBJECT_MEMBERS} | _reduced_members(already_clean)
     subject = {member: _if_kept(member, value) for member, value in subject.items()}
     return parsed.selectExpr(
         *OBJECT,
@@ -88,8 +92,7 @@ def clean_objects(objects: DataFrame, already_clean: bool = False) -> DataFrame:
 
 def sanitized_payloads(clean: DataFrame) -> DataFrame:
     """Each current object as compact JSON with sorted keys and no nulls; null if its body was no object."""
-    members = sorted(COMMON_MEMBERS + TRANSACTION_MEMBERS)
-    expanded = _struct({member: "subject" if member == "source" else f"txn.{member}" for member in members})
+    expanded = _struct({member: f"txn.{member}" for member in _TXN_MEMBERS} | {"source": "subject"})
     compact = "map('ignoreNullFields', 'true')"
     payload = f"""CASE WHEN has_txn AND has_subject THEN to_json({expanded}, {compact})
         WHEN has_txn THEN to_json(txn, {compact}) WHEN has_subject THEN to_json(subject, {compact}) END"""
@@ -141,7 +144,8 @@ def stage_refunds(clean: DataFrame) -> DataFrame:
 
 def _reduced_members(already_clean: bool) -> dict[str, str]:
     """The subject's members that are cut down from something larger rather than copied."""
-    kept = {key: f"IF(contains(metadata.{key}, '@'), NULL, metadata.{key})" for key in sorted(METADATA_KEYS)}
+    values = {key: f"subject.metadata.{key}" for key in sorted(METADATA_KEYS)}
+    kept = {key: f"IF(contains({value}, '@'), NULL, {value})" for key, value in values.items()}
     members = {"metadata": _struct(kept)}
     for member in ("charge", "payment_intent"):
         expanded_id = f"get_json_object({_if_object(f'subject.{member}')}, '$.id')"
@@ -149,9 +153,9 @@ def _reduced_members(already_clean: bool) -> dict[str, str]:
     if not already_clean:
         members["order_ref"] = extract("subject.description", _ORDER_REF)
         members["customer_hash"] = email_hash(
-            f"from_json({_if_object('subject.billing_details')}, 'email string').email",
+            "subject.billing_details.email",
             "subject.receipt_email",
-            *(f"metadata.`{key}`" for key in _PERSONAL_METADATA),
+            *(f"subject.metadata.`{key}`" for key in _PERSONAL_METADATA),
         )
     return members
 

@@ -23,7 +23,7 @@ from tests.rows import keyed
 
 def test_running_totals_carry_over_slices_of_a_hot_group(spark):
     draw = random.Random(1)
-    rows = [(draw.choice("aaaaaaabcd"), turn, draw.randint(-2, 9)) for turn in draw.sample(range(10_000), 600)]
+    rows = [(draw.choice([*"aaaaaabc", None]), turn, draw.randint(-2, 9)) for turn in draw.sample(range(10_000), 600)]
     table = small_table(spark, rows, "team string, turn int, n int").repartition(5)
     totals = running_totals(table, ["team"], [F.desc("turn")], {"rank": "1", "ahead": "n"}, slice_rows=7)
     expected = {}
