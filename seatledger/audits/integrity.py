@@ -34,22 +34,19 @@ def order_violations(orders: DataFrame) -> DataFrame:
     return violations(orders, "order_key", {"net_outside_gross": "net_revenue NOT BETWEEN 0 AND gross_revenue"})
 
 
-def line_violations(lines: DataFrame) -> DataFrame:
-    """Lines or bookings whose shares do not add up to their net, or whose fee cannot be right."""
+def line_violations(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Lines or bookings whose shares do not add up to their net, or whose fee is odd or should be known by now."""
     too_high = "processing_fee > realized_revenue AND realized_revenue > 1"
     negative = "processing_fee < -0.01 AND fee_source != 'actual'"
+    estimated = "item_type = 'ticket' AND era = 'current' AND fee_source = 'estimated'"
     broken = {
         "shares_off": f"NOT {agree('platform_share + instructor_share', 'net_distributable')}",
         "fee_implausible": f"{too_high} OR {negative}",
+        "fee_still_estimated": f"{estimated} AND {_settled('purchase_date', settings)}",
     }
     return violations(lines, "order_item_key", broken)
 
 
-def lingering_estimates(bookings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    estimated = f"era = 'current' AND fee_source = 'estimated' AND {_settled('purchase_date', settings)}"
-    return violations(bookings, "order_item_key", {"fee_still_estimated": estimated})
-
-
 def session_violations(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     direct = "(source <=> '(direct)')"
     half_direct = f"{direct} != (campaign <=> '(direct)') OR medium = '(none)' AND NOT {direct}"
@@ -62,10 +59,7 @@ def row_violations(
 ) -> DataFrame:
     """Every order, line and session that breaks a row rule, with the rule's severity."""
     found = stack(
-        order_violations(orders),
-        line_violations(economics),
-        lingering_estimates(economics.where("item_type = 'ticket'"), settings),
-        session_violations(sessions, settings),
+        order_violations(orders), line_violations(economics, settings), session_violations(sessions, settings)
     )
     return found.selectExpr("*", f"IF({is_in('check_name', WARNING_RULES)}, 'warn', 'error') AS severity")
 

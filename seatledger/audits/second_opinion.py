@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from seatledger.operators.relational import aggregate
 
 _BODY = "type string, fee string, source string"
-_SOURCE = "id string, object string, status string, amount string, amount_refunded string, charge string, metadata string"
+_SOURCE = """
+    id string, object string, status string, amount string, amount_refunded string, charge string, metadata string"""
 
 
 def payment_second_opinion(payment_objects: DataFrame) -> DataFrame:

@@ -17,10 +17,31 @@ from seatledger.settings import DEFAULTS, Settings
 from seatledger.staging.shop import RECORD
 
 # The values that the shop's enumerations may take.
-ORDER_STATUSES = ("Pending", "Paid", "Abandoned", "Failed", "Refunded", "Partial Refund", "On Hold", "Draft", "Cancelled")
+ORDER_STATUSES = (
+    "Pending",
+    "Paid",
+    "Abandoned",
+    "Failed",
+    "Refunded",
+    "Partial Refund",
+    "On Hold",
+    "Draft",
+    "Cancelled",
+)
 ORDER_SOURCES = ("webapp", "wordpressImport")
 ITEM_TYPES = ("ticket", "giftCard", "other")
-TICKET_STATUSES = ("Held", "Pending", "Paid", "Active", "Used", "Transferred", "Expired", "Failed", "Refunded", "Cancelled")
+TICKET_STATUSES = (
+    "Held",
+    "Pending",
+    "Paid",
+    "Active",
+    "Used",
+    "Transferred",
+    "Expired",
+    "Failed",
+    "Refunded",
+    "Cancelled",
+)
 REFUND_STATUSES = ("Pending", "Succeeded", "Failed")
 
 # Per entity and payload member: its staged column, and what must not be false of it.

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 
 def total(amount: str, where: str | None = None) -> str:
-    """The sum of a fractional amount, 0 if empty.
+    """The sum of a fractional amount to nine places, 0 if empty.
 
-    Amounts are added as decimals, because a floating-point sum depends on the order of its terms and would
-    change when a task is retried.
+    A floating-point sum depends on the order of its terms and would change when a task is retried, unless the
+    terms are whole numbers. So hundredths and the remaining billionths are counted separately, which is exact
+    for billions of rows per group and several times faster than adding decimals.
     """
-    return f"CAST({tally(f'try_cast({amount} AS DECIMAL(28, 12))', where)} AS DOUBLE)"
+    hundredths = f"rint(({amount}) * 1E2)"
+    billionths = f"rint((({amount}) * 1E2 - {hundredths}) * 1E7)"
+    return f"(({tally(hundredths, where)} * 1E7 + {tally(billionths, where)}) / 1E9)"
 
 
 def tally(count: str, where: str | None = None) -> str:

@@ -8,8 +8,8 @@ from seatledger.functions.sql import literal
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,2})?\s*\z"
-_ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?)?\z"
+_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?)?\z"
 
 
 def matches(text: str, pattern: str) -> str:

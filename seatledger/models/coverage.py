@@ -41,7 +41,7 @@ def bookable_inventory(listings: DataFrame) -> DataFrame:
 
 
 def guard_runs(listings: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge every run by its inventory. A broken feed looks like an empty catalog and would switch off all ads.
+    """Check every run's inventory. A broken feed looks like an empty catalog and would switch off all ads.
 
     Each verdict depends on the last run that was applied, so the runs' counts are folded in date order.
     """

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from seatledger.functions.amounts import money, tally
+from seatledger.functions.amounts import money
 from seatledger.functions.calendar import days_between
 from seatledger.functions.pseudonyms import account_surrogate
-from seatledger.functions.sql import first_match, zero_filled
+from seatledger.functions.sql import first_match
 from seatledger.models.economics import NET_OF_RETURNS
 from seatledger.operators.ranking import first_per_key, most_frequent, top_per_key
 from seatledger.operators.relational import aggregate, attach, stack
@@ -105,27 +105,35 @@ def purchase_history(orders: DataFrame) -> DataFrame:
 
 def lifetime(orders: DataFrame, channels: DataFrame, bookings: DataFrame, events: DataFrame) -> DataFrame:
     """One row per customer: purchases from their orders, and seats and money from the classes they attend."""
-    attended = bookings.where(
-        "customer_hash IS NOT NULL AND booking_kind != 'transfer_superseded' AND NOT fully_moved"
-    )
-    value = aggregate(
-        attended,
-        ["customer_hash"],
-        "count(DISTINCT event_key) AS lifetime_events",
-        f"{tally('net_seats')} AS lifetime_seats",
-        f"{money(NET_OF_RETURNS)} AS lifetime_net_revenue",
-        f"{money('platform_share')} AS lifetime_platform_share",
-    )
-    placed = attach(attended, events.selectExpr("event_key", "metro_key AS home_metro_key"), "event_key", "inner")
-    homes = most_frequent(placed, ["customer_hash"], "home_metro_key", recency="purchase_date")
-
-    figures = value.drop("customer_hash").columns
+    attendance = _attendance(bookings, events)
     return (
         purchase_history(orders)
         .join(_beginnings(orders.where(KNOWN_PURCHASE), channels), "customer_hash", "left")
-        .join(value, "customer_hash", "left")
-        .join(homes, "customer_hash", "left")
-        .selectExpr(f"* EXCEPT ({', '.join(figures)})", *zero_filled(*figures))
+        .join(attendance, "customer_hash", "left")
+        .fillna(0, attendance.columns)
+    )
+
+
+def _attendance(bookings: DataFrame, events: DataFrame) -> DataFrame:
+    """Each customer's bookings summed by event, then by metro, then in all; home is where most of them are."""
+    seated = "customer_hash IS NOT NULL AND booking_kind != 'transfer_superseded' AND NOT fully_moved"
+    attended = bookings.where(seated).selectExpr("*", "1 AS bookings", f"{NET_OF_RETURNS} AS net_revenue")
+    sums = (
+        *(f"sum({count}) AS {count}" for count in ("bookings", "net_seats")),
+        *(f"{money(amount)} AS {amount}" for amount in ("net_revenue", "platform_share")),
+        "max(purchase_date) AS purchase_date",
+    )
+    by_event = aggregate(attended, ["customer_hash", "event_key"], *sums)
+    placed = attach(by_event, events.select("event_key", "metro_key"), "event_key")
+    preference = "struct(metro_key IS NULL, -bookings, purchase_date IS NULL, -unix_date(purchase_date), metro_key)"
+    return aggregate(
+        aggregate(placed, ["customer_hash", "metro_key"], "count(event_key) AS events", *sums),
+        ["customer_hash"],
+        "sum(events) AS lifetime_events",
+        "sum(net_seats) AS lifetime_seats",
+        f"{money('net_revenue')} AS lifetime_net_revenue",
+        f"{money('platform_share')} AS lifetime_platform_share",
+        f"min_by(metro_key, {preference}) AS home_metro_key",
     )
 
 

@@ -54,7 +54,9 @@ def booking_curve(
         stack(*activity),
         ["event_key", "day"],
         f"{tally('net_seats')} AS seats",
-        *(f"{total(amount)} AS {amount}" for amount in ("net", "platform_share", "spend")),
+        *(f"{total(amount)} AS {amount}" for amount in ("net", "platform_share")),
+        # At most two shares per platform, which stay unrounded.
+        "coalesce(sum(spend), 0) AS spend",
     )
     so_far = "OVER (PARTITION BY event_key ORDER BY day)"
     stretches = active_days.join(dated, "event_key").selectExpr(

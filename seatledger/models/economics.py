@@ -159,7 +159,7 @@ def _with_moves(lines: DataFrame, holds: DataFrame, moves: DataFrame) -> DataFra
 
 def bookings(economics: DataFrame, events: DataFrame) -> DataFrame:
     """The ticket lines, timed against their event. A sale recorded after the event counts on the event's day."""
-    tickets = economics.where("item_type = 'ticket'").drop("item_type")
+    tickets = economics.where("item_type = 'ticket'")
     return attach(tickets, events.select("event_key", "event_date"), "event_key").selectExpr(
         "*",
         "least(purchase_date, event_date) AS sale_date",

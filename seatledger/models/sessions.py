@@ -66,8 +66,8 @@ _SUMMARY = {
     **{f"first_{part}": _earliest(f"hit_{part}") for part in _TRAFFIC},
     **{f"click_{part}": ("max", f"click_{part}") for part in _TRAFFIC},
     **{name: ("max", name) for name in ("gclid", "ads_campaign_id", "ads_campaign_name", "session_engaged")},
-    "device_category": ("max", "device_category"),
-    "place": ("max", "struct(country, region, city)"),
+    # Device and place come from one hit, by preference one that has both.
+    "context": ("max", "struct(isnotnull(device_category || country) AS full, device_category, country, region, city)"),
     "page_views": ("sum", "IF(event_name = 'page_view', 1, 0)"),
     "hits": ("sum", "1"),
 }
@@ -79,9 +79,10 @@ def summarise_hits(hits: DataFrame) -> DataFrame:
     return aggregate(hits.where("user_pseudo_id IS NOT NULL AND session_id IS NOT NULL"), SESSION, *measures)
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
+def merge_summaries(summaries: DataFrame, *kept: str) -> DataFrame:
+    """One summary per session from several; ``kept`` are further columns on which a session's summaries agree."""
     measures = (f"{combine}({name}) AS {name}" for name, (combine, _) in _SUMMARY.items())
-    return aggregate(summaries, SESSION, *measures)
+    return aggregate(summaries, [*SESSION, *kept], *measures)
 
 
 def sessions_of(summaries: DataFrame) -> DataFrame:
@@ -101,8 +102,7 @@ def sessions_of(summaries: DataFrame) -> DataFrame:
         "session_engaged = 1 AS engaged",
         "page_views",
         "hits",
-        "device_category",
-        "place.*",
+        *(f"context.{name}" for name in ("device_category", "country", "region", "city")),
     )
 
 

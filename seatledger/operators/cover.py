@@ -94,7 +94,9 @@ def _reach(spots: DataFrame, max_miles: float, pairs_per_spot: int) -> tuple[Dat
             break
         sizes.append(sizes[-1] / _SUBDIVISION)
 
-    singles = spots.selectExpr(f"{_cube(sizes[-1])} AS parent", "CAST(spot AS STRING) AS region", "latitude", "longitude")
+    singles = spots.selectExpr(
+        f"{_cube(sizes[-1])} AS parent", "CAST(spot AS STRING) AS region", "latitude", "longitude"
+    )
     tested = undecided.join(singles, "parent").where(f"{DISTANCE} <= radius_miles").select("centre", "region")
     return materialize(stack(tested, *whole_cubes), "reach"), sizes
 

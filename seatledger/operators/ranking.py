@@ -35,8 +35,7 @@ def crosswalk(rows: DataFrame, foreign_id: str, target: str) -> DataFrame:
     return aggregate(rows.where(f"{foreign_id} IS NOT NULL"), [foreign_id], f"min({target}) AS {target}")
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], value: str, recency: str = "0") -> DataFrame:
-    """Each key's commonest non-null value; ties go to the greatest ``recency``, then to the least value."""
-    known = rows.where(f"{value} IS NOT NULL")
-    counts = aggregate(known, [*keys, value], "count(*) AS uses", f"max({recency}) AS last_use")
-    return first_per_key(counts, keys, f"uses DESC, last_use DESC, {value}").select(*keys, value)
+def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's commonest non-null value; ties go to the least."""
+    counts = aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], "count(*) AS uses")
+    return first_per_key(counts, keys, f"uses DESC, {value}").drop("uses")

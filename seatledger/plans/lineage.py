@@ -22,7 +22,7 @@ from seatledger.models import (
     spend,
     transfers,
 )
-from seatledger.plans.warehouse import Definition, Warehouse, stored, table, view
+from seatledger.plans.warehouse import Definition, Reread, Warehouse, table, view
 from seatledger.reports import ads as ad_reports
 from seatledger.reports import brief, sellout, traffic
 from seatledger.settings import DEFAULTS, Settings
@@ -69,20 +69,22 @@ def building_on(definitions: Definitions, published: set[str]) -> Definitions:
     """Make readers of a plain table read its published form, so that they wait for that table's audit."""
     upgrades = {plain: rich for plain, rich in ENRICHED.items() if rich in published}
 
-    def inputs(reader: str) -> tuple[str, ...]:
-        sources = definitions[reader].inputs
-        return tuple(name if upgrades.get(name) == reader else upgrades.get(name, name) for name in sources)
+    def upgraded(source: str, reader: str) -> str:
+        rich = upgrades.get(source, reader)
+        return source if rich == reader else rich
 
-    return {name: replace(definition, inputs=inputs(name)) for name, definition in definitions.items()}
+    return {
+        name: replace(definition, inputs=tuple(upgraded(source, name) for source in definition.inputs))
+        for name, definition in definitions.items()
+    }
 
 
 def _staging(settings: Settings) -> Definitions:
     return {
         **{f"shop_{entity}": table(shop.stage_entity, "shop_log", entity=entity) for entity in shop.COLUMNS},
-        "shop_orders": stored(shop.stage_entity, "shop_log", entity="orders"),
-        "column_verdicts": view(column_verdicts, *(f"shop_{entity}" for entity in COLUMN_RULES)),
+        "column_verdicts": table(column_verdicts, *(f"shop_{entity}" for entity in COLUMN_RULES)),
         "clean_payments": view(processor.clean_objects, "payment_objects"),
-        "payment_transactions": stored(processor.stage_transactions, "clean_payments"),
+        "payment_transactions": table(processor.stage_transactions, "clean_payments"),
         "payment_refunds": table(processor.stage_refunds, "clean_payments"),
         "archive_orders": table(archive.stage_orders, "legacy_orders"),
         "archive_lines": table(archive.stage_lines, "legacy_lines", "legacy_posts"),
@@ -109,8 +111,8 @@ def _catalog(settings: Settings) -> Definitions:
     return {
         "metros": view(places.metro_circles, "geo_areas"),
         "zip_metros": table(places.zip_metros, "zip_centroids", "metros"),
-        "venues": stored(places.venue_directory, "shop_venues", "legacy_posts"),
-        "unified_venues": table(places.place_venues, "venues", "metros"),
+        "venues": table(places.venue_directory, "shop_venues", "legacy_posts"),
+        "unified_venues": table(places.place_venues, Reread("venues"), "metros"),
         "unified_instructors": table(places.instructors, "shop_instructors", "legacy_posts"),
         "event_catalog": table(events.event_catalog, "shop_events", "legacy_posts", settings=settings),
         "linked_events": table(events.link_events, "event_catalog", "venues", "unified_instructors"),
@@ -132,18 +134,22 @@ def _commerce(settings: Settings) -> Definitions:
         ),
         "ticket_facts": table(orders.ticket_facts, "shop_tickets", "shop_orders", settings=settings),
         "refund_facts": table(orders.refund_facts, "shop_refunds", "shop_orders", settings=settings),
-        "payment_order_match": table(payments.match_orders, "payment_transactions", "shop_orders", settings=settings),
-        "order_payment_totals": view(payments.order_totals, "payment_order_match"),
-        "transfer_orders": stored(transfers.transfer_orders, "archive_orders", "archive_lines"),
-        "transfer_roots": stored(transfers.transfer_roots, "transfer_orders", "archive_orders", settings=settings),
-        "seat_holds": table(transfers.seat_holds, "transfer_roots", "archive_lines"),
+        "payment_order_match": table(
+            payments.match_orders, Reread("payment_transactions"), Reread("shop_orders"), settings=settings
+        ),
+        "order_payment_totals": table(payments.order_totals, "payment_order_match"),
+        "transfer_orders": table(transfers.transfer_orders, "archive_orders", "archive_lines"),
+        "transfer_roots": table(
+            transfers.transfer_roots, Reread("transfer_orders"), "archive_orders", settings=settings
+        ),
+        "seat_holds": table(transfers.seat_holds, Reread("transfer_roots"), Reread("archive_lines")),
         "seat_transfers": table(transfers.seat_transfers, "seat_holds", "unified_order_items"),
         "flagged_orders": view(transfers.with_transfer_flag, "paid_orders", "transfer_roots"),
         "customer_identity": table(
             customers.resolve_identity, "shop_orders", "archive_orders", "payment_order_match", "transfer_roots"
         ),
-        "customer_orders": stored(customers.with_customer, "flagged_orders", "customer_identity"),
-        "first_orders": table(customers.flag_first_orders, "customer_orders"),
+        "customer_orders": table(customers.with_customer, "flagged_orders", "customer_identity"),
+        "first_orders": table(customers.flag_first_orders, Reread("customer_orders")),
         "orders_reconciliation": table(
             payments.reconcile,
             "flagged_orders",
@@ -157,11 +163,11 @@ def _commerce(settings: Settings) -> Definitions:
 
 def _economics(settings: Settings) -> Definitions:
     return {
-        "line_revenue": table(economics.line_revenue, "unified_order_items", "paid_orders"),
+        "line_revenue": table(economics.line_revenue, Reread("unified_order_items"), "paid_orders"),
         "line_deductions": table(
             economics.line_deductions, "line_revenue", "order_payment_totals", "shop_tickets", settings=settings
         ),
-        "seat_routes": table(transfers.seat_routes, "seat_holds", "archive_lines"),
+        "seat_routes": table(transfers.seat_routes, Reread("seat_holds"), "archive_lines"),
         "seat_moves": table(economics.seat_moves, "seat_routes", "line_deductions"),
         "order_item_economics": table(
             economics.item_economics, "line_deductions", "seat_holds", "seat_moves", settings=settings
@@ -169,7 +175,7 @@ def _economics(settings: Settings) -> Definitions:
         "bookings": table(economics.bookings, "order_item_economics", "event_catalog"),
         "ticket_bookings": table(economics.with_customer, "bookings", "customer_identity"),
         "customer_lifetime": table(
-            customers.lifetime, "customer_orders", "order_channels", "ticket_bookings", "unified_events"
+            customers.lifetime, Reread("customer_orders"), "order_channels", "ticket_bookings", "unified_events"
         ),
     }
 
@@ -188,11 +194,11 @@ def _marketing(settings: Settings) -> Definitions:
         "metro_kpis": table(
             kpis.metro_kpis, "web_sessions", "flagged_orders", "order_channels", "order_metros", settings=settings
         ),
-        "unified_ad_spend": stored(
+        "unified_ad_spend": table(
             spend.unified_spend, "ad_stats", "ad_campaigns", "social_spend", "uploaded_spend", settings=settings
         ),
-        "metro_spend": stored(spend.with_metro, "unified_ad_spend", "geo_areas"),
-        "ad_spend_allocation": stored(spend.allocate, "metro_spend", "bookings", "unified_events"),
+        "metro_spend": table(spend.with_metro, Reread("unified_ad_spend"), "geo_areas"),
+        "ad_spend_allocation": table(spend.allocate, Reread("metro_spend"), Reread("bookings"), "unified_events"),
         "unallocated_ad_spend": view(spend.unallocated, "ad_spend_allocation"),
         "session_campaigns": table(attribution.session_campaigns, "web_sessions", "ad_clicks"),
         "session_purchases": table(spend.session_purchases, "purchase_bridge", "flagged_orders", "bookings"),
@@ -206,17 +212,17 @@ def _demand(settings: Settings) -> Definitions:
     return {
         "sales_curve": table(demand.booking_curve, "event_catalog", "bookings", settings=settings),
         "booking_curve": table(
-            demand.booking_curve, "event_catalog", "bookings", "ad_spend_allocation", settings=settings
+            demand.booking_curve, "event_catalog", "bookings", Reread("ad_spend_allocation"), settings=settings
         ),
         "pace_milestones": table(demand.pace_milestones, "event_catalog", "sales_curve"),
-        "event_outcomes": stored(
+        "event_outcomes": table(
             demand.event_outcomes, "unified_events", "ticket_bookings", "booking_curve", settings=settings
         ),
         "event_sales": table(
             demand.event_outcomes, "unified_events", "ticket_bookings", "sales_curve", settings=settings
         ),
         "event_economics": table(demand.with_schedule, "event_outcomes", "event_schedule", "event_prices"),
-        "event_peer_benchmarks": table(demand.peer_benchmarks, "event_outcomes", settings=settings),
+        "event_peer_benchmarks": table(demand.peer_benchmarks, Reread("event_outcomes"), settings=settings),
         "event_segments": table(
             sellout.event_segments,
             "linked_events",
@@ -265,5 +271,5 @@ def _reports(settings: Settings) -> Definitions:
             brief.top_landing_pages, "web_sessions", "purchase_bridge", "paid_orders", settings=settings
         ),
         "brief_campaigns": view(ad_reports.movers, "ad_pacing"),
-        "traffic_report": view(traffic.traffic_report, "web_sessions", "hits", settings=settings),
+        "traffic_report": view(traffic.traffic_report, Reread("web_sessions"), "hits", settings=settings),
     }

@@ -67,8 +67,8 @@ def publications(settings: Settings) -> dict[str, Publication]:
         "ticket_bookings": Publication(
             ("order_item_key",),
             checks={
-                "shares_and_fees": view(integrity.line_violations),
-                "fees_settled": view(integrity.lingering_estimates, settings=settings),
+                "shares_and_fees": view(integrity.line_violations, settings=settings),
+                "known_links": view(integrity.broken_booking_links, "event_catalog", "paid_orders"),
             },
         ),
         "customer_lifetime": Publication(("customer_hash",), checks={"anonymous": view(sources.personal_columns)}),

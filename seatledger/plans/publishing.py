@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from seatledger.audits.rules import repeated_keys
 from seatledger.plans.lineage import Definitions, building_on, lineage
@@ -80,13 +81,13 @@ def publish_tables(
 
 def audit(run: Run, check: str, offending: DataFrame) -> bool:
     """Log a check and keep what it found under ``findings``. Returns False if it must hold its table back."""
-    step = f"audit.{check}"
-    found = offending.count()
+    step, path = f"audit.{check}", f"{run.store.path('findings')}/{run.run_id}/{check}"
+    written = Observation()
+    offending.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+    found = written.get["rows"]
     if not found:
         run.record(step, "ok", 0)
         return True
-    path = f"{run.store.path('findings')}/{run.run_id}/{check}"
-    offending.write.parquet(path)
     blocking = not run.settings.blocking_checks.isdisjoint({check, check.partition(".")[2]})
     run.record(step, "failed" if blocking else "warning", found, f"see {path}")
     return not blocking

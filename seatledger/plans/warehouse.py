@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -14,31 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.runtime import concurrently, materialize, prepare
 
 
+class Reread(str):
+    """The name of a table that its reader scans several times, and so counts as shared."""
+
+
 @dataclass(frozen=True)
 class Definition:
-    """A function of the named input tables. Its result is stored once it has ``store_from`` readers."""
+    """A function of the named input tables."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    store_from: float
+    worth_storing: bool
 
 
 Lineage = Mapping[str, Definition]
 
 
-def view(build: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
-    """A table that is cheaper to compute again than to store, such as a scan or a filter."""
-    return Definition(partial(build, **options), inputs, math.inf)
-
-
 def table(build: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
-    """A table that is stored if several others read it, and otherwise becomes part of its reader's plan."""
-    return Definition(partial(build, **options), inputs, 2)
+    """A table that is stored if it is shared, and otherwise becomes part of its one reader's plan."""
+    return Definition(partial(build, **options), inputs, worth_storing=True)
 
 
-def stored(build: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
-    """A table that even a single reader scans several times."""
-    return Definition(partial(build, **options), inputs, 1)
+def view(build: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
+    """A table that is cheaper to compute again than to store, such as a scan or a filter."""
+    return Definition(partial(build, **options), inputs, worth_storing=False)
 
 
 class TableFailed(RuntimeError):
@@ -56,11 +53,11 @@ class Warehouse:
     Spark computes a DataFrame anew for each of its uses, so shared tables are written to the scratch folder.
     """
 
-    def __init__(self, spark: SparkSession, lineage: Lineage, wanted: Iterable[str]):
+    def __init__(self, spark: SparkSession, lineage: Lineage, wanted: Collection[str]):
         self.spark = prepare(spark)
         self._lineage = lineage
-        self._wanted = set(wanted)
-        self._readers = Counter(source for name in upstream(lineage, self._wanted) for source in lineage[name].inputs)
+        reads = [*wanted, *(source for name in upstream(lineage, wanted) for source in lineage[name].inputs)]
+        self._shared = {name for name in reads if isinstance(name, Reread) or reads.count(name) > 1}
         self._outcomes: dict[str, DataFrame | TableFailed] = {}
         self._locks = {name: Lock() for name in lineage}
 
@@ -92,9 +89,7 @@ class Warehouse:
     def _build(self, name: str) -> DataFrame:
         definition = self._lineage[name]
         rows = definition.build(*self.tables(*definition.inputs))
-        readers = self._readers[name]
-        shared = readers > 0 and readers + (name in self._wanted) >= definition.store_from
-        return materialize(rows, name) if shared else rows
+        return materialize(rows, name) if definition.worth_storing and name in self._shared else rows
 
 
 def upstream(lineage: Lineage, names: Iterable[str]) -> set[str]:

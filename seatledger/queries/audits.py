@@ -10,6 +10,7 @@ from seatledger.models.transfers import with_transfer_flag
 from seatledger.operators.ranking import first_per_key
 from seatledger.operators.relational import aggregate, labelled, pick, stack
 from seatledger.plans.lineage import derive, derive_all
+from seatledger.plans.warehouse import Reread
 from seatledger.runtime import materialize
 from seatledger.sources.store import TableStore
 from seatledger.staging import payments, shop
@@ -23,7 +24,7 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shop records with a missing or unknown value; returns the counts per rule."""
-    verdicts = materialize(derive(spark, data_dir, "column_verdicts"), "column_verdicts")
+    verdicts = derive(spark, data_dir, Reread("column_verdicts"))
     TableStore(spark).publish("column_rule_findings", verdicts.where("failed").drop("failed"))
     return sources.column_rule_summary(verdicts)
 
@@ -72,7 +73,7 @@ def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("line_revenue", "transfer_roots", "shop_tickets", "event_catalog", "paid_orders", "shop_orders")
     lines, roots, tickets, events, orders, shop_orders = derive_all(spark, data_dir, *tables)
     # A booking's links are settled before any money is, so the payments need not be read.
-    bookings = with_transfer_flag(lines.where("item_type = 'ticket'"), roots)
+    bookings = materialize(with_transfer_flag(lines.where("item_type = 'ticket'"), roots), "booking_links")
     return stack(
         integrity.tickets_without_event(tickets, events),
         integrity.broken_booking_links(bookings, events, orders),
@@ -88,9 +89,8 @@ def audit_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_coverage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """By year or month, whether enough orders are matched, fees actual, customers resolved and charges keyed."""
-    tables = ("customer_orders", "order_payment_totals", "bookings", "payment_transactions", "line_deductions")
-    orders, totals, bookings, transactions, lines = derive_all(spark, data_dir, *tables)
-    return integrity.coverage_rates(materialize(orders, "customer_orders"), totals, bookings, transactions, lines)
+    tables = (Reread("customer_orders"), "order_payment_totals", Reread("bookings"), "payment_transactions")
+    return integrity.coverage_rates(*derive_all(spark, data_dir, *tables, "line_deductions"))
 
 
 def audit_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +132,10 @@ def audit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the KPI mart, the event table and the booking curve add up to their facts."""
     facts = ("web_sessions", "flagged_orders", "bookings", "event_catalog")
     kpis, outcomes, curve, sessions, orders, bookings, events = derive_all(
-        spark, data_dir, "daily_kpis", "event_sales", "sales_curve", *facts
+        spark, data_dir, Reread("daily_kpis"), "event_sales", "sales_curve", *facts
     )
     return stack(
-        conservation.kpi_totals(materialize(kpis, "daily_kpis"), sessions, orders, bookings),
+        conservation.kpi_totals(kpis, sessions, orders, bookings),
         conservation.event_totals(outcomes, bookings),
         conservation.curve_closure(curve, events, bookings),
     )

@@ -19,7 +19,8 @@ WITH purchases AS (
     UNION ALL SELECT 'curve_closes', count(*), (SELECT count(event_date) FROM unified_events), 0
               FROM booking_curve c
               WHERE days_until_event = 0
-                AND cumulative_seats = (SELECT coalesce(sum(net_seats), 0) FROM of_events b WHERE b.event_key = c.event_key)
+                AND cumulative_seats = (SELECT coalesce(sum(net_seats), 0)
+                    FROM of_events b WHERE b.event_key = c.event_key)
 )
 SELECT check_name, round(coalesce(rollup_value, 0), 6) AS rollup_value, round(coalesce(fact_value, 0), 6) AS fact_value,
        round(abs(coalesce(rollup_value, 0) - coalesce(fact_value, 0)), 6) <= allowance AS passed

@@ -9,5 +9,6 @@ SELECT cohort_month, date_diff('month', cohort_month, business_date) AS months_s
        count(DISTINCT customer_hash) AS customers, count(*) AS orders,
        round(coalesce(sum(net_revenue), 0), 6) AS net_revenue, cohort_size, customers / cohort_size AS retention
 FROM purchases
-JOIN (SELECT cohort_month, count(DISTINCT customer_hash) AS cohort_size FROM purchases GROUP BY ALL) USING (cohort_month)
+JOIN (SELECT cohort_month, count(DISTINCT customer_hash) AS cohort_size FROM purchases GROUP BY ALL)
+      USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size

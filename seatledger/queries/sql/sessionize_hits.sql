@@ -7,8 +7,10 @@ WITH grouped AS (
            coalesce(max(click_medium), any_value(hit_medium ORDER BY event_at, hit_medium)) AS medium,
            coalesce(max(click_campaign), any_value(hit_campaign ORDER BY event_at, hit_campaign)) AS campaign,
            max(gclid) AS gclid, max(ads_campaign_id) AS ads_campaign_id, max(session_engaged) = 1 AS engaged,
-           count(*) FILTER (event_name = 'page_view') AS page_views, max(device_category) AS device_category,
-           max(country) AS country, max(ads_campaign_name) AS ad_name
+           count(*) FILTER (event_name = 'page_view') AS page_views,
+           first(COLUMNS(['device_category', 'country'])
+                 ORDER BY device_category IS NULL OR country IS NULL, device_category DESC, country DESC),
+           max(ads_campaign_name) AS ad_name
     FROM flatten_hits
     WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL
     GROUP BY user_pseudo_id, session_id

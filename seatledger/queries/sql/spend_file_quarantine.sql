@@ -8,7 +8,8 @@ WITH judged AS (
     GROUP BY ALL
 )
 SELECT file_path, file_version,
-       CASE WHEN records IS NULL THEN 'missing_columns' WHEN field IS NULL THEN 'accepted' ELSE 'bad_value' END AS status,
+       CASE WHEN records IS NULL THEN 'missing_columns' WHEN field IS NULL THEN 'accepted'
+           ELSE 'bad_value' END AS status,
        record_no AS bad_record_no, field AS bad_field, cell AS bad_cell,
        if(status = 'accepted', coalesce(named, 0), 0) AS rows_loaded,
        if(status = 'accepted', records - rows_loaded, 0) AS rows_skipped,

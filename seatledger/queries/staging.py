@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.operators.relational import pick
 from seatledger.plans.lineage import derive, derive_all
 from seatledger.plans.publishing import publish_all
-from seatledger.runtime import materialize
+from seatledger.plans.warehouse import Reread
 from seatledger.sources.spend_loader import quarantine
 from seatledger.sources.store import TableStore
 from seatledger.staging import payments, search, shop, spend_csv
@@ -75,8 +75,8 @@ def parse_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every spend export and write the rejected ones to a quarantine; returns all verdicts."""
-    verdicts = materialize(derive(spark, data_dir, "spend_verdicts"), "spend_verdicts")
+    """Validate every spend export and write the rejected ones to a quarantine; returns all verdicts."""
+    verdicts = derive(spark, data_dir, Reread("spend_verdicts"))
     quarantine(TableStore(spark), verdicts)
     return verdicts
 

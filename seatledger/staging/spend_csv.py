@@ -33,7 +33,7 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = rf'^"({_QUOTED_TEXT})"?'
 
-_YEAR_FIRST = r"^\d{4}([-/])\d\d?\1\d\d?\z"
+_YEAR_FIRST = r"^(?!0000)\d{4}([-/])\d\d?\1\d\d?\z"
 _MONTH_FIRST = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
 _US_NUMBER = r"^-?(\d{1,3}(,\d{3})+|\d*)(\.\d+)?\z"
 
@@ -68,6 +68,8 @@ def read_records(spend_files: DataFrame) -> DataFrame:
         f"{complete} AS has_all_columns",
         f"posexplode(IF({complete}, records, array(''))) AS (record_no, record)",
     )
+    # Splitting a file into records is cheap; reading them is spread out, so a huge file holds up no task.
+    records = records.repartition(*UPLOAD, "record_no")
     cells = records.selectExpr("*", f"IF(record_no > 0, {_cells('record')}, NULL) AS cells").selectExpr(
         *UPLOAD,
         "CAST(record_no AS BIGINT) AS record_no",

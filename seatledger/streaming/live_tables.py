@@ -13,7 +13,7 @@ from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 from seatledger.staging import hits, shop
 from seatledger.staging.payments import clean_objects, newest_transactions, stage_transactions
-from seatledger.streaming.upsert import KeyedTable, start
+from seatledger.streaming.upsert import PART, KeyedTable, start
 
 SHOP_RECORDS = "live_shop_records"
 SESSIONS = "live_sessions"
@@ -29,7 +29,7 @@ def maintain_shop_records(shop_log: DataFrame, store: TableStore, every: str | N
         return first_per_key(stack(*versions), shop.RECORD, shop.NEWEST_VERSION)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, batch, newest)
+        table.upsert(batch_id, materialize(newest(batch), "newest_versions"), newest)
 
     return start(shop_log, table, apply, every)
 
@@ -40,9 +40,11 @@ def maintain_sessions(
     """Fold streamed hits, however late, into the summaries in ``live_sessions``; see ``read_sessions``."""
     table = KeyedTable(store, SESSIONS, sessions.SESSION)
 
+    def merged(*summaries: DataFrame) -> DataFrame:
+        return sessions.merge_summaries(stack(*summaries), PART)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        summaries = materialize(sessions.summarise_hits(batch), "session_summaries")
-        table.upsert(batch_id, summaries, lambda stored, new: sessions.merge_summaries(stack(stored, new)))
+        table.upsert(batch_id, materialize(sessions.summarise_hits(batch), "session_summaries"), merged)
 
     return start(hits.flatten(web_hits, settings), table, apply, every)
 
@@ -65,7 +67,7 @@ def maintain_order_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(stage_transactions(clean_objects(batch)), "arrived_transactions")
-        stored = transactions.rows(like=arrived.selectExpr("*", "CAST(NULL AS STRING) AS order_key"))
+        stored = transactions.rows(like=arrived.selectExpr("*", "CAST(NULL AS STRING) AS order_key")).drop(PART)
         rematched = materialize(_rematch(arrived, stored, shop_orders), "rematched_transactions")
         # The transactions commit last: until then, a restart computes the same changes from the same state.
         if not totals.has_batch(batch_id):

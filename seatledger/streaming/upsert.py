@@ -8,46 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.functions.sql import is_in
+from seatledger.runtime import materialize
 from seatledger.sources.store import TableStore
 
+PART = "part"
+
 
 class KeyedTable:
-    """A stored table spread over hash buckets of its key; a batch rewrites only the buckets that it touches.
+    """A stored table with one row per key, of which a batch rewrites only the parts that hold its keys.
+
+    A key stays in the ``part`` that it got on first arriving: a hash bucket among those opened for that run
+    of batches. Changes mostly concern recent keys, so what a batch rewrites does not grow with the table.
 
     The table is the stream's whole state, so no row is ever too late. Each commit records its batch number,
-    which makes a batch that is delivered again after a restart a no-op. The number of buckets is fixed by the
-    first commit.
+    which makes a batch that is delivered again after a restart a no-op.
     """
 
-    def __init__(self, store: TableStore, name: str, key: Sequence[str], buckets: int | None = None):
+    def __init__(self, store: TableStore, name: str, key: Sequence[str], batches_per_run: int = 8):
         self.store, self.name, self.key = store, name, list(key)
-        stored = store.current(name)
-        self.buckets = stored.label["buckets"] if stored else buckets or store.spark.sparkContext.defaultParallelism
+        self._batches_per_run = batches_per_run
 
     def has_batch(self, batch_id: int) -> bool:
         stored = self.store.current(self.name)
         return stored is not None and stored.label["batch"] >= batch_id
 
     def rows(self, like: DataFrame) -> DataFrame:
-        """The stored rows; before the first batch, none with the columns of ``like``."""
-        return self._stored(like).drop("bucket")
+        """The stored rows with their part; before the first batch, none with the columns of ``like``."""
+        return self.store.read(self.name, like.selectExpr("*", f"'' AS {PART}").schema)
 
     def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets of the changed keys by ``merge(their stored rows, changes)``.
+        """Replace the parts of the changed keys by ``merge(their stored rows, changes)``, which must keep ``part``.
 
-        The changes are read twice, so they should be a plain scan.
+        The changes, one row per key, are read twice, so they should be a stored table.
         """
-        touched = [row.bucket for row in self._bucketed(changes).select("bucket").distinct().collect()]
-        before = self._stored(changes).where(is_in("bucket", touched)).drop("bucket")
-        draft = self.store.draft(self.name, self._bucketed(merge(before, changes)), partition_by="bucket")
-        version = self.store.overwriting_partitions(draft, emptied=[f"bucket={bucket}" for bucket in touched])
-        self.store.commit(version, {"batch": batch_id, "buckets": self.buckets})
-
-    def _stored(self, like: DataFrame) -> DataFrame:
-        return self.store.read(self.name, self._bucketed(like).schema)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.key)}), {self.buckets}) AS bucket")
+        stored = self.rows(like=changes)
+        homes = stored.join(changes, self.key, "left_semi").selectExpr(*self.key, f"{PART} AS home")
+        placed = changes.join(homes, self.key, "left").selectExpr(
+            *changes.columns, f"coalesce(home, {self._new_part(batch_id)}) AS {PART}"
+        )
+        placed = materialize(placed, f"{self.name}_changes")
+        touched = [row[PART] for row in placed.select(PART).distinct().collect()]
+        draft = self.store.draft(self.name, merge(stored.where(is_in(PART, touched)), placed), partition_by=PART)
+        version = self.store.overwriting_partitions(draft, emptied=[f"{PART}={part}" for part in touched])
+        self.store.commit(version, {"batch": batch_id})
+
+    def _new_part(self, batch_id: int) -> str:
+        buckets = self.store.spark.sparkContext.defaultParallelism
+        return f"concat('{batch_id // self._batches_per_run}_', pmod(xxhash64({', '.join(self.key)}), {buckets}))"
 
 
 def start(

@@ -42,7 +42,9 @@ def fired(offending: DataFrame) -> set[str]:
 
 def test_order_money(t):
     def failing(economics: DataFrame) -> set[str]:
-        compared = conservation.order_money(economics, t["line_deductions"], t["flagged_orders"], t["order_payment_totals"])
+        compared = conservation.order_money(
+            economics, t["line_deductions"], t["flagged_orders"], t["order_payment_totals"]
+        )
         return failures(compared, "measure") - {"realized_total"}
 
     assert failing(t["order_item_economics"]) == set()
@@ -77,7 +79,8 @@ def test_event_totals_and_curves(t):
     assert not failures(conservation.event_totals(t["event_outcomes"], known))
     assert failures(conservation.event_totals(altered(t["event_outcomes"], seats_sold="0"), known)) == {"event_seats"}
     assert not failures(conservation.curve_closure(t["booking_curve"], t["event_catalog"], known))
-    assert failures(conservation.curve_closure(t["booking_curve"].where("days_until_event > 0"), t["event_catalog"], known))
+    cut_short = t["booking_curve"].where("days_until_event > 0")
+    assert failures(conservation.curve_closure(cut_short, t["event_catalog"], known))
 
 
 def test_row_rules(t):
@@ -101,7 +104,9 @@ def test_links(t):
     assert "booking_order" not in fired(integrity.broken_booking_links(t["bookings"], events, orders))
     orphaned = integrity.broken_booking_links(t["bookings"], events.limit(0), orders.limit(0))
     assert {"booking_order", "booking_event"} <= fired(orphaned)
-    claims = orders.selectExpr("'s' AS order_key", "'webapp' AS source", "substr(order_key, 5) || ' ' AS legacy_order_id")
+    claims = orders.selectExpr(
+        "'s' AS order_key", "'webapp' AS source", "substr(order_key, 5) || ' ' AS legacy_order_id"
+    )
     assert integrity.orders_in_both_shops(orders, claims).count() == orders.where("era = 'legacy'").count()
 
 
@@ -130,13 +135,15 @@ def test_raw_payloads(spark):
 
 def test_personal_columns(spark):
     table = small_table(spark, [], "Buyer_EMail int, gift_card_key int, card_no int, pre_launch int, pre_launch_x int")
-    assert {row.column_name for row in sources.personal_columns(table).collect()} == {"Buyer_EMail", "card_no", "pre_launch"}
+    suspects = {row.column_name for row in sources.personal_columns(table).collect()}
+    assert suspects == {"Buyer_EMail", "card_no", "pre_launch"}
 
 
 def test_rates_pass_at_the_threshold_and_below_the_minimum(spark):
     groups = {"at": (98, 2), "below": (97, 3), "small": (0, 49)}
     rows = [(name, good) for name, (yes, no) in groups.items() for good in [True] * yes + [None] * no]
-    assert failures(rules.rates(small_table(spark, rows, "k string, good boolean"), ["k"], "good", 98, 50), "k") == {"below"}
+    rates = rules.rates(small_table(spark, rows, "k string, good boolean"), ["k"], "good", 98, 50)
+    assert failures(rates, "k") == {"below"}
 
 
 def test_pins(spark, t):

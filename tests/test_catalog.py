@@ -44,7 +44,11 @@ def tables(spark, tmp_path_factory):
         tmp_path_factory.mktemp("catalog"),
         shop_log=SHOP,
         legacy_posts=POSTS,
-        geo_areas=[area("wide", "metro", 0, 0.6, 50), area("tight", "metro", 0, 0, 5), area("ad", "radius", 0, 0.25, 9)],
+        geo_areas=[
+            area("wide", "metro", 0, 0.6, 50),
+            area("tight", "metro", 0, 0, 5),
+            area("ad", "radius", 0, 0.25, 9),
+        ],
         legacy_orders=[archive_order(1, 180.0), archive_order(2, 60.0, status="failed")],
         legacy_lines=[archive_line(1, 1, 110.0, 2, 21, 120.0), archive_line(2, 1, 70.0, 1, 22, 75.0)]
         + [archive_line(3, 2, 60.0, 1, 21, 60.0)],

@@ -129,8 +129,8 @@ PAYMENTS = [
 def tables(spark, tmp_path_factory):
     landed = {"legacy_posts": POSTS, "shop_log": SHOP, "legacy_orders": ORDERS, "legacy_lines": LINES}
     data_dir = land(tmp_path_factory.mktemp("commerce"), payment_objects=PAYMENTS, **landed)
-    names = "first_orders payment_order_match transfer_roots seat_transfers seat_moves ticket_bookings customer_lifetime"
-    return build(spark, data_dir, *names.split(), "orders_reconciliation")
+    names = "first_orders payment_order_match transfer_roots seat_transfers seat_moves ticket_bookings"
+    return build(spark, data_dir, *names.split(), "customer_lifetime", "orders_reconciliation")
 
 
 def bookings(tables, columns: str, *keys: str) -> list:
@@ -239,10 +239,13 @@ def test_a_transfer_dated_before_the_purchase_is_not_the_first_order(tables):
 
 def test_a_customer_is_followed_across_both_shops(tables):
     columns = "lifetime_orders eras_seen days_to_second_order lifetime_events lifetime_seats lifetime_net_revenue"
-    assert keyed(tables["customer_lifetime"], "customer_hash", columns)[ANA] == (3, ["current", "legacy"], 92, 2, 5, 300)
+    customers = keyed(tables["customer_lifetime"], "customer_hash", columns)
+    assert customers[ANA] == (3, ["current", "legacy"], 92, 2, 5, 300)
 
 
 def test_only_current_days_are_flagged(tables):
-    days = keyed(tables["orders_reconciliation"], "business_date", "adhoc_amount variance_amount refund_variance flagged")
+    days = keyed(
+        tables["orders_reconciliation"], "business_date", "adhoc_amount variance_amount refund_variance flagged"
+    )
     assert days[day("2026-07-01")] == (5.0, 208.0 - 594.0, -181.99, True)
     assert days[day("2025-06-01")] == (0.0, 50.0, None, False)

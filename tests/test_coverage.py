@@ -99,7 +99,8 @@ def test_a_later_sold_out_row_removes_nothing(spark):
         listing("2026-11-02", 3.0, None, "b"),
     ]
     inventory = coverage.bookable_inventory(frame(spark, "listings", rows))
-    assert keyed(inventory, "listing_key", "latitude city state arrival") == {"a": (2.0, "Oak", "", rows[0]["fetch_id"])}
+    classes = keyed(inventory, "listing_key", "latitude city state arrival")
+    assert classes == {"a": (2.0, "Oak", "", rows[0]["fetch_id"])}
 
 
 def test_a_blocked_run_is_never_the_baseline(spark):

@@ -100,7 +100,7 @@ def test_form_decoding_matches_the_standard_library(check):
             return None
 
     draw = random.Random(3)
-    pieces = ["a", "+", "%", "%2", "%2B", "%25", "41", "%c3", "%A9", "%C3%A9", "é", "🎨", "%EF%BF%BD", "%ED%A0%80", "%zz"]
+    pieces = "a + % %2 %2B %25 41 %c3 %A9 %C3%A9 é 🎨 %EF%BF%BD %ED%A0%80 %zz".split()
     values = {"".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(1500)} | {"100%", "\ufffd"}
     check(urls.form_decoded("v"), {value: decoded(value) for value in values})
 

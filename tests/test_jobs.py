@@ -87,7 +87,9 @@ def test_a_repeated_key_holds_back_its_table_and_all_built_from_it(spark, built,
     definitions = lineage(spark, tiny_data)
     venues = derive(spark, tiny_data, "venues")
     with pytest.raises(RunFailed, match="unified_venues"), Run("test", built) as run:
-        publish_tables(run, definitions | {"venues": view(venues.union, other=venues)}, select_publications(DEFAULTS, names))
+        publish_tables(
+            run, definitions | {"venues": view(venues.union, other=venues)}, select_publications(DEFAULTS, names)
+        )
     statuses = {step.step: step.status for step in run.steps}
     assert [statuses[f"publish.{name}"] for name in names] == ["failed", "ok", "held_back", "held_back", "ok"]
     assert [built.current(name) == before[name] for name in names] == [True, False, True, True, False]

@@ -56,7 +56,9 @@ def data_dir(spark, tmp_path_factory):
             ad_row("social_daily", 5, "2026-11-02", account_id="act_own", campaign_name=" Zero ", spend=0.0),
             ad_row("social_daily", 6, "2026-11-02", account_id="act_other", spend=99.0),
         ],
-        spend_files=[{"file_path": f"spend/{to}/a.csv", "file_version": 1, "content": CSV} for to in ("meta", "pinterest")],
+        spend_files=[
+            {"file_path": f"spend/{to}/a.csv", "file_version": 1, "content": CSV} for to in ("meta", "pinterest")
+        ],
         geo_areas=[area("north", "metro", 0, 0, 10, campaign_prefixes=["North", None])],
     )
 
@@ -155,7 +157,8 @@ def test_pacing_flags_shared_budgets_and_movers(spark):
             ad_row("search_stats", number, "2026-11-09", cost_micros=micros, impressions=impressions),
         ]
 
-    rows = campaign(1, 95_000_000, 1) + campaign(2, 94_999_999, 1) + campaign(3, 9_000_001) + campaign(4, 0, impressions=0)
+    rows = campaign(1, 95_000_000, 1) + campaign(2, 94_999_999, 1)
+    rows += campaign(3, 9_000_001) + campaign(4, 0, impressions=0)
     rows += campaign(5, 1_000_000, primary_status="LIMITED") + campaign(6, 500_000_000, 6, status="PAUSED")
     reports = frame(spark, "ad_reports", rows)
     paced = ads.pacing(current_campaigns(reports), search_report(reports, "search_stats"))

@@ -130,23 +130,25 @@ def test_longest_prefix_with_wildcards_and_special_characters(spark):
 
 def test_only_a_whole_json_object_is_read(spark):
     # Deliberately broken JSON, made up for this test.
-    unreadable = [None, "", "null", "12", "[]", '[{"a":1}]', '"{}"', '{"a":1', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}"]
+    unreadable = [None, "", "null", "12", "[]", '[{"a":1}]', '"{}"']
+    unreadable += ['{"a":1', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}"]
     readable = {"{}": (None,), ' {"a":12} ': ("12",), '{"a":{"b":[1]}}': ('{"b":[1]}',), '{"z":[],"a":"x"}': ("x",)}
     texts = small_table(spark, [(text,) for text in [*unreadable, *readable]], "text string")
     parsed = {row.text: row.parsed for row in with_object(texts, "text", ["a"], "parsed").collect()}
     assert parsed == {**dict.fromkeys(unreadable), **readable}
 
 
-def test_most_frequent_breaks_ties_by_recency_then_value(spark):
-    rows = [(1, "x", 1), (1, "y", 1), (1, "y", 1), (2, "x", 1), (2, "y", 2), (3, "y", 1), (3, "x", 1), (4, None, 1)]
-    table = small_table(spark, rows, "k int, v string, seen int")
-    assert keyed(most_frequent(table, ["k"], "v", "seen"), "k", "v") == {1: "y", 2: "y", 3: "x"}
+def test_most_frequent_skips_nulls_and_breaks_ties_by_value(spark):
+    rows = [(1, "x"), (1, "y"), (1, "y"), (2, None), (2, None), (2, "y"), (3, "y"), (3, "x"), (4, None)]
+    table = small_table(spark, rows, "k int, v string")
+    assert keyed(most_frequent(table, ["k"], "v"), "k", "v") == {1: "y", 2: "y", 3: "x"}
 
 
 def test_lookups_never_match_null_or_double_a_row(spark):
     pairs = small_table(spark, [("a", 2), ("a", 1), (None, 3)], "id string, target int")
     rows = small_table(spark, [("a",), ("b",), (None,)], "id string")
-    assert keyed(attach(rows, crosswalk(pairs, "id", "target"), "id"), "id", "target") == {"a": 1, "b": None, None: None}
+    joined = attach(rows, crosswalk(pairs, "id", "target"), "id")
+    assert keyed(joined, "id", "target") == {"a": 1, "b": None, None: None}
 
 
 def test_side_by_side_fills_zeros_and_matches_null_keys(spark):

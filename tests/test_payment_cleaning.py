@@ -17,12 +17,20 @@ CHARGE = {
     "billing_details": {"name": "SECRET", "email": " \t"},
     "receipt_email": None,
     "payment_intent": {"id": "pi_1", "shipping": "SECRET"},
-    "metadata": {"order_id": 22, "Type": "SECRET@mail.example", "Customer Email": " SECRÉT@mail.example", "x": "SECRET"},
+    "metadata": {
+        "order_id": 22,
+        "Type": "SECRET@mail.example",
+        "Customer Email": " SECRÉT@mail.example",
+        "x": "SECRET",
+    },
     "a_member_added_next_year": "SECRET",
 }
 REFUND = {"id": "re_1", "object": "refund", "charge": CHARGE, "description": "Order 5", "metadata": None}
 BODIES = [
-    ("balance_transactions", {"id": "t", "fee_details": [{"type": "tax", "amount": 1, "note": "SECRET"}], "source": CHARGE}),
+    (
+        "balance_transactions",
+        {"id": "t", "fee_details": [{"type": "tax", "amount": 1, "note": "SECRET"}], "source": CHARGE},
+    ),
     ("balance_transactions", {"id": "t", "source": REFUND}),
     ("balance_transactions", {"id": "t", "source": "ch_1", "description": "SECRET"}),
     ("balance_transactions", {"id": "t", "source": {"id": "x", "object": "new_kind", "amount": 1, "name": "SECRET"}}),

@@ -26,7 +26,9 @@ def shards(as_of: date, days: int) -> dict[str, str]:
 
 
 def check_daily_run(result: pa.Table, data_dir: str) -> None:
-    counts = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in DAILY_TABLES)
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in DAILY_TABLES
+    )
     assert_same_rows(result, sql_result("counts", data_dir, more={"counts": counts}))
 
 

@@ -83,7 +83,9 @@ def test_phantoms_inherit_for_thirty_whole_minutes_and_never_chain(spark):
 def test_slicing_a_crawlers_history_changes_nothing(spark):
     draw = random.Random(4)
     starts = (at("2026-01-01") + timedelta(minutes=draw.randrange(30_000)) for _ in range(2000))
-    visits = sorted((start, f"s{n}", draw.choice([None, SIGN_IN, SIGN_IN, f"site{n}"])) for n, start in enumerate(starts))
+    visits = sorted(
+        (start, f"s{n}", draw.choice([None, SIGN_IN, SIGN_IN, f"site{n}"])) for n, start in enumerate(starts)
+    )
     expected = {}
     for (before, _, previous), (start, key, source) in zip([(at("2020-01-01"), "", None), *visits], visits):
         inherits = previous != SIGN_IN and start - before < timedelta(minutes=31)
@@ -99,11 +101,14 @@ def test_the_earliest_purchase_hit_wins(spark):
         hit("b", 1, "2026-01-01T10:00", "purchase", transaction_id=f" {guid.upper()} "),
         hit("a", 1, "2026-01-01T11:00", "purchase", transaction_id=guid),
         hit("a", 1, "2026-01-01T10:00", "purchase", transaction_id="7"),
-        hit(None, 1, "2026-01-01T10:00", "purchase", transaction_id="8", columns={"ecommerce": {"transaction_id": "7"}}),
+        hit(
+            None, 1, "2026-01-01T10:00", "purchase", transaction_id="8", columns={"ecommerce": {"transaction_id": "7"}}
+        ),
         hit("a", 1, "2026-01-01T10:00", "purchase", transaction_id="9\n"),
         hit("a", 1, "2026-01-01T10:00", "page_view", transaction_id="10"),
     ]
-    assert keyed(sessions.purchase_bridge(flat(spark, hits)), "order_key", "session_key") == {guid: "b.1", "woo-7": None}
+    bridge = sessions.purchase_bridge(flat(spark, hits))
+    assert keyed(bridge, "order_key", "session_key") == {guid: "b.1", "woo-7": None}
 
 
 def test_a_purchase_fired_twice_counts_once_in_the_traffic_report(spark):
@@ -111,8 +116,13 @@ def test_a_purchase_fired_twice_counts_once_in_the_traffic_report(spark):
         ecommerce = {"transaction_id": transaction_id, "purchase_revenue": dollars}
         return hit("a", 2, "2026-11-09T10:06", "purchase", columns={"ecommerce": ecommerce})
 
-    visits = [hit("a", 1, "2026-11-09T10:00", medium="email", source="x"), hit("a", 2, "2026-11-09T10:05", source=SIGN_IN)]
-    hits = flat(spark, [*visits, purchase("1", 70.0), purchase("1", 70.0), purchase("2", 5.0), purchase("(other)", 9.0)])
+    visits = [
+        hit("a", 1, "2026-11-09T10:00", medium="email", source="x"),
+        hit("a", 2, "2026-11-09T10:05", source=SIGN_IN),
+    ]
+    hits = flat(
+        spark, [*visits, purchase("1", 70.0), purchase("1", 70.0), purchase("2", 5.0), purchase("(other)", 9.0)]
+    )
     report = keyed(traffic_report(sessions.web_sessions(hits), hits), "group_key", "sessions users purchases revenue")
     assert len(report) == 4 + 28 + 7
     assert report["yesterday"] == report["last_7"] == report["2026-11-09"] == report["Email"] == (1, 1, 2, 75.0)

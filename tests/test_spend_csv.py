@@ -72,7 +72,8 @@ def test_one_fault_rejects_its_file_and_no_other(spark):
         "notes.txt": HEADER,
     }
     verdicts = spend_csv.file_verdicts(records(spark, files)).selectExpr("*", "substr(file_path, 12) AS name")
-    assert keyed(verdicts, "name", "status bad_record_no bad_field bad_cell rows_loaded rows_skipped key_collisions") == {
+    columns = "status bad_record_no bad_field bad_cell rows_loaded rows_skipped key_collisions"
+    assert keyed(verdicts, "name", columns) == {
         "good.CSV": ("accepted", None, None, None, 3, 1, 1),
         "bad.csv": ("bad_value", 2, "impressions", "(2)", 0, 0, 0),
         "last header wins.csv": ("accepted", None, None, None, 1, 0, 0),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seatledger.operators.relational import aggregate, stack
 from seatledger.sources.landed import stream_landed
 from seatledger.staging.shop import stage_entity
 from seatledger.streaming import live_tables
+from seatledger.streaming.upsert import PART, KeyedTable
 from tests.rows import charge, dispute, frame, hit, keyed, record, refund, shop_order
 
 
@@ -49,6 +51,20 @@ def test_an_older_version_never_replaces_a_newer_one(store, deliver):
     assert (len(payloads), payloads["a"], payloads["7"]) == (51, None, '{"v": 2}')
 
 
+def test_a_batch_of_new_keys_rewrites_no_old_part(spark, store):
+    table = KeyedTable(store, "counts", ["id"], batches_per_run=1)
+
+    def count(batch_id: int, first: int, last: int) -> set[str]:
+        changes = spark.range(first, last).selectExpr("id", "1L AS n")
+        table.upsert(batch_id, changes, lambda *rows: aggregate(stack(*rows), ["id", PART], "sum(n) AS n"))
+        return set(store.current("counts").folders)
+
+    old_parts = count(0, 0, 1000)
+    assert old_parts < count(1, 1000, 2000)
+    assert len(old_parts - count(2, 999, 3000)) == 1
+    assert keyed(store.read("counts").groupBy("n").count(), "n", "count") == {1: 1999, 2: 1001}
+
+
 def test_late_hits_fold_into_their_session_exactly_once(store, deliver, stop_after_next_commit):
     def start(stream):
         return live_tables.maintain_sessions(stream, store)
@@ -66,7 +82,9 @@ def test_order_totals_follow_their_transactions(spark, store, deliver, stop_afte
     orders = stage_entity(frame(spark, "shop_log", [shop_order("new", 100, orderNumber="N")]), "orders")
 
     def totals_after(*objects: dict) -> dict:
-        deliver("payment_objects", list(objects), lambda stream: live_tables.maintain_order_totals(stream, orders, store))
+        deliver(
+            "payment_objects", list(objects), lambda stream: live_tables.maintain_order_totals(stream, orders, store)
+        )
         return keyed(store.read(live_tables.ORDER_TOTALS), "order_key", "fees refunded disputed transactions")
 
     first_fetch = charge("a", 5000, None, {"order_id": "1"}, {"receipt_email": "a@mail.example"}, fetched="2026-07-02")
