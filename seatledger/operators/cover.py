@@ -12,6 +12,7 @@ from seatledger.runtime import materialize
 _AXES = "xyz"
 _SUBDIVISION = 4
 _MAX_LEVELS = 14
+_SPOTS_PER_TASK = 2000
 # Cubes this close to a circle's edge are never judged whole; the exact distance decides their spots.
 _SLACK_MILES = 1e-7
 
@@ -30,7 +31,7 @@ def greedy_cover(spots: DataFrame, max_miles: float, pairs_per_spot: int = 256)
     axes = position("latitude", "longitude")
     spots = spots.selectExpr("*", *(f"{at} AS {axis}" for axis, at in axes.items()))
     reach, cube_sizes = _reach(spots, max_miles, pairs_per_spot)
-    regions = ", ".join(["CAST(spot AS STRING)", *map(_cube, cube_sizes)])
+    regions = ", ".join(["string(spot)", *map(_cube, cube_sizes)])
 
     remaining = spots.selectExpr("spot", "weight", f"array({regions}) AS regions")
     covered = []
@@ -65,42 +66,48 @@ def _reach(spots: DataFrame, max_miles: float, pairs_per_spot: int) -> tuple[Dat
     per spot rather than one per pair.
     """
     sizes = [2.0 * max_miles + 1]
-    undecided = spots.selectExpr(
+    spot_count = spots.count()
+    # Each spot turns into many rows, so tasks are sized by spots rather than by their few bytes.
+    undecided = spots.repartition(spot_count // _SPOTS_PER_TASK + 1, "spot").selectExpr(
         "spot AS centre",
         "miles AS radius_miles",
         f"{chord_miles('miles')} AS chord",
         *(f"{name} AS centre_{name}" for name in ("latitude", "longitude", *_AXES)),
         f"explode({_cubes_within(max_miles + _SLACK_MILES, sizes[0])}) AS parent",
     )
-    nearest = _length("greatest(low_{0} - centre_{0}, centre_{0} - high_{0}, 0D)")
-    farthest = _length("greatest(centre_{0} - low_{0}, high_{0} - centre_{0})")
-    affordable_pairs = pairs_per_spot * spots.count()
     whole_cubes = []
     while True:
-        boxes = aggregate(
-            spots,
-            [f"{_cube(sizes[-2:][0])} AS parent", f"{_cube(sizes[-1])} AS region"],
-            "count(*) AS spots",
-            *(f"min({axis}) AS low_{axis}" for axis in _AXES),
-            *(f"max({axis}) AS high_{axis}" for axis in _AXES),
-        )
-        touched = attach(undecided, boxes, "parent", "inner").where(f"{nearest} <= chord + {_SLACK_MILES}")
-        whole = f"{farthest} <= chord - {_SLACK_MILES} AS whole"
-        touched = materialize(touched.selectExpr(*undecided.drop("parent").columns, "region", "spots", whole), "cubes")
+        touched = materialize(_touched_cubes(undecided, spots, sizes), "cubes")
         whole_cubes.append(touched.where("whole").select("centre", "region"))
         on_edge = touched.where("NOT whole")
         undecided = on_edge.selectExpr("* EXCEPT (region, spots, whole)", "region AS parent")
-        if len(sizes) == _MAX_LEVELS or on_edge.selectExpr("coalesce(sum(spots), 0)").first()[0] <= affordable_pairs:
+        pairs_left = on_edge.selectExpr("coalesce(sum(spots), 0)").first()[0]
+        if pairs_left <= pairs_per_spot * spot_count or len(sizes) == _MAX_LEVELS:
             break
         sizes.append(sizes[-1] / _SUBDIVISION)
 
-    singles = spots.selectExpr(
-        f"{_cube(sizes[-1])} AS parent", "CAST(spot AS STRING) AS region", "latitude", "longitude"
-    )
+    singles = spots.selectExpr(f"{_cube(sizes[-1])} AS parent", "string(spot) AS region", "latitude", "longitude")
     tested = undecided.join(singles, "parent").where(f"{DISTANCE} <= radius_miles").select("centre", "region")
     return materialize(stack(tested, *whole_cubes), "reach"), sizes
 
 
+def _touched_cubes(undecided: DataFrame, spots: DataFrame, sizes: list[float]) -> DataFrame:
+    """Per circle, the cubes of the last size within its ``parent`` cube that it may touch, and if it holds all."""
+    parent_size = sizes[-2] if len(sizes) > 1 else sizes[0]
+    boxes = aggregate(
+        spots,
+        [f"{_cube(parent_size)} AS parent", f"{_cube(sizes[-1])} AS region"],
+        "count(*) AS spots",
+        *(f"min({axis}) AS low_{axis}" for axis in _AXES),
+        *(f"max({axis}) AS high_{axis}" for axis in _AXES),
+    )
+    nearest = _length("greatest(low_{0} - centre_{0}, centre_{0} - high_{0}, 0D)")
+    farthest = _length("greatest(centre_{0} - low_{0}, high_{0} - centre_{0})")
+    touched = attach(undecided, boxes, "parent", "inner").where(f"{nearest} <= chord + {_SLACK_MILES}")
+    whole = f"{farthest} <= chord - {_SLACK_MILES} AS whole"
+    return touched.selectExpr(*undecided.drop("parent").columns, "region", "spots", whole)
+
+
 def _cube(size: float, offsets: tuple[float, ...] = (0.0, 0.0, 0.0)) -> str:
     indexes = (f"floor(({axis} + {offset}D) / {size}D)" for axis, offset in zip(_AXES, offsets, strict=True))
     return f"concat_ws(':', '{size}', {', '.join(indexes)})"

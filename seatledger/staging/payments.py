@@ -58,10 +58,10 @@ _IS_TRANSACTION = "entity = 'balance_transactions'"
 
 
 def clean_objects(objects: DataFrame, already_clean: bool = False) -> DataFrame:
-    """Every fetched object as two structs of allowlisted members.
+    """Every fetched object with one column per allowlisted member.
 
-    ``subject`` is the charge, refund, dispute or payout: the object itself, or the expanded source of a
-    balance transaction. ``txn`` holds a balance transaction's own members. With ``already_clean`` the bodies
+    The ``subject_`` columns describe the charge, refund, dispute or payout: the object itself, or the expanded
+    source of a balance transaction, whose own members are the ``txn_`` columns. With ``already_clean`` the bodies
     are payloads from ``sanitized_payloads``, which carry the derived members in place of the personal ones.
     """
     nested = {"metadata": text_struct(METADATA_KEYS + _PERSONAL_METADATA), "billing_details": text_struct(["email"])}
@@ -78,24 +78,24 @@ def clean_objects(objects: DataFrame, already_clean: bool = False) -> DataFrame:
     txn = {member: _plain("txn", member) for member in _TXN_MEMBERS}
     txn |= {"fee_details": _fee_details(), "source": source_id}
     subject = {member: _plain("subject", member) for member in _SUBJECT_MEMBERS} | _reduced_members(already_clean)
-    subject = {member: _if_kept(member, value) for member, value in subject.items()}
     return parsed.selectExpr(
         *OBJECT,
         "created",
         "fetched_at",
         "txn IS NOT NULL AS has_txn",
         "subject IS NOT NULL AS has_subject",
-        f"{_struct(txn)} AS txn",
-        f"{_struct(subject)} AS subject",
+        *(f"{value} AS txn_{member}" for member, value in txn.items()),
+        *(f"{_if_kept(member, value)} AS subject_{member}" for member, value in subject.items()),
     )
 
 
 def sanitized_payloads(clean: DataFrame) -> DataFrame:
     """Each current object as compact JSON with sorted keys and no nulls; null if its body was no object."""
-    expanded = _struct({member: f"txn.{member}" for member in _TXN_MEMBERS} | {"source": "subject"})
+    txn = {member: f"txn_{member}" for member in _TXN_MEMBERS}
+    subject = _struct({member: f"subject_{member}" for member in _SUBJECT_MEMBERS})
     compact = "map('ignoreNullFields', 'true')"
-    payload = f"""CASE WHEN has_txn AND has_subject THEN to_json({expanded}, {compact})
-        WHEN has_txn THEN to_json(txn, {compact}) WHEN has_subject THEN to_json(subject, {compact}) END"""
+    payload = f"""CASE WHEN has_txn AND has_subject THEN to_json({_struct(txn | {"source": subject})}, {compact})
+        WHEN has_txn THEN to_json({_struct(txn)}, {compact}) WHEN has_subject THEN to_json({subject}, {compact}) END"""
     return first_per_key(clean, OBJECT, NEWEST_FETCH).selectExpr(*OBJECT, "created", f"{payload} AS payload")
 
 
@@ -105,20 +105,20 @@ def stage_transactions(clean: DataFrame) -> DataFrame:
         "object_id AS txn_id",
         "timestamp_seconds(created) AS created_at",
         "fetched_at",
-        "txn.type AS txn_type",
-        "txn.reporting_category",
-        "txn.amount / 100 AS amount",
-        "txn.fee / 100 AS fee",
-        "txn.net / 100 AS net",
-        "coalesce(subject.id, txn.source) AS source_id",
-        "subject.object AS source_object",
-        "IF(subject.object = 'charge', subject.id, subject.charge) AS charge_id",
-        "lower(subject.metadata.CheckoutSessionKey) AS checkout_session_key",
-        "lower(subject.metadata.AdHocChargeGuid) AS adhoc_key",
-        "subject.metadata.OrderNumber AS order_number",
-        "subject.metadata.order_id AS legacy_order_id",
-        "subject.order_ref",
-        "subject.customer_hash",
+        "txn_type",
+        "txn_reporting_category AS reporting_category",
+        "txn_amount / 100 AS amount",
+        "txn_fee / 100 AS fee",
+        "txn_net / 100 AS net",
+        "coalesce(subject_id, txn_source) AS source_id",
+        "subject_object AS source_object",
+        "IF(subject_object = 'charge', subject_id, subject_charge) AS charge_id",
+        "lower(subject_metadata.CheckoutSessionKey) AS checkout_session_key",
+        "lower(subject_metadata.AdHocChargeGuid) AS adhoc_key",
+        "subject_metadata.OrderNumber AS order_number",
+        "subject_metadata.order_id AS legacy_order_id",
+        "subject_order_ref AS order_ref",
+        "subject_customer_hash AS customer_hash",
     )
     return newest_transactions(fetches)
 
@@ -133,12 +133,12 @@ def stage_refunds(clean: DataFrame) -> DataFrame:
     return first_per_key(clean.where("entity = 'refunds'"), ["object_id"], NEWEST_FETCH).selectExpr(
         "object_id AS refund_id",
         "timestamp_seconds(created) AS created_at",
-        "subject.amount / 100 AS amount",
-        "subject.currency",
-        "subject.status",
-        "subject.reason",
-        "subject.charge AS charge_id",
-        "subject.payment_intent AS payment_intent_id",
+        "subject_amount / 100 AS amount",
+        "subject_currency AS currency",
+        "subject_status AS status",
+        "subject_reason AS reason",
+        "subject_charge AS charge_id",
+        "subject_payment_intent AS payment_intent_id",
     )
 
 
