@@ -96,7 +96,13 @@ def _parser() -> argparse.ArgumentParser:
     coverage.add_argument("--dry-run", action="store_true", help="keep neither the plan nor the counts")
     pins = commands.add_parser("pins", parents=[job], help="compare hand-worked figures with the tables")
     pins.add_argument("file", help="CSV with the columns scope, subject, measure, expected, tolerance")
-    query = commands.add_parser("query", parents=[data], help="run one named query on the landed tables")
+    query = commands.add_parser(
+        "query",
+        parents=[data],
+        help="run one named query on the landed tables",
+        epilog="\n".join(f"{name:28}{function.__doc__}" for name, function in named_queries().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
     return parser

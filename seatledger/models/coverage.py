@@ -12,7 +12,7 @@ from seatledger.functions.sql import first_match, literal
 from seatledger.functions.text import strip
 from seatledger.operators.cover import greedy_cover
 from seatledger.operators.relational import aggregate, attach, stack
-from seatledger.operators.spatial import DISTANCE, join_within, with_edge_gap
+from seatledger.operators.spatial import DISTANCE, join_within, outside_all, with_edge_gap
 from seatledger.runtime import materialize
 from seatledger.settings import DEFAULTS, Settings
 
@@ -112,7 +112,7 @@ def circle_coverage(inventory: DataFrame, areas: DataFrame, listings: DataFrame)
 def uncovered_listings(inventory: DataFrame, areas: DataFrame) -> DataFrame:
     """The classes outside every metro, paused ones included, and outside every radius as allowed."""
     circles = areas.selectExpr(*_CENTRE, "IF(kind = 'metro', radius_miles, allowed_miles) AS radius_miles")
-    return join_within(inventory, circles, "left_anti")
+    return outside_all(inventory, circles)
 
 
 def of_newest_run(rows: DataFrame, runs: DataFrame) -> DataFrame:

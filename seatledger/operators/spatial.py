@@ -1,40 +1,44 @@
 """Joins between points and circles on the globe.
 
 Points have ``latitude`` and ``longitude``; circles have ``centre_latitude``, ``centre_longitude`` and
-``radius_miles``, and include their edge. Space is cut into cubes. A point lies in one and a circle touches a
-few, so every join here is an equi-join on the cube followed by the exact distance test.
+``radius_miles``, and include their edge. Space is cut into cubes about as wide as a circle's radius. A point
+lies in one and a circle touches a few, so every join here is an equi-join on the cube followed by the exact
+distance test.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.functions.geo import EARTH_RADIUS_MILES, haversine_miles, position
+from seatledger.functions.geo import haversine_miles, position
 from seatledger.operators.relational import aggregate
 
 DISTANCE = haversine_miles("centre_latitude", "centre_longitude", "latitude", "longitude")
 
+# The largest cube is wider than the Earth.
+_CUBE_MILES = (64, 256, 2048, 8192)
 # Widening searches for the nearest circle; the last one spans the globe.
 _SEARCH_MARGINS_MILES = (200.0, 1600.0, 12800.0)
 
 
-def join_within(
-    points: DataFrame, circles: DataFrame, how: str = "inner", reach: str = "radius_miles", cube_miles: float = 64.0
-) -> DataFrame:
-    """Join each point to the circles whose centre is within ``reach``, an expression over the circle."""
-    for axis, centre in position("centre_latitude", "centre_longitude").items():
-        # The slack keeps rounding from cutting off a point on the very edge.
-        low = f"greatest(nanvl({centre} - ({reach}), 0), -{EARTH_RADIUS_MILES}D) - 1E-6"
-        high = f"least(nanvl({centre} + ({reach}), 0), {EARTH_RADIUS_MILES}D) + 1E-6"
-        span = f"sequence(floor(({low}) / {cube_miles}D), floor(({high}) / {cube_miles}D))"
-        circles = circles.selectExpr("*", f"explode(IF({reach} >= 0, {span}, NULL)) AS _circle_{axis}")
+def join_within(points: DataFrame, circles: DataFrame, how: str = "inner", reach: str = "radius_miles") -> DataFrame:
+    """Join each point to the circles whose centre is within ``reach``, an expression over the circle.
+
+    ``how`` is 'inner' or 'left'. A left join also gives a point an empty row per cube size without a match.
+    """
+    sizes_in_use = circles.where(f"{reach} >= 0").selectExpr(f"collect_set({_cube_size(reach)})").scalar()
+    sized = points.withColumn("_sizes", sizes_in_use).selectExpr(*points.columns, "explode_outer(_sizes) AS _size")
+    joined = sized.join(_cubes_of(circles, reach), _meets("_size", reach), how)
+    return joined.selectExpr(*points.columns, *circles.columns)
 
-    axes = position("latitude", "longitude")
-    located = points.selectExpr("*", *(f"floor({at} / {cube_miles}D) AS _point_{axis}" for axis, at in axes.items()))
-    same_cube = " AND ".join(f"_point_{axis} = _circle_{axis}" for axis in axes)
-    joined = located.join(circles, F.expr(f"{same_cube} AND {DISTANCE} <= {reach}"), how)
-    return joined.drop(*(f"_{side}_{axis}" for side in ("point", "circle") for axis in axes))
+
+def outside_all(points: DataFrame, circles: DataFrame) -> DataFrame:
+    """The points that lie in no circle."""
+    cubes = _cubes_of(circles, "radius_miles")
+    for size in _CUBE_MILES:
+        points = points.join(cubes, _meets(str(size), "radius_miles"), "left_anti")
+    return points
 
 
 def nearest_containing(points: DataFrame, point_key: str, circles: DataFrame, circle_key: str) -> DataFrame:
@@ -54,6 +58,29 @@ def with_edge_gap(points: DataFrame, circles: DataFrame, up_to_miles: float | No
     searched = points.selectExpr("struct(*) AS point", "CAST(NULL AS DOUBLE) AS gap_miles")
     for margin in _SEARCH_MARGINS_MILES if up_to_miles is None else (up_to_miles,):
         pending = searched.selectExpr("*", "IF(gap_miles IS NULL, point.latitude, NULL) AS latitude", "point.longitude")
-        near = join_within(pending, edges, "left", f"radius_miles + {margin}D", cube_miles=max(2 * margin, 64.0))
+        near = join_within(pending, edges, "left", f"radius_miles + {margin}D")
         searched = aggregate(near, ["point"], f"min(coalesce(gap_miles, {DISTANCE} - radius_miles)) AS gap_miles")
     return searched.selectExpr("point.*", "gap_miles")
+
+
+def _cube_size(reach: str) -> str:
+    """The smallest size that is at least the reach, so that a circle touches about three cubes along each axis."""
+    fits = " ".join(f"WHEN {reach} <= {size} THEN {size}" for size in _CUBE_MILES[:-1])
+    return f"CASE {fits} ELSE {_CUBE_MILES[-1]} END"
+
+
+def _cubes_of(circles: DataFrame, reach: str) -> DataFrame:
+    """One row per circle and cube that it may touch."""
+    cubes = circles.where(f"{reach} >= 0").selectExpr("*", f"{_cube_size(reach)} AS _cube_size")
+    # The slack keeps rounding from cutting off a point on the very edge.
+    extent = f"(least({reach}, _cube_size) + 1E-6)"
+    for axis, centre in position("centre_latitude", "centre_longitude").items():
+        span = f"sequence(floor(({centre} - {extent}) / _cube_size), floor(({centre} + {extent}) / _cube_size))"
+        cubes = cubes.selectExpr("*", f"explode({span}) AS _cube_{axis}")
+    return cubes
+
+
+def _meets(size: str, reach: str) -> Column:
+    """The join condition: a point's cube of this size is one of a circle's, and the point is within its reach."""
+    same_cube = (f"_cube_{axis} = floor({at} / {size})" for axis, at in position("latitude", "longitude").items())
+    return F.expr(" AND ".join([f"_cube_size = {size}", *same_cube, f"{DISTANCE} <= {reach}"]))

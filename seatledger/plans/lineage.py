@@ -240,9 +240,10 @@ def _coverage(settings: Settings) -> Definitions:
         "bookable_inventory": table(coverage.bookable_inventory, "listings"),
         "coverage_runs": table(coverage.guard_runs, "listings", "bookable_inventory", settings=settings),
         "sized_areas": table(coverage.sized_areas, "geo_areas", "metros", settings=settings),
-        "circle_coverage": table(coverage.circle_coverage, "bookable_inventory", "sized_areas", "listings"),
-        "uncovered_listings": table(coverage.uncovered_listings, "bookable_inventory", "sized_areas"),
-        "uncovered_now": view(coverage.of_newest_run, "uncovered_listings", "listings"),
+        "circle_coverage": table(coverage.circle_coverage, "bookable_inventory", Reread("sized_areas"), "listings"),
+        "uncovered_listings": table(coverage.uncovered_listings, "bookable_inventory", Reread("sized_areas")),
+        "newest_inventory": view(coverage.of_newest_run, "bookable_inventory", "listings"),
+        "uncovered_now": table(coverage.uncovered_listings, "newest_inventory", Reread("sized_areas")),
         "new_radii": table(coverage.new_radii, "uncovered_now", "metros", settings=settings),
         "circle_counts": view(coverage.with_verdicts, "circle_coverage", "coverage_runs"),
         "promotion_streaks": table(coverage.promotion_streaks, "circle_counts", settings=settings),

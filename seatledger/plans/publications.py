@@ -46,9 +46,7 @@ def publications(settings: Settings) -> dict[str, Publication]:
             },
         ),
         "unified_order_items": Publication(("order_item_key",)),
-        "ticket_facts": Publication(
-            ("ticket_key",), checks={"known_event": view(integrity.tickets_without_event, "event_catalog")}
-        ),
+        "ticket_facts": Publication(("ticket_key",)),
         "refund_facts": Publication(("refund_key",)),
         "payment_order_match": Publication(("txn_id",), checks={"anonymous": view(sources.personal_columns)}),
         "seat_transfers": Publication(("order_item_key",)),
@@ -124,6 +122,7 @@ def source_checks(settings: Settings) -> dict[str, Definition]:
     return {
         "feeds.fresh": view(stale, "web_sessions", "shop_log", "search_rows"),
         "shop.column_rules": view(lambda verdicts: verdicts.where("failed"), "column_verdicts"),
+        "shop.tickets_have_events": view(integrity.tickets_without_event, "shop_tickets", "event_catalog"),
         "shop.payloads_are_objects": view(sources.unreadable_payloads, "shop_log", settings=settings),
         "payments.anonymous": view(sources.logged_addresses, "payment_log"),
     }

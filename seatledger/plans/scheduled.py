@@ -23,7 +23,7 @@ from seatledger.sources.store import TableStore, Version
 from seatledger.staging.shop import DIMENSIONS, KEY_FIELDS
 from seatledger.streaming import lookback
 
-# What a change in the shop must show in within the hour.
+# The tables that must reflect a change in the shop within the hour.
 HOURLY_TABLES = (
     "unified_venues",
     "unified_instructors",

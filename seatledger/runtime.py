@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.files import Folder
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 REQUIRED_SETTINGS = {
     # Instants are stored in UTC and converted to business dates explicitly.
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +26,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_open_scopes: list[list[str]] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -63,30 +60,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    for scope in _open_scopes:
-        scope.append(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove on exit the folders that ``materialize`` made meanwhile; DataFrames that scan them stop working."""
+    """Remove on exit the folders that ``materialize`` made inside; DataFrames that scan them stop working."""
     made: list[str] = []
-    _open_scopes.append(made)
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _made_in_scope.reset(outer)
         for path in made:
             Folder(spark, path).remove()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently[In, Out](spark: SparkSession, action: Callable[[In], Out], items: Iterable[In]) -> list[Out]:
     """Run an action for each of a few items at once, so that independent Spark jobs share the cluster."""
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        # Each thread gets its own copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each thread gets its own copy of the caller's job properties and scratch scope.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

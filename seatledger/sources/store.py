@@ -9,6 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -50,10 +51,10 @@ class TableStore:
 
     def current(self, table: str) -> Version | None:
         """The committed version, or None for a table that was never published."""
-        commits = self._commits(table)
+        commits = self._commit_count(table)
         if not commits:
             return None
-        fields = json.loads(self.folder.read_text(f"{self.qualified(table)}/_commits/{commits[-1]}"))
+        fields = json.loads(self.folder.read_text(self._commit_file(table, commits - 1)))
         return Version(**{**fields, "folders": tuple(fields["folders"])})
 
     def read(self, table: str, schema_if_new: str | StructType | None = None) -> DataFrame:
@@ -101,10 +102,8 @@ class TableStore:
         return replace(draft, folders=kept + draft.folders)
 
     def commit(self, version: Version, label: dict | None = None) -> None:
-        commits = self._commits(version.table)
-        number = int(commits[-1].removesuffix(".json")) + 1 if commits else 0
         fields = asdict(version if label is None else replace(version, label=label))
-        self.folder.create_text(f"{self.qualified(version.table)}/_commits/{number:010d}.json", json.dumps(fields))
+        self.folder.create_text(self._commit_file(version.table, self._commit_count(version.table)), json.dumps(fields))
 
     def publish(
         self, table: str, rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()
@@ -119,13 +118,27 @@ class TableStore:
         self.commit(self.appending(self.draft(table, rows)))
 
     def superseded(self, table: str) -> list[str]:
-        """Paths of the version folders that the table no longer uses, for a retention policy to expire."""
-        live = {folder.partition("/")[0] for folder in self._published_folders(table)}
-        versions = self.folder.children(self.qualified(table))
-        return [f"{self.path(table)}/{name}" for name in versions if name not in live]
-
-    def _commits(self, table: str) -> list[str]:
-        return self.folder.children(f"{self.qualified(table)}/_commits")
+        """Paths of the folders that the table no longer uses, for a retention policy to expire between runs."""
+        live = set(self._published_folders(table))
+        partly_live = {folder.partition("/")[0] for folder in live} - live
+        folders = [name for name in self.folder.children(self.qualified(table)) if name not in partly_live]
+        for name in partly_live:
+            folders += [f"{name}/{part}" for part in self.folder.children(f"{self.qualified(table)}/{name}")]
+        return sorted(f"{self.path(table)}/{folder}" for folder in folders if folder not in live)
+
+    def _commit_file(self, table: str, number: int) -> str:
+        return f"{self.qualified(table)}/_commits/{number:010d}.json"
+
+    def _commit_count(self, table: str) -> int:
+        """Commits are numbered without gaps, so a few probes find the end of even a stream's long history."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(self._commit_file(table, number))
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
 
     def _published_folders(self, table: str) -> tuple[str, ...]:
         version = self.current(table)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.functions.sql import is_in
-from seatledger.runtime import materialize
+from seatledger.runtime import materialize, releasing_scratch
 from seatledger.sources.store import TableStore
 
 PART = "part"
@@ -67,7 +67,8 @@ def start(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            apply(batch, batch_id)
+            with releasing_scratch(table.store.spark):
+                apply(batch, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", table.store.path(f"{table.name}_checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

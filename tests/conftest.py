@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from seatledger.runtime import prepare
 from seatledger.sources.store import TableStore
 
-# The tests run thousands of tiny jobs, for which quick compilation beats well-optimised code.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+# The tests compile thousands of small plans, which outgrow the default code cache.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

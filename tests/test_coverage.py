@@ -41,7 +41,7 @@ def test_join_within_finds_every_pair(spark):
     draw = random.Random(6)
     points = scattered(draw, 400)
     circles = [(*centre, draw.choice([5.0, 40.0, 130.0, -1.0])) for centre in scattered(draw, 30)]
-    circles += [(30, *points[0][1:], 0.0), (31, 30.0, 0.0, 2100.0)]
+    circles += [(30, *points[0][1:], 0.0), (31, 30.0, 0.0, 2100.0), (32, 0.0, 9.0, 12000.0)]
     odd = [(400, None, 0.0), (401, math.nan, 0.0), (402, 0.0, math.inf)]
     joined = join_within(small_table(spark, points + odd, POINTS), small_table(spark, circles, CIRCLES))
     expected = [(point[0], circle[0]) for point in points for circle in circles if miles(point, circle) <= circle[3]]

@@ -9,7 +9,7 @@ import pytest
 
 from seatledger.operators.relational import small_table
 from seatledger.run import Run, RunFailed, read_run_log
-from seatledger.runtime import materialize, releasing_scratch
+from seatledger.runtime import concurrently, materialize, releasing_scratch
 from seatledger.sources.store import TableStore
 from tests.rows import keyed
 
@@ -30,6 +30,14 @@ def test_only_emitted_or_emptied_partitions_are_replaced(spark, store):
     draft = store.draft("t", small_table(spark, [(2, "new"), (4, "new")], SCHEMA), partition_by="part")
     store.commit(store.overwriting_partitions(draft, emptied=["part=3"]))
     assert keyed(store.read("t"), "part", "text") == {1: "old", 2: "new", 4: "new", None: "old"}
+    assert [path.rsplit("/", 1)[1] for path in store.superseded("t")] == ["part=2", "part=3"]
+
+
+def test_the_newest_of_many_commits_is_current(spark, store):
+    draft = store.draft("t", spark.range(1))
+    for number in range(20):
+        store.commit(draft, {"number": number})
+        assert store.current("t").label == {"number": number}
 
 
 def test_an_empty_table_keeps_its_columns(spark, store):
@@ -56,6 +64,6 @@ def test_only_scratch_made_within_a_scope_is_released(spark):
 
     earlier = file_of(materialize(spark.range(3), "earlier"))
     with releasing_scratch(spark):
-        inside = file_of(materialize(spark.range(3), "inside"))
-        assert inside.exists()
-    assert earlier.exists() and not inside.exists()
+        inside = concurrently(spark, lambda label: file_of(materialize(spark.range(3), label)), ["a", "b"])
+        assert all(path.exists() for path in inside)
+    assert earlier.exists() and not any(path.exists() for path in inside)
