@@ -8,7 +8,7 @@ from seatledger.functions.amounts import money, rounded, total
 from seatledger.functions.calendar import business_date, era
 from seatledger.functions.sql import first_match, is_in
 from seatledger.operators.ranking import first_per_key
-from seatledger.operators.relational import aggregate, attach, side_by_side
+from seatledger.operators.relational import aggregate, attach, pick, side_by_side
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.staging import archive
 from seatledger.staging.shop import OWN_ORDER, PAID_STATUSES
@@ -27,7 +27,7 @@ _WATERFALL = {
 
 
 def match_orders(transactions: DataFrame, shop_orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``order_key``, ``match_method`` and ``business_date`` to every transaction.
+    """Every transaction with its ``business_date``, and ``order_key`` and ``match_method`` for its match keys.
 
     A charge's earliest transaction decides for all that concern the charge, its refunds and disputes
     included; they also take its ``customer_hash``.
@@ -48,7 +48,8 @@ def match_orders(transactions: DataFrame, shop_orders: DataFrame, settings: Sett
         f"{first_match({**found, 'adhoc': 'adhoc_key IS NOT NULL'})} AS match_method",
         "customer_hash",
     )
-    return attach(transactions.drop("customer_hash"), decisions, "charge_id").selectExpr(
+    facts = pick(transactions, "txn_id created_at txn_type reporting_category amount fee net source_object charge_id")
+    return attach(facts, decisions, "charge_id").selectExpr(
         "* EXCEPT (match_method)",
         "coalesce(match_method, 'none') AS match_method",
         f"{business_date('created_at', settings)} AS business_date",

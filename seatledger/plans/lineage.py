@@ -22,6 +22,7 @@ from seatledger.models import (
     spend,
     transfers,
 )
+from seatledger.operators.relational import pick
 from seatledger.plans.warehouse import Definition, Reread, Warehouse, table, view
 from seatledger.reports import ads as ad_reports
 from seatledger.reports import brief, sellout, traffic
@@ -34,13 +35,15 @@ from seatledger.streaming.lookback import stamped_bridge
 Definitions = dict[str, Definition]
 
 # Plain tables and the published ones that add columns to the same rows. A one-off query builds on the plain
-# table and so skips geography or identity that it does not need.
+# table and so skips the geography, identity or session details that it does not need.
 ENRICHED = {
     "event_catalog": "unified_events",
     "paid_orders": "unified_orders",
     "seat_holds": "seat_transfers",
     "bookings": "ticket_bookings",
     "event_outcomes": "event_economics",
+    "session_channels": "web_sessions",
+    "session_landings": "web_sessions",
 }
 
 
@@ -183,16 +186,24 @@ def _economics(settings: Settings) -> Definitions:
 def _marketing(settings: Settings) -> Definitions:
     return {
         "web_sessions": table(sessions.web_sessions, "hits", settings=settings),
+        "session_channels": table(pick, "web_sessions", columns="session_key session_date era channel_group engaged"),
+        "session_landings": table(
+            pick,
+            "web_sessions",
+            columns="session_key user_pseudo_id session_date channel_group landing_page_path original_source",
+        ),
         "purchase_bridge": table(stamped_bridge, "hits", settings=settings),
-        "order_channels": table(attribution.order_channels, "purchase_bridge", "web_sessions"),
+        "order_channels": table(attribution.order_channels, "purchase_bridge", "session_channels"),
         "order_metros": table(attribution.order_metros, "unified_orders", "unified_order_items", "unified_events"),
         "order_attribution": table(
             attribution.order_attribution, "first_orders", "order_channels", "order_metros", "bookings"
         ),
-        "daily_kpis": table(kpis.daily_kpis, "web_sessions", "order_attribution", settings=settings),
-        "channel_kpis": table(kpis.channel_kpis, "web_sessions", "flagged_orders", "order_channels", settings=settings),
+        "daily_kpis": table(kpis.daily_kpis, "session_channels", "order_attribution", settings=settings),
+        "channel_kpis": table(
+            kpis.channel_kpis, "session_channels", "flagged_orders", "order_channels", settings=settings
+        ),
         "metro_kpis": table(
-            kpis.metro_kpis, "web_sessions", "flagged_orders", "order_channels", "order_metros", settings=settings
+            kpis.metro_kpis, "session_channels", "flagged_orders", "order_channels", "order_metros", settings=settings
         ),
         "unified_ad_spend": table(
             spend.unified_spend, "ad_stats", "ad_campaigns", "social_spend", "uploaded_spend", settings=settings
@@ -272,5 +283,5 @@ def _reports(settings: Settings) -> Definitions:
             brief.top_landing_pages, "web_sessions", "purchase_bridge", "paid_orders", settings=settings
         ),
         "brief_campaigns": view(ad_reports.movers, "ad_pacing"),
-        "traffic_report": view(traffic.traffic_report, Reread("web_sessions"), "hits", settings=settings),
+        "traffic_report": view(traffic.traffic_report, Reread("session_landings"), "hits", settings=settings),
     }

@@ -100,7 +100,9 @@ def publications(settings: Settings) -> dict[str, Publication]:
         "event_peer_benchmarks": Publication(("event_key",)),
         "daily_kpis": Publication(
             kpis.GRAIN,
-            checks={"matches_facts": _must_pass(conservation.kpi_totals, "web_sessions", "flagged_orders", "bookings")},
+            checks={
+                "matches_facts": _must_pass(conservation.kpi_totals, "session_channels", "flagged_orders", "bookings")
+            },
         ),
         # Sessions join on this key, so its uniqueness also means that no two rows claim the same session.
         "paid_performance": Publication(
@@ -113,8 +115,8 @@ def publications(settings: Settings) -> dict[str, Publication]:
     }
 
 
-def source_checks(settings: Settings) -> dict[str, Definition]:
-    """Checks that the feeds still arrive, that the shop's values are valid and that no address got stored."""
+def daily_checks(settings: Settings) -> dict[str, Definition]:
+    """The checks that belong to no one table: of what the sources deliver, and of the model as a whole."""
 
     def stale(*feeds: DataFrame) -> DataFrame:
         return sources.source_freshness(*feeds, settings).where("stale")
@@ -125,4 +127,13 @@ def source_checks(settings: Settings) -> dict[str, Definition]:
         "shop.tickets_have_events": view(integrity.tickets_without_event, "shop_tickets", "event_catalog"),
         "shop.payloads_are_objects": view(sources.unreadable_payloads, "shop_log", settings=settings),
         "payments.anonymous": view(sources.logged_addresses, "payment_log"),
+        "model.coverage_rates": _must_pass(
+            integrity.coverage_rates,
+            "customer_orders",
+            "order_payment_totals",
+            "bookings",
+            "payment_transactions",
+            "line_deductions",
+        ),
+        "model.metric_bounds": _must_pass(integrity.metric_bounds, "paid_orders", "daily_kpis", "customer_lifetime"),
     }

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from seatledger.operators.relational import aggregate, labelled
 from seatledger.plans.lineage import Definitions
-from seatledger.plans.publications import Publication, source_checks
+from seatledger.plans.publications import Publication, daily_checks
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
-from seatledger.plans.warehouse import Definition, view
+from seatledger.plans.warehouse import Definition, upstream, view
 from seatledger.run import Run
 from seatledger.runtime import concurrently
 from seatledger.settings import Settings
@@ -84,7 +84,10 @@ def run_daily(
     targets = select_publications(run.settings, tables)
     for name in set(CLICKSTREAM_TABLES) & set(tables):
         model[name], targets[name] = _continued(run, name, model[name], targets[name], full)
-    publish_tables(run, model, targets, checks=source_checks(run.settings))
+    left_out = set(DAILY_TABLES) - set(tables)
+    checks = daily_checks(run.settings)
+    due = {name: check for name, check in checks.items() if not left_out & upstream(model, check.inputs)}
+    publish_tables(run, model, targets, due)
 
 
 def run_hourly(run: Run, definitions: Definitions, shop_export: str | None = None) -> None:

@@ -130,7 +130,7 @@ def audit_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the KPI mart, the event table and the booking curve add up to their facts."""
-    facts = ("web_sessions", "flagged_orders", "bookings", "event_catalog")
+    facts = ("session_channels", "flagged_orders", "bookings", "event_catalog")
     kpis, outcomes, curve, sessions, orders, bookings, events = derive_all(
         spark, data_dir, Reread("daily_kpis"), "event_sales", "sales_curve", *facts
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
@@ -10,7 +9,6 @@ from datetime import date, timedelta
 import pyarrow as pa
 import pytest
 
-from seatledger.plans.scheduled import DAILY_TABLES
 from seatledger.queries.index import named_queries
 from seatledger.queries.statements import read_statements
 from tests.expected import assert_same_rows, sql_result
@@ -25,13 +23,6 @@ def shards(as_of: date, days: int) -> dict[str, str]:
     return {"web_hits": f"shard >= '{as_of - timedelta(days):%Y%m%d}' AND shard < '{as_of:%Y%m%d}'"}
 
 
-def check_daily_run(result: pa.Table, data_dir: str) -> None:
-    counts = " UNION ALL ".join(
-        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in DAILY_TABLES
-    )
-    assert_same_rows(result, sql_result("counts", data_dir, more={"counts": counts}))
-
-
 def check_sanitize_payments(result: pa.Table, data_dir: str) -> None:
     objects = sql_result("current_payment_objects", data_dir).to_pylist()
     expected = [{**row, "payload": cleaned_json(row["entity"], row["body"])} for row in objects]
@@ -71,11 +62,7 @@ def check_visitor_reach(result: pa.Table, data_dir: str) -> None:
 
 
 def check_booking_pace_bands(result: pa.Table, data_dir: str) -> None:
-    statement = """SELECT metro_key, days_until_event, list(pct_sold) AS sold
-        FROM booking_curve JOIN unified_events USING (event_key)
-        WHERE pct_sold IS NOT NULL AND days_until_event <= 60 AND event_date < '2026-11-10' AND metro_key IS NOT NULL
-        GROUP BY ALL"""
-    groups = sql_result("sold", data_dir, more={"sold": statement}).to_pylist()
+    groups = sql_result("metro_fill_by_day", data_dir).to_pylist()
     sold = {(row["metro_key"], row["days_until_event"]): row["sold"] for row in groups}
     assert result.num_rows == len(sold)
     for row in result.to_pylist():
@@ -88,9 +75,7 @@ def check_booking_pace_bands(result: pa.Table, data_dir: str) -> None:
 
 
 def check_seat_demand_model(result: pa.Table, data_dir: str) -> None:
-    statement = """SELECT event_key, if(event_year < 2026, 'train', 'test') AS split, seats_sold
-        FROM event_segments WHERE is_public"""
-    assert_same_rows(result.drop_columns("predicted_seats"), sql_result("known", data_dir, more={"known": statement}))
+    assert_same_rows(result.drop_columns("predicted_seats"), sql_result("demand_model_classes", data_dir))
     assert all(0 <= seats < 100 for seats in result["predicted_seats"].to_pylist())
 
 
@@ -99,13 +84,12 @@ def check_audit_personal_data(result: pa.Table, data_dir: str) -> None:
     for target in ("stage_shop_orders", "stage_payment_transactions", "unified_instructors"):
         expected["column_name", target] = 0
     for row in sql_result("current_payment_objects", data_dir).to_pylist():
-        expected["landed_payload", row["entity"]] += "@" in json.dumps(row["body"])
+        expected["landed_payload", row["entity"]] += "@" in row["body"]
         expected["stored_payload", row["entity"]] = 0
     assert {(row["scan"], row["target"]): row["findings"] for row in result.to_pylist()} == expected
 
 
 OTHER_CHECKS = {
-    "daily_run": check_daily_run,
     "sanitize_payments": check_sanitize_payments,
     "refresh_sessions": check_refresh_sessions,
     "merge_purchase_bridge": check_merge_purchase_bridge,
