@@ -13,7 +13,8 @@ from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 from seatledger.staging import hits, shop
 from seatledger.staging.payments import clean_objects, newest_transactions, stage_transactions
-from seatledger.streaming.upsert import PART, KeyedTable, start
+from seatledger.streaming.batches import for_each_batch
+from seatledger.streaming.upsert import PART, KeyedTable
 
 SHOP_RECORDS = "live_shop_records"
 SESSIONS = "live_sessions"
@@ -31,7 +32,7 @@ def maintain_shop_records(shop_log: DataFrame, store: TableStore, every: str | N
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, materialize(newest(batch), "newest_versions"), newest)
 
-    return start(shop_log, table, apply, every)
+    return for_each_batch(shop_log, store, SHOP_RECORDS, apply, every)
 
 
 def maintain_sessions(
@@ -46,7 +47,7 @@ def maintain_sessions(
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, materialize(sessions.summarise_hits(batch), "session_summaries"), merged)
 
-    return start(hits.flatten(web_hits, settings), table, apply, every)
+    return for_each_batch(hits.flatten(web_hits, settings), store, SESSIONS, apply, every)
 
 
 def read_sessions(store: TableStore) -> DataFrame:
@@ -69,13 +70,12 @@ def maintain_order_totals(
         arrived = materialize(stage_transactions(clean_objects(batch)), "arrived_transactions")
         stored = transactions.rows(like=arrived.selectExpr("*", "CAST(NULL AS STRING) AS order_key")).drop(PART)
         rematched = materialize(_rematch(arrived, stored, shop_orders), "rematched_transactions")
+        changed = materialize(_changed_totals(rematched, stored), "changed_totals")
         # The transactions commit last: until then, a restart computes the same changes from the same state.
-        if not totals.has_batch(batch_id):
-            changed = materialize(_changed_totals(rematched, stored), "changed_totals")
-            totals.upsert(batch_id, changed, lambda old, new: _replaced(old, new, "order_key").dropna())
+        totals.upsert(batch_id, changed, lambda old, new: _replaced(old, new, "order_key").dropna())
         transactions.upsert(batch_id, rematched, lambda old, new: _replaced(old, new, "txn_id"))
 
-    return start(payment_objects, transactions, apply, every)
+    return for_each_batch(payment_objects, store, ORDER_TOTALS, apply, every)
 
 
 def _rematch(arrived: DataFrame, stored: DataFrame, shop_orders: DataFrame) -> DataFrame:

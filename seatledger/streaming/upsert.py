@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.functions.sql import is_in
-from seatledger.runtime import materialize, releasing_scratch
+from seatledger.runtime import materialize
 from seatledger.sources.store import TableStore
 
 PART = "part"
@@ -41,6 +40,8 @@ class KeyedTable:
 
         The changes, one row per key, are read twice, so they should be a stored table.
         """
+        if self.has_batch(batch_id):
+            return
         stored = self.rows(like=changes)
         homes = stored.join(changes, self.key, "left_semi").selectExpr(*self.key, f"{PART} AS home")
         placed = changes.join(homes, self.key, "left").selectExpr(
@@ -55,21 +56,3 @@ class KeyedTable:
     def _new_part(self, batch_id: int) -> str:
         buckets = self.store.spark.sparkContext.defaultParallelism
         return f"concat('{batch_id // self._batches_per_run}_', pmod(xxhash64({', '.join(self.key)}), {buckets}))"
-
-
-def start(
-    stream: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, int], None], every: str | None = None
-) -> StreamingQuery:
-    """Feed ``apply`` each batch that ``table`` lacks, resuming from a checkpoint kept beside the table.
-
-    With ``every``, such as '1 minute', the query keeps running; otherwise it stops once it has caught up.
-    """
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            with releasing_scratch(table.store.spark):
-                apply(batch, batch_id)
-
-    writer = stream.writeStream.option("checkpointLocation", table.store.path(f"{table.name}_checkpoint"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply_once).start()

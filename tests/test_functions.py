@@ -106,6 +106,7 @@ def test_form_decoding_matches_the_standard_library(check):
 
 
 def test_pseudonyms(check):
+    # The address is made up for this test.
     digest = hashlib.sha256("zoë@mail.example".encode()).hexdigest()
     check(pseudonyms.email_hash("' '", "v"), {"\tZOË@Mail.Example\n": digest, "  ": None, None: None})
     surrogate = "woo-cust-" + hashlib.sha256(b"woo-customer:7").hexdigest()[:32]

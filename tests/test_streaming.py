@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from seatledger.operators.relational import aggregate, stack
+from seatledger.sources import spend_loader
 from seatledger.sources.landed import stream_landed
 from seatledger.staging.shop import stage_entity
 from seatledger.streaming import live_tables
+from seatledger.streaming.batches import load_on_arrival
 from seatledger.streaming.upsert import PART, KeyedTable
 from tests.rows import charge, dispute, frame, hit, keyed, record, refund, shop_order
 
@@ -96,3 +98,16 @@ def test_order_totals_follow_their_transactions(spark, store, deliver, stop_afte
         totals_after(charge("a", 5000, 175, {"OrderNumber": "N"}, fetched="2026-07-03"))
     assert totals_after(first_fetch, refund("a", 1000), dispute("a", 4000, fee=1500)) == {"new": (16.75, 10, 40, 3)}
     assert "@" not in str(store.read(live_tables.TRANSACTIONS).collect())
+
+
+def test_a_loader_can_run_on_a_stream(store, deliver, stop_after_next_commit):
+    def upload(version: int) -> None:
+        content = f"day,campaign,spend,impressions,clicks\n2026-01-01,a,{version},0,0"
+        files = [{"file_path": "spend/meta/a.csv", "file_version": version, "content": content}]
+        deliver("spend_files", files, lambda stream: load_on_arrival(stream, store, "spend", spend_loader.load_spend))
+
+    stop_after_next_commit()
+    with pytest.raises(StreamingQueryException):
+        upload(2)
+    upload(1)
+    assert keyed(spend_loader.stored_rows(store), "file_version", "spend") == {1: 1.0, 2: 2.0}
