@@ -112,8 +112,7 @@ def item_economics(lines: DataFrame, holds: DataFrame, moves: DataFrame, setting
     The money follows the seat, because the instructor of the class attended earns it. A transfer line's own
     price was never paid and counts for nothing.
     """
-    unpaid = "era = 'legacy' AND order_total = 0 AND order_has_priced_ticket AND order_root IS NULL"
-    kinds = {"transfer_in": "seats_held > 0", "transfer_superseded": "is_transfer", "unpaid_zero_total": unpaid}
+    kinds = {"transfer_in": "seats_held > 0", "transfer_superseded": "is_transfer", "unpaid_zero_total": "is_unpaid"}
     kept_share = "IF(moved.seats IS NULL, 1, (seats - moved.seats) / seats)"
     settled = _with_moves(lines, holds, moves).selectExpr(
         f"* EXCEPT (seats, fee_source, refund_by_status, {', '.join(SEAT_AMOUNTS)})",
@@ -142,10 +141,15 @@ def item_economics(lines: DataFrame, holds: DataFrame, moves: DataFrame, setting
 
 
 def _with_moves(lines: DataFrame, holds: DataFrame, moves: DataFrame) -> DataFrame:
-    """Lines with their transfer root, if any, and in ``moved`` the sums of the moves to or from them."""
+    """Lines with their transfer root, if any, and in ``moved`` the sums of the moves to or from them.
+
+    ``is_unpaid`` marks the lines of orders that look like transfers but have no root. Everything is keyed by
+    line first, so that the many lines which no transfer touches are shuffled only once.
+    """
     rooted = holds.where("root_order_key IS NOT NULL")
-    line_roots = rooted.selectExpr("order_item_key", "root_order_key AS transfer_root_order_key", "seats_held")
-    order_roots = rooted.selectExpr("order_key", "root_order_key AS order_root").distinct()
+    roots = rooted.selectExpr("order_item_key", "root_order_key AS transfer_root_order_key", "seats_held")
+    free = lines.where("era = 'legacy' AND order_total = 0 AND order_has_priced_ticket")
+    unpaid = attach(free, rooted.select("order_key").distinct(), "order_key", "left_anti")
     sums = ", ".join(f"{total(amount)} AS {amount}" for amount in SEAT_AMOUNTS)
     moved = aggregate(
         moves.selectExpr("*", "explode(array(transfer_item_key, root_item_key)) AS order_item_key"),
@@ -153,8 +157,12 @@ def _with_moves(lines: DataFrame, holds: DataFrame, moves: DataFrame) -> DataFra
         f"""struct(sum(seats_moved) AS seats, min(fee_source) AS fee_source,
             bool_or(refund_by_status) AS refund_by_status, {sums}) AS moved""",
     )
-    joined = attach(lines, order_roots, "order_key").join(line_roots, "order_item_key", "left")
-    return joined.join(moved, "order_item_key", "left").selectExpr("*", "seats_held IS NOT NULL AS is_transfer")
+    return (
+        lines.join(roots, "order_item_key", "left")
+        .join(unpaid.selectExpr("order_item_key", "true AS is_unpaid"), "order_item_key", "left")
+        .join(moved, "order_item_key", "left")
+        .selectExpr("*", "seats_held IS NOT NULL AS is_transfer")
+    )
 
 
 def bookings(economics: DataFrame, events: DataFrame) -> DataFrame:

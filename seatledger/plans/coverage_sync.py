@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from seatledger.models.coverage import of_newest_run, with_verdicts
 from seatledger.operators.ranking import top_per_key
 from seatledger.operators.relational import stack
-from seatledger.plans.lineage import Definitions
-from seatledger.plans.warehouse import Warehouse, view
+from seatledger.plans.warehouse import Definitions, Warehouse, view
 from seatledger.run import Run
 
 PLANS = "coverage_plans"

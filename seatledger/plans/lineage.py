@@ -23,7 +23,7 @@ from seatledger.models import (
     transfers,
 )
 from seatledger.operators.relational import pick
-from seatledger.plans.warehouse import Definition, Reread, Warehouse, table, view
+from seatledger.plans.warehouse import Definitions, Reread, Warehouse, table, view
 from seatledger.reports import ads as ad_reports
 from seatledger.reports import brief, sellout, traffic
 from seatledger.settings import DEFAULTS, Settings
@@ -32,8 +32,6 @@ from seatledger.staging import ads, archive, hits, search, shop, spend_csv
 from seatledger.staging import payments as processor
 from seatledger.streaming.lookback import stamped_bridge
 
-Definitions = dict[str, Definition]
-
 # Plain tables and the published ones that add columns to the same rows. A one-off query builds on the plain
 # table and so skips the geography, identity or session details that it does not need.
 ENRICHED = {

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.audits.rules import repeated_keys
-from seatledger.plans.lineage import Definitions, building_on, lineage
+from seatledger.plans.lineage import building_on, lineage
 from seatledger.plans.publications import Publication, publications
-from seatledger.plans.warehouse import Definition, TableFailed, Warehouse, view
+from seatledger.plans.warehouse import Definition, Definitions, TableFailed, Warehouse, view
 from seatledger.run import Run
 from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS, Settings

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from seatledger.audits import pins
-from seatledger.plans.lineage import Definitions, building_on
+from seatledger.plans.lineage import building_on
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
 from seatledger.plans.scheduled import DAILY_TABLES
-from seatledger.plans.warehouse import view
+from seatledger.plans.warehouse import Definitions, view
 from seatledger.run import Run
 
 # The tables that each report consists of.

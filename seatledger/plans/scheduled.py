@@ -10,10 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from seatledger.operators.relational import aggregate, labelled
-from seatledger.plans.lineage import Definitions
 from seatledger.plans.publications import Publication, daily_checks
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
-from seatledger.plans.warehouse import Definition, upstream, view
+from seatledger.plans.warehouse import Definition, Definitions, upstream, view
 from seatledger.run import Run
 from seatledger.runtime import concurrently
 from seatledger.settings import Settings

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -25,7 +25,7 @@ class Definition:
     worth_storing: bool
 
 
-Lineage = Mapping[str, Definition]
+Definitions = dict[str, Definition]
 
 
 def table(build: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
@@ -53,7 +53,7 @@ class Warehouse:
     Spark computes a DataFrame anew for each of its uses, so shared tables are written to the scratch folder.
     """
 
-    def __init__(self, spark: SparkSession, lineage: Lineage, wanted: Collection[str]):
+    def __init__(self, spark: SparkSession, lineage: Definitions, wanted: Collection[str]):
         self.spark = prepare(spark)
         self._lineage = lineage
         reads = [*wanted, *(source for name in upstream(lineage, wanted) for source in lineage[name].inputs)]
@@ -92,7 +92,7 @@ class Warehouse:
         return materialize(rows, name) if definition.worth_storing and name in self._shared else rows
 
 
-def upstream(lineage: Lineage, names: Iterable[str]) -> set[str]:
+def upstream(lineage: Definitions, names: Iterable[str]) -> set[str]:
     """These tables and all that they are built from."""
     found = set(names)
     while missing := {source for name in found for source in lineage[name].inputs} - found:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.files import Folder
 
+In = TypeVar("In")
+Out = TypeVar("Out")
+
 REQUIRED_SETTINGS = {
     # Instants are stored in UTC and converted to business dates explicitly.
     "spark.sql.session.timeZone": "UTC",
@@ -77,7 +81,7 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def concurrently[In, Out](spark: SparkSession, action: Callable[[In], Out], items: Iterable[In]) -> list[Out]:
+def concurrently(spark: SparkSession, action: Callable[[In], Out], items: Iterable[In]) -> list[Out]:
     """Run an action for each of a few items at once, so that independent Spark jobs share the cluster."""
     items = list(items)
     if len(items) < 2:
