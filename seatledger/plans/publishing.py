@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.audits.rules import repeated_keys
+from seatledger.functions.sql import literal
 from seatledger.plans.lineage import building_on, lineage
 from seatledger.plans.publications import Publication, publications
 from seatledger.plans.warehouse import Definition, Definitions, TableFailed, Warehouse, view
@@ -81,13 +81,14 @@ def publish_tables(
 
 def audit(run: Run, check: str, offending: DataFrame) -> bool:
     """Log a check and keep what it found under ``findings``. Returns False if it must hold its table back."""
-    step, path = f"audit.{check}", f"{run.store.path('findings')}/{run.run_id}/{check}"
-    written = Observation()
-    offending.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
-    found = written.get["rows"]
-    if not found:
+    step, findings, folder = f"audit.{check}", run.store.qualified(f"findings/{check}"), run.store.folder
+    stamped = offending.selectExpr("*", f"{literal(run.run_id)} AS run_id")
+    stamped.write.mode("append").partitionBy("run_id").parquet(folder.path(findings))
+    if not folder.exists(f"{findings}/run_id={run.run_id}"):
         run.record(step, "ok", 0)
         return True
+    path = folder.path(f"{findings}/run_id={run.run_id}")
+    found = run.spark.read.schema(offending.schema).parquet(path).count()
     blocking = not run.settings.blocking_checks.isdisjoint({check, check.partition(".")[2]})
     run.record(step, "failed" if blocking else "warning", found, f"see {path}")
     return not blocking

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -48,7 +49,8 @@ class Run:
         self.store = store
         self.settings = settings
         self.started_at = datetime.now(UTC)
-        self.run_id = f"{job}-{self.started_at:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        # The id names folders, so it holds no character that Spark would escape.
+        self.run_id = f"{re.sub('[^0-9A-Za-z_]', '_', job)}-{self.started_at:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         self.steps: list[Step] = []
 
     def __enter__(self) -> Run:

@@ -19,8 +19,14 @@ ALLOWED = {
 }
 
 
-def cleaned_json(entity: str, body: str) -> str:
-    pruned = _pruned(json.loads(body), entity.removesuffix("s"))
+def cleaned_json(entity: str, body: str) -> str | None:
+    try:
+        parsed = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(parsed, dict):
+        return None
+    pruned = _pruned(parsed, entity.removesuffix("s"))
     return json.dumps(pruned, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 

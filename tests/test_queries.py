@@ -33,9 +33,10 @@ def check_refresh_sessions(result: pa.Table, data_dir: str) -> None:
     stored = sql_result("web_sessions", data_dir, {"web_hits": "shard < '20261107'"}).to_pylist()
     for as_of in RUN_DAYS:
         first_day = as_of - timedelta(3)
-        settled = {row["session_key"] for row in stored if row["session_date"] < first_day}
+        settled = {row["session_key"] for row in stored if (row["session_date"] or date.max) < first_day}
         rebuilt = sql_result("web_sessions", data_dir, shards(as_of, 4)).to_pylist()
-        emitted = [row for row in rebuilt if row["session_date"] >= first_day and row["session_key"] not in settled]
+        recent = [row for row in rebuilt if (row["session_date"] or date.min) >= first_day]
+        emitted = [row for row in recent if row["session_key"] not in settled]
         dates = {row["session_date"] for row in emitted}
         stored = [row for row in stored if row["session_date"] not in dates] + emitted
     assert_same_rows(result, pa.Table.from_pylist(stored, result.schema))
@@ -52,8 +53,9 @@ def check_merge_purchase_bridge(result: pa.Table, data_dir: str) -> None:
 def check_visitor_reach(result: pa.Table, data_dir: str) -> None:
     visits = defaultdict(list)
     for row in sql_result("web_sessions", data_dir).to_pylist():
+        month = row["session_date"] and row["session_date"].replace(day=1)
         for channel in (row["channel_group"], "All"):
-            visits[row["session_date"].replace(day=1), channel].append(row["user_pseudo_id"])
+            visits[month, channel].append(row["user_pseudo_id"])
     assert result.num_rows == len(visits)
     for row in result.to_pylist():
         visitors = visits[row["month_start"], row["channel_group"]]
