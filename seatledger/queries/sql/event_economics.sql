@@ -19,8 +19,10 @@ SELECT event_key, capacity, sold AS seats_sold, bookings, customers, round(reven
             WHEN 100 * sold < 80 * room THEN '60-80' WHEN 100 * sold < 95 * room THEN '80-95'
             WHEN room > 0 THEN '95-100' END AS utilisation_band,
        coalesce(sold >= room, false) AS sold_out, 6 * sold::DOUBLE AS materials_estimate, round(spent, 6) AS ad_spend,
-       round(share - spent, 6) AS contribution, round(share / room, 6) AS share_per_available_seat,
-       round((share - spent) / room, 6) AS contribution_per_available_seat,
-       round(share / nullif(sold, 0), 6) AS share_per_sold_seat,
-       round((share - spent) / nullif(sold, 0), 6) AS contribution_per_sold_seat
+       round(share - spent, 6) AS contribution,
+       -- These quotients often end on an exact half, which only a decimal rounds reliably.
+       round((share / room)::DECIMAL(28, 11), 6)::DOUBLE AS share_per_available_seat,
+       round(((share - spent) / room)::DECIMAL(28, 11), 6)::DOUBLE AS contribution_per_available_seat,
+       round((share / nullif(sold, 0))::DECIMAL(28, 11), 6)::DOUBLE AS share_per_sold_seat,
+       round(((share - spent) / nullif(sold, 0))::DECIMAL(28, 11), 6)::DOUBLE AS contribution_per_sold_seat
 FROM summed
