@@ -40,6 +40,8 @@ HOURLY_TABLES = (
     "orders_reconciliation",
 )
 CLICKSTREAM_TABLES = ("web_sessions", "purchase_bridge")
+# The join of those two. The daily run keeps it, so that no hourly run has to shuffle all sessions.
+ORDER_CHANNELS = "order_channels"
 DAILY_TABLES = (
     *HOURLY_TABLES,
     *CLICKSTREAM_TABLES,
@@ -84,6 +86,8 @@ def run_daily(
     for name in set(CLICKSTREAM_TABLES) & set(tables):
         model[name], targets[name] = _continued(run, name, model[name], targets[name], full)
     left_out = set(DAILY_TABLES) - set(tables)
+    if left_out.isdisjoint(CLICKSTREAM_TABLES):
+        targets[ORDER_CHANNELS] = Publication()
     checks = daily_checks(run.settings)
     due = {name: check for name, check in checks.items() if not left_out & upstream(model, check.inputs)}
     publish_tables(run, model, targets, due)
@@ -92,7 +96,7 @@ def run_daily(
 def run_hourly(run: Run, definitions: Definitions, shop_export: str | None = None) -> None:
     """Load the shop's changes and republish what depends on them. No hit is read and no other source loaded."""
     run.attempt("load.shop", lambda: _load_shop(run, definitions, shop_export))
-    model = definitions | _raw_logs(run.store) | already_published(run.store, CLICKSTREAM_TABLES)
+    model = definitions | _raw_logs(run.store) | already_published(run.store, [*CLICKSTREAM_TABLES, ORDER_CHANNELS])
     publish_tables(run, model, select_publications(run.settings, HOURLY_TABLES))
 
 

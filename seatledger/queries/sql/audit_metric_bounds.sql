@@ -8,6 +8,6 @@ WITH measured(check_name, metric_value) AS (
 )
 SELECT *, CASE check_name WHEN 'legacy_ticket_share' THEN coalesce(metric_value BETWEEN 0.6 AND 0.95, true)
                WHEN 'both_eras' THEN metric_value = 2 WHEN 'current_orders' THEN metric_value > 0
-               ELSE metric_value >= 500 OR (SELECT count(*)
-                   FROM unified_orders WHERE era = 'current') < 1000 END AS passed
+               ELSE metric_value >= 500
+                    OR (SELECT count(*) FROM unified_orders WHERE era = 'current') < 1000 END AS passed
 FROM measured

@@ -11,8 +11,8 @@ WHERE lower(source) IN ('accounts.signin.example', 'pay.example') OR ends_with(l
 UNION ALL
 SELECT 'phantom_inconsistent', session_key, 'error'
 FROM repair_phantom_referrals
-WHERE is_phantom AND if(source = '(direct)', campaign IS DISTINCT
-      FROM '(direct)', campaign = '(direct)' OR medium = '(none)')
+WHERE is_phantom
+  AND if(source = '(direct)', campaign IS DISTINCT FROM '(direct)', campaign = '(direct)' OR medium = '(none)')
 UNION ALL
 SELECT 'fee_implausible', order_item_key, 'warn'
 FROM order_item_economics

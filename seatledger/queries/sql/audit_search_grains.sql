@@ -7,8 +7,8 @@ FROM search_daily_facts
 GROUP BY property, report_date
 HAVING detail_clicks IS NOT NULL
 UNION ALL
-SELECT 'pages_near_total', property, last_date, coalesce(sum(clicks) FILTER (dimension_set = 'page'),
-      0)::BIGINT AS pages,
+SELECT 'pages_near_total', property, last_date,
+       coalesce(sum(clicks) FILTER (dimension_set = 'page'), 0)::BIGINT AS pages,
        (sum(clicks) FILTER (dimension_set = 'totals'))::BIGINT AS site, NOT (site > 0 AND 10 * abs(pages - site) > site)
 FROM search_daily_facts
 JOIN (SELECT property, max(report_date) AS last_date

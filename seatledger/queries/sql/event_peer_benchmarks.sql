@@ -5,8 +5,8 @@ WITH outcomes AS (
 ), held AS (
     SELECT * FROM outcomes
     WHERE event_date < DATE '2026-11-10'
-      AND coalesce(lower(status), '') NOT IN ('trash', 'pending', 'private', 'draft', 'auto-draft', 'cancelled',
-          'canceled')
+      AND coalesce(lower(status), '')
+          NOT IN ('trash', 'pending', 'private', 'draft', 'auto-draft', 'cancelled', 'canceled')
 )
 SELECT e.event_key, count(p.event_key) AS peer_count, count(p.utilisation) AS utilisation_peers,
        count(p.days_before_at_50pct) AS pace_peers, count(p.share_per_available_seat) AS share_peers,

@@ -2,8 +2,8 @@
 SELECT event_key, year(event_date) AS event_year, event_month, weekday, start_hour_local, venue_key, instructor_key,
        coalesce(city, '?') || ', ' || coalesce(state, '?') AS market, o.capacity, ticket_price, class_type, price_band,
        capacity_band, o.seats_sold, sold_out, platform_share, days_before_at_sellout, o.seats_sold > 0 AS is_sold,
-       coalesce(is_sold AND class_type IN ('Modern calligraphy', 'Themed / seasonal', 'Brush lettering',
-           'Kids / family')
+       coalesce(is_sold
+                AND class_type IN ('Modern calligraphy', 'Themed / seasonal', 'Brush lettering', 'Kids / family')
                 AND ticket_price BETWEEN 55 AND 84 AND o.capacity >= 8 AND city IS NOT NULL, false) AS is_public
 FROM unified_events
 JOIN event_supply USING (event_key)

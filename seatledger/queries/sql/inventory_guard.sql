@@ -10,6 +10,6 @@ WITH RECURSIVE runs AS (
     FROM baselines JOIN runs USING (n)
 )
 SELECT run_date, inventory, previous_inventory, reason IS NULL AS applied, reason
-FROM (SELECT *, CASE WHEN inventory < 100 THEN 'too_few' WHEN 2 * inventory < previous_inventory THEN 'dropped' END
-      AS reason
+FROM (SELECT *, CASE WHEN inventory < 100 THEN 'too_few'
+                     WHEN 2 * inventory < previous_inventory THEN 'dropped' END AS reason
       FROM runs JOIN baselines USING (n))

@@ -5,7 +5,7 @@ SELECT date_trunc('month', business_date)::DATE AS month_start, dimension, group
        sum(ticket_net_revenue) / nullif(sum(ticket_orders), 0) AS ticket_aov,
        sum(channel_ticket_orders) FILTER (NOT unreliable AND dimension <> 'metro')
            / nullif(sum(sessions) FILTER (NOT unreliable), 0) AS cvr
-FROM (SELECT *, unnest(['all', 'channel', 'metro']) AS dimension, unnest(['all', channel_group,
-      metro_key]) AS group_value
+FROM (SELECT *, unnest(['all', 'channel', 'metro']) AS dimension,
+             unnest(['all', channel_group, metro_key]) AS group_value
       FROM daily_kpis)
 GROUP BY ALL

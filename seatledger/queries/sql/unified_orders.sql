@@ -15,8 +15,7 @@ WITH contents AS (
     SELECT order_key, 'current' AS era, created_at, paid_at, total, billing_zip, coalesce(seats, 0) AS seats,
            CASE WHEN seats > 0 THEN 'ticket' WHEN has_gift THEN 'gift_card' ELSE 'other' END AS order_type,
            (SELECT coalesce(sum(amount), 0)
-               FROM refund_facts r WHERE r.order_key = o.order_key AND r.status = 'Succeeded')
-               AS refunded
+            FROM refund_facts r WHERE r.order_key = o.order_key AND r.status = 'Succeeded') AS refunded
     FROM stage_shop_orders o
     LEFT JOIN items USING (order_key)
     WHERE source = 'webapp' AND status IN ('Paid', 'Partial Refund', 'Refunded')

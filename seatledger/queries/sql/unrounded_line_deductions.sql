@@ -8,8 +8,8 @@ SELECT l.*, o.gross_revenue AS order_total, weight * coalesce(disputed, 0) AS di
             WHEN 'estimated' THEN weight * (0.029 * sum(realized_revenue) OVER (PARTITION BY l.order_key) + 0.30)
             ELSE 0 END AS processing_fee,
        if(l.era = 'current', coalesce(t.status NOT IN ('Active', 'Paid', 'Used'), false),
-          realized_revenue > 0 AND (refund_by_status OR round(realized_revenue - returned,
-              6) <= 0.005)) AS is_cancelled,
+          realized_revenue > 0 AND (refund_by_status OR round(realized_revenue - returned, 6) <= 0.005))
+           AS is_cancelled,
        returned AS refunded_amount
 FROM unrounded_line_revenue l
 JOIN unified_orders o ON o.order_key = l.order_key

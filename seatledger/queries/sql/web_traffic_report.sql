@@ -21,14 +21,14 @@ WITH visits AS (
     FROM report_groups
     LEFT JOIN visits ON DATE '2026-11-10' - session_date BETWEEN newest AND oldest
      AND group_key = CASE section WHEN 'channel' THEN channel_group WHEN 'page' THEN landing_page_path
-         ELSE group_key END
+                                  ELSE group_key END
     GROUP BY ALL
 ), bought AS (
     SELECT section, group_key, transaction_id, avg(revenue) AS revenue
     FROM report_groups
     JOIN fired ON DATE '2026-11-10' - event_date BETWEEN newest AND oldest
      AND group_key = CASE section WHEN 'channel' THEN channel_group WHEN 'page' THEN landing_page_path
-         ELSE group_key END
+                                  ELSE group_key END
     GROUP BY ALL
 )
 SELECT section, group_key, sessions, users, count(transaction_id) AS purchases, coalesce(sum(revenue), 0) AS revenue

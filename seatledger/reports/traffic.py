@@ -49,7 +49,11 @@ def _purchases(sessions: DataFrame, hits: DataFrame, settings: Settings) -> Data
     fired = hits.where(f"{tracked} AND {in_trend('event_date', settings)}").selectExpr(
         f"{SESSION_KEY} AS session_key", "event_date", "transaction_id", "purchase_revenue"
     )
-    placed = attach(fired, sessions.select("session_key", "channel_group", "landing_page_path"), "session_key")
+    fired = materialize(fired, "purchase_hits")
+    # Only yesterday's purchases need their session. Picking those out first can spare the sessions a shuffle.
+    wanted = fired.where(in_period("event_date", "yesterday", settings)).select("session_key").distinct()
+    buying = sessions.join(wanted, "session_key", "left_semi")
+    placed = attach(fired, buying.select("session_key", "channel_group", "landing_page_path"), "session_key")
     transactions = aggregate(
         _in_each_group(placed, "event_date", settings),
         [*_GROUP, "transaction_id"],

@@ -63,7 +63,8 @@ def test_running_again_with_a_source_down_fails_but_leaves_the_same_rows(spark,
     with pytest.raises(RunFailed) as failure, Run("daily", built) as run:
         scheduled.run_daily(run, lineage(spark, tiny_data) | {"spend_files": view(unavailable)})
     assert [step.step for step in failure.value.failures] == ["load.spend"]
-    assert sum(step.step.startswith("publish.") and step.status == "ok" for step in run.steps) == 24
+    published = {step.step: step.status for step in run.steps if step.step.startswith("publish.")}
+    assert published == {f"publish.{name}": "ok" for name in (*scheduled.DAILY_TABLES, scheduled.ORDER_CHANNELS)}
     assert_published_as_stated(built, tiny_data)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import contextmanager
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -12,8 +13,20 @@ from seatledger.models import sessions
 from seatledger.operators.ranking import first_per_key, top_rows
 from seatledger.operators.relational import aggregate, attach
 from seatledger.plans.lineage import derive, derive_all, derived_tables
+from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS
+from seatledger.sources.landed import SCHEMAS
 from seatledger.streaming.lookback import recent_sessions
+from tests.expected import assert_same_rows, sql_result
+
+# Makes Spark treat small tables as it would large ones: nothing is broadcast, and hot partitions are split.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -37,6 +50,35 @@ def skewed(spark) -> DataFrame:
     return spark.range(0, 90_000, 1, 8).selectExpr("id", "sha1(string(id)) AS text", "IF(id % 3 = 0, 0, id) AS key")
 
 
+@pytest.fixture
+def hot_data(small_data, tmp_path) -> str:
+    """The sample tables with a third of the hits, charges, transfers, lines and orders each on one key."""
+    root = f"(SELECT min(order_id) FROM '{small_data}/legacy_orders.parquet' WHERE status = 'completed' AND total > 0)"
+    moved = f"hash(order_id) % 3 = 0 AND order_id != {root}"
+    one_group = """'"(metroKey|category)":[^,]*', '"\\1":"same"', 'g'"""
+    changes = {
+        "web_hits": "if(hash(user_pseudo_id) % 3 = 0, 'crawler', user_pseudo_id) AS user_pseudo_id",
+        "payment_objects": "if(hash(object_id) % 3 = 0, regexp_replace(body, 'ch_\\w+', 'ch_hot'), body) AS body",
+        "shop_log": f"if(entity = 'events', regexp_replace(payload, {one_group}), payload) AS payload",
+        "legacy_lines": f"if(hash(line_id) % 3 = 0, {root}, order_id) AS order_id",
+        "legacy_orders": f"""if({moved}, 0, total) AS total, if({moved}, {root}, parent_id) AS parent_id,
+            if(hash(order_id) % 3 = 1, 7, customer_id) AS customer_id""",
+    }
+    for table in SCHEMAS:
+        columns = f"* REPLACE ({changes[table]})" if table in changes else "*"
+        duckdb.execute(f"COPY (SELECT {columns} FROM '{small_data}/{table}.parquet') TO '{tmp_path}/{table}.parquet'")
+    return str(tmp_path)
+
+
+def test_results_are_whole_when_hot_keys_are_split(spark, hot_data):
+    names = ("seat_transfers", "ticket_bookings", "customer_lifetime", "daily_kpis", "event_peer_benchmarks")
+    with configured(spark, AS_IF_LARGE):
+        results = concurrently(spark, lambda rows: rows.toArrow(), derive_all(spark, hot_data, *names))
+    for name, result in zip(names, results, strict=True):
+        expected = sql_result(name, hot_data)
+        assert_same_rows(result.select(expected.column_names), expected)
+
+
 def test_no_table_needs_a_nested_loop_join_or_python_on_the_executors(spark, tiny_data, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
@@ -55,13 +97,7 @@ def test_no_table_needs_a_nested_loop_join_or_python_on_the_executors(spark, tin
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed):
-    thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-    }
-    with configured(spark, thresholds):
+    with configured(spark, AS_IF_LARGE):
         joined = attach(skewed, aggregate(skewed, ["key"], "count(*) AS size"), "key")
         summary = aggregate(joined, [], "count(*)", "max(size)", "max(length(text))")
         assert summary.collect() == [(90_000, 30_000, 40)]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from seatledger.operators.relational import small_table
 from seatledger.run import Run, RunFailed, read_run_log
-from seatledger.runtime import concurrently, materialize, releasing_scratch
+from seatledger.runtime import concurrently, materialize, releasing_scratch, scratch_path
 from seatledger.sources.store import TableStore
 from tests.rows import keyed
 
@@ -67,3 +68,9 @@ def test_only_scratch_made_within_a_scope_is_released(spark):
         inside = concurrently(spark, lambda label: file_of(materialize(spark.range(3), label)), ["a", "b"])
         assert all(path.exists() for path in inside)
     assert earlier.exists() and not any(path.exists() for path in inside)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
