@@ -87,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     daily = commands.add_parser("daily", parents=[job, shop], help="load all sources and publish all tables")
     daily.add_argument("--full", action="store_true", help="ignore watermarks and rebuild the clickstream tables")
-    daily.add_argument("--tables", nargs="+", default=scheduled.DAILY_TABLES, help="publish only these")
+    tables = scheduled.DAILY_TABLES
+    daily.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="NAME", help="publish only these")
     daily.add_argument("--spend-drop", help="load spend from the CSV files under this folder's spend/")
     commands.add_parser("hourly", parents=[job, shop], help="load the shop and republish the commerce tables")
     report = commands.add_parser("report", parents=[job], help="publish a report's tables")

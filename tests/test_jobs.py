@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from dataclasses import replace
 from datetime import timedelta
@@ -110,6 +111,24 @@ def test_the_hourly_run_adds_shop_changes_without_reading_other_sources(spark, b
     assert keyed(kpis, "channel_group", "orders platform_share") == {"Unattributed": (1, 38.72)}
 
 
+def test_the_daily_run_can_load_export_pages_and_dropped_files(store, tmp_path):
+    # The refund and the spend file are made up for this test.
+    refund = {"refundKey": "r", "amountCents": 1250, "updatedAt": "2026-07-01T00:00:00Z"}
+    files = {
+        "export/entity=refunds/1.json": json.dumps({"items": [refund]}),
+        "spend/pinterest/June report.csv": "day,campaign,spend,impressions,clicks\n6/1/2026,Brand,$3,0,0",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    sources = ("--shop-export", str(tmp_path / "export"), "--spend-drop", str(tmp_path))
+    tables = ("--tables", "refund_facts", "unified_ad_spend")
+    assert command("daily", land(tmp_path / "data"), store, *sources, *tables) == 0
+    assert keyed(store.read("refund_facts"), "refund_key", "amount") == {"r": 12.5}
+    assert keyed(store.read("unified_ad_spend"), "campaign_key", "spend") == {"brand": 3.0}
+    assert store.current("daily_kpis") is None
+
+
 def test_reports_read_the_published_tables(built, tiny_data):
     for report in reporting.REPORTS:
         assert command("report", tiny_data, built, report) == 0
