@@ -204,17 +204,9 @@ COLUMNS: dict[str, dict[str, tuple[str, Callable[[str], str]]]] = {
 
 def current_records(shop_log: DataFrame) -> DataFrame:
     """The newest version of every record, whatever its payload, with the number of ``versions`` it has had."""
-    versions = aggregate(
-        shop_log, [*RECORD, "updated_at"], "max(loaded_at) AS loaded_at", "max_by(payload, loaded_at) AS payload"
-    )
-    return aggregate(
-        versions,
-        RECORD,
-        "max(updated_at) AS updated_at",
-        "max_by(loaded_at, updated_at) AS loaded_at",
-        "max_by(payload, updated_at) AS payload",
-        "count(*) AS versions",
-    )
+    newest = first_per_key(shop_log.select(*RECORD, "updated_at", "loaded_at", "payload"), RECORD, NEWEST_VERSION)
+    versions = aggregate(shop_log, RECORD, "count(DISTINCT updated_at) AS versions")
+    return newest.join(versions, list(RECORD), "left")
 
 
 def stage_entity(shop_log: DataFrame, entity: str) -> DataFrame:

@@ -68,9 +68,11 @@ def read_records(spend_files: DataFrame) -> DataFrame:
         f"{complete} AS has_all_columns",
         f"posexplode(IF({complete}, records, array(''))) AS (record_no, record)",
     )
-    # Splitting a file into records is cheap; reading them is spread out, so a huge file holds up no task.
-    records = records.repartition(*UPLOAD, "record_no")
-    cells = records.selectExpr("*", f"IF(record_no > 0, {_cells('record')}, NULL) AS cells").selectExpr(
+    # Splitting a file into records is cheap; reading them is spread out, so a huge file holds up no task. The
+    # generator keeps later filters from moving that work back before the shuffle.
+    split = f"explode(array(IF(record_no > 0, {_cells('record')}, NULL))) AS cells"
+    spread = records.repartition(*UPLOAD, "record_no")
+    cells = spread.selectExpr("*", split).selectExpr(
         *UPLOAD,
         "CAST(record_no AS BIGINT) AS record_no",
         "platform",
