@@ -37,12 +37,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Write a new file that readers see either whole or not at all."""
         target = self._resolve(name)
         pending = self._hadoop_path(target.getParent(), f"_{uuid4().hex}")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(pending, target):
