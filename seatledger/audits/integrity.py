@@ -102,7 +102,7 @@ def coverage_rates(
     bookings: DataFrame,
     transactions: DataFrame,
     lines: DataFrame,
-    settings: Settings = DEFAULTS,
+    settings: Settings,
 ) -> DataFrame:
     """By year or month, whether enough rows were matched and resolved; ``orders`` carry their customer."""
 
@@ -154,7 +154,7 @@ def metric_bounds(orders: DataFrame, kpis: DataFrame, customers: DataFrame) -> D
     return labelled("check_name", checks)
 
 
-def recent_variances(reconciliation: DataFrame, settings: Settings = DEFAULTS, days: int = 30) -> DataFrame:
+def recent_variances(reconciliation: DataFrame, settings: Settings, days: int = 30) -> DataFrame:
     """The flagged days of the last month; today is incomplete and left out."""
     recent = between("business_date", settings.days_ago(days), settings.days_ago(1))
     flagged = reconciliation.where(f"flagged AND {recent}")

@@ -13,7 +13,7 @@ from seatledger.functions.sql import is_in, literal
 from seatledger.functions.text import matches
 from seatledger.operators.json_objects import with_object
 from seatledger.operators.relational import aggregate, labelled, side_by_side, small_table, stack
-from seatledger.settings import DEFAULTS, Settings
+from seatledger.settings import Settings
 from seatledger.staging.shop import RECORD
 
 # The values that the shop's enumerations may take.
@@ -110,20 +110,20 @@ def duplicate_keys(
     return labelled("check_name", repeats)
 
 
-def unreadable_payloads(shop_log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def unreadable_payloads(shop_log: DataFrame, settings: Settings) -> DataFrame:
     """The recently loaded raw rows whose payload is text but no JSON object, such as one encoded twice."""
     recent = shop_log.where(f"{_recently_loaded(settings)} AND payload IS NOT NULL")
     return with_object(recent, "payload", ["updatedAt"], "parsed").where("parsed IS NULL").select(*RECORD, "updated_at")
 
 
-def raw_payload_faults(shop_log: DataFrame, current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def raw_payload_faults(shop_log: DataFrame, current: DataFrame, settings: Settings) -> DataFrame:
     """Unreadable recent payloads, and current records that are older than their key's newest raw row."""
     newest = aggregate(shop_log, RECORD, "max(updated_at) AS newest_at")
     stale = current.join(newest, list(RECORD)).where("updated_at < newest_at").select(*RECORD, "updated_at")
     return labelled("fault", {"not_an_object": unreadable_payloads(shop_log, settings), "stale": stale})
 
 
-def raw_payload_summary(shop_log: DataFrame, faults: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def raw_payload_summary(shop_log: DataFrame, faults: DataFrame, settings: Settings) -> DataFrame:
     recent = _recently_loaded(settings)
     volumes = aggregate(
         shop_log,
@@ -165,7 +165,7 @@ def logged_addresses(payment_log: DataFrame) -> DataFrame:
 
 
 def source_freshness(
-    sessions: DataFrame, shop_log: DataFrame, search_rows: DataFrame, settings: Settings = DEFAULTS
+    sessions: DataFrame, shop_log: DataFrame, search_rows: DataFrame, settings: Settings
 ) -> DataFrame:
     """Whether sessions, orders and search reports are still arriving."""
     orders = shop_log.where("entity = 'orders'")

@@ -154,7 +154,7 @@ def with_schedule(outcomes: DataFrame, schedule: DataFrame, prices: DataFrame) -
     return outcomes.join(schedule, "event_key").join(prices.select("event_key", "ticket_price"), "event_key")
 
 
-def peer_benchmarks(economics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def peer_benchmarks(economics: DataFrame, settings: Settings) -> DataFrame:
     """Add to each event the medians of similar events held in the year before it, and its distance from them.
 
     Peers share the event's metro, category and weekend class. A median needs enough values of its own.

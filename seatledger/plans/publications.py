@@ -29,8 +29,8 @@ class Publication:
     complete: Callable[[Version], Version] = lambda draft: draft
 
 
-def _must_pass(audit: Callable[..., DataFrame], *inputs: str) -> Definition:
-    return view(lambda *tables: rules.failed(audit(*tables)), *inputs)
+def _must_pass(audit: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
+    return view(lambda *tables: rules.failed(audit(*tables, **options)), *inputs)
 
 
 def publications(settings: Settings) -> dict[str, Publication]:
@@ -134,6 +134,7 @@ def daily_checks(settings: Settings) -> dict[str, Definition]:
             "bookings",
             "payment_transactions",
             "line_deductions",
+            settings=settings,
         ),
         "model.metric_bounds": _must_pass(integrity.metric_bounds, "paid_orders", "daily_kpis", "customer_lifetime"),
     }

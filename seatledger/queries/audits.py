@@ -12,6 +12,7 @@ from seatledger.operators.relational import aggregate, labelled, pick, stack
 from seatledger.plans.lineage import derive, derive_all
 from seatledger.plans.warehouse import Reread
 from seatledger.runtime import materialize
+from seatledger.settings import DEFAULTS
 from seatledger.sources.store import TableStore
 from seatledger.staging import payments, shop
 
@@ -32,8 +33,9 @@ def audit_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the keys of unreadable payloads and stale records; returns the counts per entity."""
     shop_log = derive(spark, data_dir, "shop_log")
-    faults = sources.raw_payload_faults(shop_log, shop.current_records(shop_log))
-    summary = sources.raw_payload_summary(shop_log, TableStore(spark).publish("raw_payload_findings", faults))
+    faults = sources.raw_payload_faults(shop_log, shop.current_records(shop_log), DEFAULTS)
+    findings = TableStore(spark).publish("raw_payload_findings", faults)
+    summary = sources.raw_payload_summary(shop_log, findings, DEFAULTS)
     return pick(summary, "entity recent_rows not_objects null_payloads record_keys stale_keys passed")
 
 
@@ -60,7 +62,7 @@ def audit_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sessions, shop orders and search reports are still arriving."""
-    return sources.source_freshness(*derive_all(spark, data_dir, "web_sessions", "shop_log", "search_rows"))
+    return sources.source_freshness(*derive_all(spark, data_dir, "web_sessions", "shop_log", "search_rows"), DEFAULTS)
 
 
 def audit_search_grains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def audit_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_coverage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """By year or month, whether enough orders are matched, fees actual, customers resolved and charges keyed."""
     tables = (Reread("customer_orders"), "order_payment_totals", Reread("bookings"), "payment_transactions")
-    return integrity.coverage_rates(*derive_all(spark, data_dir, *tables, "line_deductions"))
+    return integrity.coverage_rates(*derive_all(spark, data_dir, *tables, "line_deductions"), DEFAULTS)
 
 
 def audit_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def audit_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_recent_variances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the last month on which orders and charges differ by more than 1%."""
-    return integrity.recent_variances(derive(spark, data_dir, "orders_reconciliation"))
+    return integrity.recent_variances(derive(spark, data_dir, "orders_reconciliation"), DEFAULTS)
 
 
 def audit_order_money(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from seatledger.operators.relational import pick
 from seatledger.plans.lineage import derive, derive_all
 from seatledger.plans.publishing import publish
 from seatledger.reports import demand_model, sellout
+from seatledger.settings import DEFAULTS
 from seatledger.sources.store import TableStore
 
 
@@ -69,7 +70,7 @@ def room_size_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_pace_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile bands of each metro's booking curves, against which a live class reads as ahead or behind."""
-    return sellout.pace_bands(*derive_all(spark, data_dir, "sales_curve", "unified_events"))
+    return sellout.pace_bands(*derive_all(spark, data_dir, "sales_curve", "unified_events"), DEFAULTS)
 
 
 def seat_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:

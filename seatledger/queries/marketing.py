@@ -9,6 +9,7 @@ from seatledger.plans.lineage import derive, derive_all
 from seatledger.plans.publishing import publish
 from seatledger.plans.reporting import REPORTS
 from seatledger.reports import brief, rollups
+from seatledger.settings import DEFAULTS
 
 
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +80,17 @@ def morning_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning report's alerts: sharp falls, traffic without orders and unreliable tracking."""
-    return brief.alerts(brief.headline(derive(spark, data_dir, "channel_kpis")))
+    return brief.alerts(brief.headline(derive(spark, data_dir, "channel_kpis"), DEFAULTS))
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's sessions, ticket orders and revenue for each of the nine channels."""
-    return brief.channel_breakdown(derive(spark, data_dir, "channel_kpis"))
+    return brief.channel_breakdown(derive(spark, data_dir, "channel_kpis"), DEFAULTS)
 
 
 def daily_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, ticket orders and search-ad results for each of the last 28 days."""
-    return brief.trend_series(*derive_all(spark, data_dir, "channel_kpis", "ad_stats"))
+    return brief.trend_series(*derive_all(spark, data_dir, "channel_kpis", "ad_stats"), DEFAULTS)
 
 
 def top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from seatledger.functions.sql import zero_filled
 from seatledger.operators.ranking import top_rows
 from seatledger.operators.relational import aggregate, stack
 from seatledger.reports.periods import in_period
-from seatledger.settings import DEFAULTS, Settings
+from seatledger.settings import Settings
 
 # Each reported measure and the way it is summed.
 _MEASURES = {
@@ -22,7 +22,7 @@ _MEASURES = {
 _SERVING_STATUSES = ("ELIGIBLE", "LEARNING")
 
 
-def pacing(campaigns: DataFrame, search_stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def pacing(campaigns: DataFrame, search_stats: DataFrame, settings: Settings) -> DataFrame:
     """Each enabled campaign's results for yesterday and, suffixed ``_7d``, the last week, with what needs a look."""
     yesterday = in_period("report_date", "yesterday", settings)
     results = aggregate(
@@ -73,7 +73,7 @@ def movers(paced: DataFrame, costliest: int = 5, limit: int = 7) -> DataFrame:
 
 
 def top_search_terms(
-    search_terms: DataFrame, settings: Settings = DEFAULTS, period: str = "last_7", limit: int = 12
+    search_terms: DataFrame, settings: Settings, period: str = "last_7", limit: int = 12
 ) -> DataFrame:
     """The search terms that cost most in a period, over all campaigns."""
     terms = aggregate(

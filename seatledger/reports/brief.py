@@ -10,7 +10,7 @@ from seatledger.models.sessions import CHANNELS
 from seatledger.operators.ranking import top_rows
 from seatledger.operators.relational import aggregate, side_by_side, small_table
 from seatledger.reports.periods import PERIODS, in_period, in_trend, trend_days
-from seatledger.settings import DEFAULTS, Settings
+from seatledger.settings import Settings
 
 # Each comparison's current and prior period.
 COMPARISONS = {"day": ("yesterday", "week_ago"), "week": ("last_7", "prior_7")}
@@ -18,7 +18,7 @@ COMPARISONS = {"day": ("yesterday", "week_ago"), "week": ("last_7", "prior_7")}
 _SUMMED_METRICS = ("sessions", "orders", "revenue")
 
 
-def headline(kpis: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def headline(kpis: DataFrame, settings: Settings) -> DataFrame:
     """Five metrics for yesterday and the last week, each against a week earlier.
 
     A period's conversion rate is withheld if tracking was unreliable on any of its days.
@@ -72,7 +72,7 @@ def alerts(comparisons: DataFrame, drop: float = 0.25, min_sessions: int = 200)
     return drops.unionByName(tracking, allowMissingColumns=True)
 
 
-def channel_breakdown(kpis: DataFrame, settings: Settings = DEFAULTS, period: str = "yesterday") -> DataFrame:
+def channel_breakdown(kpis: DataFrame, settings: Settings, period: str = "yesterday") -> DataFrame:
     """A period's sessions, ticket orders and revenue for every channel, also those without any."""
     names = [(name,) for name in (*CHANNELS, "Other", "Unattributed")]
     figures = aggregate(
@@ -86,7 +86,7 @@ def channel_breakdown(kpis: DataFrame, settings: Settings = DEFAULTS, period: st
     return channels.join(figures, "channel_group", "left").fillna(0)
 
 
-def trend_series(kpis: DataFrame, search_stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def trend_series(kpis: DataFrame, search_stats: DataFrame, settings: Settings) -> DataFrame:
     """Traffic, ticket orders and search-ad results for each of the last 28 days, without gaps."""
     days = small_table(kpis.sparkSession, [(day,) for day in trend_days(settings)], "report_date date")
     site = aggregate(
@@ -109,7 +109,7 @@ def top_landing_pages(
     sessions: DataFrame,
     bridge: DataFrame,
     orders: DataFrame,
-    settings: Settings = DEFAULTS,
+    settings: Settings,
     period: str = "yesterday",
     limit: int = 8,
 ) -> DataFrame:

@@ -173,7 +173,7 @@ def room_size_contrast(segments: DataFrame, small: int = 14, large: int = 18, mi
     return markets.selectExpr("*", f"least(small_events, large_events) >= {min_events} AS comparable")
 
 
-def pace_bands(curve: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def pace_bands(curve: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
     """Approximate quartiles of how full a metro's past events were on each day before they took place."""
     held = events.where(f"event_date < {literal(settings.today)} AND metro_key IS NOT NULL")
     days = curve.where(f"pct_sold IS NOT NULL AND days_until_event <= {settings.curve_days}")

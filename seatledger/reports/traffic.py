@@ -11,7 +11,7 @@ from seatledger.operators.ranking import top_per_key, top_rows
 from seatledger.operators.relational import aggregate, attach, side_by_side, small_table, stack
 from seatledger.reports.periods import PERIODS, in_period, in_trend, trend_days
 from seatledger.runtime import materialize
-from seatledger.settings import DEFAULTS, Settings
+from seatledger.settings import Settings
 from seatledger.staging.hits import SESSION_KEY
 
 _GROUP = ("section", "group_key")
@@ -19,7 +19,7 @@ _GROUP = ("section", "group_key")
 _SKETCH_BITS = 14
 
 
-def traffic_report(sessions: DataFrame, hits: DataFrame, settings: Settings = DEFAULTS, pages: int = 8) -> DataFrame:
+def traffic_report(sessions: DataFrame, hits: DataFrame, settings: Settings, pages: int = 8) -> DataFrame:
     """Sessions, users and tracked purchases by period, day, channel and top landing page.
 
     Returns from the sign-in site are not new visits. A purchase that fired several times counts once, at

@@ -27,7 +27,8 @@ class Settings:
     """Everything a job needs to know besides its data.
 
     Results never depend on the clock: reports, lookbacks and freshness checks count from ``as_of``. A
-    scheduled job is always given it; the default is the instant at which the named queries report.
+    scheduled job is always given it; the default is the instant at which the named queries report. Functions
+    that read it have no default settings, so that it cannot be forgotten.
     """
 
     as_of: datetime = datetime(2026, 11, 10, 12, tzinfo=UTC)

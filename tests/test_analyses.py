@@ -9,6 +9,7 @@ import pytest
 from seatledger.models.demand import peer_benchmarks
 from seatledger.operators.relational import small_table
 from seatledger.reports import rollups, sellout
+from seatledger.settings import DEFAULTS
 from tests.rows import day, keyed
 
 
@@ -34,7 +35,7 @@ def test_peers_are_similar_events_held_in_the_year_before(spark):
         "*", "CAST(NULL AS BIGINT) AS days_before_at_50pct", "utilisation AS share_per_available_seat"
     )
     columns = "peer_count median_utilisation utilisation_vs_peers contribution_peers median_contribution pace_peers"
-    benchmarks = keyed(peer_benchmarks(events), "event_key", columns)
+    benchmarks = keyed(peer_benchmarks(events, DEFAULTS), "event_key", columns)
     assert benchmarks["new"] == (6, pytest.approx(0.35), pytest.approx(0.15), 4, None, 0)
     assert benchmarks["nowhere"] == (0, None, None, 0, None, 0)
 

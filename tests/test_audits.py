@@ -129,7 +129,7 @@ def test_raw_payloads(spark):
     payloads = {"array": "[]", "twice": '"{}"', "cut": '{"a":', "null": None, "fine": "{}"}
     log = frame(spark, "shop_log", [{**record("orders", k, "2026-11-09"), "payload": v} for k, v in payloads.items()])
     behind = altered(current_records(log), updated_at="IF(record_key = 'fine', timestamp('2020-01-01'), updated_at)")
-    summary = sources.raw_payload_summary(log, sources.raw_payload_faults(log, behind))
+    summary = sources.raw_payload_summary(log, sources.raw_payload_faults(log, behind, DEFAULTS), DEFAULTS)
     assert keyed(summary, "entity", "not_objects null_payloads stale_keys passed") == {"orders": (3, 1, 1, False)}
 
 

@@ -20,7 +20,7 @@ from seatledger.settings import DEFAULTS, read_settings
 from seatledger.sources.raw_log import read_raw
 from seatledger.sources.store import TableStore
 from tests.expected import assert_same_rows, sql_result
-from tests.rows import day, frame, hit, keyed, land, shop_item, shop_order
+from tests.rows import at, day, frame, hit, keyed, land, shop_item, shop_order
 
 
 def command(name: str, data_dir: str, store: TableStore, *arguments: str) -> int:
@@ -129,6 +129,19 @@ def test_the_daily_run_can_load_export_pages_and_dropped_files(store, tmp_path):
     assert store.current("daily_kpis") is None
 
 
+def test_the_daily_run_audits_up_to_its_own_day_and_keeps_search_rows_with_equal_hashes(spark, store, tmp_path):
+    fetched = {"property": "site", "dimension_set": "page_query", "clicks": 1, "fetched_at": at("2027-03-04")}
+    searches = [{**fetched, "dimension_values": ["2027-03-01", *values]} for values in (("/a|b", "c"), ("/a", "b|c"))]
+    uncharged = shop_order("uncharged", 5000, "2027-03-01T16:00:00Z")
+    data_dir = land(tmp_path / "data", shop_log=[uncharged], search_rows=searches)
+    with Run("daily", store, replace(DEFAULTS, as_of=at("2027-06-01"))) as run:
+        scheduled.run_daily(run, lineage(spark, data_dir, run.settings))
+    assert ("audit.model.coverage_rates", "warning") in [(step.step, step.status) for step in run.steps]
+    findings = spark.read.parquet(store.path("findings/model.coverage_rates"))
+    assert keyed(findings, "check_name", "period_start")["orders_matched"] == day("2027-01-01")
+    assert keyed(store.read("search_daily_facts"), "page", "search_query") == {"/a|b": "c", "/a": "b|c"}
+
+
 def test_reports_read_the_published_tables(built, tiny_data):
     for report in reporting.REPORTS:
         assert command("report", tiny_data, built, report) == 0

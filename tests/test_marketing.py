@@ -140,7 +140,7 @@ def test_headline_and_alerts(spark):
         (day("2026-11-04"), 100, 4, 200.0, 200.0, True),
         (day("2026-11-10"), 999, 9, 999.0, 999.0, False),
     ]
-    headline = brief.headline(small_table(spark, days, schema))
+    headline = brief.headline(small_table(spark, days, schema), DEFAULTS)
     figures = keyed(headline, "comparison metric", "current_value prior_value change_note")
     assert figures["day", "orders"] == figures["day", "cvr"] == (0, 0, "n/a")
     assert figures["week", "ticket_aov"] == (50, 0, "new")
@@ -161,7 +161,7 @@ def test_pacing_flags_shared_budgets_and_movers(spark):
     rows += campaign(3, 9_000_001) + campaign(4, 0, impressions=0)
     rows += campaign(5, 1_000_000, primary_status="LIMITED") + campaign(6, 500_000_000, 6, status="PAUSED")
     reports = frame(spark, "ad_reports", rows)
-    paced = ads.pacing(current_campaigns(reports), search_report(reports, "search_stats"))
+    paced = ads.pacing(current_campaigns(reports), search_report(reports, "search_stats"), DEFAULTS)
     flags = keyed(paced, "campaign_id", "flag")
     assert flags == {1: "budget_capped", 2: None, 3: None, 4: "no_impressions", 5: "LIMITED"}
     totals = keyed(ads.account_totals(paced), "period", "cost cpc daily_budget budget_used")
