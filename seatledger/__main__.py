@@ -19,7 +19,7 @@ from seatledger.plans.warehouse import view
 from seatledger.queries.index import named_queries
 from seatledger.run import Run, RunFailed
 from seatledger.runtime import releasing_scratch
-from seatledger.settings import DEFAULTS, read_settings
+from seatledger.settings import DEFAULTS, Settings, read_settings
 from seatledger.sources.spend_loader import read_drop_folder
 from seatledger.sources.store import TableStore
 
@@ -32,6 +32,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         with releasing_scratch(spark):
             if args.command == "query":
                 _run_query(spark, args)
+            elif args.command == "expired":
+                for path in TableStore(spark, args.store, args.namespace).expired(_settings(args).retained_versions):
+                    print(path)
             else:
                 _run_job(spark, args)
     except RunFailed as failure:
@@ -49,7 +52,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = replace(read_settings(args.settings) if args.settings else DEFAULTS, as_of=args.as_of)
+    settings = replace(_settings(args), as_of=args.as_of)
     definitions = lineage(spark, args.data, settings)
     with Run(args.command, TableStore(spark, args.store, args.namespace), settings) as run:
         match args.command:
@@ -67,6 +70,10 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
                 reporting.check_pins(run, definitions, read_pins(spark, args.file))
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    return read_settings(args.settings) if args.settings else DEFAULTS
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -75,11 +82,12 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the landed tables")
-    job = argparse.ArgumentParser(add_help=False, parents=[data])
-    job.add_argument("--store", required=True, help="folder of the raw logs and published tables")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--store", required=True, help="folder of the raw logs and published tables")
+    stored.add_argument("--namespace", default="", help="prefix for all table names, for trial runs")
+    stored.add_argument("--settings", help="TOML file that overrides the default business rules")
+    job = argparse.ArgumentParser(add_help=False, parents=[data, stored])
     job.add_argument("--as-of", required=True, type=_instant, help="ISO instant that the run counts from")
-    job.add_argument("--namespace", default="", help="prefix for all table names, for trial runs")
-    job.add_argument("--settings", help="TOML file that overrides the default business rules")
     shop = argparse.ArgumentParser(add_help=False)
     shop.add_argument("--shop-export", help="load the shop from the JSON pages in this folder")
 
@@ -97,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     coverage.add_argument("--dry-run", action="store_true", help="keep neither the plan nor the counts")
     pins = commands.add_parser("pins", parents=[job], help="compare hand-worked figures with the tables")
     pins.add_argument("file", help="CSV with the columns scope, subject, measure, expected, tolerance")
+    commands.add_parser("expired", parents=[stored], help="list the folders of versions past their retention")
     query = commands.add_parser(
         "query",
         parents=[data],

@@ -42,6 +42,10 @@ HOURLY_TABLES = (
 CLICKSTREAM_TABLES = ("web_sessions", "purchase_bridge")
 # The join of those two. The daily run keeps it, so that no hourly run has to shuffle all sessions.
 ORDER_CHANNELS = "order_channels"
+# Payments load once a day. The daily run keeps them typed, so that no hourly run has to parse them again.
+TYPED_PAYMENTS = "payment_transactions"
+# The spend that no event absorbed, which is published with the allocation for someone to look into.
+UNALLOCATED_SPEND = "unallocated_ad_spend"
 DAILY_TABLES = (
     *HOURLY_TABLES,
     *CLICKSTREAM_TABLES,
@@ -82,7 +86,8 @@ def run_daily(
     concurrently(run.spark, lambda step: run.attempt(step, loads[step]), loads)
 
     model = definitions | _raw_logs(run.store)
-    targets = select_publications(run.settings, tables)
+    companions = [TYPED_PAYMENTS, *([UNALLOCATED_SPEND] if "ad_spend_allocation" in tables else [])]
+    targets = select_publications(run.settings, [*tables, *companions])
     for name in set(CLICKSTREAM_TABLES) & set(tables):
         model[name], targets[name] = _continued(run, name, model[name], targets[name], full)
     left_out = set(DAILY_TABLES) - set(tables)
@@ -96,7 +101,8 @@ def run_daily(
 def run_hourly(run: Run, definitions: Definitions, shop_export: str | None = None) -> None:
     """Load the shop's changes and republish what depends on them. No hit is read and no other source loaded."""
     run.attempt("load.shop", lambda: _load_shop(run, definitions, shop_export))
-    model = definitions | _raw_logs(run.store) | already_published(run.store, [*CLICKSTREAM_TABLES, ORDER_CHANNELS])
+    from_daily_run = already_published(run.store, [*CLICKSTREAM_TABLES, ORDER_CHANNELS, TYPED_PAYMENTS])
+    model = definitions | _raw_logs(run.store) | from_daily_run
     publish_tables(run, model, select_publications(run.settings, HOURLY_TABLES))
 
 

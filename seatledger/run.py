@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from seatledger.files import Folder
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 
@@ -42,7 +43,10 @@ class RunFailed(RuntimeError):
 
 
 class Run:
-    """A context that writes the run log on exit and then reports failed steps by raising ``RunFailed``."""
+    """A context that logs each step as it ends and, on exit, reports failed steps by raising ``RunFailed``.
+
+    Every step is first a file of its own, so a killed run leaves its log. A run that ends merges them into one.
+    """
 
     def __init__(self, job: str, store: TableStore, settings: Settings = DEFAULTS):
         self.spark = store.spark
@@ -52,6 +56,7 @@ class Run:
         # The id names folders, so it holds no character that Spark would escape.
         self.run_id = f"{re.sub('[^0-9A-Za-z_]', '_', job)}-{self.started_at:%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         self.steps: list[Step] = []
+        self._log = f"{store.qualified(RUN_LOG)}/{self.run_id}"
 
     def __enter__(self) -> Run:
         return self
@@ -60,13 +65,16 @@ class Run:
         if error is not None:
             self.record_failure("run", error)
         lines = "".join(json.dumps(asdict(step)) + "\n" for step in self.steps)
-        self.store.folder.create_text(f"{self.store.qualified(RUN_LOG)}/{self.run_id}.json", lines)
+        self.store.folder.create_text(f"{self._log}.json", lines)
+        Folder(self.spark, self.store.folder.path(self._log)).remove()
         failures = [step for step in self.steps if step.status == "failed"]
         if failures and error is None:
             raise RunFailed(failures)
 
     def record(self, step: str, status: str, row_count: int | None = None, message: str | None = None) -> None:
-        self.steps.append(Step(self.run_id, step, status, row_count, message, datetime.now(UTC).isoformat()))
+        ended = Step(self.run_id, step, status, row_count, message, datetime.now(UTC).isoformat())
+        self.steps.append(ended)
+        self.store.folder.create_text(f"{self._log}/{uuid4().hex}.json", json.dumps(asdict(ended)))
         log.info("%s: %s, %s rows%s", step, status, row_count, f" ({message})" if message else "")
 
     def record_failure(self, step: str, error: BaseException) -> None:
@@ -83,5 +91,5 @@ class Run:
 
 
 def read_run_log(store: TableStore) -> DataFrame:
-    """Every step of every run on this store."""
-    return store.spark.read.schema(_LOG_SCHEMA).json(store.path(RUN_LOG))
+    """Every step that has ended, of every run on this store."""
+    return store.spark.read.schema(_LOG_SCHEMA).json(store.path(RUN_LOG), recursiveFileLookup=True).distinct()

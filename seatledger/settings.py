@@ -67,6 +67,9 @@ class Settings:
     # Checks named here, as `check` or `table.check`, hold their table back; all others only warn.
     blocking_checks: frozenset[str] = frozenset({"unique_key"})
 
+    # So many of each table's newest versions stay readable; the folders of older ones are listed as expired.
+    retained_versions: int = 3
+
     coverage: CoverageRules = field(default_factory=CoverageRules)
 
     @property

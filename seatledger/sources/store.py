@@ -2,8 +2,8 @@
 
 Every write goes to a new ``version=`` folder, and a small numbered commit file then lists the folders that
 make up the table. So a table can be audited before anyone sees it, a job can read the table it is changing,
-and a stop at any point leaves the previous contents in place. Nothing is ever deleted. A table must have one
-writer at a time.
+and a stop at any point leaves the previous contents in place. The store deletes nothing; it lists the expired
+folders for the storage's own clean-up. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -52,10 +52,7 @@ class TableStore:
     def current(self, table: str) -> Version | None:
         """The committed version, or None for a table that was never published."""
         commits = self._commit_count(table)
-        if not commits:
-            return None
-        fields = json.loads(self.folder.read_text(self._commit_file(table, commits - 1)))
-        return Version(**{**fields, "folders": tuple(fields["folders"])})
+        return self._committed(table, commits - 1) if commits else None
 
     def read(self, table: str, schema_if_new: str | StructType | None = None) -> DataFrame:
         """The published rows. Given a schema, a table that was never published reads as empty."""
@@ -91,9 +88,10 @@ class TableStore:
         partitions = self.folder.children(f"{self.qualified(table)}/{name}")
         return Version(table, rows.schema.json(), tuple(f"{name}/{partition}" for partition in partitions))
 
-    def appending(self, draft: Version) -> Version:
-        """The draft together with everything already published."""
-        return replace(draft, folders=self._published_folders(draft.table) + draft.folders)
+    def appending(self, draft: Version, max_folders: int = 64) -> Version:
+        """An unpartitioned draft together with everything published, rewritten as one folder once it has many."""
+        together = replace(draft, folders=self._published_folders(draft.table) + draft.folders)
+        return together if len(together.folders) <= max_folders else self.draft(draft.table, self.scan(together))
 
     def overwriting_partitions(self, draft: Version, emptied: Iterable[str] = ()) -> Version:
         """The draft plus the published partitions that it lacks, less the ``column=value`` ones emptied."""
@@ -117,15 +115,29 @@ class TableStore:
         """Add rows without rewriting the stored ones."""
         self.commit(self.appending(self.draft(table, rows)))
 
-    def superseded(self, table: str) -> list[str]:
-        """Paths of the folders that the table no longer uses, for a retention policy to expire between runs."""
-        live = set(self._published_folders(table))
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        names = (name.removeprefix(self._prefix) for name in self.folder.children("") if name.startswith(self._prefix))
+        return [name for name in names if self._commit_count(name)]
+
+    def expired(self, retained_versions: int) -> list[str]:
+        """Paths that no table's newest versions use. A draft counts among them, so ask only between runs."""
+        return [path for table in self.tables() for path in self.superseded(table, retained_versions)]
+
+    def superseded(self, table: str, retained_versions: int = 1) -> list[str]:
+        """Paths of the folders that none of the table's newest versions uses; the current one is always kept."""
+        newest = range(self._commit_count(table))[-max(retained_versions, 1) :]
+        live = {folder for number in newest for folder in self._committed(table, number).folders}
         partly_live = {folder.partition("/")[0] for folder in live} - live
         folders = [name for name in self.folder.children(self.qualified(table)) if name not in partly_live]
         for name in partly_live:
             folders += [f"{name}/{part}" for part in self.folder.children(f"{self.qualified(table)}/{name}")]
         return sorted(f"{self.path(table)}/{folder}" for folder in folders if folder not in live)
 
+    def _committed(self, table: str, number: int) -> Version:
+        fields = json.loads(self.folder.read_text(self._commit_file(table, number)))
+        return Version(**{**fields, "folders": tuple(fields["folders"])})
+
     def _commit_file(self, table: str, number: int) -> str:
         return f"{self.qualified(table)}/_commits/{number:010d}.json"
 

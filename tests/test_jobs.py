@@ -36,7 +36,7 @@ def assert_published_as_stated(store: TableStore, data_dir: str) -> None:
         expected = sql_result(name, data_dir)
         assert_same_rows(store.read(name).selectExpr(*expected.column_names).toArrow(), expected)
 
-    concurrently(store.spark, check, scheduled.DAILY_TABLES)
+    concurrently(store.spark, check, (*scheduled.DAILY_TABLES, scheduled.UNALLOCATED_SPEND))
 
 
 @pytest.fixture(scope="module")
@@ -65,10 +65,25 @@ def test_running_again_with_a_source_down_fails_but_leaves_the_same_rows(spark,
         scheduled.run_daily(run, lineage(spark, tiny_data) | {"spend_files": view(unavailable)})
     assert [step.step for step in failure.value.failures] == ["load.spend"]
     published = {step.step: step.status for step in run.steps if step.step.startswith("publish.")}
-    assert published == {f"publish.{name}": "ok" for name in (*scheduled.DAILY_TABLES, scheduled.ORDER_CHANNELS)}
+    companions = (scheduled.ORDER_CHANNELS, scheduled.TYPED_PAYMENTS, scheduled.UNALLOCATED_SPEND)
+    assert published == {f"publish.{name}": "ok" for name in (*scheduled.DAILY_TABLES, *companions)}
     assert_published_as_stated(built, tiny_data)
 
 
+def test_a_run_that_stops_halfway_is_completed_by_the_next(spark, store, tiny_data, monkeypatch):
+    commits_left, commit = iter(range(10)), store.commit
+
+    def commit_until_the_stop(*arguments):
+        return unavailable() if next(commits_left, None) is None else commit(*arguments)
+
+    monkeypatch.setattr(store, "commit", commit_until_the_stop)
+    with pytest.raises(RunFailed), Run("daily", store) as run:
+        scheduled.run_daily(run, lineage(spark, tiny_data))
+    assert len(store.tables()) == 10
+    assert command("daily", tiny_data, store) == 0
+    assert_published_as_stated(store, tiny_data)
+
+
 def test_a_later_run_catches_up_on_the_days_it_missed(spark, built, tiny_data):
     later = replace(DEFAULTS, as_of=DEFAULTS.as_of + timedelta(days=10))
     new_hits = frame(spark, "web_hits", [hit("new", 1, "2026-11-12T10:00", "purchase", transaction_id="987654321")])
@@ -97,7 +112,8 @@ def test_a_repeated_key_holds_back_its_table_and_all_built_from_it(spark, built,
     assert [built.current(name) == before[name] for name in names] == [True, False, True, True, False]
 
 
-def test_the_hourly_run_adds_shop_changes_without_reading_other_sources(spark, built, tiny_data):
+def test_the_hourly_run_adds_shop_changes_without_reading_other_sources(spark, built, tiny_data, monkeypatch):
+    monkeypatch.setattr(scheduled.payment_loader, "stored_clean_objects", lambda store: unavailable())
     sale = [shop_order("late", 10000, "2026-11-20T16:00:00Z"), shop_item("late-1", "late", 10000)]
     changes = frame(spark, "shop_log", [{**row, "loaded_at": DEFAULTS.as_of} for row in sale * 2])
     definitions = lineage(spark, tiny_data) | dict.fromkeys(("web_hits", "payment_objects"), view(unavailable))

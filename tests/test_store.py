@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from seatledger.__main__ import main
 from seatledger.operators.relational import small_table
 from seatledger.run import Run, RunFailed, read_run_log
 from seatledger.runtime import concurrently, materialize, releasing_scratch, scratch_path
@@ -59,6 +61,31 @@ def test_a_failed_step_spares_the_others_and_fails_the_run(store):
     assert keyed(read_run_log(store), "step", "status row_count") == {"first": ("failed", None), "second": ("ok", 7)}
 
 
+def test_a_step_is_in_the_log_before_its_run_ends(store):
+    with Run("test", store) as run:
+        run.attempt("first", lambda: 7)
+        assert keyed(read_run_log(store), "step", "row_count") == {"first": 7}
+    assert store.folder.children("run_log") == [f"{run.run_id}.json"]
+
+
+def test_removing_the_expired_folders_keeps_storage_bounded_and_recent_versions_readable(spark, store, capsys):
+    versions = []
+    for hour in range(6):
+        store.publish("t", spark.range(hour))
+        versions.append(store.current("t"))
+        main(["expired", "--store", store.folder.root])
+        for path in capsys.readouterr().out.split():
+            shutil.rmtree(path)
+    assert len(store.folder.children("t")) == 3
+    assert [store.scan(version).count() for version in versions[3:]] == [3, 4, 5]
+
+
+def test_many_appends_are_merged_into_one_folder(spark, store):
+    for number in range(4):
+        store.commit(store.appending(store.draft("t", spark.range(number, number + 1)), max_folders=2))
+    assert len(store.current("t").folders) == 2 and sorted(row.id for row in store.read("t").collect()) == [0, 1, 2, 3]
+
+
 def test_only_scratch_made_within_a_scope_is_released(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
