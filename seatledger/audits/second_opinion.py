@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from seatledger.operators.relational import aggregate
 
-_BODY = "type string, fee string, source string"
+_BODY = "struct<type: string, fee: string, source: string>"
 _SOURCE = """
     id string, object string, status string, amount string, amount_refunded string, charge string, metadata string"""
 
@@ -50,9 +50,14 @@ def payment_second_opinion(payment_objects: DataFrame) -> DataFrame:
 
 
 def _current_transactions(payment_objects: DataFrame) -> DataFrame:
-    bodies = payment_objects.where("entity = 'balance_transactions'").selectExpr(
-        "object_id", "created", "fetched_at", f"inline(array(from_json(body, '{_BODY}'))) AS (type, fee, source_text)"
+    # A body is read inside an envelope, and is whole only if the checksum behind it is reached.
+    envelope = """concat('{"body":', body, ',"checksum":', crc32(body), '}')"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    opened = payment_objects.where("entity = 'balance_transactions'").selectExpr(
+        "*", f"explode(array(from_json({envelope}, 'body {_BODY}, checksum bigint', {strict}))) AS read"
     )
+    whole = "IF(read.checksum = crc32(body), read.body, NULL)"
+    bodies = opened.selectExpr("object_id", "created", "fetched_at", f"inline(array({whole})) AS (type, fee, source_text)")
     fetches = bodies.selectExpr(
         "*", f"explode(array(from_json(IF(startswith(source_text, '{{'), source_text, NULL), '{_SOURCE}'))) AS source"
     )

@@ -1,4 +1,4 @@
-"""Reading JSON text with a declared schema."""
+"""Reading JSON text strictly, with a declared schema."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.sql import literal
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
 def text_struct(members: Iterable[str], **nested: str) -> str:
     """The schema of an object whose members are all read as text, but for those with a schema of their own."""
@@ -15,17 +17,27 @@ def text_struct(members: Iterable[str], **nested: str) -> str:
     return "struct<" + ", ".join(f"`{member}`: {data_type}" for member, data_type in types.items()) + ">"
 
 
-def json_values(text: str, schema: str, mode: str = "PERMISSIVE") -> str:
-    """The values in a text, as an array. On its own the parser would ignore all that follows the first one."""
-    options = f"map('allowSingleQuotes', 'false', 'mode', '{mode}')"
-    return f"from_json(concat('[', {text}, ']'), {literal(f'array<{schema}>')}, {options})"
+def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str, **nested: str) -> DataFrame:
+    """Add a struct of the given members of a JSON object; it is null unless the whole text is one valid object.
 
+    Members are read as text, so one of the wrong type spoils no other; see ``text_struct`` for ``nested`` and
+    ``scalar`` for members that must not be objects or arrays.
 
-def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str, **nested: str) -> DataFrame:
-    """Add a struct of the given members of a JSON object; it is null where the text is no JSON object.
+    Spark's parser ignores whatever follows its first value. So the text is put in an array before a seal, and
+    counts only if the seal comes out second. The seal is the text's hash, which the text itself cannot forge.
+    The array passes through a generator, which keeps later filters from each parsing the text again.
+    """
+    seal = f"string(xxhash64({text}))"
+    schema = literal(f"array<{text_struct([*members, '_seal'], **nested)}>")
+    values = f"""from_json(concat('[', {text}, ',{{"_seal":"', {seal}, '"}}]'), {schema}, {_STRICT})"""
+    parsed = rows.selectExpr("*", f"explode(array({values})) AS _values")
+    return parsed.selectExpr("* EXCEPT (_values)", f"IF(get(_values, 1)._seal = {seal}, _values[0], NULL) AS {name}")
+
+
+def scalar(member: str, text: str, path: str) -> str:
+    """A member that was read as text from ``path`` of a JSON ``text``, or null if it is an object or an array.
 
-    Members are read as text, so one of the wrong type spoils no other; see ``text_struct`` for ``nested``. The
-    value passes through a generator, which keeps later filters from each parsing the text again.
+    A string may start with a bracket too, so the few values that do are looked up again with their type.
     """
-    parsed = rows.selectExpr("*", f"explode(array({json_values(text, text_struct(members, **nested))})) AS _values")
-    return parsed.selectExpr("* EXCEPT (_values)", f"IF(size(_values) = 1, _values[0], NULL) AS {name}")
+    is_string = f"schema_of_variant(try_variant_get(try_parse_json({text}), {path})) = 'STRING'"
+    return f"IF(ascii({member}) IN (ascii('{{'), ascii('[')), IF({is_string}, {member}, NULL), {member})"

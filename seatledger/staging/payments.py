@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from seatledger.functions.pseudonyms import email_hash
 from seatledger.functions.sql import first_match, is_in, literal
 from seatledger.functions.text import as_boolean, as_integer, extract
-from seatledger.operators.json_objects import text_struct, with_object
+from seatledger.operators.json_objects import scalar, text_struct, with_object
 from seatledger.operators.ranking import first_per_key
 
 ENTITY_KINDS = {
@@ -74,7 +74,7 @@ def clean_objects(objects: DataFrame, already_clean: bool = False) -> DataFrame:
         "*", "coalesce(txn.source, other) AS subject", f"IF({_IS_TRANSACTION}, txn.source.object, {kinds}) AS kind"
     )
 
-    source_id = _scalar("get_json_object(IF(txn IS NOT NULL AND subject IS NULL, body, NULL), '$.source')")
+    source_id = _scalar("get_json_object(IF(txn IS NOT NULL AND subject IS NULL, body, NULL), '$.source')", "txn.source")
     txn = {member: _plain("txn", member) for member in _TXN_MEMBERS}
     txn |= {"fee_details": _fee_details(), "source": source_id}
     subject = {member: _plain("subject", member) for member in _SUBJECT_MEMBERS} | _reduced_members(already_clean)
@@ -145,11 +145,11 @@ def stage_refunds(clean: DataFrame) -> DataFrame:
 def _reduced_members(already_clean: bool) -> dict[str, str]:
     """The subject's members that are cut down from something larger rather than copied."""
     values = {key: f"subject.metadata.{key}" for key in sorted(METADATA_KEYS)}
-    kept = {key: f"IF(contains({value}, '@'), NULL, {value})" for key, value in values.items()}
+    kept = {key: f"IF(contains({value}, '@'), NULL, {_scalar(value)})" for key, value in values.items()}
     members = {"metadata": _struct(kept)}
     for member in ("charge", "payment_intent"):
         expanded_id = f"get_json_object({_if_object(f'subject.{member}')}, '$.id')"
-        members[member] = f"coalesce({_scalar(f'subject.{member}')}, {_scalar(expanded_id)})"
+        members[member] = f"coalesce({_scalar(f'subject.{member}')}, {_scalar(expanded_id, f'subject.{member}.id')})"
     if not already_clean:
         members["order_ref"] = extract("subject.description", _ORDER_REF)
         members["customer_hash"] = email_hash(
@@ -161,10 +161,10 @@ def _reduced_members(already_clean: bool) -> dict[str, str]:
 
 
 def _fee_details() -> str:
-    entries = "filter(from_json(txn.fee_details, 'array<string>'), entry -> startswith(entry, '{'))"
-    parsed = f"transform({entries}, entry -> from_json(entry, '{text_struct(['amount', 'type'])}'))"
-    kept = _struct({member: _plain("detail", member) for member in ("amount", "type")})
-    return f"coalesce(transform({parsed}, detail -> {kept}), array())"
+    entries = "filter(from_json(txn.fee_details, 'array<variant>'), entry -> startswith(to_json(entry), '{'))"
+    amount, fee_type = (f"try_variant_get(entry, '$.{member}', 'string')" for member in ("amount", "type"))
+    kept = _struct({"amount": as_integer(amount), "type": scalar(fee_type, "to_json(entry)", "'$.type'")})
+    return f"coalesce(transform({entries}, entry -> {kept}), array())"
 
 
 def _if_kept(member: str, value: str) -> str:
@@ -181,9 +181,14 @@ def _plain(parent: str, member: str) -> str:
     return as_boolean(text) if member in _BOOLEANS else _scalar(text)
 
 
-def _scalar(text: str) -> str:
-    """Text that is no nested value, which could smuggle personal data past the allowlist."""
-    return f"IF(left({text}, 1) IN ('{{', '['), NULL, {text})"
+def _scalar(text: str, member: str | None = None) -> str:
+    """Text that is no nested value, which could smuggle personal data past the allowlist.
+
+    ``member`` says where under ``txn`` or ``subject`` the text was read, unless the text itself says so.
+    """
+    parent, _, path = (member or text).partition(".")
+    of_subject = f"IF({_IS_TRANSACTION}, '$.source.{path}', '$.{path}')"
+    return scalar(text, "body", of_subject if parent == "subject" else f"'$.{path}'")
 
 
 def _if_object(text: str) -> str:

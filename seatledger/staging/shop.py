@@ -17,7 +17,7 @@ from seatledger.functions.text import (
     as_number,
     as_text,
 )
-from seatledger.operators.json_objects import with_object
+from seatledger.operators.json_objects import scalar, with_object
 from seatledger.operators.ranking import first_per_key
 from seatledger.operators.relational import aggregate, stack
 
@@ -218,11 +218,17 @@ def stage_entity(shop_log: DataFrame, entity: str) -> DataFrame:
     columns = COLUMNS[entity]
     current = first_per_key(shop_log.where(f"entity = {literal(entity)}"), ["record_key"], NEWEST_VERSION)
     members = [KEY_FIELDS[entity], *(member for member, _ in columns.values())]
+
+    def typed(member: str, read: Callable[[str], str]) -> str:
+        # The other readers reject a nested value by themselves.
+        is_text = read in (as_text, as_lower)
+        return read(scalar(f"record.{member}", "payload", f"'$.{member}'") if is_text else f"record.{member}")
+
     return with_object(current, "payload", members, "record").selectExpr(
         f"record_key AS {entity.removesuffix('s')}_key",
-        f"record.{KEY_FIELDS[entity]} AS payload_key",
+        f"{typed(KEY_FIELDS[entity], as_text)} AS payload_key",
         "updated_at",
-        *(f"{read(f'record.{member}')} AS {name}" for name, (member, read) in columns.items()),
+        *(f"{typed(member, read)} AS {name}" for name, (member, read) in columns.items()),
     )
 
 

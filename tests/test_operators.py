@@ -132,9 +132,10 @@ def test_only_a_whole_json_object_is_read(spark):
     # Deliberately broken JSON, made up for this test.
     unreadable = [None, "", "null", "12", "[]", '[{"a":1}]', '"{}"']
     unreadable += ['{"a":1', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}"]
+    unreadable += ['{"a":7}] junk', '{"a":9,"x":NaN}', '{"a":1},{"_seal":"1"}]', '{"a":-Infinity}']
     readable = {"{}": (None,), ' {"a":12} ': ("12",), '{"a":{"b":[1]}}': ('{"b":[1]}',), '{"z":[],"a":"x"}': ("x",)}
     texts = small_table(spark, [(text,) for text in [*unreadable, *readable]], "text string")
-    parsed = {row.text: row.parsed for row in with_object(texts, "text", ["a"], "parsed").collect()}
+    parsed = {row.text: row.parsed and (row.parsed.a,) for row in with_object(texts, "text", ["a"], "parsed").collect()}
     assert parsed == {**dict.fromkeys(unreadable), **readable}
 
 
