@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatledger.functions.geo import chord_miles, position
 from seatledger.operators.relational import aggregate, attach, stack
 from seatledger.operators.spatial import DISTANCE
-from seatledger.runtime import materialize
+from seatledger.runtime import materialize, scratch_folder
 
 _AXES = "xyz"
 _SUBDIVISION = 4
 _MAX_LEVELS = 14
 _SPOTS_PER_TASK = 2000
+# A tile is a run of so many neighbouring centres. Only circles with few spots are played out in their tile, so
+# the product of the two bounds what one tile holds.
+_TILE_CENTRES, _FEW_SPOTS = 256, 64
+_TILE_ORDER_MILES = (4096, 1024, 256, 64)
 # Cubes this close to a circle's edge are never judged whole; the exact distance decides their spots.
 _SLACK_MILES = 1e-7
 
@@ -20,45 +27,102 @@ _SLACK_MILES = 1e-7
 def greedy_cover(spots: DataFrame, max_miles: float, pairs_per_spot: int = 256) -> DataFrame:
     """Assign every spot to the centre of the circle that covers it.
 
-    Spots have a unique integer ``spot``, ``latitude``, ``longitude``, a positive ``weight`` and the ``miles``
+    Spots have a unique integer ``spot``, ``latitude``, ``longitude``, a whole ``weight`` over 0 and the ``miles``
     (at most ``max_miles``) of a circle centred there. The result, ``spot`` and ``centre``, is that of
     repeatedly taking the remaining spot whose circle holds the most remaining weight, ties to the least
     spot, and removing what it holds. The spots are read many times, so they should be a stored table.
 
     Weights within a circle only fall, so a centre that outbids every rival for each of its members would be
-    taken with exactly those members sooner or later. Each pass takes all such centres at once.
+    taken with exactly those members sooner or later. A pass takes all such centres, and each tile then goes on
+    taking those that become unrivalled in turn. A chain of circles that wait for one another thus costs a pass
+    per tile that it crosses, not one per circle.
     """
+    spark = spots.sparkSession
     axes = position("latitude", "longitude")
-    spots = spots.selectExpr("*", *(f"{at} AS {axis}" for axis, at in axes.items()))
-    reach, cube_sizes = _reach(spots, max_miles, pairs_per_spot)
+    order = [F.expr(f"floor({axis} / {miles})") for miles in _TILE_ORDER_MILES for axis in _AXES]
+    placed = spots.selectExpr("*", *(f"{at} AS {axis}" for axis, at in axes.items()))
+    placed = placed.repartitionByRange(*order, "spot").sortWithinPartitions(*order, "spot")
+    spots = materialize(placed.selectExpr("*", f"monotonically_increasing_id() DIV {_TILE_CENTRES} AS tile"), "tiles")
+    left = reach_for = spots.count()
+    if not left:
+        return spots.selectExpr("spot", "spot AS centre")
+    reach, cube_sizes = _reach(spots, left, max_miles, pairs_per_spot)
     regions = ", ".join(["string(spot)", *map(_cube, cube_sizes)])
 
-    remaining = spots.selectExpr("spot", "weight", f"array({regions}) AS regions")
-    covered = []
-    while True:
-        judged = materialize(_take_unrivalled(remaining, reach), "cover")
-        covered.append(judged.where("centre IS NOT NULL").select("spot", "centre"))
-        remaining = judged.where("centre IS NULL").drop("centre")
-        if remaining.isEmpty():
-            return stack(*covered)
+    remaining = spots.selectExpr("spot", "weight", "tile", f"array({regions}) AS regions")
+    folder = scratch_folder(spark, "cover")
+    for number in count():
+        judged = _one_pass(remaining, reach)
+        judged.write.parquet(f"{folder}/pass={number}")
+        reader = spark.read.schema(judged.schema)
+        remaining = reader.parquet(f"{folder}/pass={number}").where("centre IS NULL").drop("centre")
+        left = remaining.count()
+        if not left:
+            return reader.parquet(folder).where("centre IS NOT NULL").select("spot", "centre")
+        if reach_for > max(2 * left, _SPOTS_PER_TASK):
+            reach = materialize(reach.join(remaining.selectExpr("spot AS centre"), "centre", "left_semi"), "reach")
+            reach_for = left
+
+
+def _one_pass(remaining: DataFrame, reach: DataFrame) -> DataFrame:
+    """The remaining spots, with the ``centre`` that takes each in this pass, if any."""
+    claims = materialize(_claims(remaining, reach), "claims")
+    crowded = claims.selectExpr("spot", "weight", "inline(array(bids[0]))").where("played_in IS NULL")
+    unrivalled = aggregate(crowded, ["centre"], "sum(weight) = -max(rank) AS won_all").where("won_all")
+    taken = stack(attach(crowded, unrivalled, "centre", "left_semi").select("spot", "centre"), _played_out(claims))
+    return remaining.join(taken, "spot", "left")
 
 
-def _take_unrivalled(remaining: DataFrame, reach: DataFrame) -> DataFrame:
-    """The remaining spots, with the ``centre`` that takes each in this pass, if any."""
-    memberships = remaining.selectExpr("*", "explode(regions) AS region")
-    region_weights = aggregate(memberships, ["region"], "sum(weight) AS weight")
-    live = reach.join(remaining.selectExpr("spot AS centre"), "centre", "left_semi")
-    bids = aggregate(attach(live, region_weights, "region", "inner"), ["centre"], "sum(weight) AS held")
+def _claims(remaining: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each spot's ``bids``, best first: from all circles with few spots that hold it, and from the best other.
 
-    offers = attach(reach, bids, "centre", "inner")
-    region_bids = aggregate(offers, ["region"], "min(struct(-held AS rank, centre)) AS bid")
-    claims = aggregate(attach(memberships, region_bids, "region", "inner"), remaining.columns, "min(bid) AS bid")
-    claims = claims.selectExpr(*remaining.columns, "bid.centre AS bidder", "-bid.rank AS held")
-    won = aggregate(claims, ["bidder"], "sum(weight) = max(held) AS won_all")
-    return attach(claims, won, "bidder").selectExpr(*remaining.columns, "IF(won_all, bidder, NULL) AS centre")
+    A bid is a ``rank`` (minus the weight held), the ``centre`` and the tile that it is ``played_in``, if any.
+    """
+    memberships = remaining.selectExpr("spot", "weight", "explode(regions) AS region")
+    regions = aggregate(memberships, ["region"], "sum(weight) AS weight", "count(*) AS spots")
+    live = reach.join(remaining.selectExpr("spot AS centre", "tile"), "centre")
+    bids = aggregate(
+        attach(live, regions, "region", "inner"),
+        ["centre"],
+        f"struct(-sum(weight) AS rank, centre, IF(sum(spots) <= {_FEW_SPOTS}, max(tile), NULL) AS played_in) AS bid",
+    )
+    bidder = "IF(bid.played_in IS NULL, NULL, bid.centre) AS bidder"
+    offers = aggregate(attach(reach, bids, "centre", "inner"), ["region", bidder], "min(bid) AS bid")
+    offered = attach(memberships, offers, "region", "inner")
+    return aggregate(offered, ["spot", "weight"], "sort_array(collect_list(bid)) AS bids")
 
 
-def _reach(spots: DataFrame, max_miles: float, pairs_per_spot: int) -> tuple[DataFrame, list[float]]:
+def _played_out(claims: DataFrame) -> DataFrame:
+    """The ``spot`` and ``centre`` pairs that the tiles can settle by running the greedy choice on their own.
+
+    A tile's best circle is taken unless a rival from outside bids more for one of its members, or a member is in
+    doubt. If it cannot be taken, all its members are in doubt until the next pass.
+    """
+    rival = "get(filter(bids, other -> NOT other.played_in <=> played_in), 0)"
+    entries = claims.selectExpr("*", "inline(bids)").where("played_in IS NOT NULL")
+    member = f"struct(spot, weight, {rival} AS rival)"
+    circles = aggregate(entries, ["played_in", "rank", "centre"], f"collect_list({member}) AS members")
+    tiles = aggregate(circles, ["played_in"], "sort_array(collect_list(struct(rank, centre, members))) AS circles")
+
+    best, rest = "game.open[0]", "slice(game.open, 2, size(game.open))"
+    outbid = f"exists({best}.members.rival, r -> ((r.rank, r.centre) < ({best}.rank, {best}.centre)) AND r IS NOT NULL)"
+    survivors = f"filter({rest}, c -> NOT array_contains({best}.members.spot, c.centre))"
+    thinned = f"filter(c.members, m -> NOT array_contains({best}.members.spot, m.spot))"
+    rebid = f"named_struct('rank', aggregate({thinned}, 0L, (sum, m) -> sum - m.weight), 'centre', c.centre, 'members', {thinned})"
+
+    def game(still_open: str, taken: str, doubtful: str) -> str:
+        return f"named_struct('open', {still_open}, 'taken', {taken}, 'doubtful', {doubtful})"
+
+    take = game(f"sort_array(transform({survivors}, c -> {rebid}))", f"array_append(game.taken, {best})", "game.doubtful")
+    wait = game(rest, "game.taken", f"array_union(game.doubtful, {best}.members.spot)")
+    step = f"""CASE WHEN size(game.open) = 0 THEN game
+        WHEN {outbid} OR arrays_overlap(game.doubtful, {best}.members.spot) THEN {wait} ELSE {take} END"""
+    start = game("circles", "slice(circles, 1, 0)", "slice(circles.centre, 1, 0)")
+    taken = tiles.selectExpr(f"inline(aggregate(circles, {start}, (game, _) -> {step}).taken)")
+    return taken.selectExpr("explode(members.spot) AS spot", "centre")
+
+
+def _reach(spots: DataFrame, spot_count: int, max_miles: float, pairs_per_spot: int) -> tuple[DataFrame, list[float]]:
     """The members of each spot's circle as disjoint regions (``centre``, ``region``), and the cube sizes used.
 
     A region is a whole cube of spots or a single spot. Cubes inside a circle are listed whole, and those on
@@ -66,7 +130,6 @@ def _reach(spots: DataFrame, max_miles: float, pairs_per_spot: int) -> tuple[Dat
     per spot rather than one per pair.
     """
     sizes = [2.0 * max_miles + 1]
-    spot_count = spots.count()
     # Each spot turns into many rows, so tasks are sized by spots rather than by their few bytes.
     undecided = spots.repartition(spot_count // _SPOTS_PER_TASK + 1, "spot").selectExpr(
         "spot AS centre",

@@ -55,6 +55,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/seatledger-{context.applicationId}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new scratch path for intermediate tables, which an enclosing ``releasing_scratch`` removes."""
+    path = scratch_path(spark, label)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and return a scan of the files.
 
@@ -62,9 +69,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size, which is what decides whether it may be broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = scratch_folder(spark, label)
     rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
