@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.sql import literal
 from seatledger.operators.ranking import first_per_key
-from seatledger.operators.relational import attach
+from seatledger.operators.relational import aggregate, attach
 
 _ANCHOR_LENGTHS = "array(0, 1, 2, 4, 8, 12, 16, 20, 24, 32)"
+_LONGEST_CLUE = 32
 _PUNCTUATION_BUT_WILDCARDS = r"[\p{Punct}&&[^%_]]"
 
 
@@ -16,17 +17,28 @@ def with_longest_prefix(rows: DataFrame, text: str, patterns: DataFrame, pattern
     """Add the longest pattern that ``text`` starts with, and its label; ties go to the least label.
 
     In a pattern ``%`` stands for any run of characters and ``_`` for any one. Each distinct text is tested
-    only against the patterns whose literal beginning it shares, which makes the match an equi-join.
+    only against the patterns whose literal beginning it shares and whose longest later literal it contains.
+    That makes the match an equi-join, also for patterns that begin alike or with a wildcard.
     """
-    literal_length = f"length(regexp_extract({pattern}, '^[^%_]*', 0))"
+    tested = candidates(rows.select(text).distinct(), text, patterns.select(pattern, label), pattern)
     escaped = f"regexp_replace({pattern}, {literal(_PUNCTUATION_BUT_WILDCARDS)}, r'\\\\$0')"
-    anchored = patterns.dropna(subset=[pattern]).selectExpr(
-        pattern,
-        label,
-        f"left({pattern}, array_max(filter({_ANCHOR_LENGTHS}, n -> n <= {literal_length}))) AS _anchor",
-        f"concat('(?s)^', replace(replace({escaped}, '_', '.'), '%', '.*')) AS _regex",
+    matches = tested.where(f"{text} RLIKE concat('(?s)^', replace(replace({escaped}, '_', '.'), '%', '.*'))")
+    return attach(rows, first_per_key(matches, [text], f"length({pattern}) DESC, {label}, {pattern}"), text)
+
+
+def candidates(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
+    """The pairs of a text and a pattern that agree in the pattern's anchor and its clue."""
+    runs = f"split({pattern}, '[%_]')"
+    later_runs = f"transform(slice({runs}, 2, length({pattern})), run -> (length(run) AS size, run AS run))"
+    keyed = patterns.dropna(subset=[pattern]).selectExpr(
+        "*",
+        f"left({pattern}, array_max(filter({_ANCHOR_LENGTHS}, n -> n <= length({runs}[0])))) AS _anchor",
+        f"coalesce(right(array_max({later_runs}).run, {_LONGEST_CLUE}), '') AS _clue",
     )
+    clue_sizes = aggregate(keyed, ["_anchor"], "collect_set(length(_clue)) AS _sizes")
     anchors = f"explode(array_distinct(transform({_ANCHOR_LENGTHS}, n -> left({text}, n)))) AS _anchor"
-    candidates = rows.select(text).distinct().selectExpr(text, anchors).join(anchored, "_anchor")
-    matches = candidates.where(f"{text} RLIKE _regex").select(text, pattern, label)
-    return attach(rows, first_per_key(matches, [text], f"length({pattern}) DESC, {label}, {pattern}"), text)
+    pieces = f"transform(sequence(1, IF(n = 0, 1, length({text}) + 1)), start -> substring({text}, start, n))"
+    anchored = attach(texts.selectExpr(text, anchors), clue_sizes, "_anchor", "inner").selectExpr(
+        text, "_anchor", f"explode(array_distinct(flatten(transform(_sizes, n -> {pieces})))) AS _clue"
+    )
+    return anchored.join(keyed, ["_anchor", "_clue"]).drop("_anchor", "_clue")
