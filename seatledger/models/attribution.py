@@ -12,7 +12,7 @@ from seatledger.functions.amounts import money
 from seatledger.functions.sql import zero_filled
 from seatledger.models.economics import PURCHASE_ORDER_KEY
 from seatledger.operators.ranking import first_per_key
-from seatledger.operators.relational import aggregate, attach
+from seatledger.operators.relational import aggregate, attach, attach_where
 
 
 def order_channels(bridge: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def session_campaigns(sessions: DataFrame, ad_clicks: DataFrame) -> DataFrame:
     clicks = first_per_key(ad_clicks.where("gclid IS NOT NULL"), ["gclid"], "report_date DESC, campaign_id")
     is_search = "(gclid IS NOT NULL OR ads_campaign_id IS NOT NULL)"
     is_social = "(channel_group = 'Paid Social' AND campaign IS NOT NULL)"
-    paid = attach(sessions.where(f"{is_search} OR {is_social}"), clicks.select("gclid", "campaign_id"), "gclid")
+    paid = sessions.where(f"{is_search} OR {is_social}")
+    paid = attach_where(paid, "gclid IS NOT NULL", {"gclid": clicks.select("gclid", "campaign_id")})
     candidates = f"""stack(2,
         {is_search}, 'google', coalesce(CAST(campaign_id AS STRING), ads_campaign_id),
         {is_social}, IF(contains(lower(source), 'pinterest'), 'pinterest', 'meta'), lower(trim(campaign)))"""

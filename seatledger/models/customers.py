@@ -10,7 +10,7 @@ from seatledger.functions.pseudonyms import account_surrogate
 from seatledger.functions.sql import first_match
 from seatledger.models.economics import NET_OF_RETURNS
 from seatledger.operators.ranking import first_per_key, most_frequent, top_per_key
-from seatledger.operators.relational import aggregate, attach, stack
+from seatledger.operators.relational import aggregate, attach, attach_where, stack
 from seatledger.runtime import materialize
 from seatledger.staging import archive
 from seatledger.staging.shop import IMPORTED_ORDER, OWN_ORDER
@@ -53,7 +53,7 @@ def resolve_identity(
         shop_orders.where(OWN_ORDER).selectExpr(
             "order_key", "customer_hash", "IF(customer_hash IS NULL, 'unresolved', 'cms') AS identity_source"
         ),
-        attach(buyers, accounts, "account_id").selectExpr(
+        attach_where(buyers, "account_id IS NOT NULL", {"account_id": accounts}).selectExpr(
             "order_key",
             f"coalesce({', '.join(_ARCHIVE_CANDIDATES.values())}) AS customer_hash",
             f"{source} AS identity_source",

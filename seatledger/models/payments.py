@@ -8,7 +8,7 @@ from seatledger.functions.amounts import money, rounded, total
 from seatledger.functions.calendar import business_date, era
 from seatledger.functions.sql import first_match, is_in
 from seatledger.operators.ranking import first_per_key
-from seatledger.operators.relational import aggregate, attach, pick, side_by_side
+from seatledger.operators.relational import aggregate, attach, attach_where, pick, side_by_side
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.staging import archive
 from seatledger.staging.shop import OWN_ORDER, PAID_STATUSES
@@ -36,10 +36,12 @@ def match_orders(transactions: DataFrame, shop_orders: DataFrame, settings: Sett
     charges = first_per_key(charged, ["charge_id"], "created_at, txn_id")
     # An abandoned checkout can share its session key with the order that was finally paid.
     paid_first = f"{is_in('status', PAID_STATUSES)} IS TRUE DESC, "
+    lookups = {}
     for key, preference in (("checkout_session_key", paid_first), ("order_number", "")):
         candidates = shop_orders.where(f"{OWN_ORDER} AND {key} IS NOT NULL")
         chosen = first_per_key(candidates, [key], f"{preference}updated_at DESC, order_key")
-        charges = attach(charges, chosen.selectExpr(key, f"order_key AS by_{key}"), key)
+        lookups[key] = chosen.selectExpr(key, f"order_key AS by_{key}")
+    charges = attach_where(charges, f"coalesce({', '.join(lookups)}) IS NOT NULL", lookups)
 
     found = {method: f"{order_key} IS NOT NULL" for method, order_key in _WATERFALL.items()}
     decisions = charges.selectExpr(

@@ -31,6 +31,29 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     return rows.join(lookup.selectExpr(*columns), keys, how)
 
 
+def attach_where(rows: DataFrame, may_match: str, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join lookups, each on its key, to the rows that ``may_match``; the others bypass every shuffle.
+
+    The condition must never be null. The rows are read twice, so they should be a stored table or a shuffle.
+    """
+    joined = reduce(lambda matched, key: attach(matched, lookups[key], key), lookups, rows.where(may_match))
+    return stack(joined, rows.where(f"NOT ({may_match})"))
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, filter_words: int = 1 << 21) -> DataFrame:
+    """All rows whose key is ``wanted``, and a few others, without shuffling ``rows``.
+
+    The wanted keys become a Bloom filter that sets four bits in one 64-bit word each. It has at most
+    ``filter_words`` rows however many keys there are, so it can always be broadcast; too many keys only let more
+    rows through.
+    """
+    word = f"pmod(xxhash64({key}), {filter_words}) AS _filter_word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52, 58))
+    bloom = aggregate(wanted, [word], f"bit_or({bits}) AS _filter_bits").hint("broadcast")
+    probed = rows.selectExpr("*", word).join(bloom, "_filter_word")
+    return probed.where(f"({bits}) & ~_filter_bits = 0").select(*rows.columns)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """Union by column name; a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -1,4 +1,4 @@
-"""Daily increments of the clickstream tables, which read a few shards instead of all hits."""
+"""Daily increments of the clickstream tables, which read a few shards and shuffle no stored history."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.sql import literal
 from seatledger.models import sessions
+from seatledger.operators.relational import possibly_among
 from seatledger.settings import Settings
 from seatledger.sources.store import TableStore
-from seatledger.staging.hits import flatten, shards_between
+from seatledger.staging.hits import SESSION_KEY, flatten, shards_between
 
 SESSIONS = "web_sessions"
 BRIDGE = "purchase_bridge"
@@ -20,9 +21,11 @@ def recent_sessions(web_hits: DataFrame, stored: DataFrame, settings: Settings)
     A stray late hit of a session that is stored under an earlier date starts no second session.
     """
     first_day = literal(settings.days_ago(settings.lookback_days))
-    rebuilt = sessions.web_sessions(_closed_days(web_hits, settings, settings.lookback_days + 1), settings)
+    hits = _closed_days(web_hits, settings, settings.lookback_days + 1)
+    rebuilt = sessions.web_sessions(hits, settings).where(f"session_date >= {first_day}")
     settled = stored.where(f"session_date < {first_day}").select("session_key")
-    return rebuilt.where(f"session_date >= {first_day}").join(settled, "session_key", "left_anti")
+    revisited = possibly_among(settled, hits.selectExpr(f"{SESSION_KEY} AS session_key"), "session_key")
+    return rebuilt.join(revisited, "session_key", "left_anti")
 
 
 def stamped_bridge(hits: DataFrame, settings: Settings) -> DataFrame:
@@ -33,7 +36,7 @@ def stamped_bridge(hits: DataFrame, settings: Settings) -> DataFrame:
 def unseen_purchases(web_hits: DataFrame, stored: DataFrame, settings: Settings) -> DataFrame:
     """The bridge rows of the lookback days whose order is not stored yet."""
     recent = stamped_bridge(_closed_days(web_hits, settings, settings.lookback_days), settings)
-    return recent.join(stored.select("order_key"), "order_key", "left_anti")
+    return recent.join(possibly_among(stored.select("order_key"), recent, "order_key"), "order_key", "left_anti")
 
 
 def refresh_sessions(store: TableStore, web_hits: DataFrame, settings: Settings) -> None:
