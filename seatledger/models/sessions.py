@@ -79,10 +79,10 @@ def summarise_hits(hits: DataFrame) -> DataFrame:
     return aggregate(hits.where("user_pseudo_id IS NOT NULL AND session_id IS NOT NULL"), SESSION, *measures)
 
 
-def merge_summaries(summaries: DataFrame, *kept: str) -> DataFrame:
-    """One summary per session from several; ``kept`` are further columns on which a session's summaries agree."""
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per session from several."""
     measures = (f"{combine}({name}) AS {name}" for name, (combine, _) in _SUMMARY.items())
-    return aggregate(summaries, [*SESSION, *kept], *measures)
+    return aggregate(summaries, SESSION, *measures)
 
 
 def sessions_of(summaries: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from seatledger.models import payments, sessions
 from seatledger.operators.ranking import first_per_key
 from seatledger.operators.relational import attach, stack
-from seatledger.runtime import materialize
+from seatledger.runtime import concurrently, materialize
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 from seatledger.staging import hits, shop
 from seatledger.staging.payments import clean_objects, newest_transactions, stage_transactions
 from seatledger.streaming.batches import for_each_batch
-from seatledger.streaming.upsert import PART, KeyedTable
+from seatledger.streaming.upsert import KeyedTable
 
 SHOP_RECORDS = "live_shop_records"
 SESSIONS = "live_sessions"
@@ -22,9 +22,11 @@ TRANSACTIONS = "live_transactions"
 ORDER_TOTALS = "live_order_totals"
 
 
-def maintain_shop_records(shop_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def maintain_shop_records(
+    shop_log: DataFrame, store: TableStore, settings: Settings = DEFAULTS, every: str | None = None
+) -> StreamingQuery:
     """Keep the newest version of every record of a streamed change log in ``live_shop_records``."""
-    table = KeyedTable(store, SHOP_RECORDS, shop.RECORD)
+    table = KeyedTable(store, SHOP_RECORDS, shop.RECORD, settings.stream_buckets)
 
     def newest(*versions: DataFrame) -> DataFrame:
         return first_per_key(stack(*versions), shop.RECORD, shop.NEWEST_VERSION)
@@ -39,10 +41,10 @@ def maintain_sessions(
     web_hits: DataFrame, store: TableStore, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
     """Fold streamed hits, however late, into the summaries in ``live_sessions``; see ``read_sessions``."""
-    table = KeyedTable(store, SESSIONS, sessions.SESSION)
+    table = KeyedTable(store, SESSIONS, sessions.SESSION, settings.stream_buckets)
 
     def merged(*summaries: DataFrame) -> DataFrame:
-        return sessions.merge_summaries(stack(*summaries), PART)
+        return sessions.merge_summaries(stack(*summaries))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, materialize(sessions.summarise_hits(batch), "session_summaries"), merged)
@@ -55,7 +57,11 @@ def read_sessions(store: TableStore) -> DataFrame:
 
 
 def maintain_order_totals(
-    payment_objects: DataFrame, shop_orders: DataFrame, store: TableStore, every: str | None = None
+    payment_objects: DataFrame,
+    shop_orders: DataFrame,
+    store: TableStore,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each order's fees, refunds and disputes in ``live_order_totals`` as payment objects arrive.
 
@@ -63,34 +69,58 @@ def maintain_order_totals(
     again, which credits a refund that came before its charge, and sums up only the orders that this affects.
     ``shop_orders`` is read for every batch, so it should be a stored table.
     """
-    transactions = KeyedTable(store, TRANSACTIONS, ["txn_id"])
-    totals = KeyedTable(store, ORDER_TOTALS, ["order_key"])
+    transactions = _Transactions(store, settings.stream_buckets)
+    totals = KeyedTable(store, ORDER_TOTALS, ["order_key"], settings.stream_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(stage_transactions(clean_objects(batch)), "arrived_transactions")
-        stored = transactions.rows(like=arrived.selectExpr("*", "CAST(NULL AS STRING) AS order_key")).drop(PART)
-        rematched = materialize(_rematch(arrived, stored, shop_orders), "rematched_transactions")
-        changed = materialize(_changed_totals(rematched, stored), "changed_totals")
+        staged = stage_transactions(clean_objects(batch)).selectExpr("*", "CAST(NULL AS STRING) AS order_key")
+        arrived = materialize(staged, "arrived_transactions")
+        fetches = materialize(stack(arrived, transactions.by_id(arrived, like=arrived)), "transaction_fetches")
+        # All stored transactions that share or shared a charge with an arrived one, under their earlier order.
+        touched = materialize(stack(fetches, transactions.by("charge_id", fetches, like=arrived)), "touched_transactions")
+        current = newest_transactions(touched.drop("order_key"))
+        matches = payments.match_orders(current, shop_orders, settings).select("txn_id", "order_key")
+        rematched = materialize(current.join(matches, "txn_id"), "rematched_transactions")
+
+        affected = stack(touched, rematched).select("order_key").dropna().distinct()
+        of_affected = _replaced(transactions.by("order_key", affected, like=arrived), rematched, "txn_id")
+        # An order that lost its last transaction gets null totals, and is dropped.
+        changed = materialize(affected.join(payments.order_totals(of_affected), "order_key", "left"), "changed_totals")
         # The transactions commit last: until then, a restart computes the same changes from the same state.
         totals.upsert(batch_id, changed, lambda old, new: _replaced(old, new, "order_key").dropna())
-        transactions.upsert(batch_id, rematched, lambda old, new: _replaced(old, new, "txn_id"))
+        transactions.upsert(batch_id, rematched)
 
     return for_each_batch(payment_objects, store, ORDER_TOTALS, apply, every)
 
 
-def _rematch(arrived: DataFrame, stored: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """The current state and order of the arrived transactions, and of all that share or shared a charge with one."""
-    fetches = stack(arrived, stored.join(arrived, "txn_id", "left_semi"))
-    siblings = attach(stored, fetches.select("charge_id").distinct(), "charge_id", "left_semi")
-    current = materialize(newest_transactions(stack(fetches, siblings).drop("order_key")), "touched_transactions")
-    return current.join(payments.match_orders(current, shop_orders).select("txn_id", "order_key"), "txn_id")
+class _Transactions:
+    """The stored transactions by id, with tables that point to them by charge and by order.
+
+    Pointers are only ever added, and are checked against the transaction that they point to. So it does no harm
+    if they are stale, or ahead of the transactions after a stop.
+    """
+
+    def __init__(self, store: TableStore, buckets: int):
+        self._rows = KeyedTable(store, TRANSACTIONS, ["txn_id"], buckets)
+        self._pointers = {
+            key: KeyedTable(store, f"{TRANSACTIONS}_by_{key}", [key], buckets) for key in ("charge_id", "order_key")
+        }
+
+    def by_id(self, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        return self._rows.rows_near(wanted, like).join(wanted, "txn_id", "left_semi")
+
+    def by(self, key: str, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        values = wanted.select(key).dropna().distinct()
+        pointers = attach(self._pointers[key].rows_near(values, like.select(key, "txn_id")), values, key, "left_semi")
+        return attach(self.by_id(pointers, like), values, key, "left_semi")
 
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        def add_pointers(key: str) -> None:
+            pointers = rows.select(key, "txn_id").dropna()
+            self._pointers[key].upsert(batch_id, pointers, lambda old, new: stack(old, new).distinct())
 
-def _changed_totals(rematched: DataFrame, stored: DataFrame) -> DataFrame:
-    """New totals of every order that gained or lost a transaction; they are null for one that lost its last."""
-    affected = stack(rematched, stored.join(rematched, "txn_id", "left_semi")).select("order_key").dropna().distinct()
-    of_affected = attach(stored, affected, "order_key", "left_semi")
-    return affected.join(payments.order_totals(_replaced(of_affected, rematched, "txn_id")), "order_key", "left")
+        concurrently(rows.sparkSession, add_pointers, self._pointers)
+        self._rows.upsert(batch_id, rows, lambda old, new: _replaced(old, new, "txn_id"))
 
 
 def _replaced(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -3,56 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from seatledger.functions.sql import is_in
-from seatledger.runtime import materialize
 from seatledger.sources.store import TableStore
 
-PART = "part"
+BUCKET = "bucket"
 
 
 class KeyedTable:
-    """A stored table with one row per key, of which a batch rewrites only the parts that hold its keys.
+    """A stored table laid out in hash buckets of its key, so that a batch reads and rewrites only its own buckets.
 
-    A key stays in the ``part`` that it got on first arriving: a hash bucket among those opened for that run
-    of batches. Changes mostly concern recent keys, so what a batch rewrites does not grow with the table.
-
-    The table is the stream's whole state, so no row is ever too late. Each commit records its batch number,
-    which makes a batch that is delivered again after a restart a no-op.
+    The number of buckets is stored with the first batch and holds from then on, whatever the cluster. The table
+    is the stream's whole state, so no row is ever too late. Each commit records its batch number, which makes
+    a batch that is delivered again after a restart a no-op.
     """
 
-    def __init__(self, store: TableStore, name: str, key: Sequence[str], batches_per_run: int = 8):
+    def __init__(self, store: TableStore, name: str, key: Sequence[str], buckets: int):
         self.store, self.name, self.key = store, name, list(key)
-        self._batches_per_run = batches_per_run
-
-    def has_batch(self, batch_id: int) -> bool:
-        stored = self.store.current(self.name)
-        return stored is not None and stored.label["batch"] >= batch_id
+        stored = store.current(name)
+        self._buckets = stored.label["buckets"] if stored else buckets
 
-    def rows(self, like: DataFrame) -> DataFrame:
-        """The stored rows with their part; before the first batch, none with the columns of ``like``."""
-        return self.store.read(self.name, like.selectExpr("*", f"'' AS {PART}").schema)
+    def rows_near(self, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that these keys name; at first, none with the columns of ``like``."""
+        return self._read(self._named_by(keys), like)
 
     def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts of the changed keys by ``merge(their stored rows, changes)``, which must keep ``part``.
+        """Replace the buckets of the changed keys by ``merge(their stored rows, changes)``.
 
-        The changes, one row per key, are read twice, so they should be a stored table.
+        The changes are read twice, so they should be a stored table.
         """
-        if self.has_batch(batch_id):
+        stored = self.store.current(self.name)
+        if stored and stored.label["batch"] >= batch_id:
             return
-        stored = self.rows(like=changes)
-        homes = stored.join(changes, self.key, "left_semi").selectExpr(*self.key, f"{PART} AS home")
-        placed = changes.join(homes, self.key, "left").selectExpr(
-            *changes.columns, f"coalesce(home, {self._new_part(batch_id)}) AS {PART}"
-        )
-        placed = materialize(placed, f"{self.name}_changes")
-        touched = [row[PART] for row in placed.select(PART).distinct().collect()]
-        draft = self.store.draft(self.name, merge(stored.where(is_in(PART, touched)), placed), partition_by=PART)
-        version = self.store.overwriting_partitions(draft, emptied=[f"{PART}={part}" for part in touched])
-        self.store.commit(version, {"batch": batch_id})
-
-    def _new_part(self, batch_id: int) -> str:
-        buckets = self.store.spark.sparkContext.defaultParallelism
-        return f"concat('{batch_id // self._batches_per_run}_', pmod(xxhash64({', '.join(self.key)}), {buckets}))"
+        touched = self._named_by(changes)
+        merged = self._with_bucket(merge(self._read(touched, changes), changes))
+        version = self.store.overwriting_partitions(self.store.draft(self.name, merged, BUCKET), emptied=touched)
+        self.store.commit(version, {"batch": batch_id, "buckets": self._buckets})
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.key)}), {self._buckets}) AS {BUCKET}")
+
+    def _named_by(self, keys: DataFrame) -> set[str]:
+        return {f"{BUCKET}={bucket}" for (bucket,) in self._with_bucket(keys).select(BUCKET).distinct().collect()}
+
+    def _read(self, buckets: set[str], like: DataFrame) -> DataFrame:
+        stored = self.store.current(self.name)
+        if stored is None:
+            return like.limit(0)
+        folders = tuple(folder for folder in stored.folders if folder.rpartition("/")[2] in buckets)
+        return self.store.scan(replace(stored, folders=folders)).drop(BUCKET)

@@ -11,7 +11,7 @@ from seatledger.sources.landed import stream_landed
 from seatledger.staging.shop import stage_entity
 from seatledger.streaming import live_tables
 from seatledger.streaming.batches import load_on_arrival
-from seatledger.streaming.upsert import PART, KeyedTable
+from seatledger.streaming.upsert import KeyedTable
 from tests.rows import charge, dispute, frame, hit, keyed, record, refund, shop_order
 
 
@@ -53,18 +53,38 @@ def test_an_older_version_never_replaces_a_newer_one(store, deliver):
     assert (len(payloads), payloads["a"], payloads["7"]) == (51, None, '{"v": 2}')
 
 
-def test_a_batch_of_new_keys_rewrites_no_old_part(spark, store):
-    table = KeyedTable(store, "counts", ["id"], batches_per_run=1)
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, store):
+    read = []
 
-    def count(batch_id: int, first: int, last: int) -> set[str]:
+    def summed(stored, changes):
+        read.append({file.split("/")[-2] for file in stored.inputFiles()})
+        return aggregate(stack(stored, changes), ["id"], "sum(n) AS n")
+
+    def count(batch_id: int, first: int, last: int, buckets: int) -> set[str]:
         changes = spark.range(first, last).selectExpr("id", "1L AS n")
-        table.upsert(batch_id, changes, lambda *rows: aggregate(stack(*rows), ["id", PART], "sum(n) AS n"))
+        KeyedTable(store, "counts", ["id"], buckets).upsert(batch_id, changes, summed)
         return set(store.current("counts").folders)
 
-    old_parts = count(0, 0, 1000)
-    assert old_parts < count(1, 1000, 2000)
-    assert len(old_parts - count(2, 999, 3000)) == 1
-    assert keyed(store.read("counts").groupBy("n").count(), "n", "count") == {1: 1999, 2: 1001}
+    old_buckets = count(0, 0, 1000, buckets=8)
+    # The stored number of buckets holds, whatever is asked for later.
+    assert len(old_buckets) == 8 and len(old_buckets - count(1, 7, 8, buckets=3)) == 1
+    assert len(read[1]) == 1
+    count(2, 999, 3000, buckets=5)
+    assert keyed(store.read("counts").groupBy("n").count(), "n", "count") == {1: 2998, 2: 2}
+
+
+def test_a_refund_reads_only_the_buckets_of_its_own_charge(spark, store, deliver, monkeypatch):
+    orders = stage_entity(frame(spark, "shop_log", []), "orders")
+
+    def start(stream):
+        return live_tables.maintain_order_totals(stream, orders, store)
+
+    deliver("payment_objects", [charge(str(n), 5000, 100, {"order_id": str(n)}) for n in range(200)], start)
+    scanned, scan = [], store.scan
+    monkeypatch.setattr(store, "scan", lambda version: scanned.append(len(version.folders)) or scan(version))
+    deliver("payment_objects", [refund("7", 1000)], start)
+    assert max(scanned) <= 2
+    assert keyed(store.read(live_tables.ORDER_TOTALS).where("refunded > 0"), "order_key", "transactions") == {"woo-7": 2}
 
 
 def test_late_hits_fold_into_their_session_exactly_once(store, deliver, stop_after_next_commit):
