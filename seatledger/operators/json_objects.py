@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ def text_struct(members: Iterable[str], **nested: str) -> str:
     return "struct<" + ", ".join(f"`{member}`: {data_type}" for member, data_type in types.items()) + ">"
 
 
-def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str, **nested: str) -> DataFrame:
+def with_object(rows: DataFrame, text: str, members: Sequence[str], name: str, **nested: str) -> DataFrame:
     """Add a struct of the given members of a JSON object; it is null unless the whole text is one valid object.
 
     Members are read as text, so one of the wrong type spoils no other; see ``text_struct`` for ``nested`` and
@@ -27,11 +27,11 @@ def with_object(rows: DataFrame, text: str, members: Iterable[str], name: str, *
     counts only if the seal comes out second. The seal is the text's hash, which the text itself cannot forge.
     The array passes through a generator, which keeps later filters from each parsing the text again.
     """
-    seal = f"string(xxhash64({text}))"
-    schema = literal(f"array<{text_struct([*members, '_seal'], **nested)}>")
-    values = f"""from_json(concat('[', {text}, ',{{"_seal":"', {seal}, '"}}]'), {schema}, {_STRICT})"""
+    schema = literal(f"array<{text_struct(members, **nested)}>")
+    seal, holder = f"string(xxhash64({text}))", next(member for member in members if member not in nested)
+    values = f"""from_json(concat('[', {text}, ',{{"{holder}":"', {seal}, '"}}]'), {schema}, {_STRICT})"""
     parsed = rows.selectExpr("*", f"explode(array({values})) AS _values")
-    return parsed.selectExpr("* EXCEPT (_values)", f"IF(get(_values, 1)._seal = {seal}, _values[0], NULL) AS {name}")
+    return parsed.selectExpr("* EXCEPT (_values)", f"IF(get(_values, 1).{holder} = {seal}, _values[0], NULL) AS {name}")
 
 
 def scalar(member: str, text: str, path: str) -> str:
