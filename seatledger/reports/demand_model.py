@@ -1,8 +1,8 @@
 """A model of the seats that a class sells: the mean, plus one effect for each of its factors.
 
 The effects are fitted by ridge regression, so a venue or instructor seen only a few times counts for little
-and an unseen one for nothing. They live in a table rather than a vector, which lets the number of venues grow
-with the data, and all sums are exact, so the same input always gives the same predictions.
+and an unseen one for nothing. One pass of exact sums gives the sparse normal equations, so the same input
+always gives the same predictions.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatledger.functions.amounts import total
 from seatledger.functions.sql import literal
@@ -22,8 +25,6 @@ NUMERIC_FACTORS = {"ticket_price": "ticket_price", "capacity": "ln(capacity)"}
 
 _EFFECT = ("factor", "level")
 _CLASS = ("event_key", "split", "seats_sold")
-# All effects move at once; this is the largest step that cannot overshoot however alike the factors are.
-_STEP = 2 / (len(CATEGORICAL_FACTORS) + len(NUMERIC_FACTORS))
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,29 @@ class DemandModel:
     influence: DataFrame
 
 
-def fit(segments: DataFrame, first_test_year: int = 2026, passes: int = 4, shrinkage: float = 3.0) -> DemandModel:
-    """Fit on the public classes before ``first_test_year`` and predict all public classes."""
+def fit(
+    segments: DataFrame,
+    first_test_year: int = 2026,
+    shrinkage: float = 3.0,
+    tolerance: float = 1e-8,
+    max_training_classes: int = 250_000,
+) -> DemandModel:
+    """Fit on the public classes before ``first_test_year`` and predict all public classes.
+
+    The effects are learned from at most ``max_training_classes``, drawn by a hash of their key, and are solved
+    until the gradient has fallen to ``tolerance`` of its first size.
+    """
     split = f"IF(event_year < {first_test_year}, 'train', 'test') AS split"
     classes = materialize(segments.where("is_public").selectExpr("*", split), "public_classes")
-    moments = _moments(classes.where("split = 'train'"), {"seats_sold": "seats_sold", **NUMERIC_FACTORS})
+    train = classes.where("split = 'train'")
+    moments = _moments(train, {"seats_sold": "seats_sold", **NUMERIC_FACTORS})
     baseline = literal(moments["seats_sold"][0])
-    terms = _terms(classes, moments)
-
-    effects = small_table(segments.sparkSession, [], "factor string, level string, effect double")
-    for _ in range(passes):
-        fitted = _with_effects(terms.where("split = 'train'"), effects)
-        effects = materialize(_improved_effects(fitted, baseline, shrinkage), "effects")
+    sample = train.orderBy(F.xxhash64("event_key"), "event_key").limit(max_training_classes)
+    effects = _solve(_normal_equations(_terms(sample, moments), baseline).toArrow().to_pandas(), shrinkage, tolerance)
 
-    scored = _with_effects(terms, effects)
+    effects = small_table(segments.sparkSession, effects, "factor string, level string, effect double")
+    terms = _terms(classes, moments).selectExpr(*_CLASS, "inline(terms)")
+    scored = attach(terms, effects, _EFFECT).fillna({"effect": 0.0})
     predictions = aggregate(scored, _CLASS, f"greatest({baseline} + {total('x * effect')}, 0) AS predicted_seats")
     errors = aggregate(
         predictions,
@@ -75,22 +85,36 @@ def _moments(rows: DataFrame, values: dict[str, str]) -> dict[str, tuple[float,
 
 
 def _terms(classes: DataFrame, moments: dict[str, tuple[float, float]]) -> DataFrame:
-    """One row per class and factor: the ``level`` whose effect applies, and ``x``, how strongly."""
-    terms = [f"'{name}', coalesce(concat('=', {name}), 'unknown'), 1D" for name in CATEGORICAL_FACTORS]
+    """Each class with its ``terms``: per factor, the ``level`` whose effect applies, and ``x``, how strongly."""
+    terms = {name: (f"coalesce(concat('=', {name}), 'unknown')", "1D") for name in CATEGORICAL_FACTORS}
     for name, value in NUMERIC_FACTORS.items():
         mean, deviation = map(literal, moments[name])
-        terms.append(f"'{name}', 'slope', coalesce(({value} - {mean}) / {deviation}, 0D)")
-    return classes.selectExpr(*_CLASS, f"stack({len(terms)}, {', '.join(terms)}) AS (factor, level, x)")
-
-
-def _with_effects(terms: DataFrame, effects: DataFrame) -> DataFrame:
-    return attach(terms, effects, _EFFECT).fillna({"effect": 0.0})
+        terms[name] = ("'slope'", f"coalesce(({value} - {mean}) / {deviation}, 0D)")
+    listed = ", ".join(f"('{name}' AS factor, {level} AS level, {x} AS x)" for name, (level, x) in terms.items())
+    return classes.selectExpr(*_CLASS, f"array({listed}) AS terms")
+
+
+def _normal_equations(terms: DataFrame, baseline: str) -> DataFrame:
+    """For each two levels that share a class, the ``product`` of their terms and the first one's ``target``."""
+    paired = terms.repartition("event_key").selectExpr("*", "inline(terms)").selectExpr("*", "explode(terms) AS other")
+    return aggregate(
+        paired,
+        [*_EFFECT, "other.factor AS other_factor", "other.level AS other_level"],
+        f"{total('x * other.x')} AS product",
+        f"{total(f'x * (seats_sold - {baseline})')} AS target",
+    )
 
 
-def _improved_effects(fitted: DataFrame, baseline: str, shrinkage: float) -> DataFrame:
-    """Move each effect a step towards the value that would be best if all the others stayed."""
-    explained = "sum(CAST(x * effect AS DECIMAL(28, 12))) OVER (PARTITION BY event_key)"
-    residuals = fitted.selectExpr("*", f"seats_sold - {baseline} - {explained} AS residual")
-    best_change = f"({total('x * residual')} - {shrinkage} * effect) / ({total('x * x')} + {shrinkage})"
-    moved = aggregate(residuals, [*_EFFECT, "effect"], f"effect + {literal(_STEP)} * {best_change} AS improved")
-    return moved.selectExpr(*_EFFECT, "improved AS effect")
+def _solve(equations: pd.DataFrame, shrinkage: float, tolerance: float) -> list[tuple[str, str, float]]:
+    """Each level's effect, by conjugate gradients preconditioned with the diagonal."""
+    equations = equations.sort_values(list(equations.columns[:4]))
+    row, column = (equations.groupby(keys).ngroup().to_numpy() for keys in (list(_EFFECT), ["other_factor", "other_level"]))
+    entries, levels = equations["product"].to_numpy() + shrinkage * (row == column), equations[row == column]
+    diagonal, residual = entries[row == column], levels["target"].to_numpy(float)
+    effects, direction, enough = np.zeros(len(levels)), residual / diagonal, tolerance * np.linalg.norm(residual)
+    while np.linalg.norm(residual) > enough:
+        moved, size = np.bincount(row, entries * direction[column]), residual @ (residual / diagonal)
+        step = size / (direction @ moved)
+        effects, residual = effects + step * direction, residual - step * moved
+        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
+    return list(zip(levels["factor"], levels["level"], effects.tolist(), strict=True))

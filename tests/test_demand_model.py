@@ -35,6 +35,13 @@ def test_every_factor_has_an_influence(model):
     assert min(influence.values()) > 0
 
 
+def test_fitting_further_no_longer_moves_the_model(segments, model):
+    further = demand_model.fit(segments, tolerance=1e-13)
+    influences = (keyed(fitted.influence, "factor", "mean_effect_seats") for fitted in (model, further))
+    assert next(influences) == pytest.approx(next(influences), abs=1e-5)
+    assert predictions(model) == pytest.approx(predictions(further), abs=1e-5)
+
+
 def test_neither_test_outcomes_nor_partitioning_change_a_prediction(segments, model):
     spoilt = segments.selectExpr("* EXCEPT (seats_sold)", "IF(event_year < 2026, seats_sold, 999) AS seats_sold")
     assert predictions(demand_model.fit(spoilt.repartition(7))) == predictions(model)
