@@ -5,6 +5,8 @@ Runs are identified by their date, so anything with one row per run is bounded b
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from seatledger.functions.amounts import rounded
@@ -40,10 +42,13 @@ def bookable_inventory(listings: DataFrame) -> DataFrame:
     )
 
 
-def guard_runs(listings: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def guard_runs(
+    listings: DataFrame, inventory: DataFrame, settings: Settings = DEFAULTS, last_applied: int | None = None
+) -> DataFrame:
     """Check every run's inventory. A broken feed looks like an empty catalog and would switch off all ads.
 
     Each verdict depends on the last run that was applied, so the runs' counts are folded in date order.
+    ``last_applied`` is the inventory of the last run that was applied before these listings.
     """
     rules = settings.coverage
 
@@ -55,7 +60,7 @@ def guard_runs(listings: DataFrame, inventory: DataFrame, settings: Settings = D
     counts = aggregate(inventory, ["run_date"], "count(*) AS inventory")
     runs = listings.select("run_date").distinct().join(counts, "run_date", "left").fillna({"inventory": 0})
     last = "element_at(seen, -1)"
-    baselines = f"""aggregate(runs, array(CAST(NULL AS BIGINT)),
+    baselines = f"""aggregate(runs, array(CAST({"NULL" if last_applied is None else last_applied} AS BIGINT)),
         (seen, run) -> array_append(seen, IF({reason("run.inventory", last)} IS NULL, run.inventory, {last})))"""
     return (
         aggregate(runs, [], "sort_array(collect_list(struct(run_date, inventory))) AS runs")
@@ -189,14 +194,7 @@ def plan_actions(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The changes that the newest run calls for. A metro that a person paused is never switched back on."""
-    shrinks = f"{rounded('radius_miles - allowed_miles')} > {literal(settings.coverage.trim_tolerance_miles)}"
-    due = {
-        "pause": "kind = 'metro' AND status = 'ENABLED' AND listing_count = 0",
-        "enable": "kind = 'metro' AND status = 'PAUSED' AND sync_paused AND listing_count > 0",
-        "remove": "kind = 'radius' AND coalesce(allowed_count, 0) = 0",
-        "trim": f"allowed_count > 0 AND {shrinks}",
-        "promote": "promote",
-    }
+    due = _changes_due(settings) | {"promote": "promote"}
     actions = ", ".join(f"IF({condition}, '{action}', NULL)" for action, condition in due.items())
     judged = (
         of_newest_run(coverage, runs)
@@ -220,3 +218,68 @@ def plan_actions(
     )
     verdict = runs.selectExpr("max(struct(run_date, applied))").scalar()
     return stack(changes, additions).withColumn("run", verdict).selectExpr("* EXCEPT (run)", "run.*")
+
+
+def _changes_due(settings: Settings) -> dict[str, str]:
+    """When each change is due for a counted area; at most one is."""
+    shrinks = f"{rounded('radius_miles - allowed_miles')} > {literal(settings.coverage.trim_tolerance_miles)}"
+    return {
+        "pause": "kind = 'metro' AND status = 'ENABLED' AND listing_count = 0",
+        "enable": "kind = 'metro' AND status = 'PAUSED' AND sync_paused AND listing_count > 0",
+        "remove": "kind = 'radius' AND coalesce(allowed_count, 0) = 0",
+        "trim": f"allowed_count > 0 AND {shrinks}",
+    }
+
+
+def plan_on_circles(
+    run_date: date, inventory: DataFrame, circles: DataFrame, metros: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One run's plan for the standing circles, which are ``sized_areas`` with a ``history`` of their counts.
+
+    Every circle, and every radius to add, gets an ``action``, its count, its history with that count, and its
+    streak. Metros never move, so what a radius is allowed stays as it was first worked out.
+    """
+    rules = settings.coverage
+    sized = circles.selectExpr("*", "coalesce(allowed_miles, radius_miles) AS miles")
+    inside = join_within(inventory, sized.selectExpr("area_key", *_CENTRE, "miles AS radius_miles"))
+    counted = sized.join(aggregate(inside, ["area_key"], "count(*) AS listing_count"), "area_key", "left")
+    standing = counted.fillna({"listing_count": 0}).selectExpr(
+        "*",
+        "IF(allowed_miles IS NULL, NULL, listing_count) AS allowed_count",
+        f"{first_match(_changes_due(settings), 'keep')} AS action",
+    )
+    added = new_radii(uncovered_listings(inventory, circles), metros, settings).selectExpr(
+        f"concat('{run_date}/', centre_key) AS area_key",
+        "'radius' AS kind",
+        "* EXCEPT (centre_key, city, state)",
+        "miles AS radius_miles",
+        "miles AS allowed_miles",
+        "'add' AS action",
+    )
+    # The newest count comes first.
+    history = f"slice(array_prepend(coalesce(history, array()), listing_count), 1, {rules.history_runs})"
+    first_quiet = f"array_position(transform(history, n -> n >= {rules.promote_at_listings}), false)"
+    return (
+        stack(standing.drop("allowed_count"), added)
+        .selectExpr("* EXCEPT (history)", f"{history} AS history", f"{literal(run_date)} AS run_date")
+        .selectExpr(
+            "*",
+            f"IF(allowed_miles IS NULL, 0, coalesce(nullif({first_quiet}, 0) - 1, size(history))) AS streak",
+            f"streak >= {rules.promote_after_runs} AS promote",
+        )
+    )
+
+
+def after_plan(plan: DataFrame) -> DataFrame:
+    """The circles that stand once a plan of ``plan_on_circles`` has taken effect."""
+    return plan.where("action != 'remove'").selectExpr(
+        "area_key",
+        "kind",
+        "latitude",
+        "longitude",
+        "IF(action = 'trim', miles, radius_miles) AS radius_miles",
+        "allowed_miles",
+        "CASE action WHEN 'pause' THEN 'PAUSED' WHEN 'enable' THEN 'ENABLED' ELSE status END AS status",
+        "CASE action WHEN 'pause' THEN true WHEN 'enable' THEN false ELSE sync_paused END AS sync_paused",
+        "history",
+    )

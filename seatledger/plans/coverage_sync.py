@@ -20,13 +20,14 @@ def sync_coverage(run: Run, definitions: Definitions, dry_run: bool = False) ->
     """The plan for the newest run of listings.
 
     Unless the inventory guard blocks that run or this is a dry run, the plan is kept as that date's snapshot
-    and the circles' counts join the history. The history carries streaks over runs whose listings are gone.
+    and the circles' counts join the history, those of the added radii under their planned keys. The history
+    carries streaks over runs whose listings are gone.
     """
     store = run.store
     history = store.read(HISTORY, _HISTORY_SCHEMA)
 
     def counts_with_history(coverage: DataFrame, runs: DataFrame) -> DataFrame:
-        remembered = history.join(runs, "run_date", "left_anti").selectExpr("*", "true AS applied")
+        remembered = history.join(coverage, ["run_date", "area_key"], "left_anti").selectExpr("*", "true AS applied")
         return stack(with_verdicts(coverage, runs), remembered)
 
     model = definitions | {"circle_counts": view(counts_with_history, "circle_coverage", "coverage_runs")}
@@ -43,8 +44,10 @@ def sync_coverage(run: Run, definitions: Definitions, dry_run: bool = False) ->
 
     snapshot = store.draft(PLANS, plan, partition_by="run_date")
     store.commit(store.overwriting_partitions(snapshot, emptied=[f"run_date={verdict.run_date}"]))
-    recent = top_per_key(counts.where("applied"), ["area_key"], "run_date DESC", run.settings.coverage.history_runs)
-    store.publish(HISTORY, recent.select(*history.columns))
     written = store.scan(snapshot)
+    first_counts = written.where("action = 'add'").selectExpr("*", "listing_count AS allowed_count")
+    recorded = stack(counts.where("applied"), first_counts).select(*history.columns).distinct()
+    recent = top_per_key(recorded, ["area_key"], "run_date DESC", run.settings.coverage.history_runs)
+    store.publish(HISTORY, recent.drop("place"))
     run.record(f"publish.{PLANS}", "ok", written.count())
     return written

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.operators.relational import pick
+from seatledger.plans.coverage_replay import replay_coverage
 from seatledger.plans.coverage_sync import sync_coverage
 from seatledger.plans.lineage import derive, lineage
 from seatledger.run import Run
@@ -51,3 +52,9 @@ def coverage_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     with Run("coverage", TableStore(spark)) as run:
         plan = sync_coverage(run, lineage(spark, data_dir))
     return pick(plan, "action area_key latitude longitude miles listing_count applied")
+
+
+def coverage_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan and apply ad coverage week after week; returns every circle's action, count and streak in every run."""
+    with Run("replay", TableStore(spark)) as run:
+        return replay_coverage(run, lineage(spark, data_dir))

@@ -12,6 +12,7 @@ from seatledger.models import coverage
 from seatledger.operators import cover
 from seatledger.operators.relational import small_table
 from seatledger.operators.spatial import join_within, with_edge_gap
+from seatledger.plans.coverage_replay import replay_coverage
 from seatledger.plans.coverage_sync import HISTORY, PLANS, sync_coverage
 from seatledger.plans.lineage import lineage
 from seatledger.run import Run
@@ -75,6 +76,23 @@ def test_greedy_cover_equals_choosing_one_circle_at_a_time(spark, pairs_per_spot
     assert keyed(centres, "spot", "centre") == one_at_a_time(spots)
 
 
+def test_small_tiles_and_crowded_circles_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(cover, "_TILE_CENTRES", 16)
+    monkeypatch.setattr(cover, "_FEW_SPOTS", 12)
+    draw = random.Random(3)
+    spots = [(*point, draw.choice([1, 1, 1, 5]), draw.choice([10.0, 25.5, 40.0])) for point in scattered(draw, 240)]
+    assert keyed(cover.greedy_cover(small_table(spark, spots, SPOTS), 40.0), "spot", "centre") == one_at_a_time(spots)
+
+
+def test_a_chain_of_tied_spots_takes_far_fewer_passes_than_circles(spark, monkeypatch):
+    passes, one_pass = [], cover._one_pass
+    monkeypatch.setattr(cover, "_one_pass", lambda *tables: passes.append(1) or one_pass(*tables))
+    chain = [(number, 0.0, 0.434 * number - 170, 1, 40.0) for number in range(600)]
+    centres = keyed(cover.greedy_cover(small_table(spark, chain, SPOTS), 40.0), "spot", "centre")
+    assert centres == one_at_a_time(chain)
+    assert len(set(centres.values())) == 200 and len(passes) <= 10
+
+
 def test_a_crowded_town_is_not_paired_spot_by_spot(spark, monkeypatch):
     sizes, materialize = {}, cover.materialize
 
@@ -148,7 +166,8 @@ def test_the_plan_and_its_history(store, tmp_path):
     # The earlier listings are gone, so only the stored history can complete the streak.
     assert ("promote", "overlapping") in sync(store, tmp_path / "second", ["2026-11-02", "2026-11-09"])
     assert {row.run_date for row in store.read(PLANS).collect()} == {day("2026-10-26"), day("2026-11-09")}
-    assert store.read(HISTORY).count() == len(AREAS) * LENIENT.coverage.history_runs
+    remembered = keyed(store.read(HISTORY).groupBy("area_key").count(), "area_key", "count")
+    assert remembered == {"(30.0, 0.0)": 2} | {area["area_key"]: LENIENT.coverage.history_runs for area in AREAS}
 
 
 def test_blocked_and_dry_runs_store_nothing(store, tmp_path):
@@ -156,3 +175,25 @@ def test_blocked_and_dry_runs_store_nothing(store, tmp_path):
     assert blocked["pause", "empty metro"] == (40, 0, False)
     assert sync(store, tmp_path / "dry", ["2026-11-09"], dry_run=True)["pause", "empty metro"] == (40, 0, True)
     assert store.current(PLANS) is None and store.current(HISTORY) is None
+
+
+def test_an_added_radius_earns_promotion_across_a_stop_and_a_blocked_run(store, tmp_path, monkeypatch):
+    def replay(name: str, counts: dict[str, int]) -> dict:
+        rows = [listing(run_date, 30.0, 0.0, key=str(n)) for run_date, count in counts.items() for n in range(count)]
+        with Run("replay", store, LENIENT) as run:
+            plans = replay_coverage(run, lineage(store.spark, land(tmp_path / name, listings=rows), LENIENT))
+        return {str(run_date): row for run_date, row in keyed(plans, "run_date", "action streak promote applied").items()}
+
+    first_weeks, commits_left, commit = {"2026-10-05": 6, "2026-10-12": 6}, iter(range(3)), store.commit
+    # The job dies after the second week's snapshot, before its circles are committed.
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(store, "commit", lambda *arguments: (next(commits_left), commit(*arguments)))
+        replay("stopped", first_weeks)
+    replay("again", first_weeks)
+    assert replay("later", {"2026-10-19": 2, "2026-10-26": 3, "2026-11-02": 3}) == {
+        "2026-10-05": ("add", 1, False, True),
+        "2026-10-12": ("keep", 2, False, True),
+        "2026-10-19": ("keep", 3, False, False),
+        "2026-10-26": ("keep", 3, False, True),
+        "2026-11-02": ("keep", 4, True, True),
+    }

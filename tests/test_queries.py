@@ -13,6 +13,7 @@ from seatledger.queries.index import named_queries
 from seatledger.queries.statements import read_statements
 from tests.expected import assert_same_rows, sql_result
 from tests.plain_cleaner import cleaned_json
+from tests.plain_coverage import replayed
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in read_statements()]
@@ -91,7 +92,12 @@ def check_audit_personal_data(result: pa.Table, data_dir: str) -> None:
     assert {(row["scan"], row["target"]): row["findings"] for row in result.to_pylist()} == expected
 
 
+def check_coverage_replay(result: pa.Table, data_dir: str) -> None:
+    assert_same_rows(result, pa.Table.from_pylist(replayed(data_dir), result.schema))
+
+
 OTHER_CHECKS = {
+    "coverage_replay": check_coverage_replay,
     "sanitize_payments": check_sanitize_payments,
     "refresh_sessions": check_refresh_sessions,
     "merge_purchase_bridge": check_merge_purchase_bridge,
