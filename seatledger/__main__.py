@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from seatledger.audits.pins import read_pins
 from seatledger.plans import reporting, scheduled
+from seatledger.plans.coverage_replay import replay_coverage
 from seatledger.plans.coverage_sync import sync_coverage
 from seatledger.plans.lineage import lineage
 from seatledger.plans.warehouse import view
@@ -20,8 +21,10 @@ from seatledger.queries.index import named_queries
 from seatledger.run import Run, RunFailed
 from seatledger.runtime import releasing_scratch
 from seatledger.settings import DEFAULTS, Settings, read_settings
+from seatledger.sources.search_loader import load_search
 from seatledger.sources.spend_loader import read_drop_folder
 from seatledger.sources.store import TableStore
+from seatledger.staging.search import DIMENSION_SETS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -62,12 +65,18 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
                 scheduled.run_daily(run, definitions, args.full, args.tables, args.shop_export)
             case "hourly":
                 scheduled.run_hourly(run, definitions, args.shop_export)
+            case "search":
+                load_search(run, definitions["search_rows"].build(), args.full, args.sets)
             case "report":
                 reporting.write_report(run, definitions, args.report)
             case "coverage":
                 sync_coverage(run, definitions, args.dry_run).groupBy("action", "applied").count().show()
+            case "replay":
+                replay_coverage(run, definitions).groupBy("run_date", "applied").pivot("action").count().show(100)
             case "pins":
-                reporting.check_pins(run, definitions, read_pins(spark, args.file))
+                if args.file:
+                    definitions["pinned_values"] = view(read_pins, spark=spark, path=args.file)
+                reporting.check_pins(run, definitions)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -99,12 +108,16 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="NAME", help="publish only these")
     daily.add_argument("--spend-drop", help="load spend from the CSV files under this folder's spend/")
     commands.add_parser("hourly", parents=[job, shop], help="load the shop and republish the commerce tables")
+    search = commands.add_parser("search", parents=[job], help="load or backfill chosen grains of the search reports")
+    search.add_argument("--sets", nargs="+", choices=DIMENSION_SETS, default=list(DIMENSION_SETS), help="only these")
+    search.add_argument("--full", action="store_true", help="ignore watermarks and go 480 days back")
     report = commands.add_parser("report", parents=[job], help="publish a report's tables")
     report.add_argument("report", choices=reporting.REPORTS)
     coverage = commands.add_parser("coverage", parents=[job], help="plan ad coverage for the newest listings")
     coverage.add_argument("--dry-run", action="store_true", help="keep neither the plan nor the counts")
+    commands.add_parser("replay", parents=[job], help="plan and apply ad coverage for every run not yet applied")
     pins = commands.add_parser("pins", parents=[job], help="compare hand-worked figures with the tables")
-    pins.add_argument("file", help="CSV with the columns scope, subject, measure, expected, tolerance")
+    pins.add_argument("file", nargs="?", help="CSV to read instead of the landed pinned_values, with its columns")
     commands.add_parser("expired", parents=[stored], help="list the folders of versions past their retention")
     query = commands.add_parser(
         "query",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.amounts import agree, money, rounded, tally, total
 from seatledger.models.economics import PURCHASE_ORDER_KEY, SEAT_AMOUNTS
+from seatledger.models.journeys import ATTRIBUTION_MODELS
 from seatledger.models.orders import AMOUNT_COLLECTED, PAID_IN_SHOP
 from seatledger.operators.ranking import crosswalk
 from seatledger.operators.relational import aggregate, attach, labelled, side_by_side, small_table, stack
@@ -206,3 +207,15 @@ def _figures(rows: DataFrame, column: str, **aggregates: str) -> DataFrame:
 def _balance(*figures: DataFrame) -> DataFrame:
     passed = agree("rollup_value", "fact_value", "allowance")
     return side_by_side(["check_name"], *figures).selectExpr("* EXCEPT (allowance)", f"{passed} AS passed")
+
+
+def attribution_balance(attributed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day and attribution model, whether the channels' credits add up to that day's orders and money."""
+    keys, measures = ["business_date", "model"], ("orders", "net_revenue", "platform_share")
+    under_each = orders.selectExpr("*", "1 AS orders", f"explode(array{ATTRIBUTION_MODELS}) AS model")
+    sides = (
+        aggregate(rows, keys, *(f"{total(measure)} AS {side}_{measure}" for measure in measures))
+        for side, rows in (("credited", attributed), ("placed", under_each))
+    )
+    balanced = " AND ".join(agree(f"credited_{measure}", f"placed_{measure}") for measure in measures)
+    return side_by_side(keys, *sides).selectExpr("*", f"{balanced} AS passed")

@@ -1,62 +1,107 @@
 """Figures that someone worked out by hand, pinned so that a change in the models cannot move them unnoticed.
 
-A pin names a ``scope`` ('order', 'event' or 'month'), a ``subject`` (an order key, an event key or
-``yyyy-MM``), a ``measure``, its ``expected`` value and the absolute ``tolerance``.
+A pin names a ``scope``, a ``subject``, a ``measure``, its ``expected`` value and an absolute ``tolerance``:
+
+- ``order``: the bookings of the order with that key; ``root``: those that transfers took from it. Either may be
+  narrowed to an ``event_key`` or a ``booking_kind``.
+- ``event``: the bookings of the event with that archive id; ``moved_in``: those among them that came by transfer.
+- ``pace``: how early the event with that archive id first sold and sold out.
+- ``period``: the paid orders of that era from ``date_from`` to ``date_to``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.functions.amounts import agree, money
-from seatledger.functions.sql import first_match
-from seatledger.models.economics import PURCHASE_ORDER_KEY, SEAT_AMOUNTS
-from seatledger.operators.relational import aggregate, labelled
-
-PIN = ("scope", "subject", "measure")
-PIN_SCHEMA = "scope string, subject string, measure string, expected double, tolerance double"
-
-_AMOUNTS = (*SEAT_AMOUNTS, "net_distributable", "platform_share", "instructor_share")
+from seatledger.functions.amounts import agree, money, rounded
+from seatledger.functions.sql import first_match, is_in
+from seatledger.operators.ranking import crosswalk
+from seatledger.operators.relational import aggregate, attach, stack
+from seatledger.sources.landed import SCHEMAS
+
+BOOKING_MEASURES = (
+    "net_seats",
+    "realized_revenue",
+    "refunded_amount",
+    "processing_fee",
+    "net_distributable",
+    "platform_share",
+    "instructor_share",
+)
+MEASURES = {
+    **dict.fromkeys(("order", "root", "event", "moved_in"), BOOKING_MEASURES),
+    "pace": ("first_sale_days_before", "days_before_at_sellout", "sold_out"),
+    "period": ("orders", "ticket_revenue"),
+}
 
 
 def read_pins(spark: SparkSession, path: str) -> DataFrame:
     """Pins from a CSV file with a header; a malformed line is an error rather than a pin that never fires."""
-    return spark.read.csv(path, schema=PIN_SCHEMA, header=True, mode="FAILFAST", enforceSchema=False)
+    return spark.read.csv(path, schema=SCHEMAS["pinned_values"], header=True, mode="FAILFAST", enforceSchema=False)
 
 
-def built_figures(orders: DataFrame, bookings: DataFrame, pace: DataFrame) -> DataFrame:
-    """Every figure that can be pinned, as its ``actual`` value. An order's figures include its transfers."""
-    sums = ("sum(net_seats) AS net_seats", *(f"{money(amount)} AS {amount}" for amount in _AMOUNTS))
-    ticket_revenue = money("gross_revenue", "order_type = 'ticket'")
-    months = aggregate(
-        orders,
-        ["date_format(business_date, 'yyyy-MM') AS subject"],
-        "count(*) AS orders",
-        f"{money('gross_revenue')} AS gross_revenue",
-        f"{ticket_revenue} AS ticket_revenue",
+def compare_pins(
+    pins: DataFrame, orders: DataFrame, bookings: DataFrame, events: DataFrame, pace: DataFrame
+) -> DataFrame:
+    """Every pin with the ``actual`` figure, its ``difference`` from the expected one, a ``verdict`` and ``passed``.
+
+    The verdict is 'ok', 'outside_tolerance', 'missing' if the tables have nothing for the pin, or 'unknown_measure'.
+    A null ``expected`` states that the figure is null, such as a milestone that was never reached. A period
+    without orders is 'no_orders' and passes, since its shop may not be loaded yet.
+    """
+    known = " OR ".join(f"scope = '{scope}' AND {is_in('measure', names)}" for scope, names in MEASURES.items())
+    valid = pins.where(known)
+    figures = stack(
+        _of_orders(valid.where("scope IN ('order', 'root')"), bookings),
+        _of_events(valid.where("scope IN ('event', 'moved_in', 'pace')"), bookings, events, pace),
+        _of_periods(valid.where("scope = 'period'"), orders),
     )
-    events = pace.join(aggregate(bookings, ["event_key"], *sums), "event_key", "left")
-    scopes = {
-        "order": aggregate(bookings, [f"{PURCHASE_ORDER_KEY} AS subject"], *sums),
-        "event": events.fillna(0, ["net_seats", *_AMOUNTS]).withColumnRenamed("event_key", "subject"),
-        "month": months,
+    verdicts = {
+        "unknown_measure": f"({known}) IS NOT TRUE",
+        "no_orders": "found IS NULL AND scope = 'period' AND subject IN ('legacy', 'current')",
+        "missing": "found IS NULL",
+        "ok": f"expected <=> actual OR {agree('actual', 'expected', 'tolerance')}",
     }
-    return labelled("scope", {scope: _long(rows, rows.drop("subject").columns) for scope, rows in scopes.items()})
+    return pins.join(figures.selectExpr("*", "true AS found"), "pin_id", "left").selectExpr(
+        "* EXCEPT (found)",
+        f"{rounded('actual - expected')} AS difference",
+        f"{first_match(verdicts, 'outside_tolerance')} AS verdict",
+        "verdict IN ('ok', 'no_orders') AS passed",
+    )
 
 
-def _long(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    numbers = rows.selectExpr("subject", *(f"CAST({name} AS DOUBLE) AS {name}" for name in measures))
-    return numbers.unpivot("subject", list(measures), "measure", "actual")
+def _measured(*measures: str) -> str:
+    """The column that the pin's measure names."""
+    return "CASE measure " + " ".join(f"WHEN '{name}' THEN double({name})" for name in measures) + " END"
 
 
-def compare_pins(pins: DataFrame, figures: DataFrame) -> DataFrame:
-    """Each pin with the built figure and a ``verdict``: 'ok', 'missing' or 'outside_tolerance'.
+def _of_orders(pins: DataFrame, bookings: DataFrame) -> DataFrame:
+    subjects = "stack(2, 'order', order_key, 'root', transfer_root_order_key) AS (scope, subject)"
+    lines = bookings.selectExpr(subjects, "event_key AS booked", "booking_kind AS kind", *BOOKING_MEASURES)
+    narrowed = "(event_key IS NULL OR event_key = booked) AND (booking_kind IS NULL OR booking_kind = kind)"
+    pinned = lines.join(pins, ["scope", "subject"]).where(narrowed)
+    return aggregate(pinned, ["pin_id"], f"{money(_measured(*BOOKING_MEASURES))} AS actual")
 
-    A pin with a null ``expected`` states that the figure is null, such as a milestone never reached.
-    """
-    holds = f"expected <=> actual OR {agree('actual', 'expected', 'tolerance')}"
-    verdict = first_match({"missing": "built IS NULL", "ok": holds}, "outside_tolerance")
-    compared = pins.join(figures.selectExpr("*", "true AS built"), list(PIN), "left")
-    return compared.selectExpr(*PIN, "expected", "actual", "tolerance", f"{verdict} AS verdict")
+
+def _of_events(pins: DataFrame, bookings: DataFrame, events: DataFrame, pace: DataFrame) -> DataFrame:
+    """Events are pinned by their archive id, which outlives the key that an import gives them."""
+    scopes = "explode(IF(booking_kind = 'transfer_in', array('event', 'moved_in'), array('event'))) AS summed"
+    sums = (f"{money(name)} AS {name}" for name in BOOKING_MEASURES)
+    sales = aggregate(bookings.selectExpr("*", scopes), ["event_key", "summed"], *sums)
+    named = crosswalk(events, "legacy_id", "event_key").toDF("subject", "event_key")
+    described = named.join(events.select("event_key", "capacity"), "event_key").join(pace, "event_key")
+    wanted = pins.selectExpr("pin_id", "subject", "measure", "IF(scope = 'pace', 'event', scope) AS summed")
+    pinned = attach(attach(wanted, described, "subject", "inner"), sales, ["event_key", "summed"])
+    filled = pinned.fillna(0, list(BOOKING_MEASURES))
+    judged = filled.selectExpr("*", "(capacity > 0 AND net_seats >= capacity) IS TRUE AS sold_out")
+    return judged.selectExpr("pin_id", f"{_measured(*BOOKING_MEASURES, *MEASURES['pace'])} AS actual")
+
+
+def _of_periods(pins: DataFrame, orders: DataFrame) -> DataFrame:
+    """A pin meets its era's daily totals, which the calendar bounds."""
+    ticket_revenue = money("gross_revenue", "order_type = 'ticket'")
+    days = aggregate(
+        orders, ["era AS subject", "business_date"], "count(*) AS orders", f"{ticket_revenue} AS ticket_revenue"
+    )
+    pinned = pins.join(days, "subject").where("business_date BETWEEN date_from AND date_to")
+    return aggregate(pinned, ["pin_id"], f"{money(_measured(*MEASURES['period']))} AS actual")

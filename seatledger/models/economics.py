@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.amounts import rounded, rounded_columns, total
 from seatledger.functions.calendar import days_between
-from seatledger.functions.sql import first_match, is_in, literal, zero_filled
-from seatledger.operators.allocation import with_weights
-from seatledger.operators.relational import aggregate, attach
+from seatledger.functions.sql import first_match, is_in, literal
+from seatledger.operators.allocation import weighted, with_sums
+from seatledger.operators.relational import aggregate, attach, attach_where
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.staging.shop import SEAT_HOLDING_STATUSES
 
@@ -20,6 +20,7 @@ SEAT_AMOUNTS = ("realized_revenue", "discount", "refunded_amount", "disputed_amo
 NET_OF_RETURNS = "realized_revenue - refunded_amount - disputed_amount"
 PURCHASE_ORDER_KEY = "coalesce(transfer_root_order_key, order_key)"
 
+_ORDER = ("order_key", "era")
 _LINE = ("order_item_key", "order_key", "era", "item_type", "event_key")
 # A refund within half a cent of the price gives the seat back; a dispute never does.
 _UNREFUNDED = rounded("realized_revenue - refunded_amount")
@@ -32,17 +33,24 @@ def line_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     The shop discounts and charges service fees per order, so those are split by value. It also keeps a line
     that a transfer replaced, which is worth nothing. The archive discounted each line itself.
     """
+    lines = _priced(items)
+    return _with_revenue(lines, _headers(orders, lines))
+
+
+def _priced(items: DataFrame) -> DataFrame:
     price = "IF(era = 'current' AND status IN ('Transferred', 'Expired'), 0, coalesce(line_total, 0))"
-    lines = items.selectExpr(
+    return items.selectExpr(
         *_LINE,
         "ticket_key",
         "coalesce(quantity, 1) AS seats",
         f"{price} AS price",
         "greatest(price, subtotal) AS list_value",
     )
+
+
+def _headers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     headers = orders.selectExpr(
-        "order_key",
-        "era",
+        *_ORDER,
         "business_date AS purchase_date",
         "status AS order_status",
         "gross_revenue AS order_total",
@@ -50,16 +58,13 @@ def line_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
         "coalesce(discount, 0) AS order_discount",
         "coalesce(service_fee, 0) AS order_service_fee",
     )
-    weighted = with_weights(
-        lines,
-        headers,
-        ["order_key", "era"],
-        "price",
-        f"{total('price')} AS order_price",
-        "count_if(item_type = 'ticket' AND price > 0) > 0 AS order_has_priced_ticket",
-    )
+    priced_ticket = "count_if(item_type = 'ticket' AND price > 0) > 0 AS order_has_priced_ticket"
+    return with_sums(headers, lines, _ORDER, "price", f"{total('price')} AS order_price", priced_ticket)
+
+
+def _with_revenue(lines: DataFrame, headers: DataFrame) -> DataFrame:
     capped_discount = "least(order_discount, greatest(order_price, 0))"
-    return weighted.selectExpr(
+    return weighted(lines, headers, _ORDER, "price").selectExpr(
         "* EXCEPT (price, order_price, order_discount, order_service_fee)",
         f"list_value - price + weight * {capped_discount} AS discount",
         "weight * order_service_fee AS service_fee",
@@ -69,22 +74,25 @@ def line_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def line_deductions(
-    lines: DataFrame, totals: DataFrame, tickets: DataFrame, settings: Settings = DEFAULTS
+    items: DataFrame, orders: DataFrame, totals: DataFrame, tickets: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add each line's share of its order's refunds, disputes and processing fees, and whether it is cancelled.
+    """``line_revenue`` with each line's share of refunds, disputes and processing fees, and if it is cancelled.
 
     An archive order marked refunded without a refund at the processor gives back whatever was not disputed,
     so a lost dispute is not deducted twice. An order that was paid but matches no charge gets an estimated fee.
+
+    Payments join the order headers, and only lines that name a ticket look it up, so an archive line is
+    shuffled once.
     """
-    released = tickets.where(f"NOT {is_in('status', SEAT_HOLDING_STATUSES)}")
-    paid = attach(lines, totals.select("order_key", "fees", "refunded", "disputed", "has_charge"), "order_key")
-    joined = attach(paid, released.selectExpr("ticket_key", "true AS released"), "ticket_key").selectExpr(
-        "* EXCEPT (fees, refunded, disputed)", *zero_filled("fees", "refunded", "disputed")
-    )
+    released = tickets.where(f"NOT {is_in('status', SEAT_HOLDING_STATUSES)}").selectExpr("ticket_key", "true AS released")
+    payments = totals.select("order_key", "fees", "refunded", "disputed", "has_charge")
+    lines = _priced(items)
+    headers = _headers(orders, lines).join(payments, "order_key", "left").fillna(0, ["fees", "refunded", "disputed"])
+    joined = _with_revenue(attach_where(lines, "ticket_key IS NOT NULL", {"ticket_key": released}), headers)
     estimate = f"{literal(settings.estimated_fee_rate)} * order_realized + {literal(settings.estimated_fee_fixed)}"
     order_fee = f"CASE fee_source WHEN 'actual' THEN fees WHEN 'estimated' THEN {estimate} ELSE 0 END"
     return joined.selectExpr(
-        *lines.columns,
+        "* EXCEPT (fees, refunded, disputed, has_charge, released)",
         "weight * disputed AS disputed_amount",
         "era = 'legacy' AND order_status = 'refunded' AND refunded <= 0 AS refund_by_status",
         """IF(refund_by_status, greatest(realized_revenue - disputed_amount, 0),

@@ -18,6 +18,15 @@ def with_weights(rows: DataFrame, groups: DataFrame, keys: Sequence[str], base:
     Rows without a group are dropped. The sums are aggregated and joined back, because a window would send
     all rows of a group through one task.
     """
-    sums = aggregate(rows, keys, f"{total(base)} AS _base", "count(*) AS _rows", *measures)
-    weighted = attach(rows, groups.join(sums, list(keys)), keys, "inner")
-    return weighted.selectExpr("* EXCEPT (_base, _rows)", f"IF(_base > 0, ({base}) / _base, 1 / _rows) AS weight")
+    return weighted(rows, with_sums(groups, rows, keys, base, *measures), keys, base)
+
+
+def with_sums(groups: DataFrame, rows: DataFrame, keys: Sequence[str], base: str, *measures: str) -> DataFrame:
+    """The first half of ``with_weights``: the groups that have rows, with the sums over those rows."""
+    return groups.join(aggregate(rows, keys, f"{total(base)} AS _base", "count(*) AS _rows", *measures), list(keys))
+
+
+def weighted(rows: DataFrame, summed_groups: DataFrame, keys: Sequence[str], base: str) -> DataFrame:
+    """The second half of ``with_weights``. The rows may have gained columns that the sums did not need."""
+    joined = attach(rows, summed_groups, keys, "inner")
+    return joined.selectExpr("* EXCEPT (_base, _rows)", f"IF(_base > 0, ({base}) / _base, 1 / _rows) AS weight")

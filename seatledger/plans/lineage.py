@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.audits import exceptions, pins
 from seatledger.audits.sources import COLUMN_RULES, column_verdicts
 from seatledger.models import (
     attribution,
@@ -14,6 +15,7 @@ from seatledger.models import (
     demand,
     economics,
     events,
+    journeys,
     kpis,
     orders,
     payments,
@@ -25,7 +27,7 @@ from seatledger.models import (
 from seatledger.operators.relational import pick
 from seatledger.plans.warehouse import Definitions, Reread, Warehouse, table, view
 from seatledger.reports import ads as ad_reports
-from seatledger.reports import brief, sellout, traffic
+from seatledger.reports import brief, markets, sellout, traffic
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.landed import SCHEMAS, read_landed
 from seatledger.staging import ads, archive, hits, search, shop, spend_csv
@@ -42,6 +44,7 @@ ENRICHED = {
     "event_outcomes": "event_economics",
     "session_channels": "web_sessions",
     "session_landings": "web_sessions",
+    "session_visitors": "web_sessions",
 }
 
 
@@ -62,7 +65,7 @@ def lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 
 def derived_tables(settings: Settings = DEFAULTS) -> Definitions:
-    parts = (_staging, _catalog, _commerce, _economics, _marketing, _demand, _coverage, _reports)
+    parts = (_staging, _catalog, _commerce, _economics, _marketing, _demand, _coverage, _reports, _studies)
     return {name: definition for part in parts for name, definition in part(settings).items()}
 
 
@@ -166,7 +169,12 @@ def _economics(settings: Settings) -> Definitions:
     return {
         "line_revenue": table(economics.line_revenue, Reread("unified_order_items"), "paid_orders"),
         "line_deductions": table(
-            economics.line_deductions, "line_revenue", "order_payment_totals", "shop_tickets", settings=settings
+            economics.line_deductions,
+            Reread("unified_order_items"),
+            "paid_orders",
+            "order_payment_totals",
+            "shop_tickets",
+            settings=settings,
         ),
         "seat_routes": table(transfers.seat_routes, Reread("seat_holds"), "archive_lines"),
         "seat_moves": table(economics.seat_moves, "seat_routes", "line_deductions"),
@@ -270,6 +278,10 @@ def _coverage(settings: Settings) -> Definitions:
 
 def _reports(settings: Settings) -> Definitions:
     return {
+        "recent_bridge": table(brief.recent_bridge, "purchase_bridge", "flagged_orders", settings=settings),
+        "recent_sessions": table(brief.recent_sessions, "web_sessions", "recent_bridge", settings=settings),
+        "recent_channels": view(attribution.order_channels, "recent_bridge", "recent_sessions"),
+        "recent_kpis": view(kpis.channel_kpis, "recent_sessions", "flagged_orders", "recent_channels", settings=settings),
         "ad_pacing": view(ad_reports.pacing, "ad_campaigns", "ad_stats", settings=settings),
         "ad_account_totals": view(ad_reports.account_totals, "ad_pacing"),
         "ad_top_terms": view(ad_reports.top_search_terms, "ad_terms", settings=settings),
@@ -283,3 +295,31 @@ def _reports(settings: Settings) -> Definitions:
         "brief_campaigns": view(ad_reports.movers, "ad_pacing"),
         "traffic_report": view(traffic.traffic_report, Reread("session_landings"), "hits", settings=settings),
     }
+
+
+def _studies(settings: Settings) -> Definitions:
+    return {
+        "session_visitors": table(pick, "web_sessions", columns="session_key user_pseudo_id session_start_at channel_group"),
+        "tracked_orders": table(journeys.tracked_orders, "flagged_orders", "purchase_bridge", "bookings"),
+        "multi_touch_attribution": table(
+            journeys.multi_touch_attribution, Reread("tracked_orders"), Reread("session_visitors")
+        ),
+        "funnel_hits": table(journeys.funnel_hits, "hits"),
+        "checkout_funnel": table(journeys.checkout_funnel, "session_channels", Reread("funnel_hits")),
+        "market_contribution": table(markets.market_contribution, "event_outcomes", "venues", "ad_spend_allocation"),
+        "opportunity_register": table(markets.opportunity_register, Reread("event_segments"), settings=settings),
+        "ledger_exceptions": table(
+            exceptions.ledger_exceptions,
+            Reread("customer_orders"),
+            "order_payment_totals",
+            "payment_order_match",
+            "transfer_roots",
+            "order_item_economics",
+            "bookings",
+            "event_catalog",
+        ),
+        "ledger_exceptions_by_year": view(exceptions.by_year, "ledger_exceptions"),
+        "pin_verdicts": table(
+            pins.compare_pins, "pinned_values", "paid_orders", "bookings", "event_catalog", "pace_milestones"
+        ),
+    }

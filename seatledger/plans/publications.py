@@ -109,6 +109,13 @@ def publications(settings: Settings) -> dict[str, Publication]:
             spend.CAMPAIGN_DAY,
             checks={"spend_conserved": _must_pass(conservation.daily_spend_balance, "unified_ad_spend")},
         ),
+        "multi_touch_attribution": Publication(
+            ("business_date", "model", "channel_group"),
+            checks={"models_conserve": _must_pass(conservation.attribution_balance, "tracked_orders")},
+        ),
+        "checkout_funnel": Publication(("session_date", "channel_group", "stage")),
+        "ledger_exceptions": Publication(("finding", "record_key")),
+        "pin_verdicts": Publication(("pin_id",), checks={"hold": view(rules.failed)}),
         "orders_reconciliation": Publication(
             ("business_date",), checks={"recent_variances": view(integrity.recent_variances, settings=settings)}
         ),

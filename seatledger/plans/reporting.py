@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from seatledger.audits import pins
 from seatledger.plans.lineage import building_on
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
 from seatledger.plans.scheduled import DAILY_TABLES
@@ -23,6 +20,9 @@ REPORTS = {
     ),
     "traffic": ("traffic_report",),
     "ads": ("ad_pacing", "ad_account_totals", "ad_top_terms"),
+    "journeys": ("checkout_funnel", "multi_touch_attribution"),
+    "markets": ("market_contribution", "opportunity_register"),
+    "exceptions": ("ledger_exceptions", "ledger_exceptions_by_year"),
 }
 
 
@@ -33,15 +33,9 @@ def write_report(run: Run, definitions: Definitions, report: str) -> None:
     publish_tables(run, _on_published(run, definitions), tables)
 
 
-def check_pins(run: Run, definitions: Definitions, pinned: DataFrame) -> None:
-    """Log, as the check ``figures.pinned``, the pins that the tables miss or no longer meet."""
-
-    def broken(*tables: DataFrame) -> DataFrame:
-        return pins.compare_pins(pinned, pins.built_figures(*tables)).where("verdict != 'ok'")
-
-    check = view(broken, "paid_orders", "bookings", "pace_milestones")
-    model = _on_published(run, definitions | {"figures.pinned": check})
-    publish_tables(run, model, {}, checks={"figures.pinned": model["figures.pinned"]})
+def check_pins(run: Run, definitions: Definitions) -> None:
+    """Publish every pin's verdict, and log the broken ones as the check ``pin_verdicts.hold``."""
+    publish_tables(run, _on_published(run, definitions), select_publications(run.settings, ["pin_verdicts"]))
 
 
 def _on_published(run: Run, definitions: Definitions) -> Definitions:

@@ -10,6 +10,7 @@ from seatledger.models.transfers import with_transfer_flag
 from seatledger.operators.ranking import first_per_key
 from seatledger.operators.relational import aggregate, labelled, pick, stack
 from seatledger.plans.lineage import derive, derive_all
+from seatledger.plans.publishing import publish
 from seatledger.plans.warehouse import Reread
 from seatledger.runtime import materialize
 from seatledger.settings import DEFAULTS
@@ -152,3 +153,13 @@ def audit_second_opinion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's fees and refunds from order matching beside those from the processor's objects alone."""
     objects, totals, shop_orders = derive_all(spark, data_dir, "payment_objects", "order_payment_totals", "shop_orders")
     return conservation.payment_agreement(totals, second_opinion.payment_second_opinion(objects), shop_orders)
+
+
+def audit_pinned_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each hand-worked figure beside the built one, with whether it is missing or outside its tolerance."""
+    return publish(spark, data_dir, "pin_verdicts")
+
+
+def ledger_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the orders, charges and events that the economics cannot explain, and their totals by year."""
+    return publish(spark, data_dir, "ledger_exceptions", "ledger_exceptions_by_year")

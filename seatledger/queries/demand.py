@@ -80,3 +80,13 @@ def seat_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish("demand_model_errors", fitted.errors)
     store.publish("demand_model_influence", fitted.influence)
     return fitted.predictions
+
+
+def market_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contribution after advertising by market and month of the class, with unabsorbed spend shown apart."""
+    return derive(spark, data_dir, "market_contribution")
+
+
+def opportunity_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platform share that each market could gain from higher prices, larger rooms and fewer empty seats."""
+    return derive(spark, data_dir, "opportunity_register")

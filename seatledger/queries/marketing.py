@@ -80,17 +80,17 @@ def morning_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning report's alerts: sharp falls, traffic without orders and unreliable tracking."""
-    return brief.alerts(brief.headline(derive(spark, data_dir, "channel_kpis"), DEFAULTS))
+    return brief.alerts(brief.headline(derive(spark, data_dir, "recent_kpis"), DEFAULTS))
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's sessions, ticket orders and revenue for each of the nine channels."""
-    return brief.channel_breakdown(derive(spark, data_dir, "channel_kpis"), DEFAULTS)
+    return brief.channel_breakdown(derive(spark, data_dir, "recent_kpis"), DEFAULTS)
 
 
 def daily_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, ticket orders and search-ad results for each of the last 28 days."""
-    return brief.trend_series(*derive_all(spark, data_dir, "channel_kpis", "ad_stats"), DEFAULTS)
+    return brief.trend_series(*derive_all(spark, data_dir, "recent_kpis", "ad_stats"), DEFAULTS)
 
 
 def top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,8 @@ def campaign_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_paid_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve search terms that cost most in the last week."""
     return derive(spark, data_dir, "ad_top_terms")
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each day's orders and money by channel under the first-touch, last-touch and linear models."""
+    return publish(spark, data_dir, "multi_touch_attribution")

@@ -54,3 +54,8 @@ def visitor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_organic_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's ten most clicked search queries over its last 28 loaded days."""
     return traffic.top_organic_queries(derive(spark, data_dir, "search_daily_facts"))
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how many sessions go on from viewing a class to checkout and purchase, by day and channel."""
+    return publish(spark, data_dir, "checkout_funnel")

@@ -18,6 +18,18 @@ COMPARISONS = {"day": ("yesterday", "week_ago"), "week": ("last_7", "prior_7")}
 _SUMMED_METRICS = ("sessions", "orders", "revenue")
 
 
+def recent_bridge(bridge: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
+    """The sessions of the orders that were placed on the report's days."""
+    return bridge.join(orders.where(in_trend("business_date", settings)), "order_key", "left_semi")
+
+
+def recent_sessions(sessions: DataFrame, bridge: DataFrame, settings: Settings) -> DataFrame:
+    """All that the report needs of the sessions: those of its days, and the older ones behind its orders."""
+    ordered_in = bridge.selectExpr("session_key", "true AS has_order").distinct()
+    needed = sessions.join(ordered_in, "session_key", "left").where(f"has_order OR {in_trend('session_date', settings)}")
+    return needed.select("session_key", "session_date", "era", "channel_group", "engaged")
+
+
 def headline(kpis: DataFrame, settings: Settings) -> DataFrame:
     """Five metrics for yesterday and the last week, each against a week earlier.
 

@@ -32,6 +32,10 @@ _PRICE_BANDS = {"<$60": 60, "$60-64": 65, "$65-69": 70, "$70-74": 75, "$75-84":
 _CAPACITY_BANDS = {"<=12": 13, "13-16": 17, "17-20": 21, "21-30": 31}
 _LEAD_TIME_BANDS = {"0": 1, "1-3": 4, "4-7": 8, "8-14": 15, "15-30": 31}
 
+MARKET = "concat(coalesce(city, '?'), ', ', coalesce(state, '?'))"
+SOLD_OUT_EARLY = "sold_out AND days_before_at_sellout >= 7"
+UNDERFILLED = "seats_sold < capacity * 0.4"
+
 _RECENT_PUBLIC = "is_public AND event_year >= 2024"
 _RECENT_SOLD = "is_sold AND event_year >= 2024"
 
@@ -106,7 +110,7 @@ def event_segments(
         "start_hour_local",
         "venue_key",
         "instructor_key",
-        "concat(coalesce(city, '?'), ', ', coalesce(state, '?')) AS market",
+        f"{MARKET} AS market",
         "capacity",
         "ticket_price",
         "class_type",
@@ -129,9 +133,9 @@ def sell_through(segments: DataFrame, cuts: tuple[Cut, ...] = STUDY_CUTS) -> Dat
     members = segments.selectExpr("*", f"stack({len(cuts)}, {memberships}) AS (belongs, dimension, group_value, needs)")
     shares = {
         "sold_out_share": "sold_out",
-        "early_7_share": "sold_out AND days_before_at_sellout >= 7",
+        "early_7_share": SOLD_OUT_EARLY,
         "early_14_share": "sold_out AND days_before_at_sellout >= 14",
-        "under_40_share": "seats_sold < capacity * 0.4",
+        "under_40_share": UNDERFILLED,
     }
     return aggregate(
         members.where("belongs"),

@@ -58,6 +58,10 @@ SCHEMAS = {
         area_key string, kind string, area_name string, latitude double, longitude double, radius_miles double,
         status string, sync_paused boolean, campaign_prefixes array<string>""",
     "zip_centroids": "zip_code string, internal_point_lat double, internal_point_lon double",
+    # Figures that a bookkeeper worked out by hand, one row per pin.
+    "pinned_values": """
+        pin_id bigint, scope string, subject string, measure string, expected double, tolerance double,
+        event_key string, booking_kind string, date_from date, date_to date""",
 }
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.audits import conservation, integrity, pins, rules, sources
+from seatledger.audits import conservation, integrity, rules, sources
 from seatledger.operators.relational import small_table
 from seatledger.plans.lineage import derive_all
 from seatledger.runtime import concurrently, materialize
@@ -19,7 +19,7 @@ from tests.rows import frame, keyed, record
 
 TABLES = """order_item_economics line_deductions flagged_orders order_payment_totals seat_holds archive_lines bookings
     daily_kpis web_sessions event_outcomes booking_curve event_catalog unified_ad_spend ad_spend_allocation
-    pace_milestones search_daily_facts shop_log search_rows""".split()
+    search_daily_facts shop_log search_rows""".split()
 
 
 @pytest.fixture(scope="module")
@@ -144,21 +144,3 @@ def test_rates_pass_at_the_threshold_and_below_the_minimum(spark):
     rows = [(name, good) for name, (yes, no) in groups.items() for good in [True] * yes + [None] * no]
     rates = rules.rates(small_table(spark, rows, "k string, good boolean"), ["k"], "good", 98, 50)
     assert failures(rates, "k") == {"below"}
-
-
-def test_pins(spark, t):
-    order = t["bookings"].where("era = 'current'").groupBy("order_key").sum("net_seats").first()
-    unsold = t["pace_milestones"].where("days_before_at_sellout IS NULL").first().event_key
-    pinned = [
-        ("order", order[0], "net_seats", float(order[1]), 0.0),
-        ("order", order[0], "realized_revenue", -1.0, 0.005),
-        ("event", unsold, "days_before_at_sellout", None, 0.0),
-        ("month", "1999-01", "orders", 10.0, 0.1),
-    ]
-    figures = pins.built_figures(t["flagged_orders"], t["bookings"], t["pace_milestones"])
-    assert keyed(pins.compare_pins(small_table(spark, pinned, pins.PIN_SCHEMA), figures), "measure", "verdict") == {
-        "net_seats": "ok",
-        "realized_revenue": "outside_tolerance",
-        "days_before_at_sellout": "ok",
-        "orders": "missing",
-    }

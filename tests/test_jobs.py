@@ -168,8 +168,9 @@ def test_reports_read_the_published_tables(built, tiny_data):
 
 def test_a_broken_pin_warns_unless_the_settings_make_it_blocking(built, tiny_data, tmp_path):
     pins, settings = tmp_path / "pins.csv", tmp_path / "settings.toml"
-    pins.write_text("scope,subject,measure,expected,tolerance\norder,no-such-order,net_seats,1,0\n")
-    settings.write_text('blocking_checks = ["figures.pinned"]\n')
+    header = "pin_id,scope,subject,measure,expected,tolerance,event_key,booking_kind,date_from,date_to"
+    pins.write_text(f"{header}\n1,order,no-such-order,net_seats,1,0,,,,\n")
+    settings.write_text('blocking_checks = ["pin_verdicts.hold"]\n')
     assert command("pins", tiny_data, built, str(pins)) == 0
     assert command("pins", tiny_data, built, str(pins), "--settings", str(settings)) == 1
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from contextlib import contextmanager
+from itertools import takewhile
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from seatledger.models import sessions
+from seatledger.models import economics, sessions
+from seatledger.operators.prefixes import candidates
 from seatledger.operators.ranking import first_per_key, top_rows
-from seatledger.operators.relational import aggregate, attach
+from seatledger.operators.relational import aggregate, attach, possibly_among
 from seatledger.plans.lineage import derive, derive_all, derived_tables
+from seatledger.plans.warehouse import Reread
 from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS
 from seatledger.sources.landed import SCHEMAS
@@ -33,6 +36,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above_sources(rows: DataFrame) -> list[list[str]]:
+    """For each source of the physical plan, the steps that its rows pass through, itself first."""
+
+    def paths(node) -> list[list[str]]:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        below = [path for child in children for path in paths(child)] or [[]]
+        return [[*path, node.simpleString(100)] for path in below]
+
+    return paths(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     for key, value in settings.items():
@@ -117,6 +131,32 @@ def test_a_visitors_sessions_are_ordered_in_slices(spark, tiny_data):
     assert re.search(r"hashpartitioning\(user_pseudo_id#\d+, slice#", plan_of(derive(spark, tiny_data, "web_sessions")))
 
 
+def test_a_refresh_shuffles_only_the_stored_keys_that_it_may_meet(spark, tiny_data):
+    history = spark.range(100_000).selectExpr("string(id) AS session_key", "DATE '2026-01-01' AS session_date")
+    kept = {row.session_key for row in possibly_among(history, history.limit(500), "session_key", 256).collect()}
+    assert set(map(str, range(500))) <= kept and len(kept) < 1000
+    with configured(spark, AS_IF_LARGE):
+        refreshed = recent_sessions(derive(spark, tiny_data, "web_hits"), history, DEFAULTS)
+        [above] = [steps for steps in steps_above_sources(refreshed) if steps[0].startswith("Range")]
+    assert any("_filter_word" in step and "Join" in step for step in takewhile(lambda s: "Exchange" not in s, above))
+
+
+def test_an_archive_line_is_shuffled_once_on_its_way_to_the_deductions(spark, tiny_data):
+    names = map(Reread, ("unified_order_items", "paid_orders", "order_payment_totals", "shop_tickets"))
+    tables = derive_all(spark, tiny_data, *names)
+    with configured(spark, AS_IF_LARGE):
+        paths = steps_above_sources(economics.line_deductions(*tables))
+    [without_ticket] = [steps for steps in paths if any("isnull(ticket_key" in step for step in steps)]
+    assert sum(step.startswith("Exchange") for step in without_ticket) == 1
+
+
+def test_patterns_that_begin_alike_or_with_a_wildcard_do_not_meet_every_text(spark):
+    names = spark.range(1000, 1300).selectExpr("concat('Promo-town', id, ' summer') AS name")
+    starts = "element_at(array('Promo_', 'Promo%', '%'), int(id % 3 + 1))"
+    patterns = spark.range(1000, 1300).selectExpr(f"concat({starts}, 'town', id) AS pattern")
+    assert candidates(names, "name", patterns, "pattern").count() == 300
+
+
 def test_filters_and_columns_reach_the_scans(spark, tiny_data):
     web_hits, hits, instructors = derive_all(spark, tiny_data, "web_hits", "hits", "unified_instructors")
     stored = spark.sql("SELECT 'k' AS session_key, DATE '2026-01-01' AS session_date")
