@@ -19,6 +19,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The folder with its scheme and host, which means the same place on every machine."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
