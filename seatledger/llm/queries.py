@@ -40,9 +40,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, then fetch each by its key and report its place and checksum."""
-    documents, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "token-store")
-    write_token_store(documents, folder)
-    fetched = TokenStore.open(folder).read(documents)
+    documents = read_table(spark, data_dir, "documents")
+    written = write_token_store(documents, scratch_path(spark, "token-store"))
+    fetched = TokenStore.open(written.folder).read(documents)
     return fetched.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

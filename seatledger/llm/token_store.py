@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.files import Folder
 from seatledger.llm.arrays import bounds_of, mix, run_starts
 from seatledger.llm.perfect_hash import PerfectHash
 from seatledger.llm.tasks import file_system, ship_library, slices
@@ -53,6 +54,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> TokenStore:
+        """Open the store at a URI; a bare path is one on this machine."""
         return cls(folder, **json.loads(_read(f"{folder}/{_MANIFEST}")))
 
     def get(self, key: int) -> np.ndarray | None:
@@ -121,6 +123,7 @@ def write_token_store(
     out; of rows that share a key, the one with the least text is stored. Other columns are ignored, and an
     empty table gives a store without documents.
     """
+    folder = Folder(documents.sparkSession, folder).uri()
     system, path = file_system(folder)
     if system.get_file_info(f"{path}/{_MANIFEST}").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds a token store")
