@@ -76,12 +76,12 @@ def pack_pieces(
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     counts = dict(pieces.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
-    lots = max(_MIN_LOTS, max(counts.values(), default=0) // _PIECES_PER_LOT)
-    in_lots = pieces.select(
-        F.struct("*").alias("row"),
-        F.struct(*keys).alias("key"),
-        F.col("length").cast("long").alias("length"),
-        F.pmod(F.xxhash64(*keys), F.lit(lots)).alias("lot"),
+    # Both broadcasts are bounded by the capacity alone: the lots of each length, and the plan.
+    lots = [(length, max(_MIN_LOTS, count // _PIECES_PER_LOT)) for length, count in counts.items()]
+    in_lots = (
+        pieces.select(F.struct("*").alias("row"), F.struct(*keys).alias("key"), F.col("length").cast("long"))
+        .join(F.broadcast(small_table(pieces.sparkSession, lots, "length long, lots long")), "length", "left")
+        .withColumn("lot", F.expr(f"pmod(xxhash64(key), coalesce(lots, {_MIN_LOTS}))"))
     )
     earlier_lots = aggregate(in_lots, ["length", "lot"], "count(*) AS pieces").selectExpr(
         "length", "lot", "sum(pieces) OVER (PARTITION BY length ORDER BY lot) - pieces AS earlier"
@@ -94,7 +94,6 @@ def pack_pieces(
         _places(counts, capacity),
         "for_length long, first_number long, end_number long, copies long, first_sequence long, first_offset long",
     )
-    # The plan's size depends on the capacity alone; see minimum_slack_bins.
     fitting = F.expr("length = for_length AND number >= first_number AND number < end_number")
     return numbered.join(F.broadcast(places), fitting, "left").selectExpr(
         "row.*",
