@@ -19,13 +19,17 @@ from seatledger.operators.relational import aggregate
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a text whose ``measure``, taken per unit of another if ``per`` is given, is outside the bounds."""
+    """Rejects a text whose ``measure``, taken per unit of another if ``per`` is given, is outside the bounds.
+
+    ``tolerated`` is added to the upper bound after it is scaled, so that short texts are not judged on one word.
+    """
 
     name: str
     measure: str
     per: str | None = None
     least: float | None = None
     most: float | None = None
+    tolerated: int = 0
 
     def __post_init__(self):
         if unknown := {self.measure, self.per or self.measure} - MEASURES.keys():
@@ -37,7 +41,7 @@ class Rule:
         if self.least is not None:
             rejected |= values < self.least * units
         if self.most is not None:
-            rejected |= values > self.most * units
+            rejected |= values > self.most * units + self.tolerated
         return rejected
 
 
@@ -52,7 +56,7 @@ RULES = (
     Rule("few_letters", "n_letter_words", per="n_words", least=0.7),
     Rule("shouting", "n_capital_words", per="n_words", most=0.5),
     Rule("teasers", "n_ellipsis_lines", per="n_lines", most=0.5),
-    Rule("abusive", "n_insults", most=1),
+    Rule("abusive", "n_insults", per="n_words", most=0.001, tolerated=1),
 )
 
 

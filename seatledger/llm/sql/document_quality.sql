@@ -26,5 +26,5 @@ SELECT doc_id, len(words) AS n_words, coalesce(chars, 0) AS word_chars,
        NOT base_failed AND 2 * n_dup_lines <= len(lines) AND 10 * n_symbols <= n_words
            AND word_chars BETWEEN 3 * n_words AND 12 * n_words AND 10 * lettered >= 7 * n_words AND 2 * capitals <= n_words
            AND 2 * len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)\s*$'))) <= len(lines)
-           AND insults <= 1 AS kept
+           AND insults <= 1 + n_words / 1000 AS kept
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN of_words USING (doc_id)

@@ -32,6 +32,11 @@ def test_each_rule_rejects_its_own_kind_in_any_order(spark, rules):
     assert judged == {text: (rule, rule is None) for rule, text in SPOILT.items()}
 
 
+def test_a_stray_harsh_word_is_no_abuse(spark):
+    texts = [f"{prose(1)} trash", f"stupid {prose(2, 3000)} clown, clown"]
+    assert apply_cascade(documents(spark, texts), RULES).where("kept").count() == 2
+
+
 def test_counts_worked_by_hand():
     texts = Measured.of(pa.array(["a b c x a b c\n \n \né|\né|\né| ", "a a a a", "a b"]))
     counts = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
