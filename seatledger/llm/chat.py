@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from seatledger.llm.tasks import SLICE_BYTES, ship_library
 from seatledger.operators.relational import aggregate
+from seatledger.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -70,16 +71,19 @@ def expand_replies(
     trained_role: str = "assistant",
     train_turn_end: bool = True,
     keep_unanswered: bool = False,
+    turns_per_task: int = 128,
 ) -> DataFrame:
     """Make each reply in (``conv_id``, ``turn``, ``role``, ``text``) an example with all earlier turns before it.
 
-    Returns ``conv_id``, ``example`` (from 0), ``n_turns``, ``text``, ``is_last`` and the loss mask: the code
-    points from ``loss_start`` up to ``loss_end``. They are the final reply and, with ``train_turn_end``, the
-    marker that teaches a model to stop. Earlier replies are context only, so each is trained exactly once.
-    Turns after the last reply teach nothing; ``keep_unanswered`` keeps them in an example with an empty mask.
+    Returns ``conv_id``, ``example`` (from 0), ``n_turns``, ``text``, ``is_whole`` (it has all turns) and the loss
+    mask: the code points from ``loss_start`` up to ``loss_end``. They are the final reply and, with
+    ``train_turn_end``, the marker that teaches a model to stop. Earlier replies are context only, so each is
+    trained exactly once. Turns after the last reply teach nothing; ``keep_unanswered`` keeps them in an example
+    with an empty mask.
 
-    The turns are shuffled once and streamed. A task holds only the example that it is writing, but as the
-    examples repeat their context, their total size grows with the square of a conversation's turns.
+    The turns are shuffled once and streamed, and a task holds only the example that it is writing. As examples
+    repeat their context, their total size grows with the square of a conversation's turns. So the examples of a
+    long conversation are dealt out to one task for every ``turns_per_task`` of its turns.
 
     A null role or text is an empty one, and texts are never cut. Turns go by ``turn`` with nulls last, ties by
     role and then text; a repeated row is a repeated turn. Rows without a ``conv_id`` belong to no conversation
@@ -88,29 +92,31 @@ def expand_replies(
     ship_library(conversations.sparkSession)
     schema = StructType.fromDDL(
         f"""conv_id {conversations.schema["conv_id"].dataType.simpleString()}, example long, n_turns long,
-        text string, loss_start long, loss_end long, is_last boolean"""
+        text string, loss_start long, loss_end long, is_whole boolean"""
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def examples_of(turns: Iterable[dict]) -> Iterator[dict]:
-        context, answered = [], 0
-        for turn in turns:
-            header, body = template.turn_start + template.escape(turn["role"]), template.escape(turn["text"])
-            context.append(header + template.role_end + body + template.turn_end)
-            if turn["role"] == trained_role:
-                text, answered = "".join(context), len(context)
+    def examples_of(turns: Iterator[dict]) -> Iterator[dict]:
+        context, number = [], -1
+        for turn, following in pairwise(chain(turns, [None])):
+            body = template.escape(turn["text"])
+            context += [template.turn_start + template.escape(turn["role"]) + template.role_end + body + template.turn_end]
+            is_reply = turn["role"] == trained_role
+            if not (is_reply or keep_unanswered and following is None):
+                continue
+            number += 1
+            if number % turn["hands"] == turn["hand"]:
+                text = "".join(context)
                 reply_end = len(text) - len(template.turn_end)
-                loss_end = len(text) if train_turn_end else reply_end
-                yield {"n_turns": answered, "text": text, "loss_start": reply_end - len(body), "loss_end": loss_end}
-        if keep_unanswered and answered < len(context):
-            text = "".join(context)
-            yield {"n_turns": len(context), "text": text, "loss_start": len(text), "loss_end": len(text)}
+                mask = (reply_end - len(body), len(text) if train_turn_end else reply_end) if is_reply else (0, 0)
+                yield dict(zip(schema.names, (turn["conv_id"], number, len(context), text, *mask, following is None)))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for conv_id, turns in groupby((turn for batch in batches for turn in batch.to_pylist()), itemgetter("conv_id")):
-            for number, (example, is_last) in enumerate(_marking_last(examples_of(turns))):
-                pending.append({"conv_id": conv_id, "example": number, **example, "is_last": is_last})
+        turns = (turn for batch in batches for turn in batch.to_pylist())
+        for _, conversation in groupby(turns, itemgetter("conv_id", "hand")):
+            for example in examples_of(conversation):
+                pending.append(example)
                 size += len(example["text"])
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, arrow_schema)
@@ -120,21 +126,25 @@ def expand_replies(
     rows = conversations.where("conv_id IS NOT NULL").selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    long = aggregate(rows, ["conv_id"], f"ceil(count(*) / {turns_per_task}) AS hands").where("hands > 1")
+    # Stored, so that Spark knows how few the long conversations are and joins them without moving a turn.
+    dealt = rows.join(materialize(long, "long-conversations"), "conv_id", "left").fillna({"hands": 1})
+    dealt = dealt.selectExpr("*", "explode(sequence(0, hands - 1)) AS hand").repartition("conv_id", "hand")
+    ordered = dealt.sortWithinPartitions("conv_id", "hand", F.asc_nulls_last("turn"), "role", "text")
     return ordered.mapInArrow(expand, schema)
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What the examples of each conversation hold, taken from their text and masks, to compare with the source.
 
-    ``n_turns`` and ``turns_sha256`` (role, line feed, text, line feed for each turn) come from parsing the last
-    example. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under all masks, in order.
+    ``n_turns`` and ``turns_sha256`` (role, line feed, text, line feed for each turn) come from parsing the whole
+    example, if any. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under all masks, in order.
     """
     parsed = examples.select(
         "conv_id",
         "example",
         F.length("text").alias("chars"),
-        F.when(F.col("is_last"), template.turns(F.col("text"))).alias("turns"),
+        F.when(F.col("is_whole"), template.turns(F.col("text"))).alias("turns"),
         unescape(F.expr("substring(text, loss_start + 1, loss_end - loss_start)")).alias("trained"),
     )
     digested = parsed.selectExpr(
@@ -161,11 +171,3 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         "formatted_chars",
         "n_examples",
     )
-
-
-def _marking_last(items: Iterator[dict]) -> Iterator[tuple[dict, bool]]:
-    current = next(items, None)
-    while current is not None:
-        following = next(items, None)
-        yield current, following is None
-        current = following

@@ -22,8 +22,8 @@ def digests(said: list[tuple[str, str]]) -> tuple:
     return len(said), sha256(listed.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
 
 
-def round_trip(rows) -> dict:
-    examples = expand_replies(rows, train_turn_end=False, keep_unanswered=True)
+def round_trip(rows, **options) -> dict:
+    examples = expand_replies(rows, train_turn_end=False, keep_unanswered=True, **options)
     return keyed(read_back(examples), "conv_id", "n_turns turns_sha256 loss_chars loss_sha256")
 
 
@@ -32,12 +32,12 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     examples = keyed(
         expand_replies(turns(spark, [(7, number, *turn) for number, turn in enumerate(said)])),
         "example",
-        "text loss_start loss_end is_last",
+        "text loss_start loss_end is_whole",
     )
     first = "<s>user<|says|>hi</s><s>assistant<|says|>🙂</s>"
     assert {number: (text, text[start:end], last) for number, (text, start, end, last) in examples.items()} == {
         0: (first, "🙂</s>", False),
-        1: (first + "<s>user<|says|><\\/s></s><s>assistant<|says|>no</s>", "no</s>", True),
+        1: (first + "<s>user<|says|><\\/s></s><s>assistant<|says|>no</s>", "no</s>", False),
     }
 
 
@@ -61,7 +61,16 @@ def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(1, 2, "assistant", long)] * 2 + [(None, 0, "assistant", "nobody's")]
     said = [("", ""), ("user", "a"), ("user", "b"), ("assistant", long), ("assistant", long), ("user", "last")]
-    assert round_trip(turns(spark, rows).selectExpr("*", "1 AS example", "2 AS is_last")) == {1: digests(said)}
+    assert round_trip(turns(spark, rows).selectExpr("*", "1 AS example", "2 AS is_whole")) == {1: digests(said)}
+
+
+def test_a_long_conversation_is_expanded_by_several_tasks(spark, many_partitions):
+    said = [("assistant" if number % 2 else "user", f"line {number}") for number in range(301)]
+    rows = turns(spark, [(1, number, *turn) for number, turn in enumerate(said)])
+    assert round_trip(rows, turns_per_task=20) == {1: digests(said)}
+    examples = expand_replies(rows, turns_per_task=20).selectExpr("example", "spark_partition_id() AS task")
+    tasks = keyed(examples, "example", "task")
+    assert sorted(tasks) == list(range(150)) and len(set(tasks.values())) > 4
 
 
 def test_no_replies_give_no_examples(spark):
