@@ -7,11 +7,13 @@ cut, and an empty table passes through all stages as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.llm import decontamination, language, near_duplicates, packing, quality
 from seatledger.llm.queries import HELD_OUT, read_table
-from seatledger.runtime import prepare, releasing_scratch, scratch_path
+from seatledger.runtime import prepare, releasing_scratch, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +66,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = scratch_folder(spark, name)
         with releasing_scratch(spark):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    with releasing_scratch(spark):
+        packing.assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -99,8 +99,8 @@ def expand_replies(
     def examples_of(turns: Iterator[dict]) -> Iterator[dict]:
         context, number = [], -1
         for turn, following in pairwise(chain(turns, [None])):
-            body = template.escape(turn["text"])
-            context += [template.turn_start + template.escape(turn["role"]) + template.role_end + body + template.turn_end]
+            role, body = template.escape(turn["role"]), template.escape(turn["text"])
+            context.append(template.turn_start + role + template.role_end + body + template.turn_end)
             is_reply = turn["role"] == trained_role
             if not (is_reply or keep_unanswered and following is None):
                 continue

@@ -49,10 +49,11 @@ class LanguageModel:
         best, text = marginals.argmax(axis=1), owners(words.bounds)
         first = np.flatnonzero(run_starts(text, best))
         start, end = positions[first], positions[np.append(first[1:], len(best)) - 1] + 1
+        spans = record_lists(len(texts), text[first], lang=names.take(best[first]), start=start, length=end - start)
         return {
             "lang_pred": names.take(np.where(words.counts > 0, shares.argmax(axis=1), len(self.languages))),
             "score": shares.max(axis=1).round(9),
-            "spans": record_lists(len(texts), text[first], lang=names.take(best[first]), start=start, length=end - start),
+            "spans": spans,
         }
 
 
@@ -85,7 +86,8 @@ def train_language_model(
         raise ValueError(f"{label_column} has more than {max_languages} values")
     quota = max(sample_documents // max(len(counts), 1), 1)
     # Twice the quota is drawn where the rows lie, so that only those are shuffled.
-    rates = small_table(rows.sparkSession, [(lang, 2 * quota / count) for lang, count in counts], "lang string, rate double")
+    shares = [(lang, 2 * quota / count) for lang, count in counts]
+    rates = small_table(rows.sparkSession, shares, "lang string, rate double")
     drawn = rows.join(F.broadcast(rates), "lang").where(f"text IS NOT NULL AND draw / {2.0**64} + 0.5 <= rate")
     begin = f"1 + pmod(draw, greatest(length(text) - {excerpt_chars - 1}, 1))"
     passages = drawn.selectExpr("lang", "draw", f"substring(text, {begin}, {excerpt_chars}) AS passage")

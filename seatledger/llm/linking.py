@@ -39,9 +39,8 @@ def link_similar(members: DataFrame, comparer: Comparer, block_bytes: int) -> Da
     sizes = aggregate(loaded, ["group"], f"{blocks_for('true')} AS blocks", "max((centrality, node)).node AS leader")
     crowds = materialize(sizes.where("blocks > 1"), "crowds")
     loaded = loaded.join(crowds, "group", "left")
-    own_block = "coalesce(pmod(xxhash64(node), blocks), 0)"
-    in_blocks = loaded.selectExpr("*", f"explode(if(node = leader, sequence(0, blocks - 1), array({own_block}))) AS tile")
-    links = _spanning_forests(in_blocks, comparer)
+    joins = "if(node = leader, sequence(0, blocks - 1), array(coalesce(pmod(xxhash64(node), blocks), 0)))"
+    links = _spanning_forests(loaded.selectExpr("*", f"explode({joins}) AS tile"), comparer)
     if crowds.isEmpty():
         return links.select("node", "peer")
 

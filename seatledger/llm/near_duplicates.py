@@ -119,9 +119,8 @@ def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each distinct text whose class has more than one row."""
     signed = with_text_columns(rows, "text", "buckets array<long>, sketch binary", similarity.sign)
-    distinct = aggregate(
-        signed, ["digest"], "min(id) AS id", "count(*) AS copies", "first(buckets) AS buckets", "first(sketch) AS sketch"
-    )
+    signature = ("first(buckets) AS buckets", "first(sketch) AS sketch")
+    distinct = aggregate(signed, ["digest"], "min(id) AS id", "count(*) AS copies", *signature)
     texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "signatures")
 
     bucketed = _in_shared_buckets(texts)
@@ -143,8 +142,8 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         "sum(copies) AS class_size",
         "min(struct(id IS NULL, id, digest)).digest AS kept",
     )
-    classed = attach(members, classes, "root", "inner")
-    return _lookup(classed.selectExpr("digest", "copies", "class_id", "class_size", "digest = kept AS is_kept"), similarity)
+    classed = attach(members, classes, "root", "inner").selectExpr("*", "digest = kept AS is_kept")
+    return _lookup(classed.select("digest", "copies", "class_id", "class_size", "is_kept"), similarity)
 
 
 def _in_shared_buckets(texts: DataFrame) -> DataFrame:

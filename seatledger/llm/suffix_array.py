@@ -20,7 +20,9 @@ class SuffixArray:
         self.bounds = words.bounds + np.arange(len(words.bounds))
         self.order = _sorted_suffixes(self.symbols)
 
-    def narrow(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def narrow(
+        self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Of slots whose suffixes agree in ``depth`` symbols, those that go on with the wanted symbol."""
         low = self._bisect(low, high, depth, wanted)
         return low, self._bisect(low, high, depth, wanted + 1)

@@ -75,7 +75,8 @@ def with_text_columns(
 
     def records(texts: pa.Array) -> pa.Array:
         columns = compute(texts)
-        return pa.StructArray.from_arrays([pa.array(columns[field.name], field.type) for field in fields], fields=fields)
+        typed = [pa.array(columns[field.name], field.type) for field in fields]
+        return pa.StructArray.from_arrays(typed, fields=fields)
 
     @F.arrow_udf(struct)
     def derive(texts: pa.Array) -> pa.Array:

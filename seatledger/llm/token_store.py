@@ -97,11 +97,13 @@ class TokenStore:
         stored = entries["fingerprint"] == mix(keys.view(np.uint64))
         shard, offset, n_tokens = (entries[name][stored].astype(np.int64) for name in ("shard", "offset", "n_tokens"))
         start = np.fromiter((self.shard_starts[number] for number in shard), np.int64) + offset
-        return pa.table({"doc_id": keys[stored], "shard": shard, "offset": offset, "start": start, "n_tokens": n_tokens})
+        places = {"shard": shard, "offset": offset, "start": start, "n_tokens": n_tokens}
+        return pa.table({"doc_id": keys[stored], **places})
 
     def _ids(self, shard: int, offset: int, count: int) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
-        return np.frombuffer(_read(f"{self.folder}/{self.shard_files[shard]}", offset * width, count * width), self.id_type)
+        content = _read(f"{self.folder}/{self.shard_files[shard]}", offset * width, count * width)
+        return np.frombuffer(content, self.id_type)
 
 
 def write_token_store(
@@ -135,9 +137,8 @@ def write_token_store(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )
     ordered = texts.dropna(subset="doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = ordered.mapInArrow(
-        partial(_write_shard, folder, tokenizer, end_id, id_type), "doc_id long, file string, offset long, n_tokens long"
-    )
+    write_shard = partial(_write_shard, folder, tokenizer, end_id, id_type)
+    written = ordered.mapInArrow(write_shard, "doc_id long, file string, offset long, n_tokens long")
     locations = materialize(written, "token-locations")
     shards = sorted(locations.groupBy("file").agg(F.sum("n_tokens").alias("ids"), F.count("*").alias("keys")).collect())
     shard_files = [shard.file for shard in shards]

@@ -124,7 +124,8 @@ class _Judge:
     def _hits(self, url: str) -> Counter[str]:
         text = f" {_plain(unquote(url))} "
         found = self.automaton.iter(text) if len(self.automaton) else ()
-        return Counter(term for last, term in found if not (text[last - len(term)].isalpha() or text[last + 1].isalpha()))
+        beside = ((term, text[last - len(term)], text[last + 1]) for last, term in found)
+        return Counter(term for term, before, after in beside if not (before.isalpha() or after.isalpha()))
 
 
 def _plain(text: str) -> str:

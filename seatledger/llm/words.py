@@ -43,7 +43,8 @@ class Words:
 
     def without(self, dropped: np.ndarray) -> Words:
         """The same texts without the words at the flagged positions."""
-        return Words(self.vocabulary, self.ids[~dropped], self.bounds - np.flatnonzero(dropped).searchsorted(self.bounds))
+        dropped_before = np.flatnonzero(dropped).searchsorted(self.bounds)
+        return Words(self.vocabulary, self.ids[~dropped], self.bounds - dropped_before)
 
 
 def spaced_words(texts: pa.StringArray) -> Words:

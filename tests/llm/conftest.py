@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 # Made-up texts that are hard to split, count or encode.
-AWKWARD_TEXTS = (None, "", " \r\n\x0b", "12 34", "ΟΔΟΣ İx é ́a b c\x00d", "<|endoftext|> it's 🙂", "a " * 9000)
+AWKWARD_TEXTS = (
+    None,
+    "",
+    " \r\n\x0b",
+    "12 34",
+    "ΟΔΟΣ İx e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a b\N{NO-BREAK SPACE}c\x00d",
+    "<|endoftext|> it's 🙂",
+    "a " * 9000,
+)
 
 
 @pytest.fixture(scope="session")

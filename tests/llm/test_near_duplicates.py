@@ -100,7 +100,8 @@ def test_odd_rows_and_an_empty_table(spark):
     assert classes == Counter([(1, 1, 2), (2, 1, 2), (5, 5, 2), (5, 5, 2), *alone])
     kept = drop_near_duplicates(rows).toArrow()
     assert_carried(kept, 7)
-    assert kept.column_names == rows.columns and Counter(kept["doc_id"].to_pylist()) == Counter([1, 3, 4, 5, 6, 6, None])
+    assert kept.column_names == rows.columns
+    assert Counter(kept["doc_id"].to_pylist()) == Counter([1, 3, 4, 5, 6, 6, None])
     assert drop_near_duplicates(rows_of(spark, [])).count() == 0
 
 

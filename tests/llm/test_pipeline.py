@@ -25,7 +25,8 @@ def planted(spark, tmp_path_factory) -> str:
         (103, CLEAN[1][1] + " lu", "south"),
         (104, f"{prose(104)} {ITEM}", "north"),
     ]
-    small_table(spark, CLEAN + faulty, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    documents = small_table(spark, CLEAN + faulty, "doc_id long, text string, lang string")
+    documents.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
@@ -45,7 +46,8 @@ def test_exactly_the_clean_documents_are_packed(spark, planted):
     ],
 )
 def test_a_filter_returns_odd_rows_with_their_columns_unchanged(spark, planted, name, kept):
-    rows = odd_documents(spark, "kept", "score", "class_id", "n_words").selectExpr("*", "IF(doc_id > 4, 'north', NULL) AS lang")
+    rows = odd_documents(spark, "kept", "score", "class_id", "n_words")
+    rows = rows.selectExpr("*", "IF(doc_id > 4, 'north', NULL) AS lang")
     result = dict(corpus_pipeline.STAGES)[name](spark, rows, planted).toArrow()
     assert_carried(result, len(kept))
     assert result.column_names == rows.columns and Counter(result["doc_id"].to_pylist()) == Counter(kept)

@@ -40,7 +40,8 @@ def test_a_stray_harsh_word_is_no_abuse(spark):
 def test_counts_worked_by_hand():
     texts = Measured.of(pa.array(["a b c x a b c\n \n \né|\né|\né| ", "a a a a", "a b"]))
     counts = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-    assert [texts[name].tolist() for name in counts] == [[10, 4, 2], [13, 4, 2], [3, 0, 0], [4, 1, 1], [1, 0, 0], [6, 4, 0]]
+    by_text = list(zip(*(texts[name] for name in counts)))
+    assert by_text == [(10, 13, 3, 4, 1, 6), (4, 4, 0, 1, 0, 4), (2, 2, 0, 1, 0, 0)]
 
 
 def test_a_rejected_text_reaches_no_later_rule(spark):

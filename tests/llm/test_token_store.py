@@ -42,7 +42,8 @@ def test_odd_rows_and_ids_beyond_sixteen_bits(spark, tmp_path):
     rows = odd_documents(spark, "file", "offset", "shard")
     found = keyed(write_token_store(rows, str(tmp_path), end_id=70_000).read(rows), "doc_id", "ids")
     texts = {1: "", 2: "", 3: "", 4: prose(4, 60_000), 5: prose(5), 6: min(prose(6), prose(7))}
-    assert {key: ids_of(ids) for key, ids in found.items()} == {key: [*library_ids(texts[key]), 70_000] for key in texts}
+    expected = {key: [*library_ids(text), 70_000] for key, text in texts.items()}
+    assert {key: ids_of(ids) for key, ids in found.items()} == expected
 
 
 def test_an_empty_store_finds_nothing_and_is_not_overwritten(spark, tmp_path):

@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 from seatledger.llm.tokens import Encoder
 from tests.llm.corpus import library_ids, prose, tokenizer_path
 
-PIECES = [" ", "\n", "\t", "\x1c", " ", " ", "́", "e", "Σ", "İ", "'s", "'", "12", "<|endoftext|>", "ᄀ", "ᅡ"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=12).map("".join), min_size=1)
+SPACES = [" ", "\n", "\t", "\x1c", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
+COMPOSING = ["e", "\N{COMBINING ACUTE ACCENT}", "\N{HANGUL CHOSEONG KIYEOK}", "\N{HANGUL JUNGSEONG A}"]
+PIECES = st.sampled_from([*SPACES, *COMPOSING, "Σ", "İ", "'s", "'", "12", "<|endoftext|>"])
+TEXTS = st.lists(st.lists(PIECES | st.characters(codec="utf-8"), max_size=12).map("".join), min_size=1)
 
 
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:

@@ -12,7 +12,7 @@ from seatledger.llm.tasks import slices
 from seatledger.llm.words import Words, folded_words, spaced_words
 from tests.llm.corpus import folded
 
-TEXTS = st.lists(st.text("aB9 \t\n\x0b\x0c\r\x00\x1c._É 🙂", max_size=20), min_size=2, max_size=6)
+TEXTS = st.lists(st.text("aB9 \t\n\x0b\x0c\r\x00\x1c._É\N{NO-BREAK SPACE}🙂", max_size=20), min_size=2, max_size=6)
 
 
 def spelled(words: Words) -> list[list[str]]:
