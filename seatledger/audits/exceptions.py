@@ -21,10 +21,11 @@ def ledger_exceptions(
     events: DataFrame,
 ) -> DataFrame:
     """One row per ``finding`` and the order, transaction or event that it concerns; ``orders`` carry their customer."""
+    gift_cards = lines.where("era = 'legacy' AND item_type = 'giftCard'")
     findings = {
         "unresolved_customer": _unresolved_customers(orders, totals),
         "unpaid_seats": _unpaid_seats(bookings, roots),
-        "gift_card_sale": _summed(lines.where("era = 'legacy' AND item_type = 'giftCard'"), "order_key", "realized_revenue"),
+        "gift_card_sale": _summed(gift_cards, "order_key", "realized_revenue"),
         "charge_without_order": _charges_without_order(matched, orders),
         "undated_event": _undated_events(bookings, events),
     }

@@ -56,8 +56,8 @@ def _current_transactions(payment_objects: DataFrame) -> DataFrame:
     opened = payment_objects.where("entity = 'balance_transactions'").selectExpr(
         "*", f"explode(array(from_json({envelope}, 'body {_BODY}, checksum bigint', {strict}))) AS read"
     )
-    whole = "IF(read.checksum = crc32(body), read.body, NULL)"
-    bodies = opened.selectExpr("object_id", "created", "fetched_at", f"inline(array({whole})) AS (type, fee, source_text)")
+    members = "inline(array(IF(read.checksum = crc32(body), read.body, NULL))) AS (type, fee, source_text)"
+    bodies = opened.selectExpr("object_id", "created", "fetched_at", members)
     fetches = bodies.selectExpr(
         "*", f"explode(array(from_json(IF(startswith(source_text, '{{'), source_text, NULL), '{_SOURCE}'))) AS source"
     )

@@ -84,7 +84,8 @@ def line_deductions(
     Payments join the order headers, and only lines that name a ticket look it up, so an archive line is
     shuffled once.
     """
-    released = tickets.where(f"NOT {is_in('status', SEAT_HOLDING_STATUSES)}").selectExpr("ticket_key", "true AS released")
+    released = tickets.where(f"NOT {is_in('status', SEAT_HOLDING_STATUSES)}")
+    released = released.selectExpr("ticket_key", "true AS released")
     payments = totals.select("order_key", "fees", "refunded", "disputed", "has_charge")
     lines = _priced(items)
     headers = _headers(orders, lines).join(payments, "order_key", "left").fillna(0, ["fees", "refunded", "disputed"])

@@ -104,24 +104,32 @@ def _played_out(claims: DataFrame) -> DataFrame:
     circles = aggregate(entries, ["played_in", "rank", "centre"], f"collect_list({member}) AS members")
     tiles = aggregate(circles, ["played_in"], "sort_array(collect_list(struct(rank, centre, members))) AS circles")
 
-    best, rest = "game.open[0]", "slice(game.open, 2, size(game.open))"
-    outbid = f"exists({best}.members.rival, r -> ((r.rank, r.centre) < ({best}.rank, {best}.centre)) AND r IS NOT NULL)"
-    survivors = f"filter({rest}, c -> NOT array_contains({best}.members.spot, c.centre))"
-    thinned = f"filter(c.members, m -> NOT array_contains({best}.members.spot, m.spot))"
-    rebid = f"named_struct('rank', aggregate({thinned}, 0L, (sum, m) -> sum - m.weight), 'centre', c.centre, 'members', {thinned})"
-
-    def game(still_open: str, taken: str, doubtful: str) -> str:
-        return f"named_struct('open', {still_open}, 'taken', {taken}, 'doubtful', {doubtful})"
-
-    take = game(f"sort_array(transform({survivors}, c -> {rebid}))", f"array_append(game.taken, {best})", "game.doubtful")
-    wait = game(rest, "game.taken", f"array_union(game.doubtful, {best}.members.spot)")
-    step = f"""CASE WHEN size(game.open) = 0 THEN game
-        WHEN {outbid} OR arrays_overlap(game.doubtful, {best}.members.spot) THEN {wait} ELSE {take} END"""
-    start = game("circles", "slice(circles, 1, 0)", "slice(circles.centre, 1, 0)")
-    taken = tiles.selectExpr(f"inline(aggregate(circles, {start}, (game, _) -> {step}).taken)")
+    start = _game(still_open="circles", taken="slice(circles, 1, 0)", doubtful="slice(circles.centre, 1, 0)")
+    taken = tiles.selectExpr(f"inline(aggregate(circles, {start}, (game, _) -> {_next_move()}).taken)")
     return taken.selectExpr("explode(members.spot) AS spot", "centre")
 
 
+def _game(still_open: str, taken: str = "game.taken", doubtful: str = "game.doubtful") -> str:
+    """A tile's state: the circles still open, best first, those taken, and the spots in doubt."""
+    return f"named_struct('open', {still_open}, 'taken', {taken}, 'doubtful', {doubtful})"
+
+
+def _next_move() -> str:
+    """The state after the best open circle of ``game`` has been taken or told to wait."""
+    best, others = "game.open[0]", "slice(game.open, 2, size(game.open))"
+    its_spots = f"{best}.members.spot"
+    outbid = f"exists({best}.members.rival, r -> r IS NOT NULL AND (r.rank, r.centre) < ({best}.rank, {best}.centre))"
+    wait = _game(others, doubtful=f"array_union(game.doubtful, {its_spots})")
+
+    members_left = f"filter(c.members, m -> NOT array_contains({its_spots}, m.spot))"
+    rank = f"aggregate({members_left}, 0L, (rank, m) -> rank - m.weight)"
+    survivors = f"filter({others}, c -> NOT array_contains({its_spots}, c.centre))"
+    rebid = f"transform({survivors}, c -> ({rank} AS rank, c.centre AS centre, {members_left} AS members))"
+    take = _game(f"sort_array({rebid})", taken=f"array_append(game.taken, {best})")
+    return f"""CASE WHEN size(game.open) = 0 THEN game
+        WHEN {outbid} OR arrays_overlap(game.doubtful, {its_spots}) THEN {wait} ELSE {take} END"""
+
+
 def _reach(spots: DataFrame, spot_count: int, max_miles: float, pairs_per_spot: int) -> tuple[DataFrame, list[float]]:
     """The members of each spot's circle as disjoint regions (``centre``, ``region``), and the cube sizes used.
 

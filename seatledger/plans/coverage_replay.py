@@ -56,4 +56,5 @@ def replay_coverage(run: Run, definitions: Definitions) -> DataFrame:
         store.commit(standing, {"run_date": day.isoformat(), "inventory": verdict.inventory})
         run.record(f"coverage.{day}", "ok", verdict.inventory)
         circles = store.scan(standing)
-    return stack(store.read(APPLIED_PLANS, _RESULT), spark.read.schema(_RESULT).parquet(blocked)).select(nothing.columns)
+    plans = stack(store.read(APPLIED_PLANS, _RESULT), spark.read.schema(_RESULT).parquet(blocked))
+    return plans.select(nothing.columns)

@@ -281,7 +281,9 @@ def _reports(settings: Settings) -> Definitions:
         "recent_bridge": table(brief.recent_bridge, "purchase_bridge", "flagged_orders", settings=settings),
         "recent_sessions": table(brief.recent_sessions, "web_sessions", "recent_bridge", settings=settings),
         "recent_channels": view(attribution.order_channels, "recent_bridge", "recent_sessions"),
-        "recent_kpis": view(kpis.channel_kpis, "recent_sessions", "flagged_orders", "recent_channels", settings=settings),
+        "recent_kpis": view(
+            kpis.channel_kpis, "recent_sessions", "flagged_orders", "recent_channels", settings=settings
+        ),
         "ad_pacing": view(ad_reports.pacing, "ad_campaigns", "ad_stats", settings=settings),
         "ad_account_totals": view(ad_reports.account_totals, "ad_pacing"),
         "ad_top_terms": view(ad_reports.top_search_terms, "ad_terms", settings=settings),
@@ -299,7 +301,9 @@ def _reports(settings: Settings) -> Definitions:
 
 def _studies(settings: Settings) -> Definitions:
     return {
-        "session_visitors": table(pick, "web_sessions", columns="session_key user_pseudo_id session_start_at channel_group"),
+        "session_visitors": table(
+            pick, "web_sessions", columns="session_key user_pseudo_id session_start_at channel_group"
+        ),
         "tracked_orders": table(journeys.tracked_orders, "flagged_orders", "purchase_bridge", "bookings"),
         "multi_touch_attribution": table(
             journeys.multi_touch_attribution, Reread("tracked_orders"), Reread("session_visitors")

@@ -26,7 +26,8 @@ def recent_bridge(bridge: DataFrame, orders: DataFrame, settings: Settings) -> D
 def recent_sessions(sessions: DataFrame, bridge: DataFrame, settings: Settings) -> DataFrame:
     """All that the report needs of the sessions: those of its days, and the older ones behind its orders."""
     ordered_in = bridge.selectExpr("session_key", "true AS has_order").distinct()
-    needed = sessions.join(ordered_in, "session_key", "left").where(f"has_order OR {in_trend('session_date', settings)}")
+    flagged = sessions.join(ordered_in, "session_key", "left")
+    needed = flagged.where(f"has_order OR {in_trend('session_date', settings)}")
     return needed.select("session_key", "session_date", "era", "channel_group", "engaged")
 
 

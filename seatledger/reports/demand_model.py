@@ -108,7 +108,8 @@ def _normal_equations(terms: DataFrame, baseline: str) -> DataFrame:
 def _solve(equations: pd.DataFrame, shrinkage: float, tolerance: float) -> list[tuple[str, str, float]]:
     """Each level's effect, by conjugate gradients preconditioned with the diagonal."""
     equations = equations.sort_values(list(equations.columns[:4]))
-    row, column = (equations.groupby(keys).ngroup().to_numpy() for keys in (list(_EFFECT), ["other_factor", "other_level"]))
+    row = equations.groupby(["factor", "level"]).ngroup().to_numpy()
+    column = equations.groupby(["other_factor", "other_level"]).ngroup().to_numpy()
     entries, levels = equations["product"].to_numpy() + shrinkage * (row == column), equations[row == column]
     diagonal, residual = entries[row == column], levels["target"].to_numpy(float)
     effects, direction, enough = np.zeros(len(levels)), residual / diagonal, tolerance * np.linalg.norm(residual)

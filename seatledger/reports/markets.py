@@ -67,7 +67,9 @@ def opportunity_register(segments: DataFrame, settings: Settings = DEFAULTS, yea
     candidates = attach(public, rooms, "market").selectExpr(
         "market", f"stack({len(opportunities)}, {listed}) AS (opportunity, qualifies, seats)"
     )
-    sized = aggregate(candidates.where("qualifies"), ["opportunity", "market"], "count(*) AS events", "sum(seats) AS seats")
+    sized = aggregate(
+        candidates.where("qualifies"), ["opportunity", "market"], "count(*) AS events", "sum(seats) AS seats"
+    )
     seat_share = public.where(in_year).selectExpr(f"try_divide({total('platform_share')}, sum(seats_sold))").scalar()
     gains = (
         f"""CASE opportunity WHEN 'pricing' THEN {literal(settings.platform_rate)} * {rise} * seats

@@ -74,9 +74,9 @@ def clean_objects(objects: DataFrame, already_clean: bool = False) -> DataFrame:
         "*", "coalesce(txn.source, other) AS subject", f"IF({_IS_TRANSACTION}, txn.source.object, {kinds}) AS kind"
     )
 
-    source_id = _scalar("get_json_object(IF(txn IS NOT NULL AND subject IS NULL, body, NULL), '$.source')", "txn.source")
+    source_id = "get_json_object(IF(txn IS NOT NULL AND subject IS NULL, body, NULL), '$.source')"
     txn = {member: _plain("txn", member) for member in _TXN_MEMBERS}
-    txn |= {"fee_details": _fee_details(), "source": source_id}
+    txn |= {"fee_details": _fee_details(), "source": _scalar(source_id, "txn.source")}
     subject = {member: _plain("subject", member) for member in _SUBJECT_MEMBERS} | _reduced_members(already_clean)
     return parsed.selectExpr(
         *OBJECT,

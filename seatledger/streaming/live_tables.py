@@ -77,7 +77,8 @@ def maintain_order_totals(
         arrived = materialize(staged, "arrived_transactions")
         fetches = materialize(stack(arrived, transactions.by_id(arrived, like=arrived)), "transaction_fetches")
         # All stored transactions that share or shared a charge with an arrived one, under their earlier order.
-        touched = materialize(stack(fetches, transactions.by("charge_id", fetches, like=arrived)), "touched_transactions")
+        siblings = transactions.by("charge_id", fetches, like=arrived)
+        touched = materialize(stack(fetches, siblings), "touched_transactions")
         current = newest_transactions(touched.drop("order_key"))
         matches = payments.match_orders(current, shop_orders, settings).select("txn_id", "order_key")
         rematched = materialize(current.join(matches, "txn_id"), "rematched_transactions")

@@ -47,7 +47,10 @@ def _plan(listings: list[dict], circles: list[dict], metros: list[dict]) -> list
         plan.append(row)
 
     sized = [{**listing, "miles": _allowed(listing, 40, metros)} for listing in uncovered]
-    reach = {n: {m for m, other in enumerate(sized) if _miles(one, other) <= one["miles"]} for n, one in enumerate(sized)}
+    reach = {
+        number: {member for member, other in enumerate(sized) if _miles(centre, other) <= centre["miles"]}
+        for number, centre in enumerate(sized)
+    }
     while reach:
         best = max(reach, key=lambda number: len(reach[number]))
         centre, members = sized[best], reach[best]

@@ -182,7 +182,7 @@ def test_an_added_radius_earns_promotion_across_a_stop_and_a_blocked_run(store,
         rows = [listing(run_date, 30.0, 0.0, key=str(n)) for run_date, count in counts.items() for n in range(count)]
         with Run("replay", store, LENIENT) as run:
             plans = replay_coverage(run, lineage(store.spark, land(tmp_path / name, listings=rows), LENIENT))
-        return {str(run_date): row for run_date, row in keyed(plans, "run_date", "action streak promote applied").items()}
+        return keyed(plans.selectExpr("*", "string(run_date) AS day"), "day", "action streak promote applied")
 
     first_weeks, commits_left, commit = {"2026-10-05": 6, "2026-10-12": 6}, iter(range(3)), store.commit
     # The job dies after the second week's snapshot, before its circles are committed.

@@ -18,7 +18,8 @@ def table(spark):
 
 def test_monthly_rates_are_ratios_of_sums_over_reliable_days(table):
     kpis = table(
-        "business_date metro_key sessions ticket_orders net_revenue ticket_net_revenue channel_ticket_orders unreliable",
+        """business_date metro_key sessions ticket_orders net_revenue ticket_net_revenue channel_ticket_orders
+        unreliable""",
         "DATE '2026-06-01', NULL, 100, 1, 90D, 60D, 4, false",
         "DATE '2026-06-01', 'm', 0, 3, 240D, 240D, NULL, false",
         "DATE '2026-06-02', NULL, 300, 0, 0D, 0D, 0, false",
@@ -34,7 +35,10 @@ def test_monthly_rates_are_ratios_of_sums_over_reliable_days(table):
 
 def test_campaign_returns_are_null_on_a_zero_divisor(table):
     performance = table(
-        "campaign_key spend orders net_revenue contribution", "'a', 10D, 1, 90D, 26D", "'a', 20D, 0, 0D, -20D", "'b', 0D, 0, 0D, 0D"
+        "campaign_key spend orders net_revenue contribution",
+        "'a', 10D, 1, 90D, 26D",
+        "'a', 20D, 0, 0D, -20D",
+        "'b', 0D, 0, 0D, 0D",
     ).selectExpr("*", "'meta' AS platform", "'m' AS metro_key", "1 AS impressions", "1 AS clicks", "1 AS sessions")
     returns = keyed(rollups.campaign_returns(performance), "group_value", "contribution roas cpa")
     assert returns == {"a": (6, 3, 30), "b": (0, None, None), "m": (6, 3, 30)}
@@ -43,7 +47,8 @@ def test_campaign_returns_are_null_on_a_zero_divisor(table):
 def test_like_for_like_includes_both_ends_in_both_years(table):
     days = ("2025-06-22", "2025-06-23", "2025-09-17", "2025-09-18", "2026-06-22", "2026-09-17", "2024-07-01")
     orders = table("business_date era order_type gross_revenue", *(f"DATE '{d}', 'e', 'ticket', 10.25D" for d in days))
-    assert keyed(rollups.like_for_like(orders), "order_year", "orders gross_revenue") == {2025: (2, 20.5), 2026: (1, 10.25)}
+    years = keyed(rollups.like_for_like(orders), "order_year", "orders gross_revenue")
+    assert years == {2025: (2, 20.5), 2026: (1, 10.25)}
 
 
 def test_the_ledger_counts_a_transferred_seat_in_the_year_of_its_transfer(table):
@@ -53,7 +58,8 @@ def test_the_ledger_counts_a_transferred_seat_in_the_year_of_its_transfer(table)
         "DATE '2024-01-01', 'legacy', 'purchase', 2, 100D, 100D, -7D",
         "DATE '2025-01-01', 'legacy', 'transfer_in', 1, 50D, 0D, 19D",
     )
-    years = keyed(ledger.ledger_by_year(bookings), "purchase_year booking_kind", "net_seats disputed_amount platform_share")
+    figures = "net_seats disputed_amount platform_share"
+    years = keyed(ledger.ledger_by_year(bookings), "purchase_year booking_kind", figures)
     assert years == {(2024, "purchase"): (3, 100, 12), (2025, "transfer_in"): (1, 0, 19)}
 
 
@@ -91,7 +97,7 @@ def test_lead_times_fall_into_their_buckets(table):
 @pytest.fixture
 def rooms(table):
     """Large rooms sell half as much again in 'up', and less than small ones in 'down'. A seat earns 20."""
-    classes = ["'up', 12, 12, 3"] * 10 + ["'up', 20, 18, 3"] * 10 + ["'down', 14, 9, 3"] * 10 + ["'down', 18, 7, 3"] * 10
+    classes = ["'up', 12, 12, 3", "'up', 20, 18, 3", "'down', 14, 9, 3", "'down', 18, 7, 3"] * 10
     return table("market capacity seats_sold event_month", *classes, "'few', 14, 7, 10", "'few', 15, 6, 3").selectExpr(
         "*",
         "true AS is_public",

@@ -84,7 +84,8 @@ def test_a_refund_reads_only_the_buckets_of_its_own_charge(spark, store, deliver
     monkeypatch.setattr(store, "scan", lambda version: scanned.append(len(version.folders)) or scan(version))
     deliver("payment_objects", [refund("7", 1000)], start)
     assert max(scanned) <= 2
-    assert keyed(store.read(live_tables.ORDER_TOTALS).where("refunded > 0"), "order_key", "transactions") == {"woo-7": 2}
+    refunded = store.read(live_tables.ORDER_TOTALS).where("refunded > 0")
+    assert keyed(refunded, "order_key", "transactions") == {"woo-7": 2}
 
 
 def test_late_hits_fold_into_their_session_exactly_once(store, deliver, stop_after_next_commit):
