@@ -5,7 +5,7 @@ from __future__ import annotations
 from seatledger.plans.lineage import building_on
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
 from seatledger.plans.scheduled import DAILY_TABLES
-from seatledger.plans.warehouse import Definitions, view
+from seatledger.plans.warehouse import Definitions
 from seatledger.run import Run
 
 # The tables that each report consists of.
