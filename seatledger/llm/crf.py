@@ -10,6 +10,9 @@ import numpy as np
 
 from seatledger.llm.arrays import bounds_of, owners, ranges
 
+# About how much probability a fitted model leaves to the wrong labels.
+_DOUBT = 0.01
+
 
 class Posterior(NamedTuple):
     """Each position's label probabilities, the expected count of each transition, and the log normaliser."""
@@ -102,11 +105,19 @@ def fit(
         gradient = np.concatenate([expected_pairs.ravel() - seen_pairs, *by_feature])
         return loss + penalty / 2 * (point @ point), gradient + penalty * point
 
-    return used, *unpack(_minimise(loss_and_gradient, np.zeros(n_labels * (n_labels + len(used))), tolerance))
+    occurrences = np.bincount(columns, np.bincount(observed, minlength=features.n_rows)[features.rows])
+    curvature = penalty + _DOUBT * np.concatenate([seen_pairs, np.tile(occurrences, n_labels)])
+    return used, *unpack(_minimise(loss_and_gradient, curvature, tolerance))
+
 
+def _minimise(
+    function: Callable[[np.ndarray], tuple[float, np.ndarray]], curvature: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Limited-memory BFGS from zero, until five steps in a row gain under ``tolerance`` of the value each.
 
-def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float):
-    """Limited-memory BFGS, until the last five steps have lowered the value by under ``tolerance`` each."""
+    ``curvature`` is a rough guess at the second derivatives. It affects only how many steps that takes.
+    """
+    point = np.zeros_like(curvature)
     value, gradient = function(point)
     memory, values = deque(maxlen=8), deque([np.inf] * 5, maxlen=5)
     while values[0] - value > len(values) * tolerance * abs(value) and np.linalg.norm(gradient) > 1e-6:
@@ -115,7 +126,7 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
             factors.append(step @ direction / (step @ change))
             direction -= factors[-1] * change
         step, change = memory[-1] if memory else (gradient / np.linalg.norm(gradient), gradient)
-        direction *= step @ change / (change @ change)
+        direction *= step @ change / (change @ (change / curvature)) / curvature
         for step, change in memory:
             direction += (factors.pop() - change @ direction / (step @ change)) * step
         while not (trial := function(point + direction))[0] <= value + 1e-4 * (gradient @ direction):
