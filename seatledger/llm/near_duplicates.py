@@ -60,16 +60,24 @@ class Similarity:
         hashes, weights = zip(*weighted_shingles(pa.array(texts, pa.string()), self.shingle_words))
         lengths = np.fromiter(map(len, hashes), np.int64)
         bounds, weights = bounds_of(lengths), np.concatenate(weights)
-        distinct, ids = np.unique(np.concatenate(hashes), return_inverse=True)
-        totals, of_member = row_sums(weights, bounds), np.zeros(len(distinct))
+        _, ids, holders = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        totals, of_member = row_sums(weights, bounds), np.zeros(len(holders))
+        # A shingle that only one text has is never shared, which rules most pairs out without comparing them.
+        shareable = row_sums(weights * (holders[ids] > 1), bounds)
 
-        def similar(member: int, others: np.ndarray) -> np.ndarray:
-            own, theirs = slice(bounds[member], bounds[member + 1]), ranges(bounds[others], lengths[others])
-            of_member[ids[own]] = weights[own]
-            shared = row_sums(np.minimum(of_member[ids[theirs]], weights[theirs]), bounds_of(lengths[others]))
-            of_member[ids[own]] = 0
+        def suffices(shared: np.ndarray, member: int, others: np.ndarray) -> np.ndarray:
             return shared / (totals[member] + totals[others] - shared) >= self.threshold - 1e-12
 
+        def similar(member: int, others: np.ndarray) -> np.ndarray:
+            verdicts = suffices(np.minimum(shareable[member], shareable[others]), member, others)
+            if len(others := others[verdicts]):
+                own, theirs = slice(bounds[member], bounds[member + 1]), ranges(bounds[others], lengths[others])
+                of_member[ids[own]] = weights[own]
+                shared = row_sums(np.minimum(of_member[ids[theirs]], weights[theirs]), bounds_of(lengths[others]))
+                of_member[ids[own]] = 0
+                verdicts[verdicts] = suffices(shared, member, others)
+            return verdicts
+
         return similar
 
 
