@@ -38,6 +38,7 @@ from seatledger.streaming.lookback import stamped_bridge
 # table and so skips the geography, identity or session details that it does not need.
 ENRICHED = {
     "event_catalog": "unified_events",
+    "linked_events": "unified_events",
     "paid_orders": "unified_orders",
     "seat_holds": "seat_transfers",
     "bookings": "ticket_bookings",

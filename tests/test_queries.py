@@ -108,13 +108,18 @@ OTHER_CHECKS = {
 }
 
 
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, small_data):
+def results(request, spark, data_dir):
     """The selected queries' pending results. Each leaves most cores idle, so several run at a time."""
     items = (item for item in request.session.items if item.module is request.module)
-    names = [item.callspec.params["name"] for item in items if hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in items if hasattr(item, "callspec"))
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(lambda query: query(spark, small_data).toArrow(), QUERIES[name]) for name in names}
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -122,13 +127,12 @@ def test_every_query_is_checked():
     assert sorted(QUERIES) == sorted([*STATED_IN_SQL, *OTHER_CHECKS])
 
 
-@pytest.mark.parametrize("name", OTHER_CHECKS)
-def test_query_without_sql(name, results, small_data):
-    OTHER_CHECKS[name](results[name].result(), small_data)
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(name, results, small_data):
-    expected = sql_result(name, small_data)
+@pytest.mark.parametrize("name", [*OTHER_CHECKS, *STATED_IN_SQL])
+def test_query(name, results, data_dir):
+    result = results[name].result()
+    if name in OTHER_CHECKS:
+        OTHER_CHECKS[name](result, data_dir)
+        return
+    expected = sql_result(name, data_dir)
     assert expected.num_rows > 0, "agreeing on an empty result would prove nothing"
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(result, expected)
