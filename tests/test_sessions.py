@@ -123,7 +123,8 @@ def test_a_purchase_fired_twice_counts_once_in_the_traffic_report(spark):
     hits = flat(
         spark, [*visits, purchase("1", 70.0), purchase("1", 70.0), purchase("2", 5.0), purchase("(other)", 9.0)]
     )
-    report = keyed(traffic_report(sessions.web_sessions(hits), hits, DEFAULTS), "group_key", "sessions users purchases revenue")
+    traffic = traffic_report(sessions.web_sessions(hits), hits, DEFAULTS)
+    report = keyed(traffic, "group_key", "sessions users purchases revenue")
     assert len(report) == 4 + 28 + 7
     assert report["yesterday"] == report["last_7"] == report["2026-11-09"] == report["Email"] == (1, 1, 2, 75.0)
     assert report["week_ago"] == (0, 0, 0, 0.0)
