@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from seatledger.llm.tasks import SLICE_BYTES, ship_library
+from seatledger.llm.tasks import SLICE_BYTES, prepare_tasks
 from seatledger.operators.relational import aggregate
 from seatledger.runtime import materialize
 
@@ -89,7 +89,7 @@ def expand_replies(
     role and then text; a repeated row is a repeated turn. Rows without a ``conv_id`` belong to no conversation
     and are left out. Other columns are ignored, and an empty table gives no examples.
     """
-    ship_library(conversations.sparkSession)
+    prepare_tasks(conversations.sparkSession)
     schema = StructType.fromDDL(
         f"""conv_id {conversations.schema["conv_id"].dataType.simpleString()}, example long, n_turns long,
         text string, loss_start long, loss_end long, is_whole boolean"""

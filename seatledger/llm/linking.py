@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.tasks import ship_library
+from seatledger.llm.tasks import prepare_tasks
 from seatledger.operators.relational import aggregate, attach
 from seatledger.runtime import materialize
 
@@ -30,7 +30,7 @@ def link_similar(members: DataFrame, comparer: Comparer, block_bytes: int) -> Da
     spanning forest. A group of near copies, however large, is done at that point in linear time, because all its
     members hang on the leader. Only members that do not are then compared with every block of their group.
     """
-    ship_library(members.sparkSession)
+    prepare_tasks(members.sparkSession)
     loaded = members.selectExpr("*", f"greatest(octet_length(payload), {block_bytes // _BLOCK_MEMBERS}) AS load")
 
     def blocks_for(condition: str) -> str:

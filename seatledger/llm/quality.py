@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.llm.measures import MEASURES, Measured
-from seatledger.llm.tasks import ship_library, slices, with_text_columns, wrapped
+from seatledger.llm.tasks import prepare_tasks, slices, with_text_columns, wrapped
 from seatledger.operators.relational import aggregate
 
 
@@ -80,7 +80,7 @@ def estimate_rules(
     Splitting into words, which all rules share, and the ``known`` measures are not charged to any rule.
     Without texts, every estimate is zero.
     """
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
 
     def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

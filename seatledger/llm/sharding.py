@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatledger.llm.arrays import bounds_of
-from seatledger.llm.tasks import ship_library
+from seatledger.llm.tasks import prepare_tasks
 from seatledger.operators.relational import aggregate, small_table
 from seatledger.runtime import materialize
 
@@ -33,7 +33,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     order = [*order_by, F.xxhash64(text_column)]
     ranged = documents.repartitionByRange(*order).sortWithinPartitions(*order).drop("size", "shard", "slot")
     sized = ranged.select(

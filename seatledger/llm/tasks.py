@@ -22,9 +22,18 @@ from seatledger.runtime import scratch_path
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for the operators' tasks: ship the library and, unless it is set, keep Arrow batches small."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on every executor, present or future, without installing it there."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -69,7 +78,7 @@ def with_text_columns(
     A null text arrives as an empty one. Input columns named like a new column are replaced. Only the texts
     travel to Python, so Spark still prunes and filters the other columns at the scan.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -81,7 +90,9 @@ def with_text_columns(
     @F.arrow_udf(struct)
     def derive(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")
-        return pa.concat_arrays([records(texts[part]) for part in slices(texts, slice_bytes)])
+        derived = pa.concat_arrays([records(texts[part]) for part in slices(texts, slice_bytes)])
+        pa.default_memory_pool().release_unused()
+        return derived
 
     # A generator keeps later filters from copying the call, which would run it twice.
     return rows.drop(*struct.names).select("*", F.inline(F.array(derive(F.col(text_column).cast("string")))))

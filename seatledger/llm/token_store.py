@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from seatledger.files import Folder
 from seatledger.llm.arrays import bounds_of, mix, run_starts
 from seatledger.llm.perfect_hash import PerfectHash
-from seatledger.llm.tasks import file_system, ship_library, slices
+from seatledger.llm.tasks import file_system, prepare_tasks, slices
 from seatledger.llm.tokens import ENCODING_BYTES, SharedTokenizer, id_bytes
 from seatledger.runtime import materialize
 
@@ -69,7 +69,7 @@ class TokenStore:
         and ``ids`` (unsigned 32-bit integers). Only keys and locations are shuffled, and documents that lie
         close together are fetched with one read.
         """
-        ship_library(keys.sparkSession)
+        prepare_tasks(keys.sparkSession)
 
         def locate(wanted: pa.Table) -> pa.Table:
             return self._locate(wanted["part"][0].as_py(), wanted["doc_id"].to_numpy())

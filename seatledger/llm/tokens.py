@@ -15,12 +15,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from seatledger.llm.arrays import bounds_of
-from seatledger.llm.tasks import ship_library, slices
+from seatledger.llm.tasks import prepare_tasks, slices
 from seatledger.llm.words import spaced_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # How much text is encoded at once. Larger slices share more words but take more memory.
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 4 << 20
 
 # The split pattern of word-level BPE vocabularies. Nothing that it matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -47,7 +47,7 @@ class SharedTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        ship_library(spark)
+        prepare_tasks(spark)
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
@@ -57,6 +57,7 @@ class SharedTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' bounds. Null counts as empty."""
         ids, bounds = _encoder(self._definition.value).encode(texts.cast(pa.string()).fill_null(""))
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
