@@ -18,9 +18,9 @@ from seatledger.runtime import materialize
 
 SEQUENCE_LENGTH = 2048
 
-# The pieces of one length are numbered in at least so many lots, and in more if a lot would outgrow a task.
+# The pieces of one length are numbered in at least so many lots, and in more if a lot would outgrow a few megabytes.
 _MIN_LOTS = 32
-_PIECES_PER_LOT = 50_000
+_PIECES_PER_LOT = 256
 
 
 def cut_pieces(
