@@ -19,7 +19,7 @@ from seatledger.plans.lineage import lineage
 from seatledger.plans.warehouse import view
 from seatledger.queries.index import named_queries
 from seatledger.run import Run, RunFailed
-from seatledger.runtime import releasing_scratch
+from seatledger.runtime import STARTUP_SETTINGS, releasing_scratch
 from seatledger.settings import DEFAULTS, Settings, read_settings
 from seatledger.sources.search_loader import load_search
 from seatledger.sources.spend_loader import read_drop_folder
@@ -30,7 +30,7 @@ from seatledger.staging.search import DIMENSION_SETS
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; returns 1 if any step of a job failed."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"seatledger-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"seatledger-{args.command}").config(map=STARTUP_SETTINGS).getOrCreate()
     try:
         with releasing_scratch(spark):
             if args.command == "query":

@@ -51,12 +51,16 @@ def with_metro(spend: DataFrame, geo_areas: DataFrame) -> DataFrame:
     return with_longest_prefix(spend, "campaign_name", prefixes, "matched_prefix", "metro_key")
 
 
-def allocate(spend: DataFrame, bookings: DataFrame, events: DataFrame) -> DataFrame:
-    """Split each day's spend per platform and metro over the events that sold seats that day, by seats.
+def pooled(spend: DataFrame) -> DataFrame:
+    """Each day's non-zero spend per platform and metro."""
+    return aggregate(spend.where("spend != 0"), POOL, f"{total('spend')} AS pool")
+
+
+def allocate(pools: DataFrame, bookings: DataFrame, events: DataFrame) -> DataFrame:
+    """Split each pool of spend over the events that sold seats that day, by seats.
 
     Spend without a metro is shared by all selling events. What no event absorbs keeps a null ``event_key``.
     """
-    pools = aggregate(spend.where("spend != 0"), POOL, f"{total('spend')} AS pool")
     sales = aggregate(
         bookings.where("event_date IS NOT NULL"), ["event_key", "sale_date AS report_date"], "sum(net_seats) AS seats"
     )

@@ -25,7 +25,7 @@ from seatledger.models import (
     transfers,
 )
 from seatledger.operators.relational import pick
-from seatledger.plans.warehouse import Definitions, Reread, Warehouse, table, view
+from seatledger.plans.warehouse import Definitions, Early, Reread, Warehouse, table, view
 from seatledger.reports import ads as ad_reports
 from seatledger.reports import brief, markets, sellout, traffic
 from seatledger.settings import DEFAULTS, Settings
@@ -183,7 +183,7 @@ def _economics(settings: Settings) -> Definitions:
             economics.item_economics, "line_deductions", "seat_holds", "seat_moves", settings=settings
         ),
         "bookings": table(economics.bookings, "order_item_economics", "event_catalog"),
-        "ticket_bookings": table(economics.with_customer, "bookings", "customer_identity"),
+        "ticket_bookings": table(economics.with_customer, "bookings", Early("customer_identity")),
         "customer_lifetime": table(
             customers.lifetime, Reread("customer_orders"), "order_channels", "ticket_bookings", "unified_events"
         ),
@@ -203,7 +203,7 @@ def _marketing(settings: Settings) -> Definitions:
         "order_channels": table(attribution.order_channels, "purchase_bridge", "session_channels"),
         "order_metros": table(attribution.order_metros, "unified_orders", "unified_order_items", "unified_events"),
         "order_attribution": table(
-            attribution.order_attribution, "first_orders", "order_channels", "order_metros", "bookings"
+            attribution.order_attribution, "first_orders", Early("order_channels"), Early("order_metros"), "bookings"
         ),
         "daily_kpis": table(kpis.daily_kpis, "session_channels", "order_attribution", settings=settings),
         "channel_kpis": table(
@@ -216,7 +216,8 @@ def _marketing(settings: Settings) -> Definitions:
             spend.unified_spend, "ad_stats", "ad_campaigns", "social_spend", "uploaded_spend", settings=settings
         ),
         "metro_spend": table(spend.with_metro, Reread("unified_ad_spend"), "geo_areas"),
-        "ad_spend_allocation": table(spend.allocate, Reread("metro_spend"), Reread("bookings"), "unified_events"),
+        "spend_pools": table(spend.pooled, "metro_spend"),
+        "ad_spend_allocation": table(spend.allocate, Early("spend_pools"), Reread("bookings"), "unified_events"),
         "unallocated_ad_spend": view(spend.unallocated, "ad_spend_allocation"),
         "session_campaigns": table(attribution.session_campaigns, "web_sessions", "ad_clicks"),
         "session_purchases": table(spend.session_purchases, "purchase_bridge", "flagged_orders", "bookings"),
@@ -239,7 +240,7 @@ def _demand(settings: Settings) -> Definitions:
         "event_sales": table(
             demand.event_outcomes, "unified_events", "ticket_bookings", "sales_curve", settings=settings
         ),
-        "event_economics": table(demand.with_schedule, "event_outcomes", "event_schedule", "event_prices"),
+        "event_economics": table(demand.with_schedule, "event_outcomes", "event_schedule", Early("event_prices")),
         "event_peer_benchmarks": table(demand.peer_benchmarks, Reread("event_outcomes"), settings=settings),
         "event_segments": table(
             sellout.event_segments,

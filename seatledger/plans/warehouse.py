@@ -16,6 +16,10 @@ class Reread(str):
     """The name of a table that its reader scans several times, and so counts as shared."""
 
 
+class Early(str):
+    """The name of a narrow table that is computed and stored while its reader still waits for slower inputs."""
+
+
 @dataclass(frozen=True)
 class Definition:
     """A function of the named input tables."""
@@ -57,7 +61,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self._lineage = lineage
         reads = [*wanted, *(source for name in upstream(lineage, wanted) for source in lineage[name].inputs)]
-        self._shared = {name for name in reads if isinstance(name, Reread) or reads.count(name) > 1}
+        self._shared = {name for name in reads if isinstance(name, Reread | Early) or reads.count(name) > 1}
         self._outcomes: dict[str, DataFrame | TableFailed] = {}
         self._locks = {name: Lock() for name in lineage}
 

@@ -30,6 +30,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# For an application that runs only this library's jobs. They compile thousands of small plans, and a session
+# with a class loader of its own would compile each of them on both sides of it.
+STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "4000", "spark.sql.artifact.isolation.enabled": "false"}
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -40,6 +44,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     # Listing a table laid out by day otherwise starts one task per folder.
     listing_tasks = spark.sparkContext.defaultParallelism
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    # A plan is described anew after every adaptive stage, even if there is no web page or event log to show it.
+    if spark.conf.get("spark.ui.enabled", "true") == spark.conf.get("spark.eventLog.enabled", "false") == "false":
+        spark.conf.set("spark.sql.ui.explainMode", "simple")
     return spark
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from seatledger.runtime import prepare
+from seatledger.runtime import STARTUP_SETTINGS, prepare
 from seatledger.sources.store import TableStore
 
 # The tests compile thousands of small plans, which outgrow the default code cache.
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
