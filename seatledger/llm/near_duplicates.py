@@ -112,8 +112,10 @@ def drop_near_duplicates(
     """
     rows = _keyed(documents, id_column, text_column)
     classed = rows.join(_classes(rows, similarity), "digest", "left")
-    kept_copies = classed.where("is_kept AND copies > 1 AND id <=> class_id").dropDuplicates(["digest"])
-    return classed.where("coalesce(is_kept AND copies = 1, true)").unionByName(kept_copies).select("row.*")
+    # The generator drops the other rows, and keeps the filters below from splitting the join into two shuffles.
+    stays = "is_kept IS NULL OR is_kept AND id <=> class_id"
+    kept = classed.selectExpr("row", "digest", f"explode(if({stays}, array(coalesce(copies, 1)), array())) AS copies")
+    return kept.where("copies = 1").unionByName(kept.where("copies > 1").dropDuplicates(["digest"])).select("row.*")
 
 
 def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

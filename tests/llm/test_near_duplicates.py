@@ -18,6 +18,7 @@ from seatledger.llm.queries import duplicate_classes
 from seatledger.operators.relational import small_table
 from tests.llm.corpus import assert_carried, documents, folded, odd_documents, prose, rows_of, stored
 from tests.rows import keyed
+from tests.test_scale import configured, plan_of
 
 
 def least_connected(nodes, links) -> dict[int, int]:
@@ -110,6 +111,15 @@ def test_one_row_stays_where_near_copies_share_an_id_or_have_none(spark):
     assert Counter(row.doc_id for row in drop_near_duplicates(rows_of(spark, rows)).collect()) == {None: 1, 3: 1}
 
 
+def test_without_a_broadcast_the_kept_rows_are_found_with_one_shuffle_of_the_corpus(spark, corpus_data):
+    corpus = spark.read.parquet(f"{corpus_data}/documents.parquet")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(corpus, Similarity(broadcast_rows=0))
+        kept_ids = sorted(row.doc_id for row in kept.collect())
+    assert kept_ids == sorted(set(brute_force(keyed(corpus, "doc_id", "text")).values()))
+    assert plan_of(kept).partition("== Initial Plan ==")[0].count("FileScan parquet [doc_id") == 1
+
+
 def test_the_sample_corpus_equals_brute_force(spark, corpus_data):
     expected = brute_force({row["doc_id"]: row["text"] for row in stored(corpus_data, "documents")})
     assert keyed(duplicate_classes(spark, corpus_data), "doc_id", "class_id") == expected
