@@ -9,12 +9,15 @@ from functools import cached_property
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seatledger.llm.arrays import row_sums, run_starts
 from seatledger.llm.tasks import SLICE_BYTES, prepare_tasks
 from seatledger.operators.relational import aggregate
 from seatledger.runtime import materialize
@@ -139,7 +142,11 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     ``n_turns`` and ``turns_sha256`` (role, line feed, text, line feed for each turn) come from parsing the whole
     example, if any. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under all masks, in order.
+
+    A conversation whose examples lie together and in order is digested where it lies. Only the others have their
+    trained texts shuffled, so the examples may come in any order. A repeated or lost example spoils the digest.
     """
+    prepare_tasks(examples.sparkSession)
     parsed = examples.select(
         "conv_id",
         "example",
@@ -149,25 +156,40 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
     digested = parsed.selectExpr(
         "* EXCEPT (turns)",
-        "array_size(turns) AS n_turns",
+        "CAST(array_size(turns) AS BIGINT) AS n_turns",
         r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256) AS digest",
     )
+    runs = digested.mapInArrow(
+        lambda batches: map(_merge_runs, batches),
+        f"""conv_id {examples.schema["conv_id"].dataType.simpleString()}, example long, n_examples long, chars long,
+        n_turns long, digest string, trained string""",
+    ).selectExpr("*", "example = 0 AND digest IS NOT NULL AS is_complete")
     # A conversation's trained texts together are no longer than its last example.
-    conversations = aggregate(
-        digested,
+    scattered = "array_join(sort_array(collect_list(if(is_complete, NULL, struct(example, trained)))).trained, '')"
+    return aggregate(
+        runs,
         ["conv_id"],
-        "CAST(max(n_turns) AS BIGINT) AS n_turns",
+        "max(n_turns) AS n_turns",
         "max(digest) AS turns_sha256",
-        "array_join(sort_array(collect_list(struct(example, trained))).trained, '') AS trained",
+        "sum(length(trained)) AS loss_chars",
+        f"""coalesce(if(count(*) = 1, max(if(is_complete, sha2(trained, 256), NULL)), NULL), sha2({scattered}, 256))
+            AS loss_sha256""",
         "sum(chars) AS formatted_chars",
-        "count(*) AS n_examples",
+        "sum(n_examples) AS n_examples",
     )
-    return conversations.selectExpr(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        "CAST(length(trained) AS BIGINT) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
-        "formatted_chars",
-        "n_examples",
+
+
+def _merge_runs(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each run of a conversation's examples that follow one another, under its first number."""
+    conversations = examples["conv_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    firsts = np.flatnonzero(run_starts(conversations, examples["example"].to_numpy() - np.arange(len(examples))))
+    bounds = np.append(firsts, len(examples))
+    return pa.record_batch(
+        {
+            **{name: examples[name].take(firsts) for name in ("conv_id", "example")},
+            "n_examples": np.diff(bounds),
+            "chars": row_sums(examples["chars"].to_numpy().astype(np.int64), bounds),
+            **{name: examples[name].take(bounds[1:] - 1) for name in ("n_turns", "digest")},
+            "trained": pc.binary_join(pa.ListArray.from_arrays(bounds, examples["trained"].cast(pa.string())), ""),
+        }
     )

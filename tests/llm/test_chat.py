@@ -73,6 +73,21 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark, many_partitions
     assert sorted(tasks) == list(range(150)) and len(set(tasks.values())) > 4
 
 
+def test_examples_read_back_in_any_order_but_not_when_one_is_lost_or_repeated(spark):
+    said = [("assistant" if number % 2 else "user", f"line {number}") for number in range(8)]
+    rows = turns(spark, [(conv_id, number, *turn) for conv_id in (1, 2) for number, turn in enumerate(said)])
+    examples = expand_replies(rows, train_turn_end=False)
+
+    def intact(arranged) -> set[int]:
+        read = keyed(read_back(arranged), "conv_id", "n_turns turns_sha256 loss_chars loss_sha256")
+        return {conv_id for conv_id, found in read.items() if found[-1] == digests(said)[-1]}
+
+    assert intact(examples.orderBy("example", "conv_id")) == {1, 2}
+    assert intact(examples.orderBy("conv_id", "example", ascending=False)) == {1, 2}
+    assert intact(examples.where("conv_id = 1 OR example <> 2")) == {1}
+    assert intact(examples.union(examples.where("conv_id = 1 AND example = 1"))) == {2}
+
+
 def test_no_replies_give_no_examples(spark):
     assert expand_replies(turns(spark, [(1, 0, "user", "anyone?")])).count() == 0
     assert round_trip(turns(spark, [])) == {}
