@@ -18,45 +18,69 @@ from seatledger.runtime import materialize
 
 # Given some members' payloads, returns a test of which of the ``others`` are similar to one ``member``.
 Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Given the members of some groups, returns at least those that are similar to another of their group.
+Screen = Callable[[DataFrame], DataFrame]
 
 _BLOCK_MEMBERS = 1024
+# Every block of loose members costs about two copies of its group. Beyond so many, screening is cheaper.
+_FEW_LOOSE_BLOCKS = 4
 
 
-def link_similar(members: DataFrame, comparer: Comparer, block_bytes: int) -> DataFrame:
+def link_similar(members: DataFrame, comparer: Comparer, block_bytes: int, screen: Screen | None = None) -> DataFrame:
     """Links (``node``, ``peer``) that connect exactly what all similar pairs within the groups would connect.
 
     ``members`` has ``group``, ``node``, a binary ``payload`` and a ``centrality``. A group is split into blocks
     of about ``block_bytes``, and its most central member, the leader, joins every block. Each block yields a
     spanning forest. A group of near copies, however large, is done at that point in linear time, because all its
-    members hang on the leader. Only members that do not are then compared with every block of their group.
+    members hang on the leader. Only the loose members, which do not, are then compared with every block of their
+    group. Where they are many, a ``screen`` first takes out those that cannot be similar to any.
     """
     prepare_tasks(members.sparkSession)
-    loaded = members.selectExpr("*", f"greatest(octet_length(payload), {block_bytes // _BLOCK_MEMBERS}) AS load")
-
-    def blocks_for(condition: str) -> str:
-        return f"least(ceil(sum(if({condition}, load, 0)) / {block_bytes}), count_if({condition}))"
-
-    sizes = aggregate(loaded, ["group"], f"{blocks_for('true')} AS blocks", "max((centrality, node)).node AS leader")
+    leader = "max((centrality, node)).node AS leader"
+    sizes = aggregate(members, ["group"], f"{_blocks_for('true', block_bytes)} AS blocks", leader)
     crowds = materialize(sizes.where("blocks > 1"), "crowds")
-    loaded = loaded.join(crowds, "group", "left")
+    members = members.join(crowds, "group", "left")
     joins = "if(node = leader, sequence(0, blocks - 1), array(coalesce(pmod(xxhash64(node), blocks), 0)))"
-    links = _spanning_forests(loaded.selectExpr("*", f"explode({joins}) AS tile"), comparer)
+    links = _spanning_forests(members.selectExpr("*", f"explode({joins}) AS tile"), comparer)
     if crowds.isEmpty():
         return links.select("node", "peer")
 
     links = materialize(links, "block-links")
-    crowded = loaded.where("leader IS NOT NULL").join(links, ["group", "node"], "left")
+    crowded = members.where("leader IS NOT NULL").join(links, ["group", "node"], "left")
     crowded = crowded.selectExpr("*", "NOT (node = leader OR peer <=> leader) AS is_loose")
-    counts = aggregate(crowded, ["group"], f"{blocks_for('is_loose')} AS loose", f"{blocks_for('NOT is_loose')} AS led")
-    # The loose members' blocks come first, and a tile holds one of them together with any later block.
-    placed = attach(crowded, counts.where("loose > 0"), "group", "inner").selectExpr(
+    if screen is not None:
+        crowded = _screened(crowded, screen, block_bytes)
+    return links.unionByName(_link_across_blocks(crowded, comparer, block_bytes)).select("node", "peer")
+
+
+def _blocks_for(condition: str, block_bytes: int) -> str:
+    load = f"greatest(octet_length(payload), {block_bytes // _BLOCK_MEMBERS})"
+    return f"least(ceil(sum(if({condition}, {load}, 0)) / {block_bytes}), count_if({condition}))"
+
+
+def _screened(crowded: DataFrame, screen: Screen, block_bytes: int) -> DataFrame:
+    counts = aggregate(crowded, ["group"], f"{_blocks_for('is_loose', block_bytes)} AS loose")
+    costly = materialize(counts.where(f"loose > {_FEW_LOOSE_BLOCKS}"), "costly-groups")
+    if costly.isEmpty():
+        return crowded
+    return crowded.join(costly, "group", "left_anti").unionByName(screen(crowded.join(costly, "group", "left_semi")))
+
+
+def _link_across_blocks(crowded: DataFrame, comparer: Comparer, block_bytes: int) -> DataFrame:
+    """Links from comparing the loose members with all of their group, two blocks at a time."""
+    loose, led = (_blocks_for(kind, block_bytes) for kind in ("is_loose", "NOT is_loose"))
+    counts = aggregate(crowded, ["group"], f"{loose} AS loose", f"{led} AS led")
+    # The loose members' blocks come first, and a tile holds one of them together with any later block. A group
+    # that a screen left with one loose block still gets its tile.
+    counts = counts.where("loose > 0").withColumn("led", F.expr("greatest(led, 2 - loose)"))
+    placed = attach(crowded, counts, "group", "inner").selectExpr(
         "*", "if(is_loose, pmod(xxhash64(node), loose), loose + pmod(xxhash64(node), led)) AS block"
     )
     in_tiles = placed.selectExpr("*", "explode(sequence(0, if(is_loose, loose + led, loose) - 1)) AS other")
     in_tiles = in_tiles.where("other <> block").selectExpr(
         "*", "least(block, other) * (loose + led) + greatest(block, other) AS tile"
     )
-    return links.unionByName(_spanning_forests(in_tiles, comparer)).select("node", "peer")
+    return _spanning_forests(in_tiles, comparer)
 
 
 def _spanning_forests(tiles: DataFrame, comparer: Comparer) -> DataFrame:

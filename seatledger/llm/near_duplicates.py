@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from seatledger.llm.arrays import bounds_of, mix, ranges, row_sums
 from seatledger.llm.components import connected_components
 from seatledger.llm.darts import dart_signature, weighted_shingles
 from seatledger.llm.linking import link_similar
+from seatledger.llm.overlap_bound import may_reach
 from seatledger.llm.tasks import with_text_columns
 from seatledger.operators.relational import aggregate, attach
 from seatledger.runtime import materialize
@@ -89,7 +91,8 @@ def near_duplicate_classes(
     Two texts are linked if the weighted Jaccard similarity of their word shingles reaches the threshold, and a
     class is whatever links connect. Equal texts are merged first. The others are joined on the bands of their
     DartMinHash signatures; sketches then narrow the buckets down to neighbourhoods, and only the texts in those
-    are fetched and compared exactly. No bucket is capped, and none is gathered in one task.
+    are fetched and compared exactly. No bucket is capped, and none is gathered in one task. Crowds of texts that
+    only share a template are told apart by counting their shingles' holders, not by comparing them.
 
     Words ignore ASCII case and punctuation. A text shorter than a shingle matches texts of the same words, one
     without words only an equal text, and null equals empty. Rows with repeated or null ids are classed by their
@@ -141,9 +144,10 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     fetched = rows.join(_lookup(wanted, similarity), "digest").where("id <=> wanted_id")
     by_neighbourhood = fetched.selectExpr("root AS group", "node", "centrality", "CAST(text AS BINARY) AS payload")
     by_neighbourhood = materialize(by_neighbourhood.dropDuplicates(["node"]), "candidates")
-    linked = connected_components(link_similar(by_neighbourhood, similarity.are_similar, similarity.block_bytes))
+    screen = partial(may_reach, threshold=similarity.threshold, shingle_words=similarity.shingle_words)
+    links = link_similar(by_neighbourhood, similarity.are_similar, similarity.block_bytes, screen)
 
-    members = texts.join(linked, "node", "left").where("root IS NOT NULL OR copies > 1")
+    members = texts.join(connected_components(links), "node", "left").where("root IS NOT NULL OR copies > 1")
     members = members.selectExpr("digest", "id", "copies", "coalesce(root, node) AS root")
     classes = aggregate(
         members,

@@ -85,6 +85,26 @@ def test_crowds_chains_and_shared_passages_equal_brute_force_at_any_block_size(s
     assert classes == {doc_id: (least, sizes[least]) for doc_id, least in expected.items()}
 
 
+@pytest.mark.parametrize("crowd", ["template", "edits"])
+def test_texts_that_fall_short_of_a_crowd_are_not_compared_with_all_of_it(spark, crowd):
+    chance, compared = random.Random(8), spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def are_similar(self, texts):
+            compared.add(len(texts))
+            return Similarity.are_similar(self, texts)
+
+    if crowd == "template":
+        texts = [f"{prose(4, 80)} {edited(prose(5, 16), 16, chance)}" for _ in range(300)]
+    else:
+        texts = [prose(4, 96), *(edited(prose(4, 96), chance.choice([1, 6]), chance) for _ in range(300))]
+    texts += [f"{text} again" for text in texts[-3:]]
+    expected = brute_force(dict(enumerate(texts)))
+    classes = near_duplicate_classes(documents(spark, texts), Counting(block_bytes=8000))
+    assert keyed(classes, "doc_id", "class_id") == expected
+    assert len(texts) / 2 < compared.value < 5 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_short_texts_need_the_same_words(spark):
     words = prose(7, 104).split()
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "Hi, there", "hi there!", "hi", "?", "!", "?"]
