@@ -25,6 +25,7 @@ from seatledger.models import (
     transfers,
 )
 from seatledger.operators.relational import pick
+from seatledger.plans.columns import COLUMNS_READ
 from seatledger.plans.warehouse import Definitions, Early, Reread, Warehouse, table, view
 from seatledger.reports import ads as ad_reports
 from seatledger.reports import brief, markets, sellout, traffic
@@ -42,6 +43,7 @@ ENRICHED = {
     "paid_orders": "unified_orders",
     "seat_holds": "seat_transfers",
     "bookings": "ticket_bookings",
+    "event_bookings": "ticket_bookings",
     "event_outcomes": "event_economics",
     "session_channels": "web_sessions",
     "session_landings": "web_sessions",
@@ -67,7 +69,7 @@ def lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 def derived_tables(settings: Settings = DEFAULTS) -> Definitions:
     parts = (_staging, _catalog, _commerce, _economics, _marketing, _demand, _coverage, _reports, _studies)
-    return {name: definition for part in parts for name, definition in part(settings).items()}
+    return {name: how.reading(**COLUMNS_READ.get(name, {})) for part in parts for name, how in part(settings).items()}
 
 
 def building_on(definitions: Definitions, published: set[str]) -> Definitions:
@@ -184,6 +186,7 @@ def _economics(settings: Settings) -> Definitions:
         ),
         "bookings": table(economics.bookings, "order_item_economics", "event_catalog"),
         "ticket_bookings": table(economics.with_customer, "bookings", Early("customer_identity")),
+        "event_bookings": table(economics.with_customer, "bookings", Early("customer_identity")),
         "customer_lifetime": table(
             customers.lifetime, Reread("customer_orders"), "order_channels", "ticket_bookings", "unified_events"
         ),
@@ -235,10 +238,10 @@ def _demand(settings: Settings) -> Definitions:
         ),
         "pace_milestones": table(demand.pace_milestones, "event_catalog", "sales_curve"),
         "event_outcomes": table(
-            demand.event_outcomes, "unified_events", "ticket_bookings", "booking_curve", settings=settings
+            demand.event_outcomes, "unified_events", "event_bookings", "booking_curve", settings=settings
         ),
         "event_sales": table(
-            demand.event_outcomes, "unified_events", "ticket_bookings", "sales_curve", settings=settings
+            demand.event_outcomes, "unified_events", "event_bookings", "sales_curve", settings=settings
         ),
         "event_economics": table(demand.with_schedule, "event_outcomes", "event_schedule", Early("event_prices")),
         "event_peer_benchmarks": table(demand.peer_benchmarks, Reread("event_outcomes"), settings=settings),

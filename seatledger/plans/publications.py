@@ -34,6 +34,8 @@ def _must_pass(audit: Callable[..., DataFrame], *inputs: str, **options) -> Defi
 
 
 def publications(settings: Settings) -> dict[str, Publication]:
+    event_totals = _must_pass(conservation.event_totals, "bookings")
+    kpi_totals = _must_pass(conservation.kpi_totals, "session_channels", "flagged_orders", "bookings")
     return {
         "unified_venues": Publication(("venue_key",)),
         "unified_instructors": Publication(("instructor_key",), checks={"anonymous": view(sources.personal_columns)}),
@@ -95,15 +97,13 @@ def publications(settings: Settings) -> dict[str, Publication]:
             checks={"curve_closes": _must_pass(conservation.curve_closure, "event_catalog", "bookings")},
         ),
         "event_economics": Publication(
-            ("event_key",), checks={"matches_bookings": _must_pass(conservation.event_totals, "bookings")}
-        ),
-        "event_peer_benchmarks": Publication(("event_key",)),
-        "daily_kpis": Publication(
-            kpis.GRAIN,
+            ("event_key",),
             checks={
-                "matches_facts": _must_pass(conservation.kpi_totals, "session_channels", "flagged_orders", "bookings")
+                "matches_bookings": event_totals.reading(bookings="event_key net_seats realized_revenue platform_share")
             },
         ),
+        "event_peer_benchmarks": Publication(("event_key",)),
+        "daily_kpis": Publication(kpis.GRAIN, checks={"matches_facts": kpi_totals.reading(bookings="platform_share")}),
         # Sessions join on this key, so its uniqueness also means that no two rows claim the same session.
         "paid_performance": Publication(
             spend.CAMPAIGN_DAY,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from functools import partial
 from itertools import islice
 
@@ -12,7 +13,7 @@ from seatledger.audits.rules import repeated_keys
 from seatledger.functions.sql import literal
 from seatledger.plans.lineage import building_on, lineage
 from seatledger.plans.publications import Publication, publications
-from seatledger.plans.warehouse import Definition, Definitions, TableFailed, Warehouse, view
+from seatledger.plans.warehouse import Definition, Definitions, TableFailed, Warehouse, columns_read, view
 from seatledger.run import Run
 from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS, Settings
@@ -116,7 +117,8 @@ def _publishing(run: Run, name: str, definition: Definition, publication: Public
         run.record(f"publish.{name}", "ok", row_count)
         return written
 
-    return view(build, *definition.inputs, *(source for how in checks.values() for source in how.inputs))
+    step = view(build, *definition.inputs, *(source for how in checks.values() for source in how.inputs))
+    return replace(step, columns=columns_read([definition, *checks.values()]))
 
 
 def _auditing(run: Run, check: str, definition: Definition) -> Definition:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import starmap
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ class Definition:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     worth_storing: bool
+    columns: Mapping[str, frozenset[str]] = field(default_factory=dict)
+
+    def reading(self, **columns: str) -> Definition:
+        """The same function, given only the listed columns of these inputs, so that no others need be stored."""
+        return replace(self, columns={source: frozenset(listed.split()) for source, listed in columns.items()})
 
 
 Definitions = dict[str, Definition]
@@ -54,13 +60,16 @@ class TableFailed(RuntimeError):
 class Warehouse:
     """Builds the ``wanted`` tables on demand, and nothing that they do not need.
 
-    Spark computes a DataFrame anew for each of its uses, so shared tables are written to the scratch folder.
+    Spark computes a DataFrame anew for each of its uses, so shared tables are written to the scratch folder. If all
+    readers of such a table list their columns, only those are computed and written.
     """
 
     def __init__(self, spark: SparkSession, lineage: Definitions, wanted: Collection[str]):
         self.spark = prepare(spark)
         self._lineage = lineage
-        reads = [*wanted, *(source for name in upstream(lineage, wanted) for source in lineage[name].inputs)]
+        needed = [lineage[name] for name in upstream(lineage, wanted)]
+        reads = [*wanted, *(source for definition in needed for source in definition.inputs)]
+        self._columns = {name: columns for name, columns in columns_read(needed).items() if name not in wanted}
         self._shared = {name for name in reads if isinstance(name, Reread | Early) or reads.count(name) > 1}
         self._outcomes: dict[str, DataFrame | TableFailed] = {}
         self._locks = {name: Lock() for name in lineage}
@@ -92,10 +101,25 @@ class Warehouse:
 
     def _build(self, name: str) -> DataFrame:
         definition = self._lineage[name]
-        rows = definition.build(*self.tables(*definition.inputs))
+        inputs = zip(self.tables(*definition.inputs), map(definition.columns.get, definition.inputs))
+        rows = _narrowed(definition.build(*starmap(_narrowed, inputs)), self._columns.get(name))
         return materialize(rows, name) if definition.worth_storing and name in self._shared else rows
 
 
+def _narrowed(rows: DataFrame, columns: frozenset[str] | None) -> DataFrame:
+    return rows if columns is None else rows.selectExpr(*sorted(columns))
+
+
+def columns_read(readers: Collection[Definition]) -> dict[str, frozenset[str]]:
+    """The columns that these readers need together, of each table that none of them reads whole."""
+    whole = {source for reader in readers for source in reader.inputs if source not in reader.columns}
+    columns: dict[str, frozenset[str]] = {}
+    for reader in readers:
+        for source in set(reader.inputs) - whole:
+            columns[source] = columns.get(source, frozenset()) | reader.columns[source]
+    return columns
+
+
 def upstream(lineage: Definitions, names: Iterable[str]) -> set[str]:
     """These tables and all that they are built from."""
     found = set(names)

@@ -15,7 +15,7 @@ from seatledger.operators.prefixes import candidates
 from seatledger.operators.ranking import first_per_key, top_rows
 from seatledger.operators.relational import aggregate, attach, possibly_among
 from seatledger.plans.lineage import derive, derive_all, derived_tables
-from seatledger.plans.warehouse import Reread
+from seatledger.plans.warehouse import Reread, TableFailed, Warehouse, table, view
 from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS
 from seatledger.sources.landed import SCHEMAS
@@ -110,6 +110,25 @@ def test_no_table_needs_a_nested_loop_join_or_python_on_the_executors(spark, tin
         assert all("snapshot_date" in line for line in plan.splitlines() if "BroadcastHashJoin" in line), plan
 
 
+def test_a_shared_table_is_stored_with_the_columns_that_its_readers_list(spark):
+    lineage = {
+        "wide": table(lambda: spark.range(3).selectExpr("id AS a", "id AS b", "id AS c")),
+        "of_a": view(lambda rows: rows, "wide").reading(wide="a"),
+        "of_b": view(lambda rows: rows, "wide").reading(wide="b"),
+        "of_all": view(lambda rows: rows, "wide"),
+        "mistaken": view(lambda rows: rows.select("b"), "wide").reading(wide="a"),
+    }
+
+    def stored_columns(*wanted: str) -> list[str]:
+        first, *_ = Warehouse(spark, lineage, wanted).tables(*wanted)
+        return spark.read.parquet(*first.inputFiles()).columns
+
+    assert stored_columns("of_a", "of_b") == ["a", "b"]
+    assert stored_columns("of_a", "of_all") == stored_columns("of_a", "wide") == ["a", "b", "c"]
+    with pytest.raises(TableFailed, match="mistaken"):
+        stored_columns("mistaken", "of_b")
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed):
     with configured(spark, AS_IF_LARGE):
         joined = attach(skewed, aggregate(skewed, ["key"], "count(*) AS size"), "key")
