@@ -83,10 +83,7 @@ def pack_pieces(
         .join(F.broadcast(small_table(pieces.sparkSession, lots, "length long, lots long")), "length", "left")
         .withColumn("lot", F.expr(f"pmod(xxhash64(key), coalesce(lots, {_MIN_LOTS}))"))
     )
-    earlier_lots = aggregate(in_lots, ["length", "lot"], "count(*) AS pieces").selectExpr(
-        "length", "lot", "sum(pieces) OVER (PARTITION BY length ORDER BY lot) - pieces AS earlier"
-    )
-    numbered = in_lots.join(earlier_lots, ["length", "lot"], "left").selectExpr(
+    numbered = in_lots.join(_earlier_pieces(in_lots), ["length", "lot"], "left").selectExpr(
         "row", "length", "earlier + row_number() OVER (PARTITION BY length, lot ORDER BY key) - 1 AS number"
     )
     places = small_table(
@@ -158,6 +155,22 @@ def fullest_bin(counts: Mapping[int, int], capacity: int) -> Counter[int]:
     return contents
 
 
+def _earlier_pieces(in_lots: DataFrame) -> DataFrame:
+    """How many pieces of its length come before each lot.
+
+    A common length has millions of lots, so they are summed within shelves and then across the shelves. Either
+    sum gives a task only about the square root of a length's lots.
+    """
+    shelved = in_lots.selectExpr("length", "lot", "lot DIV ceil(sqrt(lots)) AS shelf")
+    lots = aggregate(shelved, ["length", "shelf", "lot"], "count(*) AS pieces")
+    shelves = aggregate(lots, ["length", "shelf"], "sum(pieces) AS pieces").selectExpr(
+        "length", "shelf", "sum(pieces) OVER (PARTITION BY length ORDER BY shelf) - pieces AS before_shelf"
+    )
+    return lots.join(shelves, ["length", "shelf"]).selectExpr(
+        "length", "lot", "before_shelf + sum(pieces) OVER (PARTITION BY length, shelf ORDER BY lot) - pieces AS earlier"
+    )
+
+
 def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length of each distinct bin: which pieces of that length it takes, and where the first one goes."""
     taken, sequence = Counter(), 0
