@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.llm import chat, queries
+from seatledger.llm import chat, manifest, mixing, queries
 from seatledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from seatledger.llm.sharding import assign_shards, write_shards
 from seatledger.llm.token_store import write_token_store
-from seatledger.runtime import releasing_scratch
+from seatledger.runtime import materialize, releasing_scratch
 
 REPORTS = {
     "urls": queries.url_verdicts,
@@ -20,17 +20,25 @@ REPORTS = {
     "quality": queries.document_quality,
     "overlap": queries.benchmark_overlap,
     "duplicates": queries.duplicate_classes,
+    "spellings": queries.spelling_groups,
+    "manifest": queries.dataset_manifest,
 }
-TRAINING_DATA = ("chat", "tokens", "sequences", "shards")
+OTHER_JOBS = ("verify", "chat", "tokens", "sequences", "shards", "mix")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="seatledger.llm", description="Judge a corpus, or write it as training data.")
-    parser.add_argument("job", choices=[*REPORTS, *TRAINING_DATA])
+    parser.add_argument("job", choices=[*REPORTS, *OTHER_JOBS])
     parser.add_argument("--data", required=True, help="folder of the corpus tables")
     parser.add_argument("--output", required=True, help="new folder for the result")
     parser.add_argument("--shards", type=int, default=queries.SHARDS, help="how many the job 'shards' cuts")
+    parser.add_argument("--manifest", help="output of the job 'manifest' that 'verify' holds the documents to")
+    parser.add_argument("--weights", help="CSV file of source and weight, with a header, for the job 'mix'")
+    parser.add_argument("--budget", type=int, help="words in the mix; by default as many as in the corpus")
     args = parser.parse_args(argv)
+    for job, option in (("verify", "manifest"), ("mix", "weights")):
+        if args.job == job and not getattr(args, option):
+            parser.error(f"the job '{job}' needs --{option}")
 
     spark = SparkSession.builder.appName(f"seatledger-{args.job}").getOrCreate()
     with releasing_scratch(spark):
@@ -47,6 +55,18 @@ def main(argv: Sequence[str] | None = None) -> None:
                 assemble_sequences(pack_pieces(cut_pieces(rows))).write.parquet(args.output)
             case "shards":
                 write_shards(assign_shards(rows, args.shards), args.output)
+            case "verify":
+                received = manifest.with_received(spark.read.parquet(args.manifest), manifest.leaves_of(rows))
+                manifest.verify(received).drop("proof").write.parquet(args.output)
+            case "mix":
+                weights = spark.read.csv(args.weights, "source string, weight double", header=True, mode="FAILFAST")
+                _mixed(rows, weights, args.budget).write.parquet(args.output)
+
+
+def _mixed(documents: DataFrame, weights: DataFrame, budget: int | None) -> DataFrame:
+    measured = mixing.with_size_and_quality(documents)
+    narrow = materialize(measured.select("doc_id", "source", "size", "quality"), "measured")
+    return mixing.repeat_copies(mixing.apply_mix(measured, mixing.plan_mix(narrow, weights, budget)))
 
 
 if __name__ == "__main__":

@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm import decontamination, language, licenses, near_duplicates, packing, quality, sharding, url_filter
+from seatledger.llm import (
+    chat,
+    decontamination,
+    language,
+    licenses,
+    manifest,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    spelling,
+    url_filter,
+)
 from seatledger.llm.token_store import TokenStore, write_token_store
 from seatledger.llm.url_filter import SiteRule
-from seatledger.runtime import prepare, scratch_path
+from seatledger.runtime import materialize, prepare, scratch_path
 
 SITE_RULES = (
     SiteRule("allow", "com", "/"),
@@ -20,6 +33,8 @@ SITE_RULES = (
 # The quarter of the documents that the language model never learns from, so that its accuracy can be measured.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
 SHARDS = 8
+# The sources, in order, take these weights in turn.
+WEIGHT_CYCLE = (1, 2, 3)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +116,35 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "CAST(NULL AS INT) AS grown_shard",
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a mix as large as the corpus, no source more than three times."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    measured = materialize(mixing.with_size_and_quality(documents).drop("text"), "measured")
+    plan = mixing.plan_mix(measured, mixing.cyclic_weights(measured, WEIGHT_CYCLE))
+    return mixing.apply_mix(measured, plan).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of the documents with the commoner spelling that it is a variant of, if any."""
+    occurrences = spelling.letter_runs(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf with its proof up to the root of the whole table."""
+    return manifest.build_manifest(manifest.leaves_of(read_table(spark, data_dir, "documents"))).entries
+
+
+def audit_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the documents' manifest, and fold each row of a copy through the proof of the document with its id."""
+    leaves = manifest.with_received(manifest.leaves_of(documents), manifest.leaves_of(copy))
+    proof = manifest.siblings_digest().alias("proof_sha256")
+    checked = manifest.verify(manifest.build_manifest(leaves).entries)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Expand the conversations into examples, and report what each reads back as from those."""
+    return chat.read_back(chat.expand_replies(conversations, train_turn_end=False, keep_unanswered=True))

@@ -19,3 +19,17 @@ def test_a_job_writes_its_table(spark, tiny_data, tmp_path, job, column):
 def test_a_token_store_outlives_its_job_in_a_folder_with_a_space(spark, tiny_data, tmp_path):
     main(["tokens", "--data", tiny_data, "--output", str(tmp_path / "my store")])
     assert TokenStore.open(str(tmp_path / "my store")).get(0)[-1] == 1
+
+
+def test_a_corpus_verifies_against_its_own_manifest_and_no_other(spark, tiny_data, small_data, tmp_path):
+    main(["manifest", "--data", tiny_data, "--output", str(tmp_path / "manifest")])
+    for name, data_dir, intact in (("same", tiny_data, True), ("other", small_data, False)):
+        main(["verify", "--data", data_dir, "--manifest", str(tmp_path / "manifest"), "--output", str(tmp_path / name)])
+        assert spark.read.parquet(str(tmp_path / name)).selectExpr("bool_and(verified)").first() == (intact,)
+
+
+def test_a_mix_holds_only_the_weighted_sources(spark, tiny_data, tmp_path):
+    [source] = spark.read.parquet(f"{tiny_data}/documents.parquet").selectExpr("mode(source)").first()
+    (tmp_path / "weights.csv").write_text(f"source,weight\n{source},1\n")
+    main(["mix", "--data", tiny_data, "--weights", str(tmp_path / "weights.csv"), "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).select("source").distinct().collect() == [(source,)]
