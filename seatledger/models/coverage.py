@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from seatledger.functions.amounts import rounded
 from seatledger.functions.sql import first_match, literal
 from seatledger.functions.text import strip
-from seatledger.operators.cover import greedy_cover
+from seatledger.operators.cover import cover_indexed
+from seatledger.operators.neighbours import NeighbourIndex, index_neighbours
 from seatledger.operators.relational import aggregate, attach, stack
 from seatledger.operators.spatial import DISTANCE, join_within, outside_all, with_edge_gap
 from seatledger.runtime import materialize
 from seatledger.settings import DEFAULTS, Settings
 
+_LOCATION = ["latitude", "longitude"]
 _CENTRE = ("latitude AS centre_latitude", "longitude AS centre_longitude")
+_FIRST = ("min(arrival) AS arrival", "min_by(listing_key, arrival) AS listing_key")
 # Over rows of one city each: the city with most listings, ties to the one listed first.
 _TOP_CITY = "min_by(struct(city, state), struct(-listings, arrival)) AS top"
 
@@ -125,37 +128,46 @@ def of_newest_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.where(rows.run_date == runs.selectExpr("max(run_date)").scalar())
 
 
-def new_radii(uncovered: DataFrame, metros: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Circles that cover one run's uncovered classes, each centred on a class and named after its commonest city."""
+def index_locations(
+    classes: DataFrame, metros: DataFrame, settings: Settings = DEFAULTS, earlier: NeighbourIndex | None = None
+) -> NeighbourIndex:
+    """The geometry of a radius around each location of the classes: its ``miles``, and the locations that it holds.
+
+    An ``earlier`` index of the same metros and settings is extended by the locations that it lacks.
+    """
     widest = settings.coverage.max_radius_miles
-    places = aggregate(
-        uncovered,
-        ["latitude", "longitude", "city", "state"],
-        "count(*) AS listings",
-        "min(arrival) AS arrival",
-        "min_by(listing_key, arrival) AS listing_key",
-    )
-    places = materialize(places, "uncovered_places")
-    # Classes on one spot have the same neighbours, so the first to arrive stands for them all.
-    spots = aggregate(
-        places,
-        ["latitude", "longitude"],
-        "min(arrival) AS spot",
-        "min_by(listing_key, arrival) AS centre_key",
-        "sum(listings) AS weight",
-    )
+    unseen = classes.select(*_LOCATION).distinct()
+    if earlier:
+        unseen = unseen.join(earlier.spots, _LOCATION, "left_anti")
     miles = f"{_allowed_miles(literal(widest), settings)} AS miles"
-    spots = materialize(with_edge_gap(spots, metros, widest).selectExpr("*", miles), "uncovered_spots")
+    return index_neighbours(with_edge_gap(unseen, metros, widest).selectExpr(*_LOCATION, miles), widest, earlier)
 
-    centres = greedy_cover(spots, widest).join(spots.select("spot", "latitude", "longitude"), "spot")
+
+def new_radii(uncovered: DataFrame, metros: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Circles that cover one run's uncovered classes, each centred on a class and named after its commonest city."""
+    places = materialize(aggregate(uncovered, [*_LOCATION, "city", "state"], "count(*) AS listings", *_FIRST), "places")
+    index = index_locations(places, metros, settings)
+    spots = _spots(aggregate(places, _LOCATION, "sum(listings) AS listings", *_FIRST), index)
+    centres = cover_indexed(spots, index).join(spots.select("spot", *_LOCATION), "spot")
     cities = aggregate(
-        attach(places, centres, ["latitude", "longitude"], "inner"),
+        attach(places, centres, _LOCATION, "inner"),
         ["centre", "city", "state"],
         "sum(listings) AS listings",
         "min(arrival) AS arrival",
     )
     circles = aggregate(cities, ["centre AS spot"], "sum(listings) AS listing_count", _TOP_CITY).join(spots, "spot")
-    return circles.selectExpr("centre_key", "latitude", "longitude", "miles", "listing_count", "top.*")
+    return circles.selectExpr("centre_key", *_LOCATION, "miles", "listing_count", "top.*")
+
+
+def _spots(locations: DataFrame, index: NeighbourIndex) -> DataFrame:
+    """Classes on one spot have the same neighbours, so the first to arrive stands for them all."""
+    spots = locations.selectExpr(*_LOCATION, "arrival AS spot", "listing_key AS centre_key", "listings AS weight")
+    return materialize(spots.join(index.spots.select(*_LOCATION, "miles", "address"), _LOCATION), "uncovered_spots")
+
+
+def run_locations(inventory: DataFrame) -> DataFrame:
+    """Per run and location, its number of ``listings`` and the ``arrival`` and ``listing_key`` of the first."""
+    return aggregate(inventory, ["run_date", *_LOCATION], "count(*) AS listings", *_FIRST)
 
 
 def with_verdicts(coverage: DataFrame, runs: DataFrame) -> DataFrame:
@@ -232,26 +244,34 @@ def _changes_due(settings: Settings) -> dict[str, str]:
 
 
 def plan_on_circles(
-    run_date: date, inventory: DataFrame, circles: DataFrame, metros: DataFrame, settings: Settings = DEFAULTS
+    run_date: date, locations: DataFrame, circles: DataFrame, index: NeighbourIndex, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One run's plan for the standing circles, which are ``sized_areas`` with a ``history`` of their counts.
 
     Every circle, and every radius to add, gets an ``action``, its count, its history with that count, and its
-    streak. Metros never move, so what a radius is allowed stays as it was first worked out.
+    streak. Metros never move, so what a radius is allowed stays as it was first worked out. ``locations`` are the
+    run's ``run_locations``, and the index holds all of them that lie in no metro.
     """
     rules = settings.coverage
     sized = circles.selectExpr("*", "coalesce(allowed_miles, radius_miles) AS miles")
-    inside = join_within(inventory, sized.selectExpr("area_key", *_CENTRE, "miles AS radius_miles"))
-    counted = sized.join(aggregate(inside, ["area_key"], "count(*) AS listing_count"), "area_key", "left")
+    drawn = sized.selectExpr("area_key", *_CENTRE, "miles AS radius_miles", "kind", "allowed_miles")
+    inside = materialize(join_within(locations.select(*_LOCATION, "listings"), drawn), "covered_locations")
+    counted = sized.join(aggregate(inside, ["area_key"], "sum(listings) AS listing_count"), "area_key", "left")
     standing = counted.fillna({"listing_count": 0}).selectExpr(
         "*",
         "IF(allowed_miles IS NULL, NULL, listing_count) AS allowed_count",
         f"{first_match(_changes_due(settings), 'keep')} AS action",
     )
-    added = new_radii(uncovered_listings(inventory, circles), metros, settings).selectExpr(
+    covered = inside.where("kind = 'metro' OR allowed_miles IS NOT NULL")
+    spots = _spots(locations.join(covered, _LOCATION, "left_anti"), index)
+    members = cover_indexed(spots, index).join(spots.select("spot", "weight"), "spot")
+    radii = aggregate(members, ["centre AS spot"], "sum(weight) AS listing_count").join(spots, "spot")
+    added = radii.selectExpr(
         f"concat('{run_date}/', centre_key) AS area_key",
         "'radius' AS kind",
-        "* EXCEPT (centre_key, city, state)",
+        *_LOCATION,
+        "listing_count",
+        "miles",
         "miles AS radius_miles",
         "miles AS allowed_miles",
         "'add' AS action",

@@ -1,4 +1,10 @@
-"""Covering points with circles greedily."""
+"""Covering points with circles greedily.
+
+Weights within a circle only fall, so a centre that outbids every rival for each of its members would be taken with
+exactly those members sooner or later. The circles are therefore dealt into tiles of neighbours, and each tile runs
+the greedy choice on its own for as long as no circle of another tile could interfere. However crowded the circles,
+a chain of them that wait for one another costs a pass per tile that it crosses, not one per circle.
+"""
 
 from __future__ import annotations
 
@@ -7,188 +13,90 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.functions.geo import chord_miles, position
+from seatledger.operators.cover_tile import CHOICES, choose_circles
+from seatledger.operators.neighbours import NeighbourIndex, index_neighbours
+from seatledger.operators.ranking import top_per_key
 from seatledger.operators.relational import aggregate, attach, stack
-from seatledger.operators.spatial import DISTANCE
+from seatledger.operators.running import running_totals
 from seatledger.runtime import materialize, scratch_folder
+from seatledger.shipping import ship_library
 
-_AXES = "xyz"
-_SUBDIVISION = 4
-_MAX_LEVELS = 14
-_SPOTS_PER_TASK = 2000
-# A tile is a run of so many neighbouring centres. Only circles with few spots are played out in their tile, so
-# the product of the two bounds what one tile holds.
-_TILE_CENTRES, _FEW_SPOTS = 256, 64
-_TILE_ORDER_MILES = (4096, 1024, 256, 64)
-# Cubes this close to a circle's edge are never judged whole; the exact distance decides their spots.
-_SLACK_MILES = 1e-7
+# A tile is a run of neighbouring circles that together hold about so many regions, which bounds a task's memory.
+TILE_LINKS = 500_000
 
 
-def greedy_cover(spots: DataFrame, max_miles: float, pairs_per_spot: int = 256) -> DataFrame:
+def greedy_cover(
+    spots: DataFrame, max_miles: float, pairs_per_spot: int = 256, tile_links: int = TILE_LINKS
+) -> DataFrame:
     """Assign every spot to the centre of the circle that covers it.
 
     Spots have a unique integer ``spot``, ``latitude``, ``longitude``, a whole ``weight`` over 0 and the ``miles``
     (at most ``max_miles``) of a circle centred there. The result, ``spot`` and ``centre``, is that of
     repeatedly taking the remaining spot whose circle holds the most remaining weight, ties to the least
-    spot, and removing what it holds. The spots are read many times, so they should be a stored table.
+    spot, and removing what it holds.
+    """
+    index = index_neighbours(spots, max_miles, pairs_per_spot=pairs_per_spot)
+    return cover_indexed(index.spots, index, tile_links)
+
+
+def cover_indexed(spots: DataFrame, index: NeighbourIndex, tile_links: int = TILE_LINKS) -> DataFrame:
+    """``greedy_cover`` of any spots of an index, given as ``address``, ``spot`` and ``weight``, without geometry.
 
-    Weights within a circle only fall, so a centre that outbids every rival for each of its members would be
-    taken with exactly those members sooner or later. A pass takes all such centres, and each tile then goes on
-    taking those that become unrivalled in turn. A chain of circles that wait for one another thus costs a pass
-    per tile that it crosses, not one per circle.
+    The spots are read several times, so they should be a stored table.
     """
     spark = spots.sparkSession
-    axes = position("latitude", "longitude")
-    order = [F.expr(f"floor({axis} / {miles})") for miles in _TILE_ORDER_MILES for axis in _AXES]
-    placed = spots.selectExpr("*", *(f"{at} AS {axis}" for axis, at in axes.items()))
-    placed = placed.repartitionByRange(*order, "spot").sortWithinPartitions(*order, "spot")
-    spots = materialize(placed.selectExpr("*", f"monotonically_increasing_id() DIV {_TILE_CENTRES} AS tile"), "tiles")
-    left = reach_for = spots.count()
-    if not left:
-        return spots.selectExpr("spot", "spot AS centre")
-    reach, cube_sizes = _reach(spots, left, max_miles, pairs_per_spot)
-    regions = ", ".join(["string(spot)", *map(_cube, cube_sizes)])
-
-    remaining = spots.selectExpr("spot", "weight", "tile", f"array({regions}) AS regions")
+    ship_library(spark)
+    remaining, reach, settled = spots.select("address", "spot", "weight"), index.reach, []
     folder = scratch_folder(spark, "cover")
     for number in count():
-        judged = _one_pass(remaining, reach)
+        memberships = remaining.selectExpr("*", f"explode({index.regions()}) AS region")
+        links = _live_links(remaining, memberships, reach)
+        # A lone tile has no rivals, and so settles everything.
+        if links.count() <= tile_links:
+            unrivalled = links.selectExpr("*", "0L AS tile", "0L AS rival_weight", "0L AS rival_turn")
+            return stack(_one_pass(memberships, unrivalled), *settled)
+
+        taken = _one_pass(memberships, _in_tiles(links, memberships, index, tile_links))
+        judged = remaining.join(taken, "spot", "left")
         judged.write.parquet(f"{folder}/pass={number}")
         reader = spark.read.schema(judged.schema)
         remaining = reader.parquet(f"{folder}/pass={number}").where("centre IS NULL").drop("centre")
-        left = remaining.count()
-        if not left:
-            return reader.parquet(folder).where("centre IS NOT NULL").select("spot", "centre")
-        if reach_for > max(2 * left, _SPOTS_PER_TASK):
-            reach = materialize(reach.join(remaining.selectExpr("spot AS centre"), "centre", "left_semi"), "reach")
-            reach_for = left
-
-
-def _one_pass(remaining: DataFrame, reach: DataFrame) -> DataFrame:
-    """The remaining spots, with the ``centre`` that takes each in this pass, if any."""
-    claims = materialize(_claims(remaining, reach), "claims")
-    crowded = claims.selectExpr("spot", "weight", "inline(array(bids[0]))").where("played_in IS NULL")
-    unrivalled = aggregate(crowded, ["centre"], "sum(weight) = -max(rank) AS won_all").where("won_all")
-    taken = stack(attach(crowded, unrivalled, "centre", "left_semi").select("spot", "centre"), _played_out(claims))
-    return remaining.join(taken, "spot", "left")
-
-
-def _claims(remaining: DataFrame, reach: DataFrame) -> DataFrame:
-    """Each spot's ``bids``, best first: from all circles with few spots that hold it, and from the best other.
-
-    A bid is a ``rank`` (minus the weight held), the ``centre`` and the tile that it is ``played_in``, if any.
-    """
-    memberships = remaining.selectExpr("spot", "weight", "explode(regions) AS region")
-    regions = aggregate(memberships, ["region"], "sum(weight) AS weight", "count(*) AS spots")
-    live = reach.join(remaining.selectExpr("spot AS centre", "tile"), "centre")
-    bids = aggregate(
-        attach(live, regions, "region", "inner"),
-        ["centre"],
-        f"struct(-sum(weight) AS rank, centre, IF(sum(spots) <= {_FEW_SPOTS}, max(tile), NULL) AS played_in) AS bid",
-    )
-    bidder = "IF(bid.played_in IS NULL, NULL, bid.centre) AS bidder"
-    offers = aggregate(attach(reach, bids, "centre", "inner"), ["region", bidder], "min(bid) AS bid")
-    offered = attach(memberships, offers, "region", "inner")
-    return aggregate(offered, ["spot", "weight"], "sort_array(collect_list(bid)) AS bids")
-
-
-def _played_out(claims: DataFrame) -> DataFrame:
-    """The ``spot`` and ``centre`` pairs that the tiles can settle by running the greedy choice on their own.
-
-    A tile's best circle is taken unless a rival from outside bids more for one of its members, or a member is in
-    doubt. If it cannot be taken, all its members are in doubt until the next pass.
-    """
-    rival = "get(filter(bids, other -> NOT other.played_in <=> played_in), 0)"
-    entries = claims.selectExpr("*", "inline(bids)").where("played_in IS NOT NULL")
-    member = f"struct(spot, weight, {rival} AS rival)"
-    circles = aggregate(entries, ["played_in", "rank", "centre"], f"collect_list({member}) AS members")
-    tiles = aggregate(circles, ["played_in"], "sort_array(collect_list(struct(rank, centre, members))) AS circles")
-
-    start = _game(still_open="circles", taken="slice(circles, 1, 0)", doubtful="slice(circles.centre, 1, 0)")
-    taken = tiles.selectExpr(f"inline(aggregate(circles, {start}, (game, _) -> {_next_move()}).taken)")
-    return taken.selectExpr("explode(members.spot) AS spot", "centre")
-
+        settled = [reader.parquet(folder).where("centre IS NOT NULL").select("spot", "centre")]
+        reach = links.select("centre", "region")
 
-def _game(still_open: str, taken: str = "game.taken", doubtful: str = "game.doubtful") -> str:
-    """A tile's state: the circles still open, best first, those taken, and the spots in doubt."""
-    return f"named_struct('open', {still_open}, 'taken', {taken}, 'doubtful', {doubtful})"
 
+def _live_links(remaining: DataFrame, memberships: DataFrame, reach: DataFrame) -> DataFrame:
+    """The reach of the remaining centres, each with its ``turn``, into the regions that have ``weight`` left."""
+    circles = reach.join(remaining.selectExpr("address AS centre", "CAST(spot AS BIGINT) AS turn"), "centre")
+    weights = aggregate(memberships, ["region"], "sum(weight) AS weight")
+    return materialize(attach(circles, weights, "region", "inner"), "links")
 
-def _next_move() -> str:
-    """The state after the best open circle of ``game`` has been taken or told to wait."""
-    best, others = "game.open[0]", "slice(game.open, 2, size(game.open))"
-    its_spots = f"{best}.members.spot"
-    outbid = f"exists({best}.members.rival, r -> r IS NOT NULL AND (r.rank, r.centre) < ({best}.rank, {best}.centre))"
-    wait = _game(others, doubtful=f"array_union(game.doubtful, {its_spots})")
 
-    members_left = f"filter(c.members, m -> NOT array_contains({its_spots}, m.spot))"
-    rank = f"aggregate({members_left}, 0L, (rank, m) -> rank - m.weight)"
-    survivors = f"filter({others}, c -> NOT array_contains({its_spots}, c.centre))"
-    rebid = f"transform({survivors}, c -> ({rank} AS rank, c.centre AS centre, {members_left} AS members))"
-    take = _game(f"sort_array({rebid})", taken=f"array_append(game.taken, {best})")
-    return f"""CASE WHEN size(game.open) = 0 THEN game
-        WHEN {outbid} OR arrays_overlap(game.doubtful, {its_spots}) THEN {wait} ELSE {take} END"""
+def _one_pass(memberships: DataFrame, tiled_links: DataFrame) -> DataFrame:
+    """The spots that the tiles settle, each with the first ``centre`` that was taken and holds it."""
+    chosen = tiled_links.groupBy("tile").applyInArrow(choose_circles, CHOICES)
+    return aggregate(attach(memberships, chosen, "region", "inner"), ["spot"], "min_by(centre, move) AS centre")
 
 
-def _reach(spots: DataFrame, spot_count: int, max_miles: float, pairs_per_spot: int) -> tuple[DataFrame, list[float]]:
-    """The members of each spot's circle as disjoint regions (``centre``, ``region``), and the cube sizes used.
+def _in_tiles(links: DataFrame, memberships: DataFrame, index: NeighbourIndex, tile_links: int) -> DataFrame:
+    """Add each link's ``tile``, and the best bid that another tile makes for a spot of its region.
 
-    A region is a whole cube of spots or a single spot. Cubes inside a circle are listed whole, and those on
-    its edge are subdivided until few spots are left to test one by one, so a crowded town costs a few rows
-    per spot rather than one per pair.
+    Tiles are cut anew in every pass, so they merge as the spots run out and their borders move.
     """
-    sizes = [2.0 * max_miles + 1]
-    # Each spot turns into many rows, so tasks are sized by spots rather than by their few bytes.
-    undecided = spots.repartition(spot_count // _SPOTS_PER_TASK + 1, "spot").selectExpr(
-        "spot AS centre",
-        "miles AS radius_miles",
-        f"{chord_miles('miles')} AS chord",
-        *(f"{name} AS centre_{name}" for name in ("latitude", "longitude", *_AXES)),
-        f"explode({_cubes_within(max_miles + _SLACK_MILES, sizes[0])}) AS parent",
-    )
-    whole_cubes = []
-    while True:
-        touched = materialize(_touched_cubes(undecided, spots, sizes), "cubes")
-        whole_cubes.append(touched.where("whole").select("centre", "region"))
-        on_edge = touched.where("NOT whole")
-        undecided = on_edge.selectExpr("* EXCEPT (region, spots, whole)", "region AS parent")
-        pairs_left = on_edge.selectExpr("coalesce(sum(spots), 0)").first()[0]
-        if pairs_left <= pairs_per_spot * spot_count or len(sizes) == _MAX_LEVELS:
-            break
-        sizes.append(sizes[-1] / _SUBDIVISION)
-
-    singles = spots.selectExpr(f"{_cube(sizes[-1])} AS parent", "string(spot) AS region", "latitude", "longitude")
-    tested = undecided.join(singles, "parent").where(f"{DISTANCE} <= radius_miles").select("centre", "region")
-    return materialize(stack(tested, *whole_cubes), "reach"), sizes
-
-
-def _touched_cubes(undecided: DataFrame, spots: DataFrame, sizes: list[float]) -> DataFrame:
-    """Per circle, the cubes of the last size within its ``parent`` cube that it may touch, and if it holds all."""
-    parent_size = sizes[-2] if len(sizes) > 1 else sizes[0]
-    boxes = aggregate(
-        spots,
-        [f"{_cube(parent_size)} AS parent", f"{_cube(sizes[-1])} AS region"],
-        "count(*) AS spots",
-        *(f"min({axis}) AS low_{axis}" for axis in _AXES),
-        *(f"max({axis}) AS high_{axis}" for axis in _AXES),
-    )
-    nearest = _length("greatest(low_{0} - centre_{0}, centre_{0} - high_{0}, 0D)")
-    farthest = _length("greatest(centre_{0} - low_{0}, high_{0} - centre_{0})")
-    touched = attach(undecided, boxes, "parent", "inner").where(f"{nearest} <= chord + {_SLACK_MILES}")
-    whole = f"{farthest} <= chord - {_SLACK_MILES} AS whole"
-    return touched.selectExpr(*undecided.drop("parent").columns, "region", "spots", whole)
-
-
-def _cube(size: float, offsets: tuple[float, ...] = (0.0, 0.0, 0.0)) -> str:
-    indexes = (f"floor(({axis} + {offset}D) / {size}D)" for axis, offset in zip(_AXES, offsets, strict=True))
-    return f"concat_ws(':', '{size}', {', '.join(indexes)})"
-
-
-def _cubes_within(miles: float, size: float) -> str:
-    """The cubes within ``miles`` of a spot, given that a cube is more than twice as wide."""
-    corners = [(x, y, z) for x in (-miles, miles) for y in (-miles, miles) for z in (-miles, miles)]
-    return f"array_distinct(array({', '.join(_cube(size, corner) for corner in corners)}))"
-
-
-def _length(component: str) -> str:
-    return "sqrt(" + " + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES) + ")"
+    bids = aggregate(links, ["centre"], "struct(-sum(weight) AS rank, min(turn) AS turn) AS bid", "count(*) AS links")
+    by_place = [F.expr("substr(centre, 2)"), "centre"]
+    lined_up = running_totals(bids.selectExpr("*", "0 AS world"), ["world"], by_place, {"before": "links"})
+    tiles = materialize(lined_up.selectExpr("centre", "bid", f"before DIV {tile_links} AS tile"), "tiles")
+    tiled = links.join(tiles, "centre")
+
+    for_spots = _two_best_tiles(attach(memberships, _two_best_tiles(tiled, "region"), "region", "inner"), "address")
+    inside = _two_best_tiles(for_spots.selectExpr("*", f"explode({index.regions()}) AS region"), "region")
+    contests = aggregate(inside, ["region"], "sort_array(collect_list(struct(bid, tile))) AS best")
+    rival = "get(best, IF(best[0].tile = tile, 1, 0)).bid"
+    rivalry = f"coalesce(-{rival}.rank, 0) AS rival_weight", f"coalesce({rival}.turn, 0) AS rival_turn"
+    return attach(tiled, contests, "region", "inner").selectExpr(*links.columns, "tile", *rivalry)
+
+
+def _two_best_tiles(bids: DataFrame, key: str) -> DataFrame:
+    """Whichever tile asks, the best bid of any other is one of these two."""
+    return top_per_key(aggregate(bids, [key, "tile"], "min(bid) AS bid"), [key], "bid", 2).drop("place")

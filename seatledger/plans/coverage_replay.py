@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from seatledger.models import coverage
+from seatledger.operators.neighbours import NeighbourIndex
 from seatledger.operators.relational import small_table, stack
+from seatledger.operators.spatial import outside_all
 from seatledger.plans.warehouse import Definitions, Warehouse
 from seatledger.run import Run
 from seatledger.runtime import materialize, releasing_scratch, scratch_folder
+from seatledger.sources.store import TableStore
 
+NEIGHBOURS = "coverage_neighbours"
 CIRCLES = "coverage_circles"
 APPLIED_PLANS = "coverage_applied_plans"
 
@@ -25,6 +29,9 @@ def replay_coverage(run: Run, definitions: Definitions) -> DataFrame:
     commits the circles with their states, their count histories and its date and inventory in one step. So after
     a stop the job repeats at most a snapshot, and never applies a run twice. A blocked run stores nothing.
 
+    Classes recur at the same venues, so the geometry of new radii is worked out once per location and kept in the
+    store for later calls. A week then only weighs the locations that it has.
+
     Returns all applied plans, and those of the runs that this call blocked.
     """
     spark, store = run.spark, run.store
@@ -34,17 +41,19 @@ def replay_coverage(run: Run, definitions: Definitions) -> DataFrame:
         circles, listings = store.scan(stored), listings.where(f"run_date > '{stored.label['run_date']}'")
     else:
         circles = materialize(areas.drop("gap_miles").selectExpr("*", "array_repeat(0L, 0) AS history"), "circles")
+    inventory = materialize(coverage.bookable_inventory(listings), "inventory")
+    verdicts = coverage.guard_runs(listings, inventory, run.settings, stored and stored.label["inventory"]).collect()
     # Sorted by date, so that each run reads only its own row groups.
-    inventory = materialize(coverage.bookable_inventory(listings).sortWithinPartitions("run_date"), "inventory")
-    verdicts = coverage.guard_runs(listings, inventory, run.settings, stored and stored.label["inventory"])
+    locations = materialize(coverage.run_locations(inventory).sortWithinPartitions("run_date"), "locations")
+    index = _neighbours(run, locations, metros, keep=any(verdict.applied for verdict in verdicts))
 
     blocked = scratch_folder(spark, "blocked_plans")
     nothing = small_table(spark, [], _RESULT)
     nothing.write.parquet(blocked)
-    for verdict in sorted(verdicts.collect()):
+    for verdict in sorted(verdicts):
         day = verdict.run_date
         with releasing_scratch(spark):
-            plan = coverage.plan_on_circles(day, inventory.where(f"run_date = '{day}'"), circles, metros, run.settings)
+            plan = coverage.plan_on_circles(day, locations.where(f"run_date = '{day}'"), circles, index, run.settings)
             plan = plan.selectExpr("*", f"{verdict.applied} AS applied")
             if not verdict.applied:
                 plan.write.mode("append").parquet(blocked)
@@ -58,3 +67,25 @@ def replay_coverage(run: Run, definitions: Definitions) -> DataFrame:
         circles = store.scan(standing)
     plans = stack(store.read(APPLIED_PLANS, _RESULT), spark.read.schema(_RESULT).parquet(blocked))
     return plans.select(nothing.columns)
+
+
+def _neighbours(run: Run, locations: DataFrame, metros: DataFrame, keep: bool) -> NeighbourIndex:
+    """The stored index with all locations that a radius could be centred on. Other metros or limits start a new one."""
+    store, rules = run.store, run.settings.coverage
+    [of_metros] = metros.selectExpr("bit_xor(xxhash64(*))").first()
+    basis = [of_metros, rules.min_radius_miles, rules.max_radius_miles]
+    earlier = _stored_index(store, basis)
+    index = coverage.index_locations(outside_all(locations, metros), metros, run.settings, earlier)
+    if keep and index is not earlier:
+        added = store.draft(NEIGHBOURS, index.newest_rows())
+        label = {"basis": basis, "levels": index.levels, "generations": index.generations}
+        store.commit(store.appending(added) if index.generations > 1 else added, label)
+        run.record(f"publish.{NEIGHBOURS}", "ok", store.scan(added).where("address IS NOT NULL").count())
+    return index
+
+
+def _stored_index(store: TableStore, basis: list) -> NeighbourIndex | None:
+    stored = store.current(NEIGHBOURS)
+    if stored is None or stored.label["basis"] != basis:
+        return None
+    return NeighbourIndex.from_rows(store.scan(stored), stored.label["levels"], stored.label["generations"])

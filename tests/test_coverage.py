@@ -9,10 +9,11 @@ from dataclasses import replace
 import pytest
 
 from seatledger.models import coverage
-from seatledger.operators import cover
-from seatledger.operators.relational import small_table
+from seatledger.operators import cover, neighbours
+from seatledger.operators.neighbours import NeighbourIndex, index_neighbours
+from seatledger.operators.relational import small_table, stack
 from seatledger.operators.spatial import join_within, with_edge_gap
-from seatledger.plans.coverage_replay import replay_coverage
+from seatledger.plans.coverage_replay import NEIGHBOURS, replay_coverage
 from seatledger.plans.coverage_sync import HISTORY, PLANS, sync_coverage
 from seatledger.plans.lineage import lineage
 from seatledger.run import Run
@@ -76,21 +77,66 @@ def test_greedy_cover_equals_choosing_one_circle_at_a_time(spark, pairs_per_spot
     assert keyed(centres, "spot", "centre") == one_at_a_time(spots)
 
 
-def test_small_tiles_and_crowded_circles_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(cover, "_TILE_CENTRES", 16)
-    monkeypatch.setattr(cover, "_FEW_SPOTS", 12)
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """The number of tiles in each pass of the cover."""
+    tiles, one_pass = [], cover._one_pass
+
+    def counting(memberships, links):
+        tiles.append(links.select("tile").distinct().count())
+        return one_pass(memberships, links)
+
+    monkeypatch.setattr(cover, "_one_pass", counting)
+    return tiles
+
+
+def test_small_tiles_and_crowded_circles_change_nothing(spark, passes):
     draw = random.Random(3)
-    spots = [(*point, draw.choice([1, 1, 1, 5]), draw.choice([10.0, 25.5, 40.0])) for point in scattered(draw, 240)]
-    assert keyed(cover.greedy_cover(small_table(spark, spots, SPOTS), 40.0), "spot", "centre") == one_at_a_time(spots)
+    spots = [(*point, draw.choice([1, 1, 1, 5]), draw.choice([10.0, 25.5, 40.0])) for point in scattered(draw, 600)]
+    centres = cover.greedy_cover(small_table(spark, spots, SPOTS), 40.0, pairs_per_spot=8, tile_links=700)
+    assert keyed(centres, "spot", "centre") == one_at_a_time(spots) and passes[0] > 10
 
 
-def test_a_chain_of_tied_spots_takes_far_fewer_passes_than_circles(spark, monkeypatch):
-    passes, one_pass = [], cover._one_pass
-    monkeypatch.setattr(cover, "_one_pass", lambda *tables: passes.append(1) or one_pass(*tables))
+def test_a_chain_of_tied_spots_takes_far_fewer_passes_than_circles(spark, passes):
     chain = [(number, 0.0, 0.434 * number - 170, 1, 40.0) for number in range(600)]
-    centres = keyed(cover.greedy_cover(small_table(spark, chain, SPOTS), 40.0), "spot", "centre")
+    centres = keyed(cover.greedy_cover(small_table(spark, chain, SPOTS), 40.0, tile_links=700), "spot", "centre")
     assert centres == one_at_a_time(chain)
-    assert len(set(centres.values())) == 200 and len(passes) <= 10
+    assert len(set(centres.values())) == 200 and passes[0] > 1 and len(passes) <= 10
+
+
+@pytest.mark.parametrize("tile_links", [cover.TILE_LINKS, 20_000])
+def test_a_chain_of_crowded_circles_takes_at_most_three_passes(spark, passes, tile_links):
+    a_mile_apart = [(number, 0.0, number / 69.1, 1, 40.0) for number in range(800)]
+    centres = cover.greedy_cover(small_table(spark, a_mile_apart, SPOTS), 40.0, tile_links=tile_links)
+    assert keyed(centres, "spot", "centre") == one_at_a_time(a_mile_apart)
+    assert len(passes) <= 3 and (passes[0] > 1) == (tile_links < cover.TILE_LINKS)
+
+
+def test_an_index_that_grew_and_was_stored_covers_any_of_its_spots(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GENERATIONS", "ab")
+    draw = random.Random(5)
+    spots = [(*point, draw.choice([1, 5]), draw.choice([10.0, 40.0])) for point in scattered(draw, 450)]
+
+    def extended(index: NeighbourIndex | None, added: list[tuple], pairs_per_spot: int) -> NeighbourIndex:
+        return index_neighbours(small_table(spark, added, SPOTS), 40.0, index, pairs_per_spot)
+
+    def assert_covers(index: NeighbourIndex, indexed: list[tuple]) -> None:
+        centres = cover.cover_indexed(index.spots.where("spot % 4 > 0"), index)
+        assert keyed(centres, "spot", "centre") == one_at_a_time([spot for spot in indexed if spot[0] % 4])
+
+    first = extended(None, spots[:200], 256)
+    second = extended(first, spots[200:400], 4)
+    rows = stack(first.newest_rows(), second.newest_rows())
+    assert rows.count() == rows.distinct().count() and extended(first, [], 4) is first
+    assert_covers(NeighbourIndex.from_rows(rows, second.levels, second.generations), spots[:400])
+    afresh = extended(second, spots[400:], 256)
+    assert afresh.generations == 1
+    assert_covers(afresh, spots)
+
+
+def test_spots_on_one_place_and_on_no_place(spark):
+    spots = [(3, 1.0, 1.0, 1, 10.0), (2, 1.0, 1.0, 1, 10.0), (1, math.nan, 1.0, 9, 10.0), (0, 1.0, math.inf, 1, 10.0)]
+    assert keyed(cover.greedy_cover(small_table(spark, spots, SPOTS), 40.0), "spot", "centre") == {3: 2, 2: 2, 1: 1, 0: 0}
 
 
 def test_a_crowded_town_is_not_paired_spot_by_spot(spark, monkeypatch):
@@ -101,7 +147,8 @@ def test_a_crowded_town_is_not_paired_spot_by_spot(spark, monkeypatch):
         sizes[label] = max(sizes.get(label, 0), stored.count())
         return stored
 
-    monkeypatch.setattr(cover, "materialize", measuring)
+    for module in (cover, neighbours):
+        monkeypatch.setattr(module, "materialize", measuring)
     town = spark.range(20_000).selectExpr(
         "id AS spot", "40 + id % 141 / 1E3 AS latitude", "id DIV 141 / 1E3 AS longitude", "1L AS weight", "40D AS miles"
     )
@@ -197,3 +244,25 @@ def test_an_added_radius_earns_promotion_across_a_stop_and_a_blocked_run(store,
         "2026-10-26": ("keep", 3, False, True),
         "2026-11-02": ("keep", 4, True, True),
     }
+
+
+def test_a_location_is_indexed_once_over_weeks_and_calls(store, tmp_path, monkeypatch):
+    indexed, reach = [], neighbours._reach
+    monkeypatch.setattr(neighbours, "_reach", lambda *arguments: indexed.append(arguments[2]) or reach(*arguments))
+
+    def replay(name: str, latitudes: dict[str, list[float]]) -> dict:
+        rows = [listing(run_date, at, 0.0, key=str(at)) for run_date, listed in latitudes.items() for at in listed]
+        data_dir = land(tmp_path / name, listings=rows, geo_areas=AREAS[:1])
+        with Run("replay", store, LENIENT) as run:
+            plans = replay_coverage(run, lineage(store.spark, data_dir, LENIENT))
+        return keyed(plans.where("action = 'add'"), "area_key", "listing_count")
+
+    replay("first", {"2026-10-05": [0.0, 30.0, 31.0], "2026-10-12": [0.0, 50.0]})
+    # The new location lies between two known ones, whose radii were removed in the meantime.
+    assert replay("second", {"2026-10-19": [30.0, 31.0, 30.5, 50.0]}) == {
+        "2026-10-05/30.0": 1,
+        "2026-10-05/31.0": 1,
+        "2026-10-12/50.0": 1,
+        "2026-10-19/30.5": 3,
+    }
+    assert indexed == [3, 1] and store.read(NEIGHBOURS).where("address IS NOT NULL").count() == 4

@@ -93,7 +93,7 @@ def test_results_are_whole_when_hot_keys_are_split(spark, hot_data):
         assert_same_rows(result.select(expected.column_names), expected)
 
 
-def test_no_table_needs_a_nested_loop_join_or_python_on_the_executors(spark, tiny_data, monkeypatch):
+def test_no_table_needs_a_nested_loop_join_and_only_the_cover_needs_python(spark, tiny_data, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, path):
@@ -106,6 +106,7 @@ def test_no_table_needs_a_nested_loop_join_or_python_on_the_executors(spark, tin
     assert len(plans) > len(derived_tables())
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan), plan
+        assert all("choose_circles" in line for line in plan.splitlines() if "InArrow" in line), plan
         # The only broadcast that ignores size is the list of days with spend data.
         assert all("snapshot_date" in line for line in plan.splitlines() if "BroadcastHashJoin" in line), plan
 
