@@ -33,6 +33,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._resolve(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
         try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from seatledger.functions.amounts import money, rounded, total
@@ -14,8 +16,15 @@ from seatledger.staging import archive
 from seatledger.staging.shop import OWN_ORDER, PAID_STATUSES
 
 IS_CHARGE = is_in("txn_type", ("charge", "payment"))
+MATCH_KEYS = ("checkout_session_key", "order_number")
 _REFUND_TYPES = ("refund", "payment_refund")
 _DISPUTE_CATEGORIES = ("dispute", "dispute_reversal")
+# What a transaction adds to each of its order's totals.
+ORDER_AMOUNTS = {
+    "fees": "fee",
+    "refunded": f"IF({is_in('txn_type', (*_REFUND_TYPES, 'refund_failure'))}, -amount, NULL)",
+    "disputed": f"IF({is_in('reporting_category', _DISPUTE_CATEGORIES)}, -amount, NULL)",
+}
 
 # How a charge finds its order, best first: the method's name and the order key that it yields.
 _WATERFALL = {
@@ -26,30 +35,38 @@ _WATERFALL = {
 }
 
 
-def match_orders(transactions: DataFrame, shop_orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every transaction with its ``business_date``, and ``order_key`` and ``match_method`` for its match keys.
-
-    A charge's earliest transaction decides for all that concern the charge, its refunds and disputes
-    included; they also take its ``customer_hash``.
-    """
-    charged = transactions.where("source_object = 'charge' AND charge_id IS NOT NULL")
-    charges = first_per_key(charged, ["charge_id"], "created_at, txn_id")
+def order_lookups(shop_orders: DataFrame) -> dict[str, DataFrame]:
+    """For each of the shop's two match keys, the one order that every value of it stands for."""
     # An abandoned checkout can share its session key with the order that was finally paid.
     paid_first = f"{is_in('status', PAID_STATUSES)} IS TRUE DESC, "
     lookups = {}
-    for key, preference in (("checkout_session_key", paid_first), ("order_number", "")):
+    for key, preference in zip(MATCH_KEYS, (paid_first, ""), strict=True):
         candidates = shop_orders.where(f"{OWN_ORDER} AND {key} IS NOT NULL")
         chosen = first_per_key(candidates, [key], f"{preference}updated_at DESC, order_key")
         lookups[key] = chosen.selectExpr(key, f"order_key AS by_{key}")
-    charges = attach_where(charges, f"coalesce({', '.join(lookups)}) IS NOT NULL", lookups)
+    return lookups
+
 
+def with_named_order(transactions: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``order_key`` that a transaction's own keys lead to and the ``match_method``; both may be null."""
     found = {method: f"{order_key} IS NOT NULL" for method, order_key in _WATERFALL.items()}
-    decisions = charges.selectExpr(
-        "charge_id",
+    return attach_where(transactions, f"coalesce({', '.join(lookups)}) IS NOT NULL", lookups).selectExpr(
+        *transactions.columns,
         f"coalesce({', '.join(_WATERFALL.values())}) AS order_key",
         f"{first_match({**found, 'adhoc': 'adhoc_key IS NOT NULL'})} AS match_method",
-        "customer_hash",
     )
+
+
+def match_orders(transactions: DataFrame, shop_orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every transaction with its ``business_date``, and ``order_key`` and ``match_method`` for its match keys.
+
+    A charge's earliest transaction decides for all that concern the charge, its refunds and disputes
+    included; they also take its ``customer_hash``.
+    """
+    charged = transactions.where("source_object = 'charge' AND charge_id IS NOT NULL")
+    charges = first_per_key(charged, ["charge_id"], "created_at, txn_id")
+    decided = with_named_order(charges, order_lookups(shop_orders))
+    decisions = pick(decided, "charge_id order_key match_method customer_hash")
     facts = pick(transactions, "txn_id created_at txn_type reporting_category amount fee net source_object charge_id")
     return attach(facts, decisions, "charge_id").selectExpr(
         "* EXCEPT (match_method)",
@@ -60,14 +77,10 @@ def match_orders(transactions: DataFrame, shop_orders: DataFrame, settings: Sett
 
 def order_totals(matched: DataFrame) -> DataFrame:
     """Each order's fees, refunds and disputes; a failed refund or a reversed dispute cancels out."""
-    refund = is_in("txn_type", (*_REFUND_TYPES, "refund_failure"))
-    dispute = is_in("reporting_category", _DISPUTE_CATEGORIES)
     return aggregate(
         matched.where("order_key IS NOT NULL"),
         ["order_key"],
-        f"{money('fee', places=2)} AS fees",
-        f"{money('-amount', refund, places=2)} AS refunded",
-        f"{money('-amount', dispute, places=2)} AS disputed",
+        *(f"{money(amount, places=2)} AS {name}" for name, amount in ORDER_AMOUNTS.items()),
         "count_if(source_object = 'charge') > 0 AS has_charge",
         "count(*) AS transactions",
     )

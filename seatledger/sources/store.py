@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
@@ -88,10 +88,21 @@ class TableStore:
         partitions = self.folder.children(f"{self.qualified(table)}/{name}")
         return Version(table, rows.schema.json(), tuple(f"{name}/{partition}" for partition in partitions))
 
-    def appending(self, draft: Version, max_folders: int = 64) -> Version:
-        """An unpartitioned draft together with everything published, rewritten as one folder once it has many."""
-        together = replace(draft, folders=self._published_folders(draft.table) + draft.folders)
-        return together if len(together.folders) <= max_folders else self.draft(draft.table, self.scan(together))
+    def appending(
+        self, draft: Version, max_folders: int = 64, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Version:
+        """An unpartitioned draft together with everything published.
+
+        Once there are many folders, the newer ones are rewritten as one, through ``merge``. An old folder is left
+        alone while it outweighs all later ones, so a row is rewritten only as often as its folder doubles.
+        """
+        folders = self._published_folders(draft.table) + draft.folders
+        if len(folders) <= max_folders:
+            return replace(draft, folders=folders)
+        sizes = [self.folder.size(f"{self.qualified(draft.table)}/{folder}") for folder in folders]
+        kept = next(n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]) or n == max_folders - 1)
+        merged = self.draft(draft.table, merge(self.scan(replace(draft, folders=folders[kept:]))))
+        return replace(merged, folders=folders[:kept] + merged.folders)
 
     def overwriting_partitions(self, draft: Version, emptied: Iterable[str] = ()) -> Version:
         """The draft plus the published partitions that it lacks, less the ``column=value`` ones emptied."""

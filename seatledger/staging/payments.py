@@ -100,8 +100,13 @@ def sanitized_payloads(clean: DataFrame) -> DataFrame:
 
 
 def stage_transactions(clean: DataFrame) -> DataFrame:
-    """Current balance transactions in dollars, with the keys that can tie each to an order."""
-    fetches = clean.where(_IS_TRANSACTION).selectExpr(
+    """The newest of each transaction's ``transaction_fetches``."""
+    return first_per_key(transaction_fetches(clean), ["txn_id"], "created_at DESC, fetched_at DESC")
+
+
+def transaction_fetches(clean: DataFrame) -> DataFrame:
+    """Every fetch of a balance transaction in dollars, with the keys that can tie it to an order."""
+    return clean.where(_IS_TRANSACTION).selectExpr(
         "object_id AS txn_id",
         "timestamp_seconds(created) AS created_at",
         "fetched_at",
@@ -120,12 +125,6 @@ def stage_transactions(clean: DataFrame) -> DataFrame:
         "subject_order_ref AS order_ref",
         "subject_customer_hash AS customer_hash",
     )
-    return newest_transactions(fetches)
-
-
-def newest_transactions(fetches: DataFrame) -> DataFrame:
-    """The newest fetch of each staged transaction."""
-    return first_per_key(fetches, ["txn_id"], "created_at DESC, fetched_at DESC")
 
 
 def stage_refunds(clean: DataFrame) -> DataFrame:

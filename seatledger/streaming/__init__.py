@@ -1 +1 @@
-"""Keeping stored tables current: batch increments with a lookback, and Structured Streaming upserts."""
+"""Keeping stored tables current: batch increments with a lookback, and stateful streams."""

@@ -1,34 +1,55 @@
-"""Running batch code on a stream, one micro-batch at a time."""
+"""Starting streams from their checkpoints, and running batch code on them one micro-batch at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seatledger.run import Run
 from seatledger.runtime import releasing_scratch
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 
+# State grows with a table, so it is kept on the executors' disks, and a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
-def for_each_batch(
-    stream: DataFrame, store: TableStore, name: str, apply: Callable[[DataFrame, int], None], every: str | None = None
-) -> StreamingQuery:
-    """Call ``apply(rows, batch number)`` for each batch, resuming from a checkpoint kept in the store.
 
-    With ``every``, such as '1 minute', the query keeps running; otherwise it stops once it has caught up.
-    After a stop, the unfinished batch is delivered again under the same number.
+def start_stream(writer: DataStreamWriter, store: TableStore, name: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that resumes from a checkpoint kept in the store, with ``STATE_SETTINGS`` unless they are set.
+
+    With ``every``, such as '1 minute', the query keeps running; otherwise it stops once it has caught up. Its
+    state keeps the number of shuffle partitions that the session had at the very first start.
     """
+    for key, value in STATE_SETTINGS.items():
+        if store.spark.conf.get(key, None) is None:
+            store.spark.conf.set(key, value)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", store.path(f"{name}_checkpoint")).start()
+
+
+def for_each_batch(
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Call ``apply(rows, batch number)`` for each batch. After a stop, the unfinished one comes again as it was."""
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with releasing_scratch(store.spark):
             apply(batch, batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", store.path(f"{name}_checkpoint"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply_and_tidy).start()
+    return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy), store, name, every)
 
 
 def load_on_arrival(

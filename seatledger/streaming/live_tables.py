@@ -1,128 +1,76 @@
-"""Tables kept current from streams. None depends on the order of rows, on batch boundaries or on restarts."""
+"""Tables kept current from streams. None depends on the order of rows, on batch boundaries or on restarts.
+
+Each is a streaming aggregation without a watermark, so no row is ever too late, and each batch writes only the rows
+of the keys that it touched.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seatledger.models import payments, sessions
-from seatledger.operators.ranking import first_per_key
-from seatledger.operators.relational import attach, stack
-from seatledger.runtime import concurrently, materialize
+from seatledger.models import sessions
+from seatledger.operators.relational import aggregate
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 from seatledger.staging import hits, shop
-from seatledger.staging.payments import clean_objects, newest_transactions, stage_transactions
-from seatledger.streaming.batches import for_each_batch
-from seatledger.streaming.upsert import KeyedTable
+from seatledger.staging.payments import clean_objects, transaction_fetches
+from seatledger.streaming import corrections
+from seatledger.streaming.batches import start_stream
+from seatledger.streaming.changes import ChangeTable
 
 SHOP_RECORDS = "live_shop_records"
 SESSIONS = "live_sessions"
-TRANSACTIONS = "live_transactions"
+REVISIONS = "transaction_revisions"
 ORDER_TOTALS = "live_order_totals"
 
+_KEYS = {SHOP_RECORDS: shop.RECORD, SESSIONS: ("session_key",), ORDER_TOTALS: ("order_key",)}
 
-def maintain_shop_records(
-    shop_log: DataFrame, store: TableStore, settings: Settings = DEFAULTS, every: str | None = None
-) -> StreamingQuery:
-    """Keep the newest version of every record of a streamed change log in ``live_shop_records``."""
-    table = KeyedTable(store, SHOP_RECORDS, shop.RECORD, settings.stream_buckets)
 
-    def newest(*versions: DataFrame) -> DataFrame:
-        return first_per_key(stack(*versions), shop.RECORD, shop.NEWEST_VERSION)
+def maintain_shop_records(shop_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Keep the newest version of every record of a streamed change log."""
+    newest = "max_by(struct(updated_at, loaded_at, run_id, payload), struct(updated_at, loaded_at)) AS newest"
+    records = aggregate(shop_log, shop.RECORD, newest).select(*shop.RECORD, "newest.*")
+    return _table(store, SHOP_RECORDS).follow(records, every)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, materialize(newest(batch), "newest_versions"), newest)
 
-    return for_each_batch(shop_log, store, SHOP_RECORDS, apply, every)
+def read_shop_records(store: TableStore) -> DataFrame:
+    return _table(store, SHOP_RECORDS).read()
 
 
 def maintain_sessions(
     web_hits: DataFrame, store: TableStore, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
-    """Fold streamed hits, however late, into the summaries in ``live_sessions``; see ``read_sessions``."""
-    table = KeyedTable(store, SESSIONS, sessions.SESSION, settings.stream_buckets)
-
-    def merged(*summaries: DataFrame) -> DataFrame:
-        return sessions.merge_summaries(stack(*summaries))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, materialize(sessions.summarise_hits(batch), "session_summaries"), merged)
-
-    return for_each_batch(hits.flatten(web_hits, settings), store, SESSIONS, apply, every)
+    """Fold streamed hits into their sessions, by the very aggregation that builds them in a batch."""
+    return _table(store, SESSIONS).follow(sessions.sessionize(hits.flatten(web_hits, settings)), every)
 
 
 def read_sessions(store: TableStore) -> DataFrame:
-    return sessions.sessions_of(store.read(SESSIONS))
+    return _table(store, SESSIONS).read()
 
 
-def maintain_order_totals(
-    payment_objects: DataFrame,
-    shop_orders: DataFrame,
-    store: TableStore,
-    settings: Settings = DEFAULTS,
-    every: str | None = None,
+def log_revisions(
+    payment_objects: DataFrame, shop_orders: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each order's fees, refunds and disputes in ``live_order_totals`` as payment objects arrive.
+    """Append to the store's log of revisions how streamed payment objects change the transactions.
 
-    Objects lose their personal data before anything is stored. A batch matches the charges that it mentions
-    again, which credits a refund that came before its charge, and sums up only the orders that this affects.
-    ``shop_orders`` is read for every batch, so it should be a stored table.
-    """
-    transactions = _Transactions(store, settings.stream_buckets)
-    totals = KeyedTable(store, ORDER_TOTALS, ["order_key"], settings.stream_buckets)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_transactions(clean_objects(batch)).selectExpr("*", "CAST(NULL AS STRING) AS order_key")
-        arrived = materialize(staged, "arrived_transactions")
-        fetches = materialize(stack(arrived, transactions.by_id(arrived, like=arrived)), "transaction_fetches")
-        # All stored transactions that share or shared a charge with an arrived one, under their earlier order.
-        siblings = transactions.by("charge_id", fetches, like=arrived)
-        touched = materialize(stack(fetches, siblings), "touched_transactions")
-        current = newest_transactions(touched.drop("order_key"))
-        matches = payments.match_orders(current, shop_orders, settings).select("txn_id", "order_key")
-        rematched = materialize(current.join(matches, "txn_id"), "rematched_transactions")
-
-        affected = stack(touched, rematched).select("order_key").dropna().distinct()
-        of_affected = _replaced(transactions.by("order_key", affected, like=arrived), rematched, "txn_id")
-        # An order that lost its last transaction gets null totals, and is dropped.
-        changed = materialize(affected.join(payments.order_totals(of_affected), "order_key", "left"), "changed_totals")
-        # The transactions commit last: until then, a restart computes the same changes from the same state.
-        totals.upsert(batch_id, changed, lambda old, new: _replaced(old, new, "order_key").dropna())
-        transactions.upsert(batch_id, rematched)
-
-    return for_each_batch(payment_objects, store, ORDER_TOTALS, apply, every)
-
-
-class _Transactions:
-    """The stored transactions by id, with tables that point to them by charge and by order.
-
-    Pointers are only ever added, and are checked against the transaction that they point to. So it does no harm
-    if they are stale, or ahead of the transactions after a stop.
+    Objects lose their personal data before anything is stored. A fetch is matched with the orders as they were
+    when this query started.
     """
+    fetches = transaction_fetches(clean_objects(payment_objects))
+    writer = corrections.transaction_revisions(fetches, shop_orders).writeStream.format("parquet")
+    return start_stream(writer.option("path", store.path(REVISIONS)), store, REVISIONS, every)
 
-    def __init__(self, store: TableStore, buckets: int):
-        self._rows = KeyedTable(store, TRANSACTIONS, ["txn_id"], buckets)
-        self._pointers = {
-            key: KeyedTable(store, f"{TRANSACTIONS}_by_{key}", [key], buckets) for key in ("charge_id", "order_key")
-        }
-
-    def by_id(self, wanted: DataFrame, like: DataFrame) -> DataFrame:
-        return self._rows.rows_near(wanted, like).join(wanted, "txn_id", "left_semi")
 
-    def by(self, key: str, wanted: DataFrame, like: DataFrame) -> DataFrame:
-        values = wanted.select(key).dropna().distinct()
-        pointers = attach(self._pointers[key].rows_near(values, like.select(key, "txn_id")), values, key, "left_semi")
-        return attach(self.by_id(pointers, like), values, key, "left_semi")
+def maintain_order_totals(store: TableStore, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
+    """Keep each order's fees, refunds and disputes current with what ``log_revisions``, started earlier, appends."""
+    reader = store.spark.readStream.schema(corrections.REVISIONS).option("maxFilesPerTrigger", files_per_batch)
+    return _table(store, ORDER_TOTALS).follow(corrections.order_totals(reader.parquet(store.path(REVISIONS))), every)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        def add_pointers(key: str) -> None:
-            pointers = rows.select(key, "txn_id").dropna()
-            self._pointers[key].upsert(batch_id, pointers, lambda old, new: stack(old, new).distinct())
 
-        concurrently(rows.sparkSession, add_pointers, self._pointers)
-        self._rows.upsert(batch_id, rows, lambda old, new: _replaced(old, new, "txn_id"))
+def read_order_totals(store: TableStore) -> DataFrame:
+    return _table(store, ORDER_TOTALS).read().where("transactions > 0")
 
 
-def _replaced(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    return stack(new, old.join(new, key, "left_anti"))
+def _table(store: TableStore, name: str) -> ChangeTable:
+    return ChangeTable(store, name, _KEYS[name])

@@ -86,6 +86,15 @@ def test_many_appends_are_merged_into_one_folder(spark, store):
     assert len(store.current("t").folders) == 2 and sorted(row.id for row in store.read("t").collect()) == [0, 1, 2, 3]
 
 
+def test_a_large_folder_is_not_rewritten_for_small_appends(spark, store):
+    store.append("t", spark.range(10, 100_000))
+    [large] = store.current("t").folders
+    for number in range(6):
+        store.commit(store.appending(store.draft("t", spark.range(number, number + 1)), max_folders=3))
+    assert store.current("t").folders[0] == large and len(store.current("t").folders) <= 3
+    assert store.read("t").distinct().count() == store.read("t").count() == 99_996
+
+
 def test_only_scratch_made_within_a_scope_is_released(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)

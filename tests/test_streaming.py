@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seatledger.operators.relational import aggregate, stack
+from seatledger.models import payments
+from seatledger.operators.relational import aggregate
 from seatledger.sources import spend_loader
 from seatledger.sources.landed import stream_landed
+from seatledger.staging.payments import clean_objects, stage_transactions
 from seatledger.staging.shop import stage_entity
 from seatledger.streaming import live_tables
 from seatledger.streaming.batches import load_on_arrival
-from seatledger.streaming.upsert import KeyedTable
-from tests.rows import charge, dispute, frame, hit, keyed, record, refund, shop_order
+from seatledger.streaming.changes import ChangeTable
+from tests.rows import charge, dispute, frame, hit, keyed, record, refund, shop_order, transaction
+
+TOTALS = "fees refunded disputed transactions"
 
 
 @pytest.fixture
@@ -39,53 +45,78 @@ def stop_after_next_commit(store, monkeypatch):
     return lambda: monkeypatch.setattr(store, "commit", commit_and_stop)
 
 
-def test_an_older_version_never_replaces_a_newer_one(store, deliver):
-    def start(stream):
-        return live_tables.maintain_shop_records(stream, store)
-
-    newest = {**record("orders", "a", "2026-07-03"), "payload": None}
-    deliver("shop_log", [newest, *(record("tickets", str(n), v=1) for n in range(50))], start)
-    before = set(store.current(live_tables.SHOP_RECORDS).folders)
-    deliver("shop_log", [record("orders", "a", "2026-07-02", loaded="2026-08-01"), newest], start)
-    assert len(before - set(store.current(live_tables.SHOP_RECORDS).folders)) == 1
-    deliver("shop_log", [record("tickets", "7", loaded="2026-07-09", v=2)], start)
-    payloads = keyed(store.read(live_tables.SHOP_RECORDS), "record_key", "payload")
-    assert (len(payloads), payloads["a"], payloads["7"]) == (51, None, '{"v": 2}')
-
-
-def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, store):
-    read = []
+def rows_appended_last(store, table: str) -> int:
+    return store.spark.read.parquet(f"{store.path(table)}/{store.current(table).folders[-1]}").count()
 
-    def summed(stored, changes):
-        read.append({file.split("/")[-2] for file in stored.inputFiles()})
-        return aggregate(stack(stored, changes), ["id"], "sum(n) AS n")
 
-    def count(batch_id: int, first: int, last: int, buckets: int) -> set[str]:
-        changes = spark.range(first, last).selectExpr("id", "1L AS n")
-        KeyedTable(store, "counts", ["id"], buckets).upsert(batch_id, changes, summed)
-        return set(store.current("counts").folders)
-
-    old_buckets = count(0, 0, 1000, buckets=8)
-    # The stored number of buckets holds, whatever is asked for later.
-    assert len(old_buckets) == 8 and len(old_buckets - count(1, 7, 8, buckets=3)) == 1
-    assert len(read[1]) == 1
-    count(2, 999, 3000, buckets=5)
-    assert keyed(store.read("counts").groupBy("n").count(), "n", "count") == {1: 2998, 2: 2}
+def follow_payments(store, orders):
+    def start(stream):
+        live_tables.log_revisions(stream, orders, store).awaitTermination()
+        return live_tables.maintain_order_totals(store)
 
+    return start
 
-def test_a_refund_reads_only_the_buckets_of_its_own_charge(spark, store, deliver, monkeypatch):
-    orders = stage_entity(frame(spark, "shop_log", []), "orders")
 
+def test_an_older_version_never_replaces_a_newer_one_and_a_batch_writes_only_its_keys(store, deliver):
     def start(stream):
-        return live_tables.maintain_order_totals(stream, orders, store)
+        return live_tables.maintain_shop_records(stream, store)
 
-    deliver("payment_objects", [charge(str(n), 5000, 100, {"order_id": str(n)}) for n in range(200)], start)
-    scanned, scan = [], store.scan
-    monkeypatch.setattr(store, "scan", lambda version: scanned.append(len(version.folders)) or scan(version))
-    deliver("payment_objects", [refund("7", 1000)], start)
-    assert max(scanned) <= 2
-    refunded = store.read(live_tables.ORDER_TOTALS).where("refunded > 0")
-    assert keyed(refunded, "order_key", "transactions") == {"woo-7": 2}
+    newest = {**record("orders", "a", "2026-07-03"), "payload": None}
+    deliver("shop_log", [newest, *(record("tickets", str(n), v=1) for n in range(20_000))], start)
+    before = store.current(live_tables.SHOP_RECORDS).folders
+    deliver("shop_log", [record("orders", "a", "2026-07-02", loaded="2026-08-01"), newest], start)
+    deliver("shop_log", [record("tickets", str(n), loaded="2026-07-09", v=2) for n in range(1000)] * 2, start)
+    assert rows_appended_last(store, live_tables.SHOP_RECORDS) == 1000
+    assert store.current(live_tables.SHOP_RECORDS).folders[:-2] == before
+    payloads = keyed(live_tables.read_shop_records(store), "record_key", "payload")
+    assert (len(payloads), payloads["a"], payloads["7"], payloads["1000"]) == (20_001, None, '{"v": 2}', '{"v": 1}')
+
+
+def test_many_batches_are_merged_without_their_superseded_rows(spark, store, tmp_path):
+    for last in (50_000, 3, 2, 3, 1):
+        spark.range(last).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    counts = ChangeTable(store, "counts", ["id"], max_folders=3)
+    counts.follow(aggregate(stream, ["id"], "count(*) AS n")).awaitTermination()
+    assert keyed(counts.read().where("n > 1"), "id", "n") == {0: 5, 1: 4, 2: 3} and counts.read().count() == 50_000
+    assert len(store.current("counts").folders) == 3 and store.read("counts").count() == 50_000 + 3 + 1
+
+
+def test_a_batch_of_hits_writes_only_its_sessions(store, deliver):
+    for visitors in (range(5000), range(4500, 5500)):
+        hits = [hit(str(visitor), 1, "2026-03-05T10:00") for visitor in visitors]
+        deliver("web_hits", hits, lambda stream: live_tables.maintain_sessions(stream, store))
+    assert rows_appended_last(store, live_tables.SESSIONS) == 1000
+    assert keyed(live_tables.read_sessions(store).groupBy("hits").count(), "hits", "count") == {1: 5000, 2: 500}
+
+
+def test_a_refund_adds_one_revision_and_one_total(spark, store, deliver):
+    start = follow_payments(store, stage_entity(frame(spark, "shop_log", []), "orders"))
+    charges = [charge(str(n), 5000, 100, {"order_id": str(n)}) for n in range(200)]
+    deliver("payment_objects", charges, start)
+    deliver("payment_objects", [refund("7", 1000), *charges], start)
+    assert spark.read.parquet(store.path(live_tables.REVISIONS)).count() == 201
+    assert rows_appended_last(store, live_tables.ORDER_TOTALS) == 1
+    assert keyed(live_tables.read_order_totals(store).where("refunded > 0"), "order_key", "transactions") == {"woo-7": 2}
+
+
+def test_fetches_that_change_everything_in_any_order_end_on_the_batch_result(spark, store, deliver):
+    draw = random.Random(4)
+
+    def fetch(number: int) -> dict:
+        charge_id, order_id = f"ch_{draw.randrange(12)}", draw.choice([None, *"123456"])
+        own = {"object": "charge", "id": charge_id, "metadata": {"order_id": order_id}}
+        kind, source = draw.choice([("charge", own), ("refund", {"object": "refund", "charge": charge_id}), ("fee", "x")])
+        times = {"when": f"2026-07-0{draw.randint(1, 3)}", "fetched": f"2026-08-01T{number // 60:02}:{number % 60:02}"}
+        return transaction(f"txn_{draw.randrange(70)}", kind, draw.randint(-99, 99), draw.choice([None, 7]), source, **times)
+
+    objects, orders = list(map(fetch, range(300))), stage_entity(frame(spark, "shop_log", []), "orders")
+    draw.shuffle(objects)
+    for first in (0, 100, 200):
+        deliver("payment_objects", objects[first : first + 120], follow_payments(store, orders))
+    matched = payments.match_orders(stage_transactions(clean_objects(frame(spark, "payment_objects", objects))), orders)
+    expected = keyed(payments.order_totals(matched), "order_key", TOTALS)
+    assert keyed(live_tables.read_order_totals(store), "order_key", TOTALS) == expected and len(expected) > 3
 
 
 def test_late_hits_fold_into_their_session_exactly_once(store, deliver, stop_after_next_commit):
@@ -105,20 +136,19 @@ def test_order_totals_follow_their_transactions(spark, store, deliver, stop_afte
     orders = stage_entity(frame(spark, "shop_log", [shop_order("new", 100, orderNumber="N")]), "orders")
 
     def totals_after(*objects: dict) -> dict:
-        deliver(
-            "payment_objects", list(objects), lambda stream: live_tables.maintain_order_totals(stream, orders, store)
-        )
-        return keyed(store.read(live_tables.ORDER_TOTALS), "order_key", "fees refunded disputed transactions")
+        deliver("payment_objects", list(objects), follow_payments(store, orders))
+        return keyed(live_tables.read_order_totals(store), "order_key", TOTALS)
 
     first_fetch = charge("a", 5000, None, {"order_id": "1"}, {"receipt_email": "a@mail.example"}, fetched="2026-07-02")
     assert totals_after(refund("a", 1000)) == {}
     assert totals_after(first_fetch) == {"woo-1": (0, 10, 0, 2)}
-    # A later fetch names another order, and the stream dies between its two commits.
+    # A later fetch names another order, and the stream dies before the batch is recorded as done.
     stop_after_next_commit()
     with pytest.raises(StreamingQueryException):
         totals_after(charge("a", 5000, 175, {"OrderNumber": "N"}, fetched="2026-07-03"))
     assert totals_after(first_fetch, refund("a", 1000), dispute("a", 4000, fee=1500)) == {"new": (16.75, 10, 40, 3)}
-    assert "@" not in str(store.read(live_tables.TRANSACTIONS).collect())
+    state = spark.read.format("statestore").load(store.path(f"{live_tables.REVISIONS}_checkpoint"))
+    assert "@" not in str(state.collect() + spark.read.parquet(store.path(live_tables.REVISIONS)).collect())
 
 
 def test_a_loader_can_run_on_a_stream(store, deliver, stop_after_next_commit):
