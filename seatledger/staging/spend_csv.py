@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from seatledger.functions.sql import first_match, is_in, literal
-from seatledger.functions.text import extract, matches, strip
+from seatledger.functions.text import extract, matches
+from seatledger.operators.csv_records import cell_text, cells_of, records_by_chunks, records_of
 from seatledger.operators.ranking import first_per_key
-from seatledger.operators.relational import aggregate, attach
+from seatledger.operators.relational import aggregate, attach, stack
+from seatledger.runtime import materialize
 
 PLATFORMS = ("meta", "pinterest")
 UPLOAD = ("file_path", "file_version")
@@ -26,13 +28,10 @@ HEADER_ALIASES = {
 }
 _VALIDATED = ("report_date", "spend", "impressions", "clicks")
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# A quote opens only at the start of a cell; inside, commas and line breaks are text and quotes are doubled.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_QUOTED_CELL = rf'^"({_QUOTED_TEXT})"?'
+# Uploads of more bytes than this are split into records by several tasks, in chunks of about as many characters.
+CHUNK_SIZE = 4 << 20
 
+_TEXT = "replace(content, '\N{BYTE ORDER MARK}', '')"
 _YEAR_FIRST = r"^(?!0000)\d{4}([-/])\d\d?\1\d\d?\z"
 _MONTH_FIRST = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
 _US_NUMBER = r"^-?(\d{1,3}(,\d{3})+|\d*)(\.\d+)?\z"
@@ -40,44 +39,26 @@ _US_NUMBER = r"^-?(\d{1,3}(,\d{3})+|\d*)(\.\d+)?\z"
 
 def csv_uploads(spend_files: DataFrame) -> DataFrame:
     """Each distinct version of a ``.csv`` file in a platform's folder, with that ``platform``."""
-    platform = extract("file_path", rf"(?s)^spend/({'|'.join(PLATFORMS)})/.*\.(?i:csv)\z")
-    listed = spend_files.selectExpr(*UPLOAD, f"{platform} AS platform", "content")
-    return listed.where("platform IS NOT NULL").dropDuplicates(list(UPLOAD))
+    return _in_platform_folders(spend_files).dropDuplicates(list(UPLOAD))
 
 
-def read_records(spend_files: DataFrame) -> DataFrame:
+def read_records(spend_files: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """One row per record of every upload, numbered from 1, with each field typed and as ``<field>_cell``.
 
     Every upload also has a record 0 for its header, so that one without records still gets a verdict.
     """
-    text = f"replace(content, {literal(_BYTE_ORDER_MARK)}, '')"
-    files = csv_uploads(spend_files).selectExpr(
-        "* EXCEPT (content)", f"regexp_extract_all({text}, {literal(_RECORD)}, 0) AS records"
-    )
-    headers = f"transform({_cells('get(records, 0)')}, cell -> lower({_cell_text('cell')}))"
-    located = files.selectExpr("*", f"{headers} AS headers").selectExpr(
-        "* EXCEPT (headers)",
-        *(
-            f"array_max(transform(headers, (name, i) -> IF({is_in('name', aliases)}, i, NULL))) AS {field}_at"
-            for field, aliases in HEADER_ALIASES.items()
-        ),
-    )
-    complete = " AND ".join(f"{field}_at IS NOT NULL" for field in HEADER_ALIASES)
-    records = located.selectExpr(
-        "* EXCEPT (records)",
-        f"{complete} AS has_all_columns",
-        f"posexplode(IF({complete}, records, array(''))) AS (record_no, record)",
-    )
-    # Splitting a file into records is cheap; reading them is spread out, so a huge file holds up no task. The
-    # generator keeps later filters from moving that work back before the shuffle.
-    split = f"explode(array(IF(record_no > 0, {_cells('record')}, NULL))) AS cells"
-    spread = records.repartition(*UPLOAD, "record_no")
-    cells = spread.selectExpr("*", split).selectExpr(
+    is_long = f"octet_length(content) > {chunk_size} AND {matches('content', '[^\r\n\N{BYTE ORDER MARK}]')}"
+    records = _records_of_short(csv_uploads(spend_files.where(f"({is_long}) IS NOT TRUE")))
+    if not (long := _in_platform_folders(spend_files.where(is_long))).isEmpty():
+        records = stack(records, _records_of_long(long, chunk_size))
+    # The generator keeps later filters from moving the reading of records back before their shuffle.
+    split = f"explode(array(IF(record_no > 0, {cells_of('record')}, NULL))) AS cells"
+    cells = records.selectExpr("*", split).selectExpr(
         *UPLOAD,
         "CAST(record_no AS BIGINT) AS record_no",
         "platform",
         "has_all_columns",
-        *(f"coalesce({_cell_text(f'get(cells, {field}_at)')}, '') AS {field}_cell" for field in HEADER_ALIASES),
+        *(f"coalesce({cell_text(f'get(cells, {field}_at)')}, '') AS {field}_cell" for field in HEADER_ALIASES),
     )
     return cells.selectExpr(
         "*",
@@ -143,13 +124,35 @@ def newest_rows(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["platform", "report_date", "campaign_name"], newest)
 
 
-def _cells(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), {literal(f',({_CELL})')}, 1)"
+def _in_platform_folders(spend_files: DataFrame) -> DataFrame:
+    platform = extract("file_path", rf"(?s)^spend/({'|'.join(PLATFORMS)})/.*\.(?i:csv)\z")
+    return spend_files.selectExpr(*UPLOAD, f"{platform} AS platform", "content").where("platform IS NOT NULL")
+
+
+def _records_of_short(uploads: DataFrame) -> DataFrame:
+    files = _with_layout(uploads.selectExpr("* EXCEPT (content)", f"{records_of(_TEXT)} AS records"), "get(records, 0)")
+    numbered = "posexplode(IF(has_all_columns, records, array(''))) AS (record_no, record)"
+    return files.selectExpr("* EXCEPT (records)", numbered).repartition(*UPLOAD, "record_no")
+
 
+def _records_of_long(uploads: DataFrame, chunk_size: int) -> DataFrame:
+    records = materialize(records_by_chunks(uploads, (*UPLOAD, "platform"), _TEXT, chunk_size), "csv_records")
+    layouts = _with_layout(records.where("record_no = 0").select(*UPLOAD, "record"), "record").drop("record")
+    return attach(records, layouts, UPLOAD, "inner").where("has_all_columns OR record_no = 0")
 
-def _cell_text(cell: str) -> str:
-    unquoted = f"""replace(regexp_replace({cell}, {literal(_QUOTED_CELL)}, '$1'), '""', '"')"""
-    return strip(f"""IF(startswith({cell}, '"'), {unquoted}, {cell})""")
+
+def _with_layout(files: DataFrame, header: str) -> DataFrame:
+    """Add the place of each field in the header as ``<field>_at``, and whether it ``has_all_columns``."""
+    names = f"transform({cells_of(header)}, cell -> lower({cell_text('cell')}))"
+    located = files.selectExpr("*", f"{names} AS headers").selectExpr(
+        "* EXCEPT (headers)",
+        *(
+            f"array_max(transform(headers, (name, i) -> IF({is_in('name', aliases)}, i, NULL))) AS {field}_at"
+            for field, aliases in HEADER_ALIASES.items()
+        ),
+    )
+    complete = " AND ".join(f"{field}_at IS NOT NULL" for field in HEADER_ALIASES)
+    return located.selectExpr("*", f"{complete} AS has_all_columns")
 
 
 def _us_date(cell: str) -> str:

@@ -6,18 +6,46 @@ import csv
 import io
 import random
 
+import pytest
+
+from seatledger.operators import csv_records
+from seatledger.operators.csv_records import records_by_chunks, records_of
+from seatledger.operators.relational import small_table
 from seatledger.staging import spend_csv
 from tests.rows import day, frame, keyed
 
 HEADER = "Date,Campaign,Spend,Impressions,Clicks\n"
+IN_ONE_TASK_AND_IN_CHUNKS = pytest.mark.parametrize("chunk_size", [spend_csv.CHUNK_SIZE, 20])
 
 
-def records(spark, files: dict[str, str]):
+def records(spark, files: dict[str, str], chunk_size: int = spend_csv.CHUNK_SIZE):
     rows = [{"file_path": f"spend/meta/{name}", "file_version": 1, "content": text} for name, text in files.items()]
-    return spend_csv.read_records(frame(spark, "spend_files", rows * 2))
+    return spend_csv.read_records(frame(spark, "spend_files", rows * 2), chunk_size)
+
+
+@pytest.mark.parametrize("chunk_chars", [1, 9])
+def test_chunks_give_the_records_of_the_whole_text_however_it_is_quoted(spark, chunk_chars):
+    draw = random.Random(chunk_chars)
+    texts = ("".join(draw.choices(['"', '"', ",", "\n", "\r", "end", "🙂"], k=draw.randrange(60))) for _ in range(500))
+    files = small_table(spark, enumerate(texts), "file int, text string")
+    whole = files.selectExpr("file", f"posexplode({records_of('text')})")
+    assert sorted(records_by_chunks(files, ["file"], "text", chunk_chars).collect()) == sorted(whole.collect())
+
+
+def test_one_large_upload_with_quoted_line_breaks_is_split_by_several_tasks(spark, monkeypatch):
+    stored, materialize = [], csv_records.materialize
+    monkeypatch.setattr(csv_records, "materialize", lambda *given: stored.append(materialize(*given)) or stored[0])
+    draw = random.Random(6)
+    names = [f'{draw.randbytes(60).hex()}\n2026-01-01,""{number}"",\r\nx' for number in range(1, 40_001)]
+    text = HEADER + "".join(f'2026-01-01,"{name}",1,1,{number}\r\n' for number, name in enumerate(names, 1))
+    rows = spend_csv.campaign_rows(records(spark, {"large.csv": text}, chunk_size=100_000))
+    expected = {number: (name.replace('""', '"'), number) for number, name in enumerate(names, 1)}
+    assert keyed(rows, "record_no", "campaign_name clicks") == expected
+    assert len(stored[0].inputFiles()) > 1
 
 
-def test_any_layout_written_by_the_csv_module_reads_back(spark):
+@IN_ONE_TASK_AND_IN_CHUNKS
+def test_any_layout_written_by_the_csv_module_reads_back(spark, chunk_size):
     draw = random.Random(5)
     files, expected = {}, {}
     for number in range(60):
@@ -34,7 +62,7 @@ def test_any_layout_written_by_the_csv_module_reads_back(spark):
             text.write(draw.choice(["", "\n"]))
             expected[f"spend/meta/{number}.csv", record_no] = (day("2026-01-02"), name, 1234.5, 0, record_no)
         files[f"{number}.csv"] = draw.choice(["", "\ufeff"]) + text.getvalue()
-    rows = spend_csv.campaign_rows(records(spark, files))
+    rows = spend_csv.campaign_rows(records(spark, files, chunk_size))
     assert keyed(rows, "file_path record_no", "report_date campaign_name spend impressions clicks") == expected
 
 
@@ -61,7 +89,8 @@ def test_long_cells_and_stray_quotes(spark):
     }
 
 
-def test_one_fault_rejects_its_file_and_no_other(spark):
+@IN_ONE_TASK_AND_IN_CHUNKS
+def test_one_fault_rejects_its_file_and_no_other(spark, chunk_size):
     files = {
         "good.CSV": f"{HEADER}Total,,(all)\n2026-01-01,a,1,1,1\n1/1/2026,a,2,2,2\n2026-01-01,A,3,3,3\n",
         "bad.csv": f"{HEADER}2026-01-01,a,1,1,1\n\n2026-01-01,b,1, (2) ,(3)\nsoon,c,1,1,1\n",
@@ -69,9 +98,11 @@ def test_one_fault_rejects_its_file_and_no_other(spark):
         "header only.csv": HEADER,
         "short.csv": "Date,Campaign\n2026-01-01,a\n",
         "empty.csv": "",
+        "blank.csv": "\ufeff" + "\r\n" * 30,
         "notes.txt": HEADER,
     }
-    verdicts = spend_csv.file_verdicts(records(spark, files)).selectExpr("*", "substr(file_path, 12) AS name")
+    verdicts = spend_csv.file_verdicts(records(spark, files, chunk_size))
+    verdicts = verdicts.selectExpr("*", "substr(file_path, 12) AS name")
     columns = "status bad_record_no bad_field bad_cell rows_loaded rows_skipped key_collisions"
     assert keyed(verdicts, "name", columns) == {
         "good.CSV": ("accepted", None, None, None, 3, 1, 1),
@@ -79,5 +110,6 @@ def test_one_fault_rejects_its_file_and_no_other(spark):
         "last header wins.csv": ("accepted", None, None, None, 1, 0, 0),
         "header only.csv": ("accepted", None, None, None, 0, 0, 0),
         "short.csv": ("missing_columns", None, None, None, 0, 0, 0),
+        "blank.csv": ("missing_columns", None, None, None, 0, 0, 0),
         "empty.csv": ("missing_columns", None, None, None, 0, 0, 0),
     }
