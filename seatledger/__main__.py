@@ -64,7 +64,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
                     definitions["spend_files"] = view(read_drop_folder, spark=spark, root=args.spend_drop)
                 scheduled.run_daily(run, definitions, args.full, args.tables, args.shop_export)
             case "hourly":
-                scheduled.run_hourly(run, definitions, args.shop_export)
+                scheduled.run_hourly(run, definitions, args.shop_export, args.full)
             case "search":
                 load_search(run, definitions["search_rows"].build(), args.full, args.sets)
             case "report":
@@ -107,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     tables = scheduled.DAILY_TABLES
     daily.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="NAME", help="publish only these")
     daily.add_argument("--spend-drop", help="load spend from the CSV files under this folder's spend/")
-    commands.add_parser("hourly", parents=[job, shop], help="load the shop and republish the commerce tables")
+    hourly = commands.add_parser("hourly", parents=[job, shop], help="load the shop and carry its changes forward")
+    hourly.add_argument("--full", action="store_true", help="rebuild the commerce tables whole")
     search = commands.add_parser("search", parents=[job], help="load or backfill chosen grains of the search reports")
     search.add_argument("--sets", nargs="+", choices=DIMENSION_SETS, default=list(DIMENSION_SETS), help="only these")
     search.add_argument("--full", action="store_true", help="ignore watermarks and go 480 days back")

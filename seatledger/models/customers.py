@@ -33,7 +33,8 @@ def resolve_identity(
     """One ``customer_hash`` and its ``identity_source`` for every order of both shops, paid or not.
 
     The archive kept no email address, so its orders borrow the hash from their charge, their imported copy
-    or their account's other orders. A transfer belongs to whoever bought the seat.
+    or their account's other orders. A transfer belongs to whoever bought the seat. Only the shop's orders say when
+    they were ``placed_at``.
     """
     evidence = materialize(_evidence(shop_orders, archive_orders, matched, roots), "identity_evidence")
     votes = evidence.selectExpr("account_id", "coalesce(charge_hash, import_hash) AS account_hash")
@@ -51,7 +52,10 @@ def resolve_identity(
     )
     return stack(
         shop_orders.where(OWN_ORDER).selectExpr(
-            "order_key", "customer_hash", "IF(customer_hash IS NULL, 'unresolved', 'cms') AS identity_source"
+            "order_key",
+            "customer_hash",
+            "IF(customer_hash IS NULL, 'unresolved', 'cms') AS identity_source",
+            "created_at AS placed_at",
         ),
         attach_where(buyers, "account_id IS NOT NULL", {"account_id": accounts}).selectExpr(
             "order_key",

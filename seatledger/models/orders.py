@@ -97,7 +97,7 @@ def order_items(
     shared = ("order_item_key", "order_key", "event_key", "quantity", "unit_price", "line_total")
     item_type = first_match({"ticket": "product_kind = 'ticket'", "giftCard": "product_kind = 'gift_card'"}, "other")
     return stack(
-        shop_items.selectExpr(*shared, "'current' AS era", "item_type", "status", "ticket_key"),
+        shop_items.selectExpr(*shared, "'current' AS era", "item_type", "status", "ticket_key", "created_at"),
         attach(ordered, event_keys, "legacy_event_id").selectExpr(
             *shared, "'legacy' AS era", f"{item_type} AS item_type", "'completed' AS status", "subtotal"
         ),

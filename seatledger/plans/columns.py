@@ -21,13 +21,13 @@ COLUMNS_READ = {
     },
     "unified_order_items": {
         "shop_order_items": """order_item_key order_key event_key ticket_key item_type status quantity unit_price
-            line_total""",
+            line_total created_at""",
     },
     "payment_order_match": {"shop_orders": "order_key source status updated_at checkout_session_key order_number"},
     "order_payment_totals": {"payment_order_match": "order_key txn_type reporting_category source_object amount fee"},
     "orders_reconciliation": {"payment_order_match": "business_date txn_type match_method amount fee"},
     "customer_identity": {
-        "shop_orders": "order_key source legacy_order_id customer_hash",
+        "shop_orders": "order_key source legacy_order_id customer_hash created_at",
         "payment_order_match": "order_key source_object created_at customer_hash",
     },
     "seat_moves": {"line_deductions": _MOVABLE},

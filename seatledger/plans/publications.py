@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from seatledger.audits import conservation, integrity, rules, sources
-from seatledger.models import kpis, spend
+from seatledger.models import kpis, lead_times, spend
 from seatledger.plans.warehouse import Definition, view
 from seatledger.settings import Settings
 from seatledger.sources.store import Version
@@ -20,6 +20,7 @@ class Publication:
     """A check is a function of the new rows and of its other inputs that returns the offending rows.
 
     ``complete`` turns a draft into the version to commit; an incremental build adds the stored rows there.
+    ``write`` takes over drafting altogether, and returns that version with the rows to check and to build on.
     """
 
     key: tuple[str, ...] = ()
@@ -27,6 +28,7 @@ class Publication:
     sort_by: tuple[str, ...] = ()
     checks: Mapping[str, Definition] = field(default_factory=dict)
     complete: Callable[[Version], Version] = lambda draft: draft
+    write: Callable[[DataFrame], tuple[Version, DataFrame]] | None = None
 
 
 def _must_pass(audit: Callable[..., DataFrame], *inputs: str, **options) -> Definition:
@@ -37,6 +39,7 @@ def publications(settings: Settings) -> dict[str, Publication]:
     event_totals = _must_pass(conservation.event_totals, "bookings")
     kpi_totals = _must_pass(conservation.kpi_totals, "session_channels", "flagged_orders", "bookings")
     return {
+        "shop_orders": Publication(("order_key",)),
         "unified_venues": Publication(("venue_key",)),
         "unified_instructors": Publication(("instructor_key",), checks={"anonymous": view(sources.personal_columns)}),
         "unified_events": Publication(("event_key",), checks={"imported_once": view(integrity.imported_twice)}),
@@ -114,6 +117,9 @@ def publications(settings: Settings) -> dict[str, Publication]:
             checks={"models_conserve": _must_pass(conservation.attribution_balance, "tracked_orders")},
         ),
         "checkout_funnel": Publication(("session_date", "channel_group", "stage")),
+        "abandoned_checkouts": Publication(("checkout_session_key",)),
+        "booking_lead_times": Publication(lead_times.GRAIN),
+        "purchase_tracking_gaps": Publication(("business_date",)),
         "ledger_exceptions": Publication(("finding", "record_key")),
         "pin_verdicts": Publication(("pin_id",), checks={"hold": view(rules.failed)}),
         "orders_reconciliation": Publication(

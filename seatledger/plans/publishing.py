@@ -17,7 +17,7 @@ from seatledger.plans.warehouse import Definition, Definitions, TableFailed, War
 from seatledger.run import Run
 from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS, Settings
-from seatledger.sources.store import TableStore
+from seatledger.sources.store import TableStore, Version
 
 
 class AuditFailed(RuntimeError):
@@ -101,11 +101,14 @@ def _publishing(run: Run, name: str, definition: Definition, publication: Public
     if publication.key:
         checks["unique_key"] = view(repeated_keys, keys=publication.key)
 
+    def write(rows: DataFrame) -> tuple[Version, DataFrame]:
+        version = publication.complete(run.store.draft(name, rows, publication.partition_by, publication.sort_by))
+        return version, run.store.scan(version)
+
     def build(*tables: DataFrame) -> DataFrame:
         inputs = iter(tables)
         rows = definition.build(*islice(inputs, len(definition.inputs)))
-        version = publication.complete(run.store.draft(name, rows, publication.partition_by, publication.sort_by))
-        written = run.store.scan(version)
+        version, written = (publication.write or write)(rows)
         audits = [
             partial(audit, run, f"{name}.{check}", how.build(written, *islice(inputs, len(how.inputs))))
             for check, how in checks.items()

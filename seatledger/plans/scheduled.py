@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from seatledger.operators.relational import aggregate, labelled
+from seatledger.plans import bookmark, increments
 from seatledger.plans.publications import Publication, daily_checks
 from seatledger.plans.publishing import already_published, publish_tables, select_publications
 from seatledger.plans.warehouse import Definition, Definitions, upstream, view
@@ -46,6 +47,10 @@ ORDER_CHANNELS = "order_channels"
 TYPED_PAYMENTS = "payment_transactions"
 # The spend that no event absorbed, which is published with the allocation for someone to look into.
 UNALLOCATED_SPEND = "unallocated_ad_spend"
+# Staged tables that are kept so that an hourly run can look up the few rows that it needs.
+LOOKUP_TABLES = ("shop_orders", *increments.ARCHIVE_TABLES)
+_FROM_DAILY_RUN = (*CLICKSTREAM_TABLES, ORDER_CHANNELS, TYPED_PAYMENTS)
+_BOOKMARKED = (*HOURLY_TABLES, *LOOKUP_TABLES, *_FROM_DAILY_RUN)
 DAILY_TABLES = (
     *HOURLY_TABLES,
     *CLICKSTREAM_TABLES,
@@ -87,7 +92,9 @@ def run_daily(
 
     model = definitions | _raw_logs(run.store)
     companions = [TYPED_PAYMENTS, *([UNALLOCATED_SPEND] if "ad_spend_allocation" in tables else [])]
-    targets = select_publications(run.settings, [*tables, *companions])
+    if set(HOURLY_TABLES) <= set(tables):
+        companions += LOOKUP_TABLES
+    targets = increments.by_period(run, select_publications(run.settings, [*tables, *companions]))
     for name in set(CLICKSTREAM_TABLES) & set(tables):
         model[name], targets[name] = _continued(run, name, model[name], targets[name], full)
     left_out = set(DAILY_TABLES) - set(tables)
@@ -96,14 +103,29 @@ def run_daily(
     checks = daily_checks(run.settings)
     due = {name: check for name, check in checks.items() if not left_out & upstream(model, check.inputs)}
     publish_tables(run, model, targets, due)
+    _bookmark_if_published(run, _BOOKMARKED)
 
 
-def run_hourly(run: Run, definitions: Definitions, shop_export: str | None = None) -> None:
-    """Load the shop's changes and republish what depends on them. No hit is read and no other source loaded."""
+def run_hourly(run: Run, definitions: Definitions, shop_export: str | None = None, full: bool = False) -> None:
+    """Load the shop's changes and bring up to date what depends on them. No hit is read and no other source loaded.
+
+    Only the rows that the changes affect are rebuilt, and only their partitions written. The tables are rebuilt whole
+    with ``full``, or if the last run did not leave them all in step. The archive and the areas are taken as the last
+    whole build found them.
+    """
     run.attempt("load.shop", lambda: _load_shop(run, definitions, shop_export))
-    from_daily_run = already_published(run.store, [*CLICKSTREAM_TABLES, ORDER_CHANNELS, TYPED_PAYMENTS])
-    model = definitions | _raw_logs(run.store) | from_daily_run
-    publish_tables(run, model, select_publications(run.settings, HOURLY_TABLES))
+    model = definitions | _raw_logs(run.store) | already_published(run.store, _FROM_DAILY_RUN)
+    changed = None if full else bookmark.changed_records(run, _BOOKMARKED)
+    if changed is None:
+        tables = (*HOURLY_TABLES, *LOOKUP_TABLES)
+        publish_tables(run, model, increments.by_period(run, select_publications(run.settings, tables)))
+        _bookmark_if_published(run, tables)
+    elif changed.isEmpty():
+        for name in HOURLY_TABLES:
+            run.record(f"publish.{name}", "ok", 0, "unchanged")
+    else:
+        increments.carry_forward(run, model, changed)
+        _bookmark_if_published(run, increments.DATED_BY)
 
 
 def row_counts(store: TableStore, tables: Sequence[str] = DAILY_TABLES) -> DataFrame:
@@ -112,6 +134,11 @@ def row_counts(store: TableStore, tables: Sequence[str] = DAILY_TABLES) -> DataF
     return labelled("table_name", dict(zip(tables, counts, strict=True)))
 
 
+def _bookmark_if_published(run: Run, tables: Iterable[str]) -> None:
+    if {f"publish.{name}" for name in tables} <= {step.step for step in run.steps if step.status == "ok"}:
+        bookmark.set_bookmark(run, _BOOKMARKED)
+
+
 def _load_shop(
     run: Run, definitions: Definitions, export: str | None, full: bool = False, reload: Sequence[str] = ()
 ) -> int:

@@ -69,8 +69,9 @@ class Settings:
 
     # So many of each table's newest versions stay readable; the folders of older ones are listed as expired.
     retained_versions: int = 3
-    # The hash buckets of a new streamed table. A batch rewrites those that hold its keys, so keep each one small.
-    stream_buckets: int = 16
+    # The hourly job rewrites the partitions that hold changed rows. From the cutover on, each is this much time:
+    # 'month', 'week' or 'day'.
+    partition_period: str = "month"
 
     coverage: CoverageRules = field(default_factory=CoverageRules)
 

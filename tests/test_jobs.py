@@ -66,7 +66,8 @@ def test_running_again_with_a_source_down_fails_but_leaves_the_same_rows(spark,
     assert [step.step for step in failure.value.failures] == ["load.spend"]
     published = {step.step: step.status for step in run.steps if step.step.startswith("publish.")}
     companions = (scheduled.ORDER_CHANNELS, scheduled.TYPED_PAYMENTS, scheduled.UNALLOCATED_SPEND)
-    assert published == {f"publish.{name}": "ok" for name in (*scheduled.DAILY_TABLES, *companions)}
+    expected = (*scheduled.DAILY_TABLES, *scheduled.LOOKUP_TABLES, *companions)
+    assert published == {f"publish.{name}": "ok" for name in expected}
     assert_published_as_stated(built, tiny_data)
 
 
