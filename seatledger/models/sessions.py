@@ -166,13 +166,21 @@ def web_sessions(hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return sessions.selectExpr("*", f"{era('session_date', settings)} AS era")
 
 
-def purchase_bridge(hits: DataFrame) -> DataFrame:
-    """The session of each tracked order. A reloaded receipt page fires again, so the earliest hit counts."""
+def purchase_hits(hits: DataFrame) -> DataFrame:
+    """Every hit that reports a purchase, with the ``order_key`` that its transaction id stands for, if any."""
     tracked = "trim(transaction_id)"
     order_key = f"""CASE WHEN {matches(tracked, _GUID)} THEN lower({tracked})
         WHEN {matches(tracked, _DIGITS)} THEN {archive.order_key(tracked)} END"""
-    purchases = hits.where("event_name = 'purchase'").selectExpr(
-        f"{order_key} AS order_key", f"{SESSION_KEY} AS session_key", "event_at AS purchase_at"
+    return hits.where("event_name = 'purchase'").selectExpr(
+        f"{order_key} AS order_key",
+        f"{SESSION_KEY} AS session_key",
+        "event_at AS purchase_at",
+        "event_date",
+        "purchase_revenue",
     )
-    earliest = "purchase_at, session_key NULLS FIRST"
-    return first_per_key(purchases.where("order_key IS NOT NULL"), ["order_key"], earliest)
+
+
+def purchase_bridge(hits: DataFrame) -> DataFrame:
+    """The session of each tracked order. A reloaded receipt page fires again, so the earliest hit counts."""
+    purchases = purchase_hits(hits).where("order_key IS NOT NULL").select("order_key", "session_key", "purchase_at")
+    return first_per_key(purchases, ["order_key"], "purchase_at, session_key NULLS FIRST")

@@ -6,10 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.audits import exceptions, pins
+from seatledger.audits import exceptions, pins, tracking
 from seatledger.audits.sources import COLUMN_RULES, column_verdicts
 from seatledger.models import (
     attribution,
+    checkouts,
     coverage,
     customers,
     demand,
@@ -17,6 +18,7 @@ from seatledger.models import (
     events,
     journeys,
     kpis,
+    lead_times,
     orders,
     payments,
     places,
@@ -315,6 +317,22 @@ def _studies(settings: Settings) -> Definitions:
         ),
         "funnel_hits": table(journeys.funnel_hits, "hits"),
         "checkout_funnel": table(journeys.checkout_funnel, "session_channels", Reread("funnel_hits")),
+        "checkout_outcomes": table(
+            checkouts.checkout_outcomes, "shop_checkout_sessions", "shop_orders", settings=settings
+        ),
+        "abandoned_checkouts": table(
+            checkouts.abandoned_checkouts, Reread("checkout_outcomes"), "shop_orders", "event_prices"
+        ),
+        "booking_lead_times": table(lead_times.booking_lead_times, "bookings", "unified_events", settings=settings),
+        "purchase_hits": table(sessions.purchase_hits, "hits"),
+        "purchase_tracking_gaps": table(
+            tracking.tracking_gaps,
+            Reread("flagged_orders"),
+            Reread("purchase_hits"),
+            "purchase_bridge",
+            "web_sessions",
+            settings=settings,
+        ),
         "market_contribution": table(markets.market_contribution, "event_outcomes", "venues", "ad_spend_allocation"),
         "opportunity_register": table(markets.opportunity_register, Reread("event_segments"), settings=settings),
         "ledger_exceptions": table(

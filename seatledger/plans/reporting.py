@@ -18,10 +18,10 @@ REPORTS = {
         "brief_trend",
         "brief_campaigns",
     ),
-    "traffic": ("traffic_report",),
+    "traffic": ("traffic_report", "purchase_tracking_gaps"),
     "ads": ("ad_pacing", "ad_account_totals", "ad_top_terms"),
-    "journeys": ("checkout_funnel", "multi_touch_attribution"),
-    "markets": ("market_contribution", "opportunity_register"),
+    "journeys": ("checkout_funnel", "multi_touch_attribution", "abandoned_checkouts"),
+    "markets": ("market_contribution", "opportunity_register", "booking_lead_times"),
     "exceptions": ("ledger_exceptions", "ledger_exceptions_by_year"),
 }
 

@@ -76,7 +76,7 @@ def seat_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudonymous customer of every order, and where that knowledge came from."""
-    return derive(spark, data_dir, "customer_identity")
+    return derive(spark, data_dir, "customer_identity").drop("placed_at")
 
 
 def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +166,8 @@ def charge_match_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers by year and outcome, with the money moved and the days since the purchase."""
     return ledger.transfer_lag_profile(*derive_all(spark, data_dir, "seat_holds", "seat_moves", "paid_orders"))
+
+
+def abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how each checkout ended, the value left unpaid and the customer's next paid order."""
+    return publish(spark, data_dir, "abandoned_checkouts")

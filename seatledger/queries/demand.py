@@ -90,3 +90,8 @@ def market_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform share that each market could gain from higher prices, larger rooms and fewer empty seats."""
     return derive(spark, data_dir, "opportunity_register")
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how far ahead seats are booked, by metro, venue, category and weekday in each era."""
+    return publish(spark, data_dir, "booking_lead_times")

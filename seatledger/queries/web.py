@@ -59,3 +59,8 @@ def top_organic_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how many sessions go on from viewing a class to checkout and purchase, by day and channel."""
     return publish(spark, data_dir, "checkout_funnel")
+
+
+def purchase_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each day's untracked, refired and sourceless orders, and its tracked purchases without an order."""
+    return publish(spark, data_dir, "purchase_tracking_gaps")
