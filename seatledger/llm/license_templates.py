@@ -1,4 +1,4 @@
-"""The licence texts, file headers and one-line notices that the scan knows by default."""
+"""The licence texts, file headers, notices and tags that the scan knows by default."""
 
 from __future__ import annotations
 
@@ -6,27 +6,41 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
-# How one-line notices name each licence, by SPDX identifier.
+# The GNU licences by SPDX identifier: the name, the version and what the standard header calls the work.
+GNU_LICENSES = {
+    "GPL-2.0": ("GNU General Public License", "2", "program"),
+    "GPL-3.0": ("GNU General Public License", "3", "program"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "library"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "program"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "program"),
+}
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+
+# The terms of the Creative Commons licences, and the combinations that exist.
+CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+CC_LICENSES = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+
+# How notices name each licence, by SPDX identifier.
 LICENSE_NAMES = {
     "MIT": ("the MIT License",),
     "ISC": ("the ISC License",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, Version 2",),
-    "GPL-3.0": ("the GNU General Public License, Version 3",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, Version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, Version 3",),
+    **{spdx: (f"the {name}, Version {version}",) for spdx, (name, version, _) in GNU_LICENSES.items()},
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    **{
+        f"CC-{terms}-4.0": (
+            f"CC {terms} 4.0",
+            f"a Creative Commons {'-'.join(map(CC_TERMS.get, terms.split('-')))} 4.0 International License",
+        )
+        for terms in CC_LICENSES
+    },
 }
-NOTICE_FORMS = ("Licensed under {}.", "This work is licensed under {}.")
 
 
 class Template(NamedTuple):
@@ -35,17 +49,19 @@ class Template(NamedTuple):
 
 
 def read_templates(folder: Traversable) -> list[Template]:
-    """One template for each ``<licence>.txt`` of a folder, such as a ``Path`` to the SPDX licence list's texts."""
-    texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
-    return sorted(Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts)
+    """One template for each ``<licence>.txt`` or ``<licence>.header.txt`` of a folder, such as the SPDX list's."""
+    texts = ((file.name, file.read_text(encoding="utf-8")) for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted(Template(name.removesuffix(".txt").removesuffix(".header"), text) for name, text in texts)
 
 
 def default_templates() -> list[Template]:
-    notices = [
-        Template(license, form.format(name))
-        for license, names in LICENSE_NAMES.items()
-        for name in names
-        for form in NOTICE_FORMS
+    return [
+        *read_templates(files(__package__) / "license_texts"),
+        *(
+            Template(spdx, GNU_HEADER.format(name=name, version=version, work=work))
+            for spdx, (name, version, work) in GNU_LICENSES.items()
+        ),
+        *(Template(spdx, f"Licensed under {name}.") for spdx, names in LICENSE_NAMES.items() for name in names),
+        *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in LICENSE_NAMES),
+        Template("LicenseRef-AllRightsReserved", "All rights reserved."),
     ]
-    reserved = Template("LicenseRef-AllRightsReserved", "All rights reserved.")
-    return [*read_templates(files(__package__) / "license_texts"), *notices, reserved]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.sql import is_in, literal
@@ -12,31 +14,50 @@ from seatledger.llm.license_templates import Template, default_templates
 from seatledger.operators.relational import small_table
 
 # Rewrites of lower-case text, in order: a dated copyright statement goes, as it differs in every copy of a
-# licence; equivalent wordings become one; and all but letters and digits becomes a space.
+# licence; all but letters and digits becomes a space; equivalent wordings become one; and a denial takes the start
+# of its notice with it.
 _REWRITES = (
-    (r"(?m)^[^\p{L}\p{N}\n©]{0,8}(?:copyright|c\)|©)[ (c)©]{0,8}\d{4}.*?(?=all rights reserved|$)", ""),
-    (r"\blicenc(?=e[ds]?\b)", "licens"),
-    (r"\b(?:released|distributed|published|available)(?=\s+under\b)", "licensed"),
+    (r"(?m)^[^\p{L}\p{N}\n©]{0,8}(?:copyright|c\)|©)[ (c)©]{0,8}\d{4}.*?(?=all rights reserved|\. |$)", ""),
     (r"[^\p{L}\p{N}]+", " "),
+    (r"\blicenc(?=e[ds]?\b)", "licens"),
+    (r"\b(?:released|distributed|published|available)(?= under\b)", "licensed"),
+    (r"(?:\bnot|\bnever|\bno longer|n t) (?:be |been )?licensed under \S+ \S+", "unlicensed"),
 )
 # Words that the rewrites can produce, and that a matching text therefore need not contain.
-_REWRITTEN_WORDS = {"license", "licensed", "licenses"}
+_REWRITTEN_WORDS = {"license", "licensed", "licenses", "unlicensed"}
+_ANCHORS = 8
+# A passage is one number: this times its template, plus where it ends. An end of 0 stands for the whole text.
+_PER_TEMPLATE = 1 << 32
+
+
+class _Known(NamedTuple):
+    """A template's distinct bigrams, its ``length`` in bigrams, and the position of each of its anchors."""
+
+    license: str
+    bigrams: list[str]
+    length: int
+    anchors: dict[str, int]
 
 
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8, text_column: str = "text"
 ) -> DataFrame:
-    """Compare each text with licence templates by the Dice coefficient of their sets of word bigrams.
-
-    A licence may be a whole file, a header or a single line, so every line, every run of paragraphs as long as
-    a template's and the whole text are each normalised and compared. Dice can reach ``t`` only if one set is at
-    least ``t / (2 - t)`` of the other in size, so a passage is intersected with templates of such sizes alone.
-    Texts that lack every word of which a match must have one are skipped. Nothing is shuffled.
-
-    Adds ``licenses``, each licence that is some passage's best match, with its highest ``dice``, best first;
-    and ``license`` and ``dice`` of the first, or nulls. Ties go to the first name in alphabetical order. Input
-    columns of these names are replaced. A null, empty or one-word text matches nothing, and a long one is read
-    to its end. Rows are judged one by one, so repeated rows stay repeated and an empty table stays empty.
+    """Compare each normalised text with licence templates by the Dice coefficient of their sets of word bigrams.
+
+    A licence may be a whole file, a header or part of a sentence. Each eighth of a template has one bigram as its
+    anchor. Wherever an anchor occurs, the template is compared with the stretch of its own length that lines up
+    with it, and with the whole text. Dice can reach ``t`` only if one set is at least ``t / (2 - t)`` of the other
+    in size, so templates of other sizes are pruned before any intersection. Texts that lack every word of which a
+    match must have one are skipped. Nothing is shuffled.
+
+    Related licences differ in a word or two, so several may reach the threshold at one place. That with the most
+    evidence wins: its bigrams found less those missed, in which all that they share cancels out. If two licences tie,
+    the text names neither, as with a version that has no template.
+
+    Adds ``licenses``, each licence found with the ``dice`` of its best match, most evidence first and then by name;
+    and ``license`` and ``dice`` of the first, or nulls. Input columns of these names are replaced. A null, empty or
+    one-word text matches nothing, and a long one is read to its end. Rows are judged one by one, so repeated rows
+    stay repeated and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -45,31 +66,67 @@ def scan_licenses(
         raise ValueError("there is no template of two words or more")
     text, ratio = f"CAST(`{text_column}` AS STRING)", threshold / (2 - threshold) - 1e-9
 
-    listed = ", ".join(
-        f"named_struct('license', {literal(row.license)}, 'bigrams', array({', '.join(map(literal, row.bigrams))}))"
-        for row in known
-    )
-    sizes = "size(own), size(t.bigrams)"
-    candidates = f"filter(array({listed}), t -> least({sizes}) >= {literal(ratio)} * greatest({sizes}))"
-    dice = "2D * size(array_intersect(own, t.bigrams)) / (size(own) + size(t.bigrams))"
-    best = f"array_min(transform({candidates}, t -> named_struct('rank', -{dice}, 'license', t.license)))"
-    passages = _passages(text, max(row.paragraphs for row in known))
-    per_passage = f"transform({passages}, passage -> {_let('own', _bigrams('passage'), best)})"
-    ranked = f"sort_array(array_distinct(filter({per_passage}, hit -> -hit.rank >= {literal(float(threshold))})))"
-    once_each = _let("hits", ranked, "filter(hits, (hit, i) -> array_position(hits.license, hit.license) = i + 1)")
-    found = f"transform({once_each}, hit -> named_struct('license', hit.license, 'dice', -hit.rank))"
-
-    licenses = F.expr(f"if({_may_match(text, known, ratio)}, {found}, array())")
+    matches = _let("pairs", _bigrams(text), _matches(known, threshold, ratio))
+    licenses = F.expr(f"if({_may_match(text, known, ratio)}, {_let('hits', matches, _winners())}, array())")
     # A generator keeps the columns below, and later filters, from copying the expression.
     scanned = documents.drop("licenses", "license", "dice").select("*", F.explode(F.array(licenses)).alias("licenses"))
     return scanned.selectExpr("*", "get(licenses, 0).license AS license", "get(licenses, 0).dice AS dice")
 
 
-def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
+def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[_Known]:
     """The templates' bigrams, from the very expressions that read the documents."""
-    texts = small_table(spark, templates, "license string, text string")
-    rows = texts.selectExpr("license", f"{_bigrams('text')} AS bigrams", f"size({_paragraphs('text')}) AS paragraphs")
-    return [row for row in rows.collect() if row.bigrams]
+    rows = small_table(spark, templates, "license string, text string").selectExpr("license", _bigrams("text"))
+    return [_Known(name, sorted(set(pairs)), len(pairs), _anchors(pairs)) for name, pairs in rows.collect() if pairs]
+
+
+def _anchors(pairs: list[str]) -> dict[str, int]:
+    """From each eighth, the bigram that the template has least often and, of those, the longest and first."""
+    uses, stretches = Counter(pairs), defaultdict(list)
+    for position, pair in enumerate(pairs):
+        stretches[position * _ANCHORS // len(pairs)].append((uses[pair], -len(pair), position))
+    return {pairs[position]: position for *_, position in map(min, stretches.values())}
+
+
+def _matches(known: Sequence[_Known], threshold: float, ratio: float) -> str:
+    """Given the text's bigrams in order as ``pairs``, all passages that reach the threshold."""
+    listed = ", ".join(
+        f"named_struct('license', {literal(row.license)}, 'length', {row.length}, 'bigrams', {_array(row.bigrams)})"
+        for row in known
+    )
+    end = f"int(passage % {_PER_TEMPLATE})"
+    stretch = f"named_struct('first', greatest({end} - t.length, 0), 'last', least(nullif({end}, 0), size(pairs)))"
+    hit = """named_struct('rank', size(t.bigrams) - 2 * shared, 'license', t.license,
+        'minus_dice', -2D * shared / (size(own) + size(t.bigrams)), 'first', s.first, 'last', s.last)"""
+    compared = _let("shared", "size(array_intersect(own, t.bigrams))", hit)
+    sizes = "size(own), size(t.bigrams)"
+    if_alike = f"IF(least({sizes}) >= {literal(ratio)} * greatest({sizes}), {compared}, NULL)"
+    own = f"IF({end} = 0, whole, array_distinct(slice(pairs, s.first + 1, s.last - s.first)))"
+    measured = _let("s", stretch, _let("own", own, if_alike))
+    if_long_enough = f"IF(size(whole) >= {literal(ratio)} * size(t.bigrams), {measured}, NULL)"
+    judged = _let("t", f"array({listed})[int(passage DIV {_PER_TEMPLATE})]", if_long_enough)
+    hits = _let("whole", "array_distinct(pairs)", f"transform({_passages(known)}, passage -> {judged})")
+    return f"filter({hits}, hit -> -hit.minus_dice >= {literal(float(threshold))})"
+
+
+def _passages(known: Sequence[_Known]) -> str:
+    """The passages that the anchors among ``pairs`` call for."""
+    to_end = defaultdict(list)
+    for number, row in enumerate(known):
+        for anchor, position in row.anchors.items():
+            to_end[anchor].append(f"{number * _PER_TEMPLATE + row.length - position}L")
+    by_anchor = ", ".join(f"{literal(anchor)}, array({', '.join(ends)})" for anchor, ends in to_end.items())
+    found = f"array_compact(transform(pairs, (pair, i) -> IF({is_in('pair', to_end)}, i, NULL)))"
+    lined_up = f"flatten(transform({found}, i -> transform(map({by_anchor})[pairs[i]], ahead -> ahead + i)))"
+    return _let("near", lined_up, f"array_union(near, transform(near, code -> code - code % {_PER_TEMPLATE}))")
+
+
+def _winners() -> str:
+    """Of ``hits``, each licence's best, unless another licence has as much evidence around its middle."""
+    firsts = "transform(array_distinct(ranked.license), name -> ranked[int(array_position(ranked.license, name)) - 1])"
+    rival = """other.license != best.license AND other.rank <= best.rank
+        AND (best.first + best.last) / 2 BETWEEN other.first AND other.last"""
+    standing = f"filter({_let('ranked', 'sort_array(hits)', firsts)}, best -> NOT exists(hits, other -> {rival}))"
+    return f"transform({standing}, hit -> named_struct('license', hit.license, 'dice', -hit.minus_dice))"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -77,38 +134,34 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _array(bigrams: Iterable[str]) -> str:
+    """One literal that the optimizer splits, since thousands of separate ones would be slow to analyse."""
+    return f"split({literal(','.join(bigrams))}, ',')"
+
+
 def _bigrams(text: str) -> str:
     normalised = f"lower({text})"
     for pattern, replacement in _REWRITES:
         normalised = f"regexp_replace({normalised}, {literal(pattern)}, {literal(replacement)})"
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    return _let("words", f"split(trim({normalised}), ' ')", f"array_distinct({pairs})")
+    return _let("words", f"split(trim({normalised}), ' ')", pairs)
 
 
-def _paragraphs(text: str) -> str:
-    return rf"split({text}, '\\n\\s*\\n')"
-
-
-def _passages(text: str, longest_run: int) -> str:
-    lengths = f"sequence(1, least({longest_run}, size(parts) - i))"
-    runs = f"transform(parts, (part, i) -> transform({lengths}, n -> array_join(slice(parts, i + 1, n), '\\n')))"
-    paragraph_runs = _let("parts", _paragraphs(text), f"flatten({runs})")
-    return f"array_distinct(concat(split({text}, '\\n'), {paragraph_runs}, array({text})))"
-
-
-def _may_match(text: str, known: Sequence[Row], ratio: float) -> str:
+def _may_match(text: str, known: Sequence[_Known], ratio: float) -> str:
     """A cheap condition that holds for every text with a match.
 
-    A match has at least ``ratio`` of the template's bigrams. Words are picked, long ones first, until fewer
-    bigrams than that are free of them; a match must then contain a picked word.
+    A match has an anchor and at least ``ratio`` of the template's bigrams. Words of anchors are picked, long ones
+    first, until no anchor or fewer bigrams than that are free of them; a match must then contain a picked word.
     """
     picked: set[str] = set()
-    for template in sorted(known, key=lambda row: len(row.bigrams)):
-        free = [pair for pair in map(str.split, template.bigrams) if picked.isdisjoint(pair)]
-        while len(free) >= ratio * len(template.bigrams):
-            words = {word for pair in free for word in pair if word.isascii()} - _REWRITTEN_WORDS
+
+    def free(bigrams: Iterable[str]) -> list[list[str]]:
+        return [pair for pair in map(str.split, bigrams) if picked.isdisjoint(pair)]
+
+    for template in sorted(known, key=lambda row: row.length):
+        while (anchors := free(template.anchors)) and len(free(template.bigrams)) >= ratio * len(template.bigrams):
+            words = {word for pair in anchors for word in pair if word.isascii()} - _REWRITTEN_WORDS
             if not words:
                 return f"{text} IS NOT NULL"
             picked.add(max(words, key=lambda word: (len(word) > 3 or not word.isalpha(), len(word), word)))
-            free = [pair for pair in free if picked.isdisjoint(pair)]
     return f"exists(split(lower({text}), '[^a-z0-9]+'), word -> {is_in('word', sorted(picked))})"

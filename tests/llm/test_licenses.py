@@ -7,10 +7,11 @@ from itertools import pairwise
 
 import pytest
 
-from seatledger.llm.license_templates import Template, default_templates
+from seatledger.llm.license_templates import GNU_HEADER, Template, default_templates
 from seatledger.llm.licenses import scan_licenses
 from seatledger.llm.queries import document_licenses
 from tests.llm.corpus import assert_carried, documents, odd_documents, prose, stored
+from tests.llm.plain_licenses import scanned
 from tests.rows import keyed
 
 FULL_TEXTS = {template.license: template.text for template in sorted(default_templates(), key=lambda t: len(t.text))}
@@ -28,8 +29,8 @@ def test_licences_are_found_reworded_rewrapped_and_inside_other_text(spark):
         "# " + FULL_TEXTS["BSD-3-Clause"].upper().replace(" ", "\n# "): ["BSD-3-Clause"],
         FULL_TEXTS["ISC"].replace("THE AUTHOR", "EXAMPLE WORKS"): ["ISC"],
         f"{prose(3, 50_000)}\nDistributed under the MIT licence\n© 2021 Nobody. All rights reserved.": [
-            "LicenseRef-AllRightsReserved",
             "MIT",
+            "LicenseRef-AllRightsReserved",
         ],
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "She studied at MIT and lost her license to drive.": [],
@@ -39,6 +40,49 @@ def test_licences_are_found_reworded_rewrapped_and_inside_other_text(spark):
     assert {text: [hit["license"] for hit in hits] for text, hits in found.items()} == expected
 
 
+def test_related_licences_notices_tags_and_denials(spark):
+    def header(kind: str) -> str:
+        return GNU_HEADER.format(name=f"GNU {kind} General Public License", version=3, work="tool")
+
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial{} 4.0 International License."
+    expected = {
+        header(""): ["GPL-3.0"],
+        header("Affero"): ["AGPL-3.0"],
+        header("Lesser"): ["LGPL-3.0"],
+        **{f"{prose(1)}\n{FULL_TEXTS[name]}": [name] for name in ("LGPL-2.1", "LGPL-3.0", "GPL-2.0", "CC0-1.0")},
+        "Licensed under the GNU Lesser General Public License, Version 2.1.": ["LGPL-2.1"],
+        "Licensed under the GNU General Public License, Version 1.": [],
+        commons.format(""): ["CC-BY-NC-4.0"],
+        commons.format("-ShareAlike"): ["CC-BY-NC-SA-4.0"],
+        commons.format("-NoDerivatives"): ["CC-BY-NC-ND-4.0"],
+        "Not licensed under the MIT License.": [],
+        "It isn't released under the GNU General Public License, version 3.": [],
+        "This project is licensed under the MIT License.": ["MIT"],
+        f"{prose(1)}, which is licensed under the Apache 2.0 license, {prose(2)}": ["Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later\nint main() {}": ["GPL-3.0"],
+        f"{header('Lesser')}\n{prose(3)}\n{header('')}": ["LGPL-3.0", "GPL-3.0"],
+    }
+    found = keyed(scan_licenses(documents(spark, expected)), "doc_id", "licenses")
+    assert [[hit["license"] for hit in found[number]] for number in range(len(expected))] == list(expected.values())
+
+
+def test_normalising_and_passages_equal_plain_python(spark):
+    chance, templates = random.Random(3), [template for template in default_templates() if len(template.text) < 900]
+    fillers = [prose(1, 6), "Not", "\n# Copyright (c) 2020 A Nobody\n", "\n\n", "--"]
+
+    def worn(text: str) -> str:
+        kept = " ".join(word for word in text.split() if chance.random() < 0.95)
+        return chance.choice([kept, kept.upper(), kept.replace("Licensed", "Released").replace("License", "Licence")])
+
+    texts = [
+        " ".join(f"{chance.choice(fillers)} {worn(chance.choice(templates).text)}" for _ in range(chance.randint(1, 3)))
+        for _ in range(300)
+    ]
+    found = keyed(scan_licenses(documents(spark, texts), templates), "doc_id", "licenses")
+    for number, text in enumerate(texts):
+        assert [tuple(hit.values()) for hit in found[number]] == scanned(text, templates, 0.8), text
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match_of_comparing_with_every_template(spark, threshold):
     chance = random.Random(2)
@@ -48,15 +92,16 @@ def test_pruning_loses_no_match_of_comparing_with_every_template(spark, threshol
         kept = [word for word in chance.choice(templates).text.split() if chance.random() < 0.9]
         texts.append(" ".join(kept + prose(100 + seed, chance.randint(0, 5)).split()))
 
-    def best(text: str) -> tuple:
-        own = set(pairwise(text.split()))
-        bigrams = {template.license: set(pairwise(template.text.split())) for template in templates}
-        rank, license = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in bigrams.items())
-        return (license, -rank) if -rank >= threshold else (None, None)
+    def dice(text: str, template: Template) -> float:
+        own, other = set(pairwise(text.split())), set(pairwise(template.text.split()))
+        return 2 * len(own & other) / (len(own) + len(other))
 
-    found = keyed(scan_licenses(documents(spark, texts), templates, threshold), "doc_id", "license dice")
-    assert found == dict(enumerate(map(best, texts)))
-    assert 0 < sum(license is None for license, _ in found.values()) < 250
+    found = keyed(scan_licenses(documents(spark, texts), templates, threshold), "doc_id", "licenses")
+    for number, text in enumerate(texts):
+        hits = [tuple(hit.values()) for hit in found[number]]
+        assert hits == scanned(text, templates, threshold)
+        assert {template.license for template in templates if dice(text, template) >= threshold} <= dict(hits).keys()
+    assert 0 < sum(not hits for hits in found.values()) < 250
 
 
 def test_odd_rows_and_an_empty_table(spark):
@@ -75,9 +120,9 @@ def test_the_sample_notices_are_found_without_python_or_a_shuffle(spark, small_d
         "CC BY-NC": "CC-BY-NC-4.0",
         "All rights reserved": "LicenseRef-AllRightsReserved",
     }
-    scanned = document_licenses(spark, small_data)
-    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    result = document_licenses(spark, small_data)
+    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
-    found = {doc_id: license for doc_id, license in keyed(scanned, "doc_id", "license").items() if license}
+    found = {doc_id: license for doc_id, license in keyed(result, "doc_id", "license").items() if license}
     rows = stored(small_data, "documents")
     assert found == {row["doc_id"]: name for row in rows for words, name in notices.items() if words in row["text"]}
