@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.functions.sql import literal
 from seatledger.llm import crf
 from seatledger.llm.arrays import GOLDEN_GAMMA, bounds_of, owners, ranges, record_lists, row_sums, run_starts
 from seatledger.llm.tasks import SLICE_BYTES, with_text_columns, wrapped
@@ -25,34 +26,46 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_USES = 3
 # Training sequences are spliced from runs of one language of up to so many words.
 _LONGEST_RUN, _SEQUENCE_WORDS = 30, 48
+# What an excerpt has of the words at its ends, or just its margins in a script that sets no spaces.
+_CUT_WORDS = r"(?s)^(\S{0,30}\s|.)|(\s\S{0,30}|.)\z"
 _SCHEMA = "lang_pred string, score double, spans array<struct<lang: string, start: long, length: long>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A conditional random field over words. ``weights`` are languages by hashed features."""
+    """A conditional random field over words.
+
+    ``weights`` are languages by the features seen in training, and a last column of zeros for all others.
+    ``columns`` gives the column of each hashed feature, and ``familiar`` marks the telling ones that were seen.
+    """
 
     languages: list[str]
     lexicons: list[pa.StringArray]
     weights: np.ndarray
     transitions: np.ndarray
+    columns: np.ndarray
+    familiar: np.ndarray
 
     def label(self, texts: pa.StringArray) -> dict:
         words, positions = _letter_words(texts)
         if not (self.languages and words.ids.size):
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts), "spans": [[]] * len(texts)}
-        scores = _features(words.vocabulary, self.lexicons).scores(self.weights)
+        features, telling = _features(words.vocabulary, self.lexicons)
+        scores = features._replace(columns=self.columns[features.columns]).scores(self.weights)
         marginals = crf.Chains(words.bounds).posterior(scores[words.ids], self.transitions).marginals
-        shares = row_sums(marginals, words.bounds) / np.maximum(words.counts, 1)[:, None]
+        likeliest = row_sums(marginals, words.bounds).argmax(axis=1)
+        seen = np.bincount(telling.rows, self.familiar[telling.columns], telling.n_rows)
+        evidence = seen / np.maximum(np.bincount(telling.rows, minlength=telling.n_rows), 1)
         names = pa.array([*self.languages, UNDETERMINED])
 
         best, text = marginals.argmax(axis=1), owners(words.bounds)
         first = np.flatnonzero(run_starts(text, best))
         start, end = positions[first], positions[np.append(first[1:], len(best)) - 1] + 1
         spans = record_lists(len(texts), text[first], lang=names.take(best[first]), start=start, length=end - start)
+        support = marginals[np.arange(len(text)), likeliest[text]] * evidence[words.ids]
         return {
-            "lang_pred": names.take(np.where(words.counts > 0, shares.argmax(axis=1), len(self.languages))),
-            "score": shares.max(axis=1).round(9),
+            "lang_pred": names.take(np.where(words.counts > 0, likeliest, len(self.languages))),
+            "score": (row_sums(support, words.bounds) / np.maximum(words.counts, 1)).round(9),
             "spans": spans,
         }
 
@@ -61,7 +74,6 @@ def train_language_model(
     labelled: DataFrame,
     sample_documents: int = 1600,
     excerpt_chars: int = 500,
-    max_languages: int = 200,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "lang",
@@ -74,23 +86,25 @@ def train_language_model(
     gives the code-switched text from which transitions are learned.
 
     Rows without a label or without a letter teach nothing, and repeated passages count once. With nothing to
-    learn from, the model knows no language. More than ``max_languages`` labels are refused.
+    learn from, the model knows no language. There may be any number of labels; should they outnumber
+    ``sample_documents``, the sample has one document of each of the commonest.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("lang"),
         F.xxhash64(id_column).alias("draw"),
         F.col(text_column).cast("string").alias("text"),
     ).where("lang IS NOT NULL")
-    counts = rows.groupBy("lang").count().limit(max_languages + 1).collect()
-    if len(counts) > max_languages:
-        raise ValueError(f"{label_column} has more than {max_languages} values")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw"))
+    counts = counts.orderBy(F.desc("n"), "lang").limit(sample_documents).collect()
     quota = max(sample_documents // max(len(counts), 1), 1)
-    # Twice the quota is drawn where the rows lie, so that only those are shuffled.
-    shares = [(lang, 2 * quota / count) for lang, count in counts]
-    rates = small_table(rows.sparkSession, shares, "lang string, rate double")
-    drawn = rows.join(F.broadcast(rates), "lang").where(f"text IS NOT NULL AND draw / {2.0**64} + 0.5 <= rate")
+    # Twice the quota, and at least one row, is drawn where the rows lie, so that only those are shuffled.
+    shares = [(lang, 2 * quota / count, first) for lang, count, first in counts]
+    rates = small_table(rows.sparkSession, shares, "lang string, rate double, first_draw long")
+    is_drawn = f"draw = first_draw OR draw / {2.0**64} + 0.5 <= rate"
+    drawn = rows.join(F.broadcast(rates), "lang").where(f"text IS NOT NULL AND ({is_drawn})")
     begin = f"1 + pmod(draw, greatest(length(text) - {excerpt_chars - 1}, 1))"
-    passages = drawn.selectExpr("lang", "draw", f"substring(text, {begin}, {excerpt_chars}) AS passage")
+    excerpt = f"substring(concat(' ', text, ' '), {begin}, {excerpt_chars + 2})"
+    passages = drawn.selectExpr("lang", "draw", f"regexp_replace({excerpt}, {literal(_CUT_WORDS)}, '') AS passage")
     chosen = top_per_key(passages, ["lang"], "draw, passage", quota).select("lang", "passage").collect()
     return _fit(sorted(set(map(tuple, chosen))))
 
@@ -100,7 +114,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
 
     Adds, in place of any columns of these names: ``lang_pred``, the language with the largest expected share of
     the words, ties going to the first in alphabetical order; ``score``, that share; and ``spans``, the runs of
-    one language, as positions among the text's white-space separated words.
+    one language, as positions among the text's white-space separated words. In the score, a word counts only as
+    far as its trigrams and ends occurred in training. So a script that was never seen, or random letters, get the
+    name of a learned language but a low score.
 
     A text that is null, empty or without a letter is ``und`` with score 0, as is every text if the model knows
     no language. Rows are judged one by one, so repeated rows stay repeated and an empty table stays empty.
@@ -132,9 +148,9 @@ def keep_identified(
 def _fit(passages: list[tuple[str, str]]) -> LanguageModel:
     words, _ = _letter_words(pa.array([passage for _, passage in passages], pa.string()))
     languages, labels = np.unique(np.repeat([lang for lang, _ in passages], words.counts), return_inverse=True)
-    weights = np.zeros((len(languages), 1 << _FEATURE_BITS), np.float32)
+    columns, familiar = np.full(1 << _FEATURE_BITS, -1, np.int32), np.zeros(1 << _FEATURE_BITS, bool)
     if not languages.size:
-        return LanguageModel([], [], weights, np.zeros((0, 0)))
+        return LanguageModel([], [], np.zeros((0, 1)), np.zeros((0, 0)), columns, familiar)
     uses = (np.bincount(words.ids[labels == label], minlength=len(words.vocabulary)) for label in range(len(languages)))
     lexicons = [words.vocabulary.filter(count >= _LEXICON_USES) for count in uses]
 
@@ -144,10 +160,11 @@ def _fit(passages: list[tuple[str, str]]) -> LanguageModel:
     spliced = ranges(cuts[runs], np.diff(cuts)[runs])
     bounds = np.append(np.arange(0, len(labels), _SEQUENCE_WORDS), len(labels))
 
-    features = _features(words.vocabulary, lexicons)
+    features, telling = _features(words.vocabulary, lexicons)
     used, fitted, transitions = crf.fit(features, words.ids[spliced], labels[spliced], bounds, len(languages))
-    weights[:, used] = fitted
-    return LanguageModel(languages.tolist(), lexicons, weights, transitions)
+    columns[used], familiar[telling.columns] = np.arange(len(used)), True
+    weights = np.pad(fitted.astype(np.float32), ((0, 0), (0, 1)))
+    return LanguageModel(languages.tolist(), lexicons, weights, transitions, columns, familiar)
 
 
 def _letter_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
@@ -160,28 +177,36 @@ def _letter_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
     return Words(letters.dictionary, ids, words.bounds).without(no_letter), positions[~no_letter]
 
 
-def _features(vocabulary: pa.StringArray, lexicons: list[pa.StringArray]) -> crf.Features:
-    """Each word's character n-grams, its prefixes and suffixes, and the lexicons that list it, all hashed."""
+def _features(vocabulary: pa.StringArray, lexicons: list[pa.StringArray]) -> tuple[crf.Features, crf.Features]:
+    """Each word's character n-grams, its prefixes and suffixes, and the lexicons that list it, all hashed.
+
+    The second matrix has only the telling ones: the trigrams, and the affixes of three letters or of a whole shorter
+    word. Any text in a known alphabet has the others.
+    """
     lengths = pc.utf8_length(vocabulary).to_numpy().astype(np.int64)
     bounds = bounds_of(lengths)
     characters = np.frombuffer("".join(vocabulary.to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
     word, place = owners(bounds), ranges(np.zeros_like(lengths), lengths)
-    rows, columns = [], []
+    found, telling = [], []
 
-    def add(kind: int, of_words: np.ndarray, values: np.ndarray) -> None:
-        rows.append(of_words)
-        columns.append(((values * np.uint64(4) + np.uint64(kind)) * GOLDEN_GAMMA >> 64 - _FEATURE_BITS).view(np.int64))
+    def hashed(kind: int, of_words: np.ndarray, values: np.ndarray) -> np.ndarray:
+        column = (values * np.uint64(4) + np.uint64(kind)) * GOLDEN_GAMMA >> 64 - _FEATURE_BITS
+        return np.stack([of_words, column.view(np.int64)])
 
     # After n rounds this holds, for every character, a hash of the n characters that end there.
     ending = np.zeros_like(characters)
     for n in range(1, _LONGEST_AFFIX + 1):
         ending = np.roll(ending, 1) * GOLDEN_GAMMA + characters
-        if n <= _LONGEST_NGRAM:
-            add(0, word[place >= n - 1], ending[place >= n - 1])
         long_enough = np.flatnonzero(lengths >= n)
-        add(1, long_enough, ending[bounds[long_enough] + n - 1])
-        add(2, long_enough, ending[bounds[long_enough + 1] - 1])
+        prefixes, suffixes = ending[bounds[long_enough] + n - 1], ending[bounds[long_enough + 1] - 1]
+        affixes = [hashed(1, long_enough, prefixes), hashed(2, long_enough, suffixes)]
+        ngrams = [hashed(0, word[place >= n - 1], ending[place >= n - 1])] if n <= _LONGEST_NGRAM else []
+        found += affixes + ngrams
+        if n == _LONGEST_NGRAM:
+            telling += affixes + ngrams
+        elif n < _LONGEST_NGRAM:
+            telling += [affix[:, lengths[long_enough] == n] for affix in affixes]
     for number, lexicon in enumerate(lexicons):
         listed = np.flatnonzero(pc.is_in(vocabulary, lexicon).to_numpy(zero_copy_only=False))
-        add(3, listed, np.full(len(listed), number, np.uint64))
-    return crf.Features(np.concatenate(rows), np.concatenate(columns), len(vocabulary))
+        found.append(hashed(3, listed, np.full(len(listed), number, np.uint64)))
+    return crf.Features(*np.hstack(found), len(vocabulary)), crf.Features(*np.hstack(telling), len(vocabulary))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import random
+import string
+import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from seatledger.llm import crf, language
 from seatledger.llm.crf import Chains
 from seatledger.llm.language import identify_languages, keep_identified, train_language_model
 from seatledger.llm.queries import document_languages
@@ -44,6 +50,33 @@ def test_forward_backward_equals_enumerating_all_labellings():
         assert computed == pytest.approx(expected)
 
 
+def test_the_gradient_equals_finite_differences(monkeypatch):
+    def check(loss_and_gradient, curvature, _):
+        point = np.random.default_rng(2).normal(size=len(curvature))
+        loss, gradient = loss_and_gradient(point)
+        slopes = [(loss_and_gradient(point + 1e-7 * step)[0] - loss) / 1e-7 for step in np.eye(len(point))]
+        assert gradient == pytest.approx(slopes, abs=1e-4)
+        return point
+
+    monkeypatch.setattr(crf, "_minimise", check)
+    features = crf.Features(np.array([0, 0, 1, 2, 2, 2]), np.array([5, 9, 9, 2, 5, 5]), 3)
+    crf.fit(features, np.array([0, 1, 2, 2, 0, 1]), np.array([0, 0, 1, 2, 2, 1]), np.array([0, 4, 6]), 3)
+
+
+def test_two_words_share_as_many_features_as_ngrams_affixes_and_lexicons():
+    words, lexicon = ["banana", "nan", "bandana", "a", "жана"], ["nan", "a"]
+
+    def spelled(word: str) -> list[tuple]:
+        grams = [("gram", word[start : start + n]) for n in (1, 2, 3) for start in range(len(word) - n + 1)]
+        ends = [end for n in range(1, min(len(word), 4) + 1) for end in (("first", word[:n]), ("last", word[-n:]))]
+        return grams + ends + [("listed",)] * (word in lexicon)
+
+    features, _ = language._features(pa.array(words), [pa.array(lexicon)])
+    hashed = [features.columns[features.rows == number] for number in range(len(words))]
+    for (one, of_one), (other, of_other) in product(zip(words, hashed), repeat=2):
+        assert np.equal.outer(of_one, of_other).sum() == sum(a == b for a, b in product(spelled(one), spelled(other)))
+
+
 def test_it_learns_that_languages_persist(model):
     assert model.languages == ["east", "north", "south"]
     assert model.transitions.argmax(axis=1).tolist() == [0, 1, 2]
@@ -63,6 +96,37 @@ def test_the_end_of_a_long_text_counts_and_mixed_texts_are_dropped(spark, model)
     assert {row.doc_id for row in keep_identified(rows, model, ["south"]).collect()} == {0}
 
 
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    [row] = identify_languages(documents(spark, [prose(1)]), undecided).collect()
+    assert (row.lang_pred, row.score) == ("east", pytest.approx(1 / 3))
+
+
+def test_hundreds_of_languages_are_learned_and_a_small_sample_takes_the_commonest(spark):
+    def text(number: int, seed: int) -> str:
+        chance, letters = random.Random(seed), [chr(0x4E00 + 2 * number + step) for step in range(2)]
+        return " ".join("".join(chance.choices(letters, k=2)) for _ in range(12))
+
+    rows = [(2 * number + copy, text(number, copy), f"l{number}") for number in range(250) for copy in range(2)]
+    labelled = small_table(spark, [*rows, (-1, text(99, 9), "l99")], "doc_id long, text string, lang string")
+    unseen = documents(spark, [text(number, 5) for number in range(250)])
+    predicted = keyed(identify_languages(unseen, train_language_model(labelled)), "doc_id", "lang_pred")
+    assert predicted == {number: f"l{number}" for number in range(250)}
+    assert train_language_model(labelled, sample_documents=2).languages == ["l0", "l99"]
+
+
+def test_unseen_scripts_and_random_letters_get_a_learned_name_but_are_not_kept(spark, small_data):
+    model, chance = train_language_model(spark.read.parquet(f"{small_data}/documents.parquet")), random.Random(3)
+    han, cyrillic, greek = (list(map(chr, range(*ends))) for ends in ((0x4E00, 0x5000), (0x430, 0x450), (0x3B1, 0x3CA)))
+    texts = [
+        " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(80))
+        for letters in (han, cyrillic, greek, string.ascii_lowercase) * 10
+    ]
+    rows = identify_languages(documents(spark, texts), model).collect()
+    assert all(row.lang_pred in model.languages and row.score < 0.5 for row in rows)
+    assert keep_identified(documents(spark, texts), model).count() == 0
+
+
 def test_partitioning_does_not_change_the_model(labelled):
     first, second = (train_language_model(labelled.repartition(parts), sample_documents=12) for parts in (1, 5))
     assert np.array_equal(first.weights, second.weights)
@@ -80,12 +144,11 @@ def test_odd_rows_and_empty_tables(spark, labelled, model):
     assert {row.lang_pred for row in identify_languages(rows, ignorant).collect()} == {"und"}
     assert keep_identified(rows, ignorant).count() == 9
     assert train_language_model(labelled.where("lang = 'east'")).languages == ["east"]
-    with pytest.raises(ValueError, match="more than 2"):
-        train_language_model(labelled, max_languages=2)
 
 
 def test_accuracy_on_the_held_out_quarter(spark, small_data):
     predicted = keyed(document_languages(spark, small_data).where("held_out"), "doc_id", "lang_pred")
     labels = {row["doc_id"]: row["lang"] for row in stored(small_data, "documents")}
     assert len(predicted) > 200
+    assert predicted.keys() == {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     assert np.mean([labels[doc_id] == lang for doc_id, lang in predicted.items()]) >= 0.98

@@ -21,6 +21,7 @@ def planted(spark, tmp_path_factory) -> str:
     faulty = [
         (100, prose(100).replace(" ", " | "), "north"),
         (101, " ".join(prose(101, 30, lang) for lang in SYLLABLES), None),
+        (105, prose(105).translate(str.maketrans("abdgkorstu", "αβδγκορστυ")), None),
         (102, CLEAN[0][1], "north"),
         (103, CLEAN[1][1] + " lu", "south"),
         (104, f"{prose(104)} {ITEM}", "north"),
