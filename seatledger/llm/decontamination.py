@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from seatledger.llm.arrays import owners, ranges, record_lists, row_sums, run_starts
-from seatledger.llm.suffix_array import SuffixArray
+from seatledger.llm.suffix_array import SuffixArray, matching_statistics
 from seatledger.llm.tasks import file_system, slices, with_text_columns, wrapped
 from seatledger.llm.words import Words, folded_words
 from seatledger.runtime import materialize
@@ -22,6 +22,9 @@ _SCHEMA = """
     contaminated boolean"""
 _SPANS = pa.schema({"item_id": pa.string(), "start": pa.int64(), "length": pa.int64()})
 
+# Some items: their ids and their words.
+_Block = tuple[pa.Array, Words]
+
 
 def find_contamination(
     documents: DataFrame,
@@ -35,9 +38,11 @@ def find_contamination(
     """Locate the passages of ``benchmark`` (``item_id``, ``text``) that each document repeats word for word.
 
     Tasks cut their documents into shards of about ``shard_bytes``, build a suffix array over each shard's words
-    and binary-search every suffix of every item in it. No document is shuffled. Words are lower-cased in A to Z
-    and split at all other ASCII characters but the digits. A match counts from ``window`` words on, or if it is
-    a whole shorter item. A benchmark over ``broadcast_bytes`` is streamed from the shared folder in blocks.
+    and binary-search every suffix of every item in it, a window deep. How far the matches go on is then measured
+    in time linear in their length, so an item may be a whole book. No document is shuffled. Words are lower-cased in
+    A to Z and split at all other ASCII characters but the digits. A match counts from ``window`` words on, or if it
+    is a whole shorter item. A benchmark of up to ``broadcast_bytes`` is split into words once; a larger one is
+    streamed from the shared folder in blocks.
 
     Adds, in place of any columns of these names: ``n_words``; ``matches``, the spans of words that each item
     covers; ``n_hit``, the words in any span; ``longest_match``, the most words that match in one piece; and
@@ -47,14 +52,13 @@ def find_contamination(
     that share an id count as one, and a null id reads as an empty one. Documents are judged one by one, so
     repeated rows stay repeated. No documents give no rows, and no items leave every document clean.
     """
-    read_items = _distribute(benchmark, broadcast_bytes)
+    read_items = _distribute(benchmark, broadcast_bytes, shard_bytes)
 
     def search_shard(texts: pa.Array) -> dict:
         words = folded_words(texts)
         search = _ShardSearch(words, window)
-        for items in read_items():
-            for part in slices(items["text"], shard_bytes):
-                search.add(items["item_id"][part], folded_words(items["text"][part].cast(pa.string())))
+        for item_ids, items in read_items():
+            search.add(item_ids, items)
         found = search.by_text()
         enough = found["n_hit"] * min_share.denominator >= words.counts * min_share.numerator
         return {**found, "n_words": words.counts, "contaminated": enough & (found["n_hit"] > 0)}
@@ -68,21 +72,27 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text_column:
     return found.where("NOT contaminated").select("row.*")
 
 
-def _distribute(benchmark: DataFrame, broadcast_bytes: int) -> Callable[[], Iterable[pa.RecordBatch]]:
+def _distribute(benchmark: DataFrame, broadcast_bytes: int, block_bytes: int) -> Callable[[], Iterable[_Block]]:
     """A function with which any task reads all items."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+        for batch in batches:
+            for part in slices(batch["text"], block_bytes):
+                yield batch["item_id"][part], folded_words(batch["text"][part].cast(pa.string()))
+
     items = benchmark.where("text IS NOT NULL").selectExpr(
         "coalesce(CAST(item_id AS STRING), '') AS item_id", "CAST(text AS STRING) AS text"
     )
     [size] = items.selectExpr("coalesce(sum(octet_length(item_id) + octet_length(text) + 8), 0)").first()
     if size <= broadcast_bytes:
-        shared = items.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks())
-        return lambda: shared.value.to_batches()
+        shared = items.sparkSession.sparkContext.broadcast(list(split(items.toArrow().combine_chunks().to_batches())))
+        return lambda: shared.value
     files = materialize(items, "benchmark").inputFiles()
 
     def stream() -> Iterator[pa.RecordBatch]:
         for system, path in map(file_system, files):
             with pq.ParquetFile(path, filesystem=system) as stored:
-                yield from stored.iter_batches(batch_size=4096)
+                yield from split(stored.iter_batches(batch_size=4096))
 
     return stream
 
@@ -96,29 +106,38 @@ class _ShardSearch:
         self.spans = [_SPANS.empty_table()]
 
     def add(self, item_ids: pa.Array, items: Words) -> None:
-        """Follow all suffixes of the items through the array, a word at a time, until none matches further."""
+        """Follow all suffixes of the items through the array, a word at a time, until they make a window."""
         index = self.index
         symbols = pc.index_in(items.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[items.ids]
         item_of = owners(items.bounds)
         suffixes = np.flatnonzero(symbols >= 0)
         low, high, matched = np.zeros_like(suffixes), np.full_like(suffixes, len(index.order)), 0
+        in_windows, items_hit = np.zeros(len(index.order), bool), np.zeros(len(item_ids), bool)
         while suffixes.size:
             low, high = index.narrow(low, high, matched, symbols[suffixes + matched])
             matched += 1
             item = item_of[suffixes]
             occurs, window = low < high, np.minimum(items.counts[item], self.window)
-            if (counts := occurs & (matched >= window)).any():
-                # Equal suffixes have found the same slots, which are listed once.
-                starts, first = np.unique(low[counts], return_index=True)
-                places = index.order[ranges(starts, high[counts][first] - starts)]
-                self.longest[places] = np.maximum(self.longest[places], matched)
             if (is_window := occurs & (matched == window)).any():
-                self._add_windows(item_ids, np.stack([item, low, high])[:, is_window], matched)
-            goes_on = occurs & (suffixes + matched < items.bounds[item + 1])
+                places = self._add_windows(item_ids, np.stack([item, low, high])[:, is_window], matched)
+                self.longest[places] = np.maximum(self.longest[places], matched)
+                if matched == self.window:
+                    in_windows[places[:, None] + np.arange(matched)] = items_hit[item[is_window]] = True
+            goes_on = occurs & (matched < window) & (suffixes + matched < items.bounds[item + 1])
             suffixes, low, high = suffixes[goes_on], low[goes_on], high[goes_on]
-
-    def _add_windows(self, item_ids: pa.Array, found: np.ndarray, length: int) -> None:
-        """Record the occurrences of windows, joining those of one item that overlap or touch."""
+        if items_hit.any():
+            self._measure(in_windows, Words(self.vocabulary, symbols, items.bounds).of_texts(items_hit))
+
+    def _measure(self, in_windows: np.ndarray, items: Words) -> None:
+        """Note how far the matches go. A longer match consists of windows, so no other word need be looked at."""
+        covered = np.flatnonzero(in_windows)
+        places = np.insert(covered, np.flatnonzero(np.diff(covered) > 1) + 1, -1)
+        text = np.where(places < 0, -1, self.index.symbols[places])
+        lengths = matching_statistics(text, np.insert(items.ids, items.bounds[1:], -1))[places >= 0]
+        self.longest[covered] = np.maximum(self.longest[covered], lengths * (lengths >= self.window))
+
+    def _add_windows(self, item_ids: pa.Array, found: np.ndarray, length: int) -> np.ndarray:
+        """Record windows, joining those of one item that overlap or touch, and return the places where any starts."""
         item, low, high = np.unique(found, axis=1)
         item, start = np.repeat(item, high - low), self.index.order[ranges(low, high - low)]
         order = np.lexsort([start, item])
@@ -126,6 +145,7 @@ class _ShardSearch:
         first = run_starts(item) | (np.diff(start, prepend=0) > length)
         lengths = start[np.append(first[1:], True)] + length - start[first]
         self.spans.append(pa.table([item_ids.take(item[first]), start[first], lengths], schema=_SPANS))
+        return np.unique(start)
 
     def by_text(self) -> dict:
         bounds = self.index.bounds

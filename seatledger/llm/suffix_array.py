@@ -37,6 +37,29 @@ class SuffixArray:
         return low
 
 
+def matching_statistics(text: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each position of ``text``, the most symbols from there on that ``other`` has in a row. -1 matches nothing.
+
+    The suffixes of both are sorted together, so a suffix's best match is the nearest of the other's on either side.
+    A match less its first symbol is a match of the next suffix, and is carried over: the comparisons are linear.
+    """
+    joined = np.concatenate([text, [-1], other, [-1]]).astype(np.int64)
+    joined[joined < 0] = joined.max() + 1 + np.arange(np.count_nonzero(joined < 0))
+    order, symbols = _sorted_suffixes(joined), joined.tolist()
+    longest = np.zeros((2, len(text)), np.int64)
+    for side, ordered in enumerate((order, order[::-1])):
+        last_other = np.maximum.accumulate(np.where(ordered > len(text), np.arange(len(ordered)), -1))
+        nearest = np.empty_like(ordered)
+        nearest[ordered] = np.where(last_other < 0, -1, ordered[last_other])
+        length = 0
+        for position, partner in enumerate(nearest[: len(text)].tolist()):
+            length = max(length - 1, 0)
+            while partner >= 0 and symbols[position + length] == symbols[partner + length]:
+                length += 1
+            longest[side, position] = length
+    return longest.max(axis=0)
+
+
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling, in which each round sorts only the suffixes that are still tied."""
     order, tied = np.arange(len(symbols)), np.arange(len(symbols))

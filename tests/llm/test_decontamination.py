@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from hashlib import sha256
+from itertools import takewhile
+from operator import eq
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,7 +17,7 @@ from hypothesis import strategies as st
 
 from seatledger.llm.decontamination import find_contamination, remove_contaminated
 from seatledger.llm.queries import benchmark_overlap
-from seatledger.llm.suffix_array import SuffixArray
+from seatledger.llm.suffix_array import SuffixArray, matching_statistics
 from seatledger.llm.words import spaced_words
 from seatledger.operators.relational import small_table
 from tests.llm.corpus import assert_carried, documents, folded, odd_documents, prose, stored
@@ -52,6 +55,25 @@ def test_the_suffixes_are_sorted(texts):
     assert index.order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
+@given(*[st.lists(st.integers(-1, 2), max_size=30)] * 2)
+@settings(deadline=None, database=None)
+def test_matching_statistics_equal_trying_every_start(text, other):
+    unmatchable = [None if symbol < 0 else symbol for symbol in other]
+
+    def common(start: int, first: int) -> int:
+        return sum(takewhile(bool, map(eq, text[start:], unmatchable[first:])))
+
+    expected = [max(common(start, first) for first in range(len(other) + 1)) for start in range(len(text))]
+    assert matching_statistics(np.array(text, int), np.array(other, int)).tolist() == expected
+
+
+@pytest.mark.parametrize("book", [prose(9, 100_000), "again " * 100_000], ids=["varied", "one word"])
+def test_an_item_as_long_as_a_book_is_measured_whole(spark, book):
+    found = find_contamination(documents(spark, [f"x {book} y", book[: len(book) // 2]]), benchmark(spark, [(1, book)]))
+    whole, half = (row.longest_match for row in found.orderBy("doc_id").select("longest_match").collect())
+    assert whole == 100_000 and 49_000 < half < 51_000
+
+
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 60, "broadcast_bytes": 0}])
 def test_matches_equal_brute_force_with_any_shards_and_without_a_broadcast(spark, options):
     chance = random.Random(4)
