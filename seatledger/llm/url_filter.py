@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -14,7 +14,9 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatledger.llm.tasks import with_text_columns
+from seatledger.functions.sql import literal
+from seatledger.llm.tasks import with_text_columns, wrapped
+from seatledger.operators.relational import small_table
 
 # Terms that hardly occur outside adult, gambling, drug and link-spam sites.
 STRICT_TERMS = (
@@ -29,13 +31,17 @@ SOFT_TERMS = {
     "crack": 0.5, "spam": 0.7, "ads": 0.6, "track": 0.4, "tracker": 0.4,
     "cheap": 0.4, "free": 0.3, "win": 0.3, "bonus": 0.4, "hot": 0.4,
 }
+# Host names run words together. These terms are part of no innocent word, and so need no boundary in a host.
+RUN_TOGETHER_TERMS = (
+    "porn", "hentai", "camgirls", "adult video", "online casino", "free spins", "viagra", "no prescription", "warez",
+    "link farm", "spam farm",
+)
+# Terms that are innocent outside a host name, such as a Roman numeral.
+HOST_ONLY_TERMS = ("xxx",)
 
-_HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
+_HOST_AND_PATH = literal(r"://([^/?#]*)([^?#]*)")
 _PUNCTUATION = re.compile(r"[\W_]+")
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_SCHEMA = """
-    host string, path string, rule string, verdict string, strict_hits long, soft_hits long, soft_weight double,
-    terms array<string>"""
+_HITS = {"strict_hits": "long", "soft_hits": "long", "soft_weight": "double", "terms": "array<string>"}
 
 
 class SiteRule(NamedTuple):
@@ -53,6 +59,8 @@ class Vocabulary:
     strict: Sequence[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
     soft_limit: float = 1.0
+    run_together: Collection[str] = RUN_TOGETHER_TERMS
+    host_only: Collection[str] = HOST_ONLY_TERMS
 
     def __post_init__(self):
         if not all(0 < weight < self.soft_limit for weight in self.soft.values()):
@@ -67,7 +75,8 @@ def judge_urls(
     Of the site rules that fit, the longest decides and is named in ``rule``; between equally long ones, block
     wins. Without a rule, the vocabulary decides. One Aho-Corasick pass finds all its terms in the decoded,
     lower-cased URL. A hit counts only if no letter touches it, so ``essex`` and ``specialist`` are clean, and
-    the words of a term may be joined by any punctuation.
+    the words of a term may be joined by any punctuation. In the host, the ``run_together`` terms count wherever
+    they stand, and the ``host_only`` ones count nowhere else. Only this pass runs in Python.
 
     Also adds ``host``, ``path``, the counts ``strict_hits`` and ``soft_hits``, the distinct ``terms`` and the
     ``soft_weight`` of the soft ones; input columns of these names are replaced. A null URL, or one without
@@ -76,56 +85,68 @@ def judge_urls(
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be 'allow' or 'block'")
-    return with_text_columns(pages, url_column, _SCHEMA, _Judge(rules, vocabulary))
-
-
-class _Judge:
-    def __init__(self, rules: Sequence[SiteRule], vocabulary: Vocabulary):
-        self.rules_by_host: dict[str, list[SiteRule]] = {}
-        for rule in rules:
-            self.rules_by_host.setdefault(rule.host, []).append(rule)
-        self.most_labels = max((host.count(".") + 1 for host in self.rules_by_host), default=0)
-        self.strict = set(map(_plain, vocabulary.strict))
+    host, path = (f"coalesce(regexp_extract(text, {_HOST_AND_PATH}, {group}), '')" for group in (1, 2))
+    rows = wrapped(pages.drop("host", "path", "rule", "verdict", *_HITS), url_column).selectExpr(
+        "row",
+        f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host",
+        f"{path} AS path",
+        "concat(host, '/', overlay(text, '', instr(text, '://') + 3, length(host))) AS host_first",
+    )
+    rows = with_text_columns(rows, "host_first", ", ".join(map(" ".join, _HITS.items())), _TermCounter(vocabulary))
+    by_terms = f"IF(strict_hits > 0 OR soft_weight >= {literal(float(vocabulary.soft_limit))}, 'block', 'allow')"
+    return _with_rule(rows, rules).selectExpr(
+        "row.*", "host", "path", "best.rule", f"coalesce(best.verdict, {by_terms}) AS verdict", *_HITS
+    )
+
+
+def _with_rule(rows: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+    """Add the ``best`` rule that fits. Rules whose hosts have equally many labels are joined on that many labels."""
+    by_labels = defaultdict(lambda: defaultdict(list))
+    for verdict, host, path in rules:
+        by_labels[host.count(".") + 1][host].append((len(host + path), verdict, host + path, path))
+    rule = "struct<length: int, verdict: string, rule: string, prefix: string>"
+    rows = rows.selectExpr("*", f"CAST(NULL AS {rule}) AS best")
+    for labels, by_host in by_labels.items():
+        listed = small_table(rows.sparkSession, by_host.items(), f"domain string, listed array<{rule}>")
+        met = rows.selectExpr("*", f"substring_index(host, '.', -{labels}) AS domain").join(listed, "domain", "left")
+        fitting = "array_max(filter(listed, r -> startswith(path, r.prefix)))"
+        rows = met.selectExpr("* EXCEPT (domain, listed, best)", f"greatest(best, {fitting}) AS best")
+    return rows
+
+
+class _TermCounter:
+    """Counts the vocabulary's terms in URLs that were rearranged as the host, a slash and the rest."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.strict, self.host_only = set(map(_plain, vocabulary.strict)), set(map(_plain, vocabulary.host_only))
+        self.run_together = set(map(_plain, vocabulary.run_together))
         self.soft = {_plain(term): weight for term, weight in vocabulary.soft.items()}
-        self.soft_limit = vocabulary.soft_limit
         self.automaton = ahocorasick.Automaton()
         for term in (*self.strict, *self.soft):
-            self.automaton.add_word(term, term)
+            for spelling in (term, term.replace(" ", "")) if term in self.run_together else (term,):
+                self.automaton.add_word(spelling, (term, len(spelling)))
         self.automaton.make_automaton()
 
     def __call__(self, urls: pa.Array) -> dict[str, list]:
-        judged = [self._judge(url) for url in urls.to_pylist()]
-        return {name: [row[name] for row in judged] for name in judged[0]}
-
-    def _judge(self, url: str) -> dict:
-        parts = _HOST_AND_PATH.search(url)
-        host, path = (parts[1].translate(_ASCII_LOWER), parts[2]) if parts else ("", "")
-        rule, hits = self._longest_rule(host, path), self._hits(url)
-        strict_hits = sum(count for term, count in hits.items() if term in self.strict)
-        soft_weight = round(sum((self.soft.get(term, 0.0) for term in hits), 0.0), 9)
-        by_terms = "block" if strict_hits or soft_weight >= self.soft_limit else "allow"
+        found = list(map(self._hits, urls.to_pylist()))
+        strict = [sum(count for term, count in hits.items() if term in self.strict) for hits in found]
         return {
-            "host": host,
-            "path": path,
-            "rule": rule.host + rule.path if rule else None,
-            "verdict": rule.verdict if rule else by_terms,
-            "strict_hits": strict_hits,
-            "soft_hits": hits.total() - strict_hits,
-            "soft_weight": soft_weight,
-            "terms": sorted(hits),
+            "strict_hits": strict,
+            "soft_hits": [hits.total() - count for hits, count in zip(found, strict)],
+            "soft_weight": [round(sum((self.soft.get(term, 0.0) for term in hits), 0.0), 9) for hits in found],
+            "terms": list(map(sorted, found)),
         }
 
-    def _longest_rule(self, host: str, path: str) -> SiteRule | None:
-        labels = host.split(".")[-self.most_labels :]
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        fits = (rule for name in domains for rule in self.rules_by_host.get(name, ()) if path.startswith(rule.path))
-        return max(fits, key=lambda rule: (len(rule.host + rule.path), rule.verdict == "block"), default=None)
-
     def _hits(self, url: str) -> Counter[str]:
-        text = f" {_plain(unquote(url))} "
-        found = self.automaton.iter(text) if len(self.automaton) else ()
-        beside = ((term, text[last - len(term)], text[last + 1]) for last, term in found)
-        return Counter(term for term, before, after in beside if not (before.isalpha() or after.isalpha()))
+        host, _, rest = (_plain(unquote(part)) for part in url.partition("/"))
+        text, hits = f" {host} {rest} ", Counter()
+        for last, (term, length) in self.automaton.iter(text) if len(self.automaton) else ():
+            stands_alone = not (text[last - length].isalpha() or text[last + 1].isalpha())
+            if last <= len(host):
+                hits[term] += stands_alone or term in self.run_together
+            else:
+                hits[term] += stands_alone and term not in self.host_only
+        return +hits
 
 
 def _plain(text: str) -> str:

@@ -60,6 +60,27 @@ def test_one_strict_term_or_several_distinct_soft_ones_block(spark):
     assert judged(spark, expected, "verdict strict_hits soft_hits") == expected
 
 
+def test_each_term_has_its_own_boundary_rule(spark):
+    blocked = [f"http://{name}.org/" for name in ("freeporn", "onlinecasino", "buyviagra", "xxx")]
+    allowed = ["http://a.org/wiki/Super_Bowl_XXX", "http://a.org/people/pornchai", "http://specialist.org/"]
+    expected = dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    assert judged(spark, expected, "verdict") == expected
+
+
+def test_hosts_paths_and_rules_equal_plain_python(spark):
+    chance, pieces = random.Random(3), ["://", "www.", "Example.", "com", "net", "/", "en/", "/es/", "?", "#", ".", "É"]
+    urls = {chance.choice(["a://", "://example.com", ""]) + "".join(chance.choices(pieces, k=4)) for _ in range(5000)}
+
+    def expected(url: str) -> tuple:
+        host, slash, path = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+        host, path = host.replace("E", "e"), slash + path
+        fits = (rule for rule in SITE_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path))
+        return host, path, max((rule.host + rule.path for rule in fits), key=len, default=None)
+
+    result = judged(spark, urls, "host path rule", SITE_RULES)
+    assert result == {url: expected(url) for url in urls} and len({rule for *_, rule in result.values()}) > 3
+
+
 def test_overlapping_terms_are_counted_like_regular_expressions_count_them(spark):
     chance, soft = random.Random(1), {"a": 0.4, "ab": 0.6, "b a": 0.6}
     urls = {"".join(chance.choices("ab-1", k=12)) for _ in range(400)}
