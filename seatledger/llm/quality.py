@@ -56,8 +56,9 @@ RULES = (
     Rule("few_letters", "n_letter_words", per="n_words", least=0.7),
     Rule("shouting", "n_capital_words", per="n_words", most=0.5),
     Rule("teasers", "n_ellipsis_lines", per="n_lines", most=0.5),
-    Rule("abusive", "n_insults", per="n_words", most=0.001, tolerated=1),
 )
+# No default, because a word list cannot tell abuse from a notice about trash collection.
+ABUSIVE = Rule("abusive", "n_insults", per="n_words", most=0.001, tolerated=1)
 
 
 class Estimate(NamedTuple):

@@ -14,9 +14,7 @@ WITH texts AS (
     GROUP BY doc_id
 ), of_words AS (
     SELECT doc_id, sum(length(word))::BIGINT AS chars, count_if(regexp_matches(word, '\pL')) AS lettered,
-           count_if(regexp_matches(word, '\p{Lu}') AND NOT regexp_matches(word, '\p{Ll}')) AS capitals,
-           count_if(regexp_full_match(lower(word), '[[:punct:]]*(asshole|bastard|bitch|clown|cretin|dimwit|disgusting|dumbass|idiots?|'
-               || 'imbecile|jerk|losers?|morons?|pathetic|scum|scumbag|stupid|trash|worthless)[[:punct:]]*')) AS insults
+           count_if(regexp_matches(word, '\p{Lu}') AND NOT regexp_matches(word, '\p{Ll}')) AS capitals
     FROM placed GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(chars, 0) AS word_chars,
@@ -25,6 +23,5 @@ SELECT doc_id, len(words) AS n_words, coalesce(chars, 0) AS word_chars,
        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
        NOT base_failed AND 2 * n_dup_lines <= len(lines) AND 10 * n_symbols <= n_words
            AND word_chars BETWEEN 3 * n_words AND 12 * n_words AND 10 * lettered >= 7 * n_words AND 2 * capitals <= n_words
-           AND 2 * len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)\s*$'))) <= len(lines)
-           AND insults <= 1 + n_words / 1000 AS kept
+           AND 2 * len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)\s*$'))) <= len(lines) AS kept
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN of_words USING (doc_id)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
+from seatledger.llm import quality
 from seatledger.llm.measures import Measured
 from seatledger.llm.quality import RULES, Estimate, Rule, apply_cascade, cascade_order, estimate_rules, judge_quality
 from seatledger.llm.queries import document_quality
 from tests.expected import assert_same_rows
-from tests.llm.corpus import assert_carried, documents, odd_documents, prose, statement_result
+from tests.llm.corpus import assert_carried, documents, odd_documents, prose, statement_result, stored
 from tests.rows import keyed
 
+WITH_ABUSE = (*RULES, quality.ABUSIVE)
 SPOILT = {
     "too_short": prose(1, 49),
     "repetitive": f"{prose(2, 30)} " * 3,
@@ -26,7 +31,7 @@ SPOILT = {
 }
 
 
-@pytest.mark.parametrize("rules", [RULES, RULES[::-1]])
+@pytest.mark.parametrize("rules", [WITH_ABUSE, WITH_ABUSE[::-1]])
 def test_each_rule_rejects_its_own_kind_in_any_order(spark, rules):
     judged = keyed(apply_cascade(documents(spark, SPOILT.values(), 1), rules), "text", "rejected_by kept")
     assert judged == {text: (rule, rule is None) for rule, text in SPOILT.items()}
@@ -34,7 +39,12 @@ def test_each_rule_rejects_its_own_kind_in_any_order(spark, rules):
 
 def test_a_stray_harsh_word_is_no_abuse(spark):
     texts = [f"{prose(1)} trash", f"stupid {prose(2, 3000)} clown, clown"]
-    assert apply_cascade(documents(spark, texts), RULES).where("kept").count() == 2
+    assert apply_cascade(documents(spark, texts), WITH_ABUSE).where("kept").count() == 2
+
+
+def test_a_notice_about_bins_passes_the_default_rules(spark):
+    notice = f"Put your trash out by seven. {prose(1)} Trash left later is collected on Friday."
+    assert judge_quality(documents(spark, [notice])).first().kept
 
 
 def test_counts_worked_by_hand():
@@ -72,5 +82,30 @@ def test_odd_rows_and_an_empty_table(spark):
     assert judge_quality(rows.where("doc_id < 0")).count() == 0
 
 
+def judged_plainly(text: str) -> tuple:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(3)})
+    n, chars, duplicates = len(words), sum(map(len, words)), len(lines) - len(set(lines))
+    symbols, base_failed = len(re.findall("[#*$%&|<>]", text)), n < 50 or 2 * repeated > n
+    passes = [
+        2 * duplicates <= len(lines),
+        10 * symbols <= n,
+        3 * n <= chars <= 12 * n,
+        10 * sum(any(map(str.isalpha, word)) for word in words) >= 7 * n,
+        2 * sum(map(str.isupper, words)) <= n,
+        2 * sum(line.rstrip().endswith(("...", "…")) for line in lines) <= len(lines),
+    ]
+    return n, chars, symbols, duplicates, repeated, base_failed, not base_failed and all(passes)
+
+
+def test_the_sample_corpus_equals_plain_python(spark, corpus_data):
+    columns = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
+    expected = {row["doc_id"]: judged_plainly(row["text"] or "") for row in stored(corpus_data, "documents")}
+    assert keyed(document_quality(spark, corpus_data), "doc_id", columns) == expected
+
+
 def test_the_sample_corpus_matches_the_sql(spark, corpus_data):
     assert_same_rows(document_quality(spark, corpus_data).toArrow(), statement_result("document_quality", corpus_data))
