@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.llm import chat, manifest, mixing, queries
 from seatledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from seatledger.llm.sharding import assign_shards, write_shards
+from seatledger.llm.sharding import assign_shards, with_size, write_shards
 from seatledger.llm.token_store import write_token_store
 from seatledger.runtime import materialize, releasing_scratch
 
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             case "sequences":
                 assemble_sequences(pack_pieces(cut_pieces(rows))).write.parquet(args.output)
             case "shards":
-                write_shards(assign_shards(rows, args.shards), args.output)
+                write_shards(assign_shards(with_size(rows), args.shards), args.output)
             case "verify":
                 received = manifest.with_received(spark.read.parquet(args.manifest), manifest.leaves_of(rows))
                 manifest.verify(received).drop("proof").write.parquet(args.output)

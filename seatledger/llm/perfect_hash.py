@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,10 +53,10 @@ class PerfectHash:
         return len(self.level_words).to_bytes(8, "little") + self.level_words.tobytes() + self.words.tobytes()
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> tuple[PerfectHash, int]:
-        """The hash at the start of ``content``, and the number of bytes that it takes."""
-        level_words = np.frombuffer(content, "<u8", int.from_bytes(content[:8], "little"), 8)
-        words = np.frombuffer(content, "<u8", int(level_words.sum()), 8 + level_words.nbytes)
+    def read(cls, bytes_at: Callable[[int, int], bytes]) -> tuple[PerfectHash, int]:
+        """The hash at the start of a file that is read by offset and size, and the number of bytes that it takes."""
+        level_words = np.frombuffer(bytes_at(8, 8 * int.from_bytes(bytes_at(0, 8), "little")), "<u8")
+        words = np.frombuffer(bytes_at(8 + level_words.nbytes, 8 * int(level_words.sum())), "<u8")
         return cls(level_words, words), 8 + level_words.nbytes + words.nbytes
 
     @cached_property

@@ -107,14 +107,9 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. The law is that of equal bytes, under which no row's shard is stable."""
-    return sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).selectExpr(
-        "doc_id",
-        "size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-        "'bytes' AS law",
-        "shard",
-        "slot",
-        "CAST(NULL AS INT) AS grown_shard",
+    sized = sharding.with_size(read_table(spark, data_dir, "documents")).select("doc_id", "size", "text_crc32")
+    return sharding.assign_shards(materialize(sized, "sizes"), SHARDS).selectExpr(
+        *sized.columns, "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
     )
 
 

@@ -11,36 +11,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatledger.llm.arrays import bounds_of
-from seatledger.llm.tasks import prepare_tasks
+from seatledger.llm.tasks import in_ranges, prepare_tasks
 from seatledger.operators.relational import aggregate, small_table
 from seatledger.runtime import materialize
 
+_ROWS_PER_RANGE = 1 << 18
 
-def assign_shards(
-    documents: DataFrame, shards: int, order_by: Sequence[str] = ("doc_id",), text_column: str = "text"
-) -> DataFrame:
-    """Add each row's ``size``, its ``shard`` from 0 and its ``slot`` there, gapless from 0.
 
-    A row's size is the UTF-8 bytes of its text plus one for a separator. The rows are sorted into ranges, each
-    partition sums its own sizes, and the partitions' totals raise those sums to a prefix sum over the corpus.
-    That line of bytes is cut into equal stretches, and a row goes where its middle falls. A shard therefore
-    differs from the mean by at most the size of the largest row, and one very long text can leave shards empty.
+def with_size(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Add ``size``, the UTF-8 bytes of the text plus one for a separator, and ``text_crc32``. Null counts as empty."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    return documents.withColumns({"size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text)})
 
-    A null or empty text has size 1. Null keys come first; equal keys are ordered by a hash of the text, and
-    repeated rows each get a slot. All columns are carried along, but for earlier ones named like the three
-    new ones. An empty table stays empty.
+
+def assign_shards(sized_rows: DataFrame, shards: int, order_by: Sequence[str] = ("doc_id", "text_crc32")) -> DataFrame:
+    """Add to rows with a positive ``size`` their ``shard`` from 0 and their ``slot`` there, gapless from 0.
+
+    The rows are sorted into ranges, each partition sums its own sizes, and the partitions' totals raise those sums to
+    a prefix sum over the corpus. That line of bytes is cut into equal stretches, and a row goes where its middle
+    falls. A shard therefore differs from the mean by at most the size of the largest row, and one very long text can
+    leave shards empty. All columns are shuffled along, so drop the text first unless it is to be written.
+
+    Null keys come first, equal keys are ordered by size, and repeated rows each get a slot. Earlier columns named
+    like the two new ones are replaced. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    spark = documents.sparkSession
+    spark = sized_rows.sparkSession
     prepare_tasks(spark)
-    order = [*order_by, F.xxhash64(text_column)]
-    ranged = documents.repartitionByRange(*order).sortWithinPartitions(*order).drop("size", "shard", "slot")
-    sized = ranged.select(
-        F.struct("*").alias("row"),
-        (F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + 1).alias("size"),
-        F.spark_partition_id().alias("part"),
-    )
+    order = [*order_by, "size"]
+    ranged = in_ranges(sized_rows.drop("shard", "slot"), order, sized_rows.count() // _ROWS_PER_RANGE)
+    sized = ranged.sortWithinPartitions(*order).selectExpr("struct(*) AS row", "size", "spark_partition_id() AS part")
     schema = StructType(list(sized.schema)).add("local_bytes", "long").add("local_rows", "long")
     # Range boundaries are sampled, so the sums are stored for all their readers to agree.
     summed = materialize(sized.mapInArrow(_with_local_sums, schema), "sized")
@@ -53,12 +54,11 @@ def assign_shards(
     twice_middle = "CAST(2 * (bytes + local_bytes) + size AS DECIMAL(20))"
     placed = raised.selectExpr(
         "row",
-        "size",
         f"CAST({twice_middle} * {shards} DIV {2 * max(bytes_before[-1], 1)} AS INT) AS shard",
         "rows + local_rows AS place",
     )
     firsts = aggregate(placed, ["shard"], "min(place) AS first_place")
-    return placed.join(F.broadcast(firsts), "shard").selectExpr("row.*", "size", "shard", "place - first_place AS slot")
+    return placed.join(F.broadcast(firsts), "shard").selectExpr("row.*", "shard", "place - first_place AS slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

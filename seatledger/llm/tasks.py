@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterator, Mapping
-from functools import cache
-from pathlib import Path
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from seatledger.files import Folder
-from seatledger.runtime import scratch_path
+from seatledger.shipping import ship_library
 
 SLICE_BYTES = 2 << 20
 
@@ -29,24 +24,13 @@ def prepare_tasks(spark: SparkSession) -> None:
     """Ready a session for the operators' tasks: ship the library and, unless it is set, keep Arrow batches small."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable on every executor, present or future, without installing it there."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It was imported from an archive, which the application was submitted with.
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
-        for source in sorted(package.rglob("*.py")):
-            members.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    parent, _, name = scratch_path(spark, "library").rpartition("/")
-    folder = Folder(spark, parent)
-    folder.create(f"{name}.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(folder.path(f"{name}.zip"))
+    ship_library(spark)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], at_least: int) -> DataFrame:
+    """Shuffle rows into ranges. The session decides their number, unless the input calls for more."""
+    enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= at_least
+    return rows.repartitionByRange(*order) if enough else rows.repartitionByRange(at_least, *order)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from seatledger.files import Folder
 from seatledger.llm.arrays import bounds_of, mix, run_starts
 from seatledger.llm.perfect_hash import PerfectHash
-from seatledger.llm.tasks import file_system, prepare_tasks, slices
+from seatledger.llm.tasks import file_system, in_ranges, prepare_tasks, slices
 from seatledger.llm.tokens import ENCODING_BYTES, SharedTokenizer, id_bytes
 from seatledger.runtime import materialize
 
@@ -40,6 +40,7 @@ ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"),
 
 _MANIFEST = "manifest.json"
 _IDS_PER_READ = 1 << 20
+_TEXT_BYTES_PER_SHARD = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -90,10 +91,7 @@ class TokenStore:
         return stretches.groupBy("shard", "stretch").applyInArrow(fetch, f"{location}, ids binary")
 
     def _locate(self, part: int, keys: np.ndarray) -> pa.Table:
-        name = self.index_files[part]
-        numbering, entries = _index_part(f"{self.folder}/{name}" if name else None)
-        numbers = numbering.numbers(keys.view(np.uint64))
-        keys, entries = keys[numbers >= 0], entries[numbers[numbers >= 0]]
+        keys, entries = _entries(self.index_files[part] and f"{self.folder}/{self.index_files[part]}", keys)
         stored = entries["fingerprint"] == mix(keys.view(np.uint64))
         shard, offset, n_tokens = (entries[name][stored].astype(np.int64) for name in ("shard", "offset", "n_tokens"))
         start = np.fromiter((self.shard_starts[number] for number in shard), np.int64) + offset
@@ -117,8 +115,8 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id`` and write a new store in a folder that all executors reach.
 
-    The texts are shuffled once, into ranges of the integer key; each range becomes a shard, so the session's
-    shuffle settings decide their size. The index is built from the locations alone, in parts of at most about
+    The texts are shuffled once, into ranges of the integer key; each range, of half a gigabyte at most on
+    average, becomes a shard. The index is built from the locations alone, in parts of at most about
     ``keys_per_part``. A folder that already holds a store is refused.
 
     A null or empty text is stored as the end id alone. A row without a key could never be found and is left
@@ -136,7 +134,8 @@ def write_token_store(
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )
-    ordered = texts.dropna(subset="doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    [ranges] = texts.selectExpr(f"coalesce(sum(octet_length(text)), 0) DIV {_TEXT_BYTES_PER_SHARD} + 1").first()
+    ordered = in_ranges(texts.dropna(subset="doc_id"), ["doc_id"], ranges).sortWithinPartitions("doc_id", "text")
     write_shard = partial(_write_shard, folder, tokenizer, end_id, id_type)
     written = ordered.mapInArrow(write_shard, "doc_id long, file string, offset long, n_tokens long")
     locations = materialize(written, "token-locations")
@@ -198,12 +197,23 @@ def _write_index_part(folder: str, part: int, located: pa.Table, shard_files: li
     return name
 
 
-@lru_cache(maxsize=16)
-def _index_part(path: str | None) -> tuple[PerfectHash, np.ndarray]:
-    """The hash and the entries of an index file; a part without keys has no file."""
-    content = _read(path) if path else PerfectHash.of(np.empty(0, np.uint64)).to_bytes()
-    numbering, size = PerfectHash.from_bytes(content)
-    return numbering, np.frombuffer(content, ENTRY, offset=size)
+def _entries(path: str | None, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that an index file's hash numbers, and their entries; a part without keys has no file.
+
+    Only the stretch from the first entry wanted to the last is read, which for a single key is one entry.
+    """
+    if path:
+        numbering, hash_bytes = _numbering(path)
+        numbers = numbering.numbers(keys.view(np.uint64))
+        if (wanted := numbers[numbers >= 0]).size:
+            stretch = _read(path, hash_bytes + wanted.min() * ENTRY.itemsize, (np.ptp(wanted) + 1) * ENTRY.itemsize)
+            return keys[numbers >= 0], np.frombuffer(stretch, ENTRY)[wanted - wanted.min()]
+    return keys[:0], np.empty(0, ENTRY)
+
+
+@lru_cache(maxsize=1024)
+def _numbering(path: str) -> tuple[PerfectHash, int]:
+    return PerfectHash.read(partial(_read, path))
 
 
 def _part(parts: int) -> Column:

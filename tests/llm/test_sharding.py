@@ -5,8 +5,9 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
+from seatledger.llm import sharding
 from seatledger.llm.queries import balanced_shards
-from seatledger.llm.sharding import assign_shards, write_shards
+from seatledger.llm.sharding import assign_shards, with_size, write_shards
 from tests.expected import assert_same_rows
 from tests.llm.corpus import assert_carried, documents, odd_documents, prose, statement_result, stored
 from tests.rows import fetch, keyed
@@ -14,7 +15,7 @@ from tests.rows import fetch, keyed
 
 def test_written_shards_are_contiguous_and_balanced_though_a_third_are_copies(spark, tmp_path, many_partitions):
     texts = [prose(seed, seed % 50, "south") if seed % 3 else "a copy" for seed in range(600)]
-    write_shards(assign_shards(documents(spark, texts), 5), str(tmp_path / "shards"))
+    write_shards(assign_shards(with_size(documents(spark, texts)), 5), str(tmp_path / "shards"))
     rows = fetch(spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "slot"))
     assert [row.text for row in rows] == texts
     loads = [sum(len(row.text.encode()) + 1 for row in rows if row.shard == shard) for shard in range(5)]
@@ -22,7 +23,7 @@ def test_written_shards_are_contiguous_and_balanced_though_a_third_are_copies(sp
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = odd_documents(spark, "size", "slot")
+    rows = with_size(odd_documents(spark, "size", "slot"))
     result = assign_shards(rows, 3).orderBy("shard", "slot").toArrow()
     assert_carried(result)
     assert result["doc_id"].to_pylist() == [None, 1, 2, 3, 4, 5, 5, 6, 6]
@@ -32,6 +33,18 @@ def test_odd_rows_and_an_empty_table(spark):
     assert assign_shards(rows.where("doc_id < 0"), 3).count() == 0
 
 
+def test_the_sample_corpus_equals_one_running_sum_over_many_ranges(spark, corpus_data, monkeypatch):
+    monkeypatch.setattr(sharding, "_ROWS_PER_RANGE", 50)
+    sizes = {row["doc_id"]: len((row["text"] or "").encode()) + 1 for row in stored(corpus_data, "documents")}
+    expected, filled, before = {}, Counter(), 0
+    for doc_id, size in sorted(sizes.items()):
+        shard = (2 * before + size) * 8 // (2 * sum(sizes.values()))
+        expected[doc_id] = (size, shard, filled[shard])
+        filled[shard] += 1
+        before += size
+    assert keyed(balanced_shards(spark, corpus_data), "doc_id", "size shard slot") == expected
+
+
 def test_the_sample_corpus_matches_the_sql(spark, corpus_data, many_partitions):
     result, expected = balanced_shards(spark, corpus_data), statement_result("shard_places", corpus_data)
     assert_same_rows(result.select(expected.column_names).toArrow(), expected)

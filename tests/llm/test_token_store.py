@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from seatledger.llm import token_store
 from seatledger.llm.perfect_hash import PerfectHash
 from seatledger.llm.queries import stored_tokens
 from seatledger.llm.token_store import TokenStore, write_token_store
@@ -16,7 +17,7 @@ from tests.rows import keyed
 def test_the_hash_is_perfect_minimal_and_small(size):
     keys = np.arange(size, dtype=np.uint64) << np.uint64(20)
     content = PerfectHash.of(keys).to_bytes()
-    numbering, used = PerfectHash.from_bytes(content + b"whatever follows")
+    numbering, used = PerfectHash.read(lambda start, size: (content + b"whatever follows")[start : start + size])
     assert sorted(numbering.numbers(keys)) == list(range(size))
     assert used == len(content) <= 200 + size * 3.5 / 8
 
@@ -38,6 +39,13 @@ def test_shards_are_raw_ids_in_key_order_and_every_key_is_found(spark, tmp_path,
     assert all(stream[start : start + length] == ids[key] for key, (start, length, _) in found.items())
 
 
+def test_a_lookup_reads_one_entry_and_the_documents_ids(spark, tmp_path, monkeypatch):
+    store = write_token_store(rows_of(spark, [(key, "a few words") for key in range(3000)]), str(tmp_path))
+    ids, sizes, read = store.get(7), [], token_store._read
+    monkeypatch.setattr(token_store, "_read", lambda path, start, size: sizes.append(size) or read(path, start, size))
+    assert store.get(7).tolist() == ids.tolist() and sizes == [token_store.ENTRY.itemsize, ids.nbytes]
+
+
 def test_odd_rows_and_ids_beyond_sixteen_bits(spark, tmp_path):
     rows = odd_documents(spark, "file", "offset", "shard")
     found = keyed(write_token_store(rows, str(tmp_path), end_id=70_000).read(rows), "doc_id", "ids")
