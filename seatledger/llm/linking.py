@@ -20,20 +20,25 @@ from seatledger.runtime import materialize
 Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 # Given the members of some groups, returns at least those that are similar to another of their group.
 Screen = Callable[[DataFrame], DataFrame]
+# Given the members of some groups, returns links that connect at least what their similar pairs would.
+Detour = Callable[[DataFrame], DataFrame]
 
 _BLOCK_MEMBERS = 1024
 # Every block of loose members costs about two copies of its group. Beyond so many, screening is cheaper.
 _FEW_LOOSE_BLOCKS = 4
 
 
-def link_similar(members: DataFrame, comparer: Comparer, block_bytes: int, screen: Screen | None = None) -> DataFrame:
+def link_similar(
+    members: DataFrame, comparer: Comparer, block_bytes: int, screen: Screen | None = None, detour: Detour | None = None
+) -> DataFrame:
     """Links (``node``, ``peer``) that connect exactly what all similar pairs within the groups would connect.
 
     ``members`` has ``group``, ``node``, a binary ``payload`` and a ``centrality``. A group is split into blocks
     of about ``block_bytes``, and its most central member, the leader, joins every block. Each block yields a
     spanning forest. A group of near copies, however large, is done at that point in linear time, because all its
     members hang on the leader. Only the loose members, which do not, are then compared with every block of their
-    group. Where they are many, a ``screen`` first takes out those that cannot be similar to any.
+    group. Where they are many, a ``screen`` first takes out those that cannot be similar to any. A ``detour``
+    instead takes over every group whose loose members fill more than one block.
     """
     prepare_tasks(members.sparkSession)
     leader = "max((centrality, node)).node AS leader"
@@ -48,9 +53,13 @@ def link_similar(members: DataFrame, comparer: Comparer, block_bytes: int, scree
     links = materialize(links, "block-links")
     crowded = members.where("leader IS NOT NULL").join(links, ["group", "node"], "left")
     crowded = crowded.selectExpr("*", "NOT (node = leader OR peer <=> leader) AS is_loose")
+    links = links.select("node", "peer")
+    if detour is not None and not (costly := _with_loose_blocks(crowded, 1, block_bytes)).isEmpty():
+        links = links.unionByName(detour(crowded.join(costly, "group", "left_semi")))
+        crowded = crowded.join(costly, "group", "left_anti")
     if screen is not None:
         crowded = _screened(crowded, screen, block_bytes)
-    return links.unionByName(_link_across_blocks(crowded, comparer, block_bytes)).select("node", "peer")
+    return links.unionByName(_link_across_blocks(crowded, comparer, block_bytes).select("node", "peer"))
 
 
 def _blocks_for(condition: str, block_bytes: int) -> str:
@@ -58,9 +67,13 @@ def _blocks_for(condition: str, block_bytes: int) -> str:
     return f"least(ceil(sum(if({condition}, {load}, 0)) / {block_bytes}), count_if({condition}))"
 
 
-def _screened(crowded: DataFrame, screen: Screen, block_bytes: int) -> DataFrame:
+def _with_loose_blocks(crowded: DataFrame, more_than: int, block_bytes: int) -> DataFrame:
     counts = aggregate(crowded, ["group"], f"{_blocks_for('is_loose', block_bytes)} AS loose")
-    costly = materialize(counts.where(f"loose > {_FEW_LOOSE_BLOCKS}"), "costly-groups")
+    return materialize(counts.where(f"loose > {more_than}"), "costly-groups")
+
+
+def _screened(crowded: DataFrame, screen: Screen, block_bytes: int) -> DataFrame:
+    costly = _with_loose_blocks(crowded, _FEW_LOOSE_BLOCKS, block_bytes)
     if costly.isEmpty():
         return crowded
     return crowded.join(costly, "group", "left_anti").unionByName(screen(crowded.join(costly, "group", "left_semi")))

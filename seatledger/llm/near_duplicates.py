@@ -16,13 +16,14 @@ from seatledger.llm.arrays import bounds_of, mix, ranges, row_sums
 from seatledger.llm.components import connected_components
 from seatledger.llm.darts import dart_signature, weighted_shingles
 from seatledger.llm.linking import link_similar
-from seatledger.llm.overlap_bound import may_reach
+from seatledger.llm.overlap_bound import may_reach, rare_shingle_groups
 from seatledger.llm.tasks import with_text_columns
 from seatledger.operators.relational import aggregate, attach
 from seatledger.runtime import materialize
 
 # A pair at the threshold falls this many standard errors below it, and is lost, three times in a million.
 _STANDARD_ERRORS = 4.5
+_SKETCHES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,9 @@ def near_duplicate_classes(
     Two texts are linked if the weighted Jaccard similarity of their word shingles reaches the threshold, and a
     class is whatever links connect. Equal texts are merged first. The others are joined on the bands of their
     DartMinHash signatures; sketches then narrow the buckets down to neighbourhoods, and only the texts in those
-    are fetched and compared exactly. No bucket is capped, and none is gathered in one task. Crowds of texts that
-    only share a template are told apart by counting their shingles' holders, not by comparing them.
+    are fetched and compared exactly. No bucket is capped, and none is gathered in one task. Sketches are compared
+    within blocks of a few hundred. If that leaves more than a block of a bucket unconnected, as when pages share a
+    template, the bucket is split exactly on its texts' rarest shingles instead of comparing block with block.
 
     Words ignore ASCII case and punctuation. A text shorter than a shingle matches texts of the same words, one
     without words only an equal text, and null equals empty. Rows with repeated or null ids are classed by their
@@ -137,14 +139,25 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "signatures")
 
     bucketed = _in_shared_buckets(texts)
-    by_bucket = bucketed.selectExpr("explode(groups) AS group", "node", "centrality", "sketch AS payload")
-    neighbourhoods = connected_components(link_similar(by_bucket, similarity.may_be_similar, similarity.block_bytes))
-
-    wanted = neighbourhoods.join(bucketed, "node").selectExpr("digest", "id AS wanted_id", "root", "node", "centrality")
-    fetched = rows.join(_lookup(wanted, similarity), "digest").where("id <=> wanted_id")
-    by_neighbourhood = fetched.selectExpr("root AS group", "node", "centrality", "CAST(text AS BINARY) AS payload")
-    by_neighbourhood = materialize(by_neighbourhood.dropDuplicates(["node"]), "candidates")
-    screen = partial(may_reach, threshold=similarity.threshold, shingle_words=similarity.shingle_words)
+    bounds = {"threshold": similarity.threshold, "shingle_words": similarity.shingle_words}
+    screen = partial(may_reach, **bounds)
+
+    def with_texts(grouped: DataFrame) -> DataFrame:
+        wanted = grouped.join(bucketed, "node").selectExpr("digest", "id AS wanted_id", "group", "node", "centrality")
+        fetched = rows.join(_lookup(wanted, similarity), "digest").where("id <=> wanted_id")
+        members = fetched.selectExpr("group", "node", "centrality", "CAST(text AS BINARY) AS payload")
+        return materialize(members.dropDuplicates(["node"]), "candidates")
+
+    def by_rare_shingles(crowd: DataFrame) -> DataFrame:
+        hopeful = screen(with_texts(crowd.selectExpr("node", "0L AS group").distinct()))
+        regrouped = rare_shingle_groups(hopeful, **bounds).join(sketched.drop("groups"), "node")
+        return link_similar(materialize(regrouped, "regrouped"), similarity.may_be_similar, similarity.block_bytes)
+
+    sketched = bucketed.selectExpr("groups", "node", "centrality", "sketch AS payload")
+    by_bucket = sketched.selectExpr("explode(groups) AS group", "* EXCEPT (groups)")
+    block_bytes = min(similarity.block_bytes, _SKETCHES_PER_BLOCK * similarity.bands * similarity.band_rows)
+    near = link_similar(by_bucket, similarity.may_be_similar, block_bytes, detour=by_rare_shingles)
+    by_neighbourhood = with_texts(connected_components(near).withColumnRenamed("root", "group"))
     links = link_similar(by_neighbourhood, similarity.are_similar, similarity.block_bytes, screen)
 
     members = texts.join(connected_components(links), "node", "left").where("root IS NOT NULL OR copies > 1")

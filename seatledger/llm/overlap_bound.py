@@ -1,4 +1,4 @@
-"""Ruling out, in linear time, the texts of a crowd that are too much their own to be near any other."""
+"""Telling the texts of a crowd apart in linear time, by counting how many hold each shingle."""
 
 from __future__ import annotations
 
@@ -41,6 +41,35 @@ def may_reach(members: DataFrame, threshold: float, shingle_words: int) -> DataF
     return weighed.join(materialize(hopeful.select("node"), "hopeful"), "node", "left_semi").drop("total")
 
 
+def rare_shingle_groups(members: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Rows of ``group`` and ``node`` in which every two similar texts (``node``, ``payload``) meet.
+
+    Order the shingles by their number of holders. All that a text has before the first one that it shares with a
+    partner is unshared, and so weighs at most ``1 - threshold`` of it. Each text therefore joins the group of every
+    shingle up to that weight. A template comes last in this order, and texts that share little else never meet.
+    """
+    held = members.select("node", "payload").mapInArrow(
+        partial(_all_shingles, shingle_words), "shingle long, node long, weight double"
+    )
+    counted = attach(held, aggregate(held, ["shingle"], "count(*) AS holders").where("holders > 1"), "shingle")
+    onwards = "sum(weight) OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC ROWS UNBOUNDED PRECEDING)"
+    is_rare = f"{onwards} >= {threshold - 1e-9}D * sum(weight) OVER (PARTITION BY node) AS is_rare"
+    rare = counted.selectExpr("*", is_rare).where("is_rare AND holders IS NOT NULL")
+    rare = materialize(rare.select("shingle", "node"), "rare-shingles")
+    # A group is named by its members, so the many shingles that the same texts share make one.
+    groups = aggregate(rare, ["shingle"], "count(*) AS members", "bit_xor(xxhash64(node)) AS group")
+    return attach(rare, groups.where("members > 1"), "shingle", "inner").select("group", "node").distinct()
+
+
+def _all_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["payload"]):
+            hashes, weights = zip(*weighted_shingles(batch["payload"][part].cast(pa.string()), shingle_words))
+            nodes = np.repeat(batch["node"][part].to_numpy(), list(map(len, hashes)))
+            shingles = np.concatenate(hashes).view(np.int64)
+            yield pa.record_batch({"shingle": shingles, "node": nodes, "weight": np.concatenate(weights)})
+
+
 def _held_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each group's distinct shingles in each slice of texts, with the holder and its weight if there is just one."""
     for batch in batches:

@@ -105,6 +105,29 @@ def test_texts_that_fall_short_of_a_crowd_are_not_compared_with_all_of_it(spark,
     assert len(texts) / 2 < compared.value < 5 * len(texts)
 
 
+def test_doubling_a_template_crowd_at_most_about_doubles_the_comparisons_of_both_stages(spark):
+    def comparisons(pages: int) -> int:
+        compared = spark.sparkContext.accumulator(0)
+
+        def counting(similar):
+            return lambda member, others: compared.add(len(others)) or similar(member, others)
+
+        class Counting(Similarity):
+            def may_be_similar(self, sketches):
+                return counting(Similarity.may_be_similar(self, sketches))
+
+            def are_similar(self, texts):
+                return counting(Similarity.are_similar(self, texts))
+
+        texts = [f"{prose(4, 72)} {prose(100 + page, 28, 'south')}" for page in range(pages)]
+        twins = [f"{text} again" for text in texts[: pages // 2]]
+        classes = near_duplicate_classes(documents(spark, texts + twins), Counting(block_bytes=8000))
+        assert keyed(classes, "doc_id", "class_id") == {doc_id: doc_id % pages for doc_id in range(pages * 3 // 2)}
+        return compared.value
+
+    assert comparisons(3000) < 2.3 * comparisons(1500)
+
+
 def test_the_threshold_is_inclusive_and_short_texts_need_the_same_words(spark):
     words = prose(7, 104).split()
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "Hi, there", "hi there!", "hi", "?", "!", "?"]
