@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 
 from seatledger.llm.chat import ChatTemplate, expand_replies, read_back
+from seatledger.llm.queries import chat_round_trip, read_table
 from seatledger.operators.relational import small_table
+from tests.llm.corpus import stored
 from tests.rows import keyed
 
 
@@ -96,3 +99,12 @@ def test_no_replies_give_no_examples(spark):
 def test_a_template_whose_markers_could_overlap_is_refused():
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(turn_end="<<end")
+
+
+def test_every_sample_conversation_reads_back_as_it_was_said(spark, small_data):
+    said = defaultdict(list)
+    for row in sorted(stored(small_data, "conversations"), key=lambda row: row["turn"]):
+        said[row["conv_id"]].append((row["role"], row["text"] or ""))
+    result = chat_round_trip(read_table(spark, small_data, "conversations"))
+    expected = {conv_id: digests(listed) for conv_id, listed in said.items()}
+    assert keyed(result, "conv_id", "n_turns turns_sha256 loss_chars loss_sha256") == expected

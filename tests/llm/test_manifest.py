@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from seatledger.llm.manifest import build_manifest, leaf_digest, leaves_of, siblings_digest, unlisted, verify, with_received
+from seatledger.llm.manifest import (
+    build_manifest,
+    leaf_digest,
+    leaves_of,
+    siblings_digest,
+    unlisted,
+    verify,
+    with_received,
+)
 from seatledger.llm.queries import audit_copy, read_table
 from seatledger.llm.time_forward import Shape
 from seatledger.operators.relational import small_table
@@ -19,7 +27,7 @@ COLUMNS = "leaf subroot root proof_sha256 folded_root verified"
 def corpus(sizes: dict[str | None, int]) -> list[dict]:
     sources = [source for source, size in sizes.items() for _ in range(size)]
     ids = (number * 7919 % 10007 - 5000 for number in range(len(sources)))
-    return [{"doc_id": n, "source": source, "lang": None, "n_chars": 3, "text": f"é{n}"} for n, source in zip(ids, sources)]
+    return [{"doc_id": n, "source": of, "lang": None, "n_chars": 3, "text": f"é{n}"} for n, of in zip(ids, sources)]
 
 
 def table(spark, rows: list[dict]):
@@ -54,7 +62,8 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
 
 
 def test_fields_cannot_pass_for_one_another(spark):
-    rows = [(1, "a", None, 0, ""), (1, "a", "", 0, None), (1, "a", "-", 0, ""), (1, "", "a", 0, ""), (1, None, "a", 0, "")]
+    fields = [("a", None, ""), ("a", "", None), ("a", "-", ""), ("", "a", ""), (None, "a", "")]
+    rows = [(1, source, lang, 0, text) for source, lang, text in fields]
     assert len({row.leaf for row in fetch(leaves_of(small_table(spark, rows, SCHEMA)))}) == len(rows)
 
 
@@ -87,6 +96,7 @@ def test_odd_rows(spark):
 def test_the_sample_corpus_against_a_copy_with_trimmed_texts(spark, corpus_data):
     documents, rows = read_table(spark, corpus_data, "documents"), stored(corpus_data, "documents")
     copy = [row | {"text": row["text"] and row["text"].strip(" ")} for row in rows]
-    result = keyed(audit_copy(documents, documents.selectExpr("* EXCEPT (text)", "trim(text) AS text")), "doc_id", COLUMNS)
+    trimmed = documents.selectExpr("* EXCEPT (text)", "trim(text) AS text")
+    result = keyed(audit_copy(documents, trimmed), "doc_id", COLUMNS)
     assert result == audited(rows, copy)
     assert {verified for *_, verified in result.values()} == {True, False}

@@ -80,7 +80,8 @@ def test_junk_and_repetition_lower_the_quality(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    odd = with_size_and_quality(odd_documents(spark, "size", "taken", "seed", "stratum").selectExpr("*", "'a' AS source"))
+    odd = odd_documents(spark, "size", "taken", "seed", "stratum").selectExpr("*", "'a' AS source")
+    odd = with_size_and_quality(odd)
     weights = cyclic_weights(odd, [1])
     result = apply_mix(odd, plan_mix(odd, weights, budget=100_000)).orderBy("doc_id").toArrow()
     assert_carried(result)

@@ -61,7 +61,8 @@ def test_ties_thresholds_and_a_long_chain(spark):
 
 
 def test_few_edits_are_shuffled(spark, monkeypatch):
-    counts, stored_rows, materialize = random_counts(2, "abcdefghijklmnop", range(8, 12), 3000), {}, spelling.materialize
+    counts = random_counts(2, "abcdefghijklmnop", range(8, 12), 3000)
+    stored_rows, materialize = {}, spelling.materialize
 
     def measuring(rows, label):
         table = materialize(rows, label)
@@ -88,9 +89,8 @@ def test_very_long_repeated_null_and_no_words(spark):
 
 
 def test_only_a_to_z_are_lower_cased(spark):
-    assert [row.word for row in fetch(letter_runs(rows_of(spark, [(1, "ÉCOLE Straße,İZ×2x")])))] == [
-        "École", "straße", "z×", "x",
-    ]
+    words = letter_runs(rows_of(spark, [(1, "ÉCOLE Straße,İZ×2x")]))
+    assert [row.word for row in fetch(words)] == ["École", "straße", "z×", "x"]
 
 
 def test_odd_documents_and_the_sample_corpus(spark, tiny_data):
