@@ -24,8 +24,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop texts in which none has half of the words.
 
-    A document is judged by its text, so one with a null or wrong label can stay; one without a letter goes.
-    If no document has a label, there is nothing to judge by and all stay.
+    A document is judged by its text, so one with a null or wrong label can stay; one without a letter goes, as
+    does one in an unseen script. A share of exactly half stays, tied languages go by name, and repeated rows share
+    their fate. If no document has a label, there is nothing to judge by and all stay.
     """
     return language.keep_identified(docs, language.train_language_model(docs.where(f"NOT {HELD_OUT}")))
 
@@ -37,12 +38,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark. Null and empty texts are clean."""
+    """Drop documents of which a twentieth or more repeats the benchmark, whose items may be of any length.
+
+    Exactly a twentieth goes. Null and empty texts are clean, and repeated rows share their fate.
+    """
     return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row and place its pieces, with their ids, in sequences. A null text is the end id alone."""
+    """Encode every row and place its pieces, with their ids, in sequences.
+
+    A null text is the end id alone. Repeated rows are each packed, and pieces of equal length may take each other's
+    places.
+    """
     prepare(spark)
     return packing.pack_pieces(packing.cut_pieces(docs)).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
