@@ -136,7 +136,8 @@ def test_an_index_that_grew_and_was_stored_covers_any_of_its_spots(spark, monkey
 
 def test_spots_on_one_place_and_on_no_place(spark):
     spots = [(3, 1.0, 1.0, 1, 10.0), (2, 1.0, 1.0, 1, 10.0), (1, math.nan, 1.0, 9, 10.0), (0, 1.0, math.inf, 1, 10.0)]
-    assert keyed(cover.greedy_cover(small_table(spark, spots, SPOTS), 40.0), "spot", "centre") == {3: 2, 2: 2, 1: 1, 0: 0}
+    centres = cover.greedy_cover(small_table(spark, spots, SPOTS), 40.0)
+    assert keyed(centres, "spot", "centre") == {3: 2, 2: 2, 1: 1, 0: 0}
 
 
 def test_a_crowded_town_is_not_paired_spot_by_spot(spark, monkeypatch):

@@ -97,7 +97,8 @@ def test_a_refund_adds_one_revision_and_one_total(spark, store, deliver):
     deliver("payment_objects", [refund("7", 1000), *charges], start)
     assert spark.read.parquet(store.path(live_tables.REVISIONS)).count() == 201
     assert rows_appended_last(store, live_tables.ORDER_TOTALS) == 1
-    assert keyed(live_tables.read_order_totals(store).where("refunded > 0"), "order_key", "transactions") == {"woo-7": 2}
+    refunded = live_tables.read_order_totals(store).where("refunded > 0")
+    assert keyed(refunded, "order_key", "transactions") == {"woo-7": 2}
 
 
 def test_fetches_that_change_everything_in_any_order_end_on_the_batch_result(spark, store, deliver):
@@ -106,9 +107,11 @@ def test_fetches_that_change_everything_in_any_order_end_on_the_batch_result(spa
     def fetch(number: int) -> dict:
         charge_id, order_id = f"ch_{draw.randrange(12)}", draw.choice([None, *"123456"])
         own = {"object": "charge", "id": charge_id, "metadata": {"order_id": order_id}}
-        kind, source = draw.choice([("charge", own), ("refund", {"object": "refund", "charge": charge_id}), ("fee", "x")])
+        returned = {"object": "refund", "charge": charge_id}
+        kind, source = draw.choice([("charge", own), ("refund", returned), ("fee", "a bare id")])
         times = {"when": f"2026-07-0{draw.randint(1, 3)}", "fetched": f"2026-08-01T{number // 60:02}:{number % 60:02}"}
-        return transaction(f"txn_{draw.randrange(70)}", kind, draw.randint(-99, 99), draw.choice([None, 7]), source, **times)
+        cents, fee = draw.randint(-99, 99), draw.choice([None, 7])
+        return transaction(f"txn_{draw.randrange(70)}", kind, cents, fee, source, **times)
 
     objects, orders = list(map(fetch, range(300))), stage_entity(frame(spark, "shop_log", []), "orders")
     draw.shuffle(objects)
