@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from seatledger.audits.pins import read_pins
-from seatledger.plans import reporting, scheduled
+from seatledger.plans import reporting, scheduled, streams
 from seatledger.plans.coverage_replay import replay_coverage
 from seatledger.plans.coverage_sync import sync_coverage
 from seatledger.plans.lineage import lineage
@@ -35,6 +35,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         with releasing_scratch(spark):
             if args.command == "query":
                 _run_query(spark, args)
+            elif args.command == "stream":
+                store = TableStore(spark, args.store, args.namespace)
+                streams.follow(store, args.data, args.table, _settings(args), args.every)
             elif args.command == "expired":
                 for path in TableStore(spark, args.store, args.namespace).expired(_settings(args).retained_versions):
                     print(path)
@@ -119,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("replay", parents=[job], help="plan and apply ad coverage for every run not yet applied")
     pins = commands.add_parser("pins", parents=[job], help="compare hand-worked figures with the tables")
     pins.add_argument("file", nargs="?", help="CSV to read instead of the landed pinned_values, with its columns")
+    stream = commands.add_parser("stream", parents=[data, stored], help="keep a live table current as files arrive")
+    stream.add_argument("table", choices=streams.STREAMED_TABLES, help="the landed folder to follow")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
     commands.add_parser("expired", parents=[stored], help="list the folders of versions past their retention")
     query = commands.add_parser(
         "query",

@@ -2,7 +2,8 @@
 
 Two things can change what was already counted: a transaction is fetched again with other values, or a charge finds
 its order, or another one. Each has its own keyed state, which takes back the old contribution and adds the new.
-Amounts are whole cents, so a contribution that is taken back leaves no trace.
+Amounts are whole cents, so a contribution that is taken back leaves no trace. Before either shuffle the rows of one
+key are combined where they are read, so a hot transaction or charge sends its task few rows.
 """
 
 from __future__ import annotations
@@ -23,10 +24,19 @@ from seatledger.shipping import ship_library
 
 _SUMS = (*payments.ORDER_AMOUNTS, "transactions")
 _NOTHING = (0,) * len(_SUMS)
+# A transaction that is the charge itself claims the charge for an order, or for none. The earliest claim decides.
+_CLAIM = ("claimed_at", "claimant", "order_key")
+_NO_CLAIM = (0, None, None)
+
+_SUM_TYPES = ", ".join(f"{name} long" for name in _SUMS)
+_CLAIM_TYPES = "claimed_at long, claimant string, order_key string"
+REVISIONS = f"charge_id string, {_CLAIM_TYPES}, {_SUM_TYPES}"
+_FETCH_STATE = f"created long, fetched long, charge_id string, claims boolean, order_key string, {_SUM_TYPES}"
+_CHARGE_STATE = f"sums array<long>, claims array<struct<{_CLAIM_TYPES}, times long>>"
 
 
 class _Fetch(NamedTuple):
-    """What counts of one fetch of a transaction. If it ``claims``, it asks that its charge go to ``order_key``."""
+    """What counts of one fetch of a transaction."""
 
     created: int
     fetched: int
@@ -36,16 +46,19 @@ class _Fetch(NamedTuple):
     fees: int
     refunded: int
     disputed: int
+    transactions: int
 
+    @property
+    def version(self) -> tuple[int, int]:
+        return self.created, self.fetched
 
-_FETCH = """created long, fetched long, charge_id string, claims boolean, order_key string, fees long, refunded long,
-    disputed long"""
-REVISIONS = f"txn_id string, sign long, {_FETCH}"
-_CHARGE = "sums array<long>, claims array<struct<created: long, txn_id: string, order_key: string, times: long>>"
+    def revision(self, txn_id: str, sign: int) -> tuple:
+        claim = (self.created, txn_id, self.order_key) if self.claims else _NO_CLAIM
+        return self.charge_id, *claim, *(sign * getattr(self, name) for name in _SUMS)
 
 
 def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """A row of ``sign`` 1 for each streamed fetch that is its transaction's newest, and of -1 for the one it replaces.
+    """What each streamed fetch that is its transaction's newest adds to a charge, and negated, what it replaces.
 
     Older, repeated and unchanged fetches give nothing, nor do transactions without a charge, which have no order.
     The state is one small row per transaction, without even a customer's hash.
@@ -60,48 +73,54 @@ def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame) -> DataFra
         "source_object <=> 'charge' AS claims",
         "order_key",
         *(f"bigint(rint(coalesce({amount}, 0) * 100)) AS {name}" for name, amount in payments.ORDER_AMOUNTS.items()),
+        "1L AS transactions",
     )
-    revised = typed.groupBy("txn_id").applyInPandasWithState(
-        _revise, REVISIONS, _FETCH, "append", GroupStateTimeout.NoTimeout
-    )
+    by_txn = typed.mapInPandas(_newest_of_each_batch, typed.schema).groupBy("txn_id")
+    revised = by_txn.applyInPandasWithState(_revise, REVISIONS, _FETCH_STATE, "append", GroupStateTimeout.NoTimeout)
     return revised.where("charge_id IS NOT NULL")
 
 
 def order_totals(revisions: DataFrame) -> DataFrame:
     """The streaming sum, per order and in dollars, of the corrections that its charges send.
 
-    A charge's state has its sums, however many refunds and disputes it gets, and one claim per transaction that is
-    the charge itself. Until a claim arrives the sums wait there. An order whose charges all left has no
-    ``transactions``.
+    A charge's state has its sums, however many refunds and disputes it gets, and its claims, of which the processor
+    makes one. Until a claim arrives the sums wait there. An order whose charges all left has no ``transactions``.
     """
-    schema = ", ".join(["order_key string", *(f"{name} long" for name in _SUMS)])
-    corrections = revisions.groupBy("charge_id").applyInPandasWithState(
-        _correct, schema, _CHARGE, "append", GroupStateTimeout.NoTimeout
+    by_charge = revisions.mapInPandas(_sums_of_each_batch, REVISIONS).groupBy("charge_id")
+    corrections = by_charge.applyInPandasWithState(
+        _correct, f"order_key string, {_SUM_TYPES}", _CHARGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     dollars = (f"sum({name}) / 100 AS {name}" for name in payments.ORDER_AMOUNTS)
     return aggregate(corrections, ["order_key"], *dollars, "sum(transactions) AS transactions")
 
 
+def _newest_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.sort_values(["created", "fetched"]).drop_duplicates("txn_id", keep="last") for batch in batches)
+
+
+def _sums_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch.groupby(["charge_id", *_CLAIM], as_index=False, dropna=False, sort=False).sum() for batch in batches)
+
+
 def _revise(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     stored = _Fetch(*state.get) if state.exists else None
-    newest = _Fetch(*max(_rows(batches, _Fetch._fields), key=lambda fetch: fetch[:2]))
-    if stored and newest[:2] <= stored[:2]:
+    newest = max(map(_Fetch._make, _rows(batches, _Fetch._fields)), key=lambda fetch: fetch.version)
+    if stored and newest.version <= stored.version:
         return
     state.update(tuple(newest))
     if stored is None or newest != stored._replace(fetched=newest.fetched):
-        revisions = [(*key, sign, *fetch) for sign, fetch in ((-1, stored), (1, newest)) if fetch]
-        yield pd.DataFrame(revisions, columns=["txn_id", "sign", *_Fetch._fields])
+        revisions = [fetch.revision(*key, sign) for sign, fetch in ((-1, stored), (1, newest)) if fetch]
+        yield pd.DataFrame(revisions, columns=["charge_id", *_CLAIM, *_SUMS])
 
 
 def _correct(_: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     old_sums, listed = state.get if state.exists else (_NOTHING, [])
     claims = Counter({tuple(claim): times for *claim, times in listed})
     old_order, sums = _claimed_order(claims), tuple(old_sums)
-    for txn_id, sign, *values in _rows(batches, ("txn_id", "sign", *_Fetch._fields)):
-        fetch = _Fetch(*values)
-        sums = tuple(map(add if sign > 0 else sub, sums, (fetch.fees, fetch.refunded, fetch.disputed, 1)))
-        if fetch.claims:
-            claims[fetch.created, txn_id, fetch.order_key] += sign
+    for claimed_at, claimant, order_key, *amounts, transactions in _rows(batches, (*_CLAIM, *_SUMS)):
+        sums = tuple(map(add, sums, (*amounts, transactions)))
+        if claimant is not None:
+            claims[claimed_at, claimant, order_key] += transactions
     state.update((list(sums), [(*claim, times) for claim, times in claims.items() if times]))
 
     owed = defaultdict(lambda: _NOTHING)
@@ -118,5 +137,6 @@ def _claimed_order(claims: Counter) -> str | None:
 
 
 def _rows(batches: Iterator[pd.DataFrame], columns: Iterable[str]) -> Iterator[tuple]:
+    """Plain Python values, with None for missing text whichever way pandas marks it."""
     for batch in batches:
-        yield from zip(*(batch[name].tolist() for name in columns))
+        yield from zip(*([None if pd.isna(value) else value for value in batch[name].tolist()] for name in columns))

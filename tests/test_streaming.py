@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seatledger.__main__ import main
 from seatledger.models import payments
 from seatledger.operators.relational import aggregate
 from seatledger.sources import spend_loader
@@ -101,6 +102,17 @@ def test_a_refund_adds_one_revision_and_one_total(spark, store, deliver):
     assert keyed(refunded, "order_key", "transactions") == {"woo-7": 2}
 
 
+def test_a_charge_with_thousands_of_refunds_keeps_one_small_state(spark, store, deliver):
+    returned = {"object": "refund", "charge": "ch_hot"}
+    start = follow_payments(store, stage_entity(frame(spark, "shop_log", []), "orders"))
+    deliver("payment_objects", [transaction(f"txn_{n}", "refund", -1, 0, returned) for n in range(2000)], start)
+    deliver("payment_objects", [charge("hot", 5000, 100, {"order_id": "1"})] * 2000, start)
+    assert keyed(live_tables.read_order_totals(store), "order_key", TOTALS) == {"woo-1": (1, 20, 0, 2001)}
+    checkpoint = store.path(f"{live_tables.ORDER_TOTALS}_checkpoint")
+    [state] = spark.read.format("statestore").option("operatorId", 1).load(checkpoint).collect()
+    assert "ch_hot" in str(state) and len(str(state)) < 400
+
+
 def test_fetches_that_change_everything_in_any_order_end_on_the_batch_result(spark, store, deliver):
     draw = random.Random(4)
 
@@ -154,6 +166,37 @@ def test_order_totals_follow_their_transactions(spark, store, deliver, stop_afte
     assert "@" not in str(state.collect() + spark.read.parquet(store.path(live_tables.REVISIONS)).collect())
 
 
+def test_the_command_line_catches_up_on_a_folder_even_if_it_starts_empty(spark, store, tmp_path):
+    data_dir = tmp_path / "data"
+    (data_dir / "payment_objects.parquet").mkdir(parents=True)
+    frame(spark, "shop_log", [shop_order("o", 100, orderNumber="N")]).write.parquet(f"{data_dir}/shop_log.parquet")
+
+    def totals() -> dict:
+        assert main(["stream", "payment_objects", "--data", str(data_dir), "--store", store.folder.root]) == 0
+        return keyed(live_tables.read_order_totals(store), "order_key", TOTALS)
+
+    assert totals() == {}
+    arrived = frame(spark, "payment_objects", [charge("a", 100, 33, {"OrderNumber": "N"})])
+    arrived.write.mode("append").parquet(f"{data_dir}/payment_objects.parquet")
+    assert totals() == {"o": (0.33, 0, 0, 1)}
+
+
+def test_both_payment_queries_can_run_side_by_side(spark, store, tmp_path):
+    inbox, orders = tmp_path / "inbox", stage_entity(frame(spark, "shop_log", []), "orders")
+    inbox.mkdir()
+    first = live_tables.log_revisions(stream_landed(spark, str(inbox), "payment_objects"), orders, store, "0.2 seconds")
+    second = live_tables.maintain_order_totals(store, "0.2 seconds")
+    try:
+        arrived = frame(spark, "payment_objects", [refund("a", 40), charge("a", 100, 3, {"order_id": "1"})])
+        arrived.coalesce(1).write.mode("append").parquet(str(inbox))
+        first.processAllAvailable()
+        second.processAllAvailable()
+    finally:
+        first.stop()
+        second.stop()
+    assert keyed(live_tables.read_order_totals(store), "order_key", TOTALS) == {"woo-1": (0.03, 0.4, 0, 2)}
+
+
 def test_a_loader_can_run_on_a_stream(store, deliver, stop_after_next_commit):
     def upload(version: int) -> None:
         content = f"day,campaign,spend,impressions,clicks\n2026-01-01,a,{version},0,0"
