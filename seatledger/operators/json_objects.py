@@ -7,7 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from seatledger.functions.sql import literal
+from seatledger.functions.text import matches
 
+_BRACKET_OPENS_STRING = r'"(?:[{\[]|\\u00[57][bB])'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -37,7 +39,9 @@ def with_object(rows: DataFrame, text: str, members: Sequence[str], name: str, *
 def scalar(member: str, text: str, path: str) -> str:
     """A member that was read as text from ``path`` of a JSON ``text``, or null if it is an object or an array.
 
-    A string may start with a bracket too, so the few values that do are looked up again with their type.
+    A string may start with a bracket too. Only in the rare text that has such a string is the value looked up again
+    with its type.
     """
-    is_string = f"schema_of_variant(try_variant_get(try_parse_json({text}), {path})) = 'STRING'"
+    typed = f"schema_of_variant(try_variant_get(try_parse_json({text}), {path}))"
+    is_string = f"{matches(text, _BRACKET_OPENS_STRING)} AND {typed} = 'STRING'"
     return f"IF(ascii({member}) IN (ascii('{{'), ascii('[')), IF({is_string}, {member}, NULL), {member})"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from seatledger.functions.pseudonyms import email_hash
 from seatledger.functions.sql import first_match, is_in, literal
-from seatledger.functions.text import as_boolean, as_integer, extract
+from seatledger.functions.text import as_boolean, as_integer, extract, matches
 from seatledger.operators.json_objects import scalar, text_struct, with_object
 from seatledger.operators.ranking import first_per_key
 
@@ -48,6 +48,7 @@ METADATA_KEYS = ("CheckoutSessionKey", "OrderNumber", "EventKey", "TicketCount",
 # A charge's personal members, read only to derive `order_ref` and `customer_hash`.
 _PERSONAL_MEMBERS = ("description", "billing_details", "receipt_email")
 _PERSONAL_METADATA = ("customer_email", "Customer Email")
+_FLAT_OBJECTS = r"^\[(?:\s*+\{[^{}\[\]]*+\}\s*+,?)*+\]\z"
 _ORDER_REF = "Order #?([0-9]+)"
 
 _TXN_MEMBERS = sorted(COMMON_MEMBERS + TRANSACTION_MEMBERS)
@@ -160,10 +161,14 @@ def _reduced_members(already_clean: bool) -> dict[str, str]:
 
 
 def _fee_details() -> str:
+    """Each entry's amount and type. A list of flat objects needs no look at the types of its values."""
+    parsed = f"from_json(txn.fee_details, 'array<{text_struct(['amount', 'type'])}>')"
+    flat = f"transform({parsed}, entry -> {_struct({'amount': as_integer('entry.amount'), 'type': 'entry.type'})})"
     entries = "filter(from_json(txn.fee_details, 'array<variant>'), entry -> startswith(to_json(entry), '{'))"
     amount, fee_type = (f"try_variant_get(entry, '$.{member}', 'string')" for member in ("amount", "type"))
     kept = _struct({"amount": as_integer(amount), "type": scalar(fee_type, "to_json(entry)", "'$.type'")})
-    return f"coalesce(transform({entries}, entry -> {kept}), array())"
+    checked = f"transform({entries}, entry -> {kept})"
+    return f"coalesce(IF({matches('txn.fee_details', _FLAT_OBJECTS)}, {flat}, {checked}), array())"
 
 
 def _if_kept(member: str, value: str) -> str:

@@ -18,6 +18,7 @@ def test_shop_payloads(spark):
         "not a number": '{"totalCents":9,"x":NaN}',
         "nested": '{"totalCents":100,"status":{"a":1},"billingCity":["x"]}',
         "brackets": '{"totalCents":[1],"status":"{q}","billingCity":"[\\"x\\"]"}',
+        "escaped": '{"status":"\\u007Bq","billingCity":{}}',
     }
     log = frame(spark, "shop_log", [{**record("orders", k, "2026-11-09"), "payload": v} for k, v in payloads.items()])
     assert keyed(stage_entity(log, "orders"), "order_key", "total status billing_city") == {
@@ -25,6 +26,7 @@ def test_shop_payloads(spark):
         "not a number": (None, None, None),
         "nested": (1.0, None, None),
         "brackets": (None, "{q}", '["x"]'),
+        "escaped": (None, "{q", None),
     }
     assert {row.record_key for row in unreadable_payloads(log, DEFAULTS).collect()} == {"trailing", "not a number"}
 
