@@ -70,7 +70,7 @@ def index_neighbours(
     index is returned as it is if there are no spots, and is built afresh with them once its generations run out.
     """
     if earlier and earlier.generations == len(GENERATIONS):
-        spots, earlier = stack(earlier.spots.drop("address"), spots), None
+        spots, earlier = stack(earlier.spots.drop("address", *_AXES), spots), None
     generation = earlier.generations if earlier else 0
     address = f"concat('{GENERATIONS[generation]}', {_digits(_LEVELS)}, '.', monotonically_increasing_id(), ';')"
     placed = spots.selectExpr("*", *(f"{at} AS {axis}" for axis, at in position("latitude", "longitude").items()))

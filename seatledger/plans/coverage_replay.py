@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from seatledger.models import coverage
+from seatledger.models import coverage, places
 from seatledger.operators.neighbours import NeighbourIndex
 from seatledger.operators.relational import small_table, stack
 from seatledger.operators.spatial import outside_all
@@ -35,8 +35,8 @@ def replay_coverage(run: Run, definitions: Definitions) -> DataFrame:
     Returns all applied plans, and those of the runs that this call blocked.
     """
     spark, store = run.spark, run.store
-    wanted = ("listings", "sized_areas", "metros")
-    listings, areas, metros = Warehouse(spark, definitions, wanted).tables(*wanted)
+    wanted = ("listings", "sized_areas")
+    listings, areas = Warehouse(spark, definitions, wanted).tables(*wanted)
     if stored := store.current(CIRCLES):
         circles, listings = store.scan(stored), listings.where(f"run_date > '{stored.label['run_date']}'")
     else:
@@ -45,7 +45,8 @@ def replay_coverage(run: Run, definitions: Definitions) -> DataFrame:
     verdicts = coverage.guard_runs(listings, inventory, run.settings, stored and stored.label["inventory"]).collect()
     # Sorted by date, so that each run reads only its own row groups.
     locations = materialize(coverage.run_locations(inventory).sortWithinPartitions("run_date"), "locations")
-    index = _neighbours(run, locations, metros, keep=any(verdict.applied for verdict in verdicts))
+    any_applied = any(verdict.applied for verdict in verdicts)
+    index = _neighbours(run, locations, places.metro_circles(circles), keep=any_applied)
 
     blocked = scratch_folder(spark, "blocked_plans")
     nothing = small_table(spark, [], _RESULT)
