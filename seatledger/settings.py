@@ -75,6 +75,10 @@ class Settings:
 
     coverage: CoverageRules = field(default_factory=CoverageRules)
 
+    def __post_init__(self):
+        if self.partition_period not in ("month", "week", "day"):
+            raise ValueError("partition_period must be 'month', 'week' or 'day'")
+
     @property
     def today(self) -> date:
         return self.as_of.astimezone(UTC).date()

@@ -33,7 +33,7 @@ class Shop:
         self.store = TableStore(spark, str(folder / "store"))
 
     def find(self, statement: str) -> list[dict]:
-        found = sql_result("found", self.data_dir, more={"found": statement}).to_pylist()
+        found = sql_result("sought", self.data_dir, more={"sought": statement}).to_pylist()
         assert found, f"the sample has no case for: {statement}"
         return found
 
