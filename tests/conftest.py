@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from seatledger.__main__ import main
 from seatledger.runtime import STARTUP_SETTINGS, prepare
 from seatledger.sources.store import TableStore
 
@@ -54,6 +55,14 @@ def odd_data() -> str:
     return folder
 
 
+@pytest.fixture(scope="session")
+def first_run(spark, tiny_data, tmp_path_factory) -> TableStore:
+    """The store after one daily run on the smallest tables. Tests that write work on a copy."""
+    store = TableStore(spark, str(tmp_path_factory.mktemp("daily")))
+    assert main(["daily", "--data", tiny_data, "--store", store.folder.root, "--as-of", "2026-11-10T12:00"]) == 0
+    return store
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 import pyarrow as pa
@@ -25,12 +25,12 @@ from tests.rows import day, record, shop_item, shop_order
 LATEST = "2026-11-10T12:00"
 
 
+@dataclass
 class Shop:
     """A copy of the sample tables and of the store that a daily run built from them."""
 
-    def __init__(self, spark, folder):
-        self.folder, self.data_dir = folder, str(folder / "data")
-        self.store = TableStore(spark, str(folder / "store"))
+    data_dir: str
+    store: TableStore
 
     def find(self, statement: str) -> list[dict]:
         found = sql_result("sought", self.data_dir, more={"sought": statement}).to_pylist()
@@ -63,19 +63,10 @@ class Shop:
         concurrently(self.store.spark, check, scheduled.HOURLY_TABLES)
 
 
-@pytest.fixture(scope="module")
-def after_daily_run(spark, tiny_data, tmp_path_factory) -> Shop:
-    shop = Shop(spark, tmp_path_factory.mktemp("increments"))
-    shutil.copytree(tiny_data, shop.data_dir, copy_function=shutil.copyfile)
-    with Run("daily", shop.store) as run:
-        tables = (*scheduled.HOURLY_TABLES, *scheduled.CLICKSTREAM_TABLES)
-        scheduled.run_daily(run, lineage(spark, shop.data_dir), tables=tables)
-    return shop
-
-
 @pytest.fixture
-def shop(spark, after_daily_run, tmp_path) -> Shop:
-    return Shop(spark, shutil.copytree(after_daily_run.folder, tmp_path / "copy"))
+def shop(spark, first_run, tiny_data, tmp_path) -> Shop:
+    data_dir = shutil.copytree(tiny_data, tmp_path / "data", copy_function=shutil.copyfile)
+    return Shop(str(data_dir), TableStore(spark, str(shutil.copytree(first_run.folder.root, tmp_path / "store"))))
 
 
 def test_a_patch_moves_adds_and_removes_rows_and_leaves_other_partitions(spark, store):

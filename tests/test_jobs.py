@@ -39,13 +39,6 @@ def assert_published_as_stated(store: TableStore, data_dir: str) -> None:
     concurrently(store.spark, check, (*scheduled.DAILY_TABLES, scheduled.UNALLOCATED_SPEND))
 
 
-@pytest.fixture(scope="module")
-def first_run(spark, tiny_data, tmp_path_factory) -> TableStore:
-    store = TableStore(spark, str(tmp_path_factory.mktemp("daily")))
-    assert command("daily", tiny_data, store) == 0
-    return store
-
-
 @pytest.fixture
 def built(spark, first_run, tmp_path) -> TableStore:
     """A copy of the store as the first daily run left it."""
