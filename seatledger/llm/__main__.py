@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.llm import chat, manifest, mixing, queries
+from seatledger.llm import chat, manifest, mixing, queries, verification
 from seatledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from seatledger.llm.sharding import assign_shards, with_size, write_shards
 from seatledger.llm.token_store import write_token_store
@@ -26,13 +27,14 @@ REPORTS = {
 OTHER_JOBS = ("verify", "chat", "tokens", "sequences", "shards", "mix")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="seatledger.llm", description="Judge a corpus, or write it as training data.")
     parser.add_argument("job", choices=[*REPORTS, *OTHER_JOBS])
     parser.add_argument("--data", required=True, help="folder of the corpus tables")
     parser.add_argument("--output", required=True, help="new folder for the result")
     parser.add_argument("--shards", type=int, default=queries.SHARDS, help="how many the job 'shards' cuts")
     parser.add_argument("--manifest", help="output of the job 'manifest' that 'verify' holds the documents to")
+    parser.add_argument("--root", help="root that 'verify' trusts; by default the one that the manifest states")
     parser.add_argument("--weights", help="CSV file of source and weight, with a header, for the job 'mix'")
     parser.add_argument("--budget", type=int, help="words in the mix; by default as many as in the corpus")
     args = parser.parse_args(argv)
@@ -44,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with releasing_scratch(spark):
         if args.job in REPORTS:
             REPORTS[args.job](spark, args.data).write.parquet(args.output)
-            return
+            return 0
         rows = queries.read_table(spark, args.data, "conversations" if args.job == "chat" else "documents")
         match args.job:
             case "chat":
@@ -56,11 +58,22 @@ def main(argv: Sequence[str] | None = None) -> None:
             case "shards":
                 write_shards(assign_shards(with_size(rows), args.shards), args.output)
             case "verify":
-                received = manifest.with_received(spark.read.parquet(args.manifest), manifest.leaves_of(rows))
-                manifest.verify(received).drop("proof").write.parquet(args.output)
+                return _verify(rows, spark.read.parquet(args.manifest), args.root, args.output)
             case "mix":
                 weights = spark.read.csv(args.weights, "source string, weight double", header=True, mode="FAILFAST")
                 _mixed(rows, weights, args.budget).write.parquet(args.output)
+    return 0
+
+
+def _verify(copy: DataFrame, entries: DataFrame, root: str | None, output: str) -> int:
+    """Write each id's status, unless the manifest does not give the root. Returns 0 only if all is intact."""
+    if root is None:
+        [root] = entries.selectExpr("max(root)").first()
+    if not verification.is_authentic(entries, root):
+        print(f"the manifest's leaves do not give the root {root}", file=sys.stderr)
+        return 1
+    verification.compare_copy(entries, manifest.leaves_of(copy)).write.parquet(output)
+    return 0 if copy.sparkSession.read.parquet(output).where("NOT verified").isEmpty() else 1
 
 
 def _mixed(documents: DataFrame, weights: DataFrame, budget: int | None) -> DataFrame:
@@ -70,4 +83,4 @@ def _mixed(documents: DataFrame, weights: DataFrame, budget: int | None) -> Data
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())
