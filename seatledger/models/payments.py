@@ -17,6 +17,7 @@ from seatledger.staging.shop import OWN_ORDER, PAID_STATUSES
 
 IS_CHARGE = is_in("txn_type", ("charge", "payment"))
 MATCH_KEYS = ("checkout_session_key", "order_number")
+NAMING_KEYS = (*MATCH_KEYS, "legacy_order_id", "order_ref", "adhoc_key")
 _REFUND_TYPES = ("refund", "payment_refund")
 _DISPUTE_CATEGORIES = ("dispute", "dispute_reversal")
 # What a transaction adds to each of its order's totals.

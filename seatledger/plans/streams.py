@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from time import monotonic
 
 from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.plans.lineage import derive
+from seatledger.runtime import releasing_scratch
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.landed import stream_landed
 from seatledger.sources.store import TableStore
@@ -16,11 +18,17 @@ STREAMED_TABLES = ("shop_log", "web_hits", "payment_objects")
 
 
 def follow(
-    store: TableStore, data_dir: str, table: str, settings: Settings = DEFAULTS, every: str | None = None
+    store: TableStore,
+    data_dir: str,
+    table: str,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
+    rematch_seconds: float = 900,
 ) -> None:
     """Keep the live table of ``<data_dir>/<table>.parquet``, which must be a folder, current.
 
     Without ``every`` this returns once it has caught up. With it, it runs until one of its queries fails.
+    Charges are matched with the shop's newest orders at the start, and then every ``rematch_seconds``.
     """
     running = []
     try:
@@ -28,8 +36,11 @@ def follow(
             running.append(query)
             if not every:
                 query.awaitTermination()
-        while not any(query.awaitTermination(timeout=5) for query in running):
-            continue
+        matched_at = monotonic()
+        while not any(query.awaitTermination(timeout=1) for query in running):
+            if table == "payment_objects" and monotonic() - matched_at >= rematch_seconds:
+                _rematch(store, data_dir, settings)
+                matched_at = monotonic()
     finally:
         for query in running:
             query.stop()
@@ -46,6 +57,12 @@ def _start_in_turn(
             yield live_tables.maintain_sessions(rows, store, settings, every)
         case "payment_objects":
             yield live_tables.log_revisions(rows, derive(store.spark, data_dir, "shop_orders", settings), store, every)
+            _rematch(store, data_dir, settings)
             yield live_tables.maintain_order_totals(store, every)
         case _:
             raise ValueError(f"only {', '.join(STREAMED_TABLES)} can be followed")
+
+
+def _rematch(store: TableStore, data_dir: str, settings: Settings) -> None:
+    with releasing_scratch(store.spark):
+        live_tables.rematch_charges(derive(store.spark, data_dir, "shop_orders", settings), store)

@@ -18,21 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seatledger.models import payments
-from seatledger.operators.relational import aggregate
+from seatledger.operators.relational import aggregate, stack
 from seatledger.runtime import materialize
 from seatledger.shipping import ship_library
+from seatledger.streaming.rematching import REFERENCE
 
 _SUMS = (*payments.ORDER_AMOUNTS, "transactions")
 _NOTHING = (0,) * len(_SUMS)
 # A transaction that is the charge itself claims the charge for an order, or for none. The earliest claim decides.
-_CLAIM = ("claimed_at", "claimant", "order_key")
-_NO_CLAIM = (0, None, None)
+_CLAIM = ("claimed_at", "claimant", "reference", "order_key")
+_NO_CLAIM = (0, None, None, None)
 
 _SUM_TYPES = ", ".join(f"{name} long" for name in _SUMS)
-_CLAIM_TYPES = "claimed_at long, claimant string, order_key string"
+_CLAIM_TYPES = "claimed_at long, claimant string, reference string, order_key string"
 REVISIONS = f"charge_id string, {_CLAIM_TYPES}, {_SUM_TYPES}"
-_FETCH_STATE = f"created long, fetched long, charge_id string, claims boolean, order_key string, {_SUM_TYPES}"
-_CHARGE_STATE = f"sums array<long>, claims array<struct<{_CLAIM_TYPES}, times long>>"
+_FETCH_STATE = f"""
+    created long, fetched long, charge_id string, claims boolean, reference string, order_key string, {_SUM_TYPES}"""
+_CHARGE_STATE = f"""
+    sums array<long>, claims array<struct<{_CLAIM_TYPES}, times long>>,
+    rematches array<struct<reference string, generation long, order_key string>>"""
+
+# The generation and the order of each reference's last rematch.
+_Rematches = dict[str, tuple[int, str | None]]
 
 
 class _Fetch(NamedTuple):
@@ -42,6 +49,7 @@ class _Fetch(NamedTuple):
     fetched: int
     charge_id: str | None
     claims: bool
+    reference: str | None
     order_key: str | None
     fees: int
     refunded: int
@@ -53,7 +61,7 @@ class _Fetch(NamedTuple):
         return self.created, self.fetched
 
     def revision(self, txn_id: str, sign: int) -> tuple:
-        claim = (self.created, txn_id, self.order_key) if self.claims else _NO_CLAIM
+        claim = (self.created, txn_id, self.reference, self.order_key) if self.claims else _NO_CLAIM
         return self.charge_id, *claim, *(sign * getattr(self, name) for name in _SUMS)
 
 
@@ -71,6 +79,7 @@ def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame) -> DataFra
         "unix_micros(fetched_at) AS fetched",
         "charge_id",
         "source_object <=> 'charge' AS claims",
+        f"{REFERENCE} AS reference",
         "order_key",
         *(f"bigint(rint(coalesce({amount}, 0) * 100)) AS {name}" for name, amount in payments.ORDER_AMOUNTS.items()),
         "1L AS transactions",
@@ -80,13 +89,15 @@ def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame) -> DataFra
     return revised.where("charge_id IS NOT NULL")
 
 
-def order_totals(revisions: DataFrame) -> DataFrame:
+def order_totals(revisions: DataFrame, rematches: DataFrame) -> DataFrame:
     """The streaming sum, per order and in dollars, of the corrections that its charges send.
 
     A charge's state has its sums, however many refunds and disputes it gets, and its claims, of which the processor
-    makes one. Until a claim arrives the sums wait there. An order whose charges all left has no ``transactions``.
+    makes one. Until a claim names an order the sums wait there, and a rematch of the claim's reference moves them.
+    An order whose charges all left has no ``transactions``.
     """
-    by_charge = revisions.mapInPandas(_sums_of_each_batch, REVISIONS).groupBy("charge_id")
+    news = stack(revisions, rematches).fillna(0)
+    by_charge = news.mapInPandas(_sums_of_each_batch, f"generation long, {REVISIONS}").groupBy("charge_id")
     corrections = by_charge.applyInPandasWithState(
         _correct, f"order_key string, {_SUM_TYPES}", _CHARGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -99,7 +110,8 @@ def _newest_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def _sums_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (batch.groupby(["charge_id", *_CLAIM], as_index=False, dropna=False, sort=False).sum() for batch in batches)
+    alike = ["generation", "charge_id", *_CLAIM]
+    return (batch.groupby(alike, as_index=False, dropna=False, sort=False).sum() for batch in batches)
 
 
 def _revise(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -114,26 +126,32 @@ def _revise(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def _correct(_: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old_sums, listed = state.get if state.exists else (_NOTHING, [])
+    old_sums, listed, rematched = state.get if state.exists else (_NOTHING, [], [])
     claims = Counter({tuple(claim): times for *claim, times in listed})
-    old_order, sums = _claimed_order(claims), tuple(old_sums)
-    for claimed_at, claimant, order_key, *amounts, transactions in _rows(batches, (*_CLAIM, *_SUMS)):
+    rematches = {reference: tuple(rematch) for reference, *rematch in rematched}
+    old_order, sums = _claimed_order(claims, rematches), tuple(old_sums)
+    news = _rows(batches, ("generation", *_CLAIM, *_SUMS))
+    for generation, claimed_at, claimant, reference, order_key, *amounts, transactions in news:
         sums = tuple(map(add, sums, (*amounts, transactions)))
         if claimant is not None:
-            claims[claimed_at, claimant, order_key] += transactions
-    state.update((list(sums), [(*claim, times) for claim, times in claims.items() if times]))
+            claims[claimed_at, claimant, reference, order_key] += transactions
+        elif generation > rematches.get(reference, (0, None))[0]:
+            rematches[reference] = generation, order_key
+    listed = [(*claim, times) for claim, times in claims.items() if times]
+    state.update((list(sums), listed, [(reference, *rematch) for reference, rematch in rematches.items()]))
 
     owed = defaultdict(lambda: _NOTHING)
-    for order_key, change, amounts in ((old_order, sub, old_sums), (_claimed_order(claims), add, sums)):
+    for order_key, change, amounts in ((old_order, sub, old_sums), (_claimed_order(claims, rematches), add, sums)):
         owed[order_key] = tuple(map(change, owed[order_key], amounts))
     if corrections := [(key, *amounts) for key, amounts in owed.items() if key is not None and any(amounts)]:
         yield pd.DataFrame(corrections, columns=["order_key", *_SUMS])
 
 
-def _claimed_order(claims: Counter) -> str | None:
+def _claimed_order(claims: Counter, rematches: _Rematches) -> str | None:
     """The order that the earliest standing claim names, ties to the least transaction."""
     standing = [claim for claim, times in claims.items() if times > 0]
-    return min(standing, key=lambda claim: claim[:2])[2] if standing else None
+    *_, reference, order_key = min(standing, key=lambda claim: claim[:2], default=_NO_CLAIM)
+    return rematches.get(reference, (0, order_key))[1]
 
 
 def _rows(batches: Iterator[pd.DataFrame], columns: Iterable[str]) -> Iterator[tuple]:

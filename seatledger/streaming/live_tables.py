@@ -1,7 +1,7 @@
 """Tables kept current from streams. None depends on the order of rows, on batch boundaries or on restarts.
 
 Each is a streaming aggregation without a watermark, so no row is ever too late, and each batch writes only the rows
-of the keys that it touched.
+of the keys that it changed.
 """
 
 from __future__ import annotations
@@ -10,27 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.models import sessions
-from seatledger.operators.relational import aggregate
+from seatledger.operators.relational import small_table
+from seatledger.runtime import materialize, releasing_scratch
 from seatledger.settings import DEFAULTS, Settings
 from seatledger.sources.store import TableStore
 from seatledger.staging import hits, shop
 from seatledger.staging.payments import clean_objects, transaction_fetches
-from seatledger.streaming import corrections
+from seatledger.streaming import corrections, rematching
 from seatledger.streaming.batches import start_stream
 from seatledger.streaming.changes import ChangeTable
+from seatledger.streaming.newest import newest_per_key
 
 SHOP_RECORDS = "live_shop_records"
 SESSIONS = "live_sessions"
 REVISIONS = "transaction_revisions"
+REMATCHES = "charge_rematches"
 ORDER_TOTALS = "live_order_totals"
 
 _KEYS = {SHOP_RECORDS: shop.RECORD, SESSIONS: ("session_key",), ORDER_TOTALS: ("order_key",)}
 
 
 def maintain_shop_records(shop_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep the newest version of every record of a streamed change log."""
-    newest = "max_by(struct(updated_at, loaded_at, run_id, payload), struct(updated_at, loaded_at)) AS newest"
-    records = aggregate(shop_log, shop.RECORD, newest).select(*shop.RECORD, "newest.*")
+    """Keep the newest version of every record of a streamed change log. Older and replayed ones write nothing."""
+    records = newest_per_key(shop_log, shop.RECORD, ("updated_at", "loaded_at"))
     return _table(store, SHOP_RECORDS).follow(records, every)
 
 
@@ -55,22 +57,46 @@ def log_revisions(
     """Append to the store's log of revisions how streamed payment objects change the transactions.
 
     Objects lose their personal data before anything is stored. A fetch is matched with the orders as they were
-    when this query started.
+    when this query started; ``rematch_charges`` catches up with later ones.
     """
     fetches = transaction_fetches(clean_objects(payment_objects))
     writer = corrections.transaction_revisions(fetches, shop_orders).writeStream.format("parquet")
     return start_stream(writer.option("path", store.path(REVISIONS)), store, REVISIONS, every)
 
 
+def rematch_charges(shop_orders: DataFrame, store: TableStore) -> int:
+    """Match the logged charges with the orders as they are now, and return how many now name another order.
+
+    The narrow log of revisions is read whole, but only those charges are written, and ``maintain_order_totals``
+    then corrects only their orders. Both streams may keep running meanwhile.
+    """
+    spark, folder = store.spark, _rematch_folder(store)
+    revisions = spark.read.schema(corrections.REVISIONS).parquet(store.path(REVISIONS))
+    earlier = spark.read.schema(rematching.REMATCHES).parquet(folder)
+    with releasing_scratch(spark):
+        rematches = materialize(rematching.next_rematches(revisions, earlier, shop_orders), "rematches")
+        if count := rematches.count():
+            rematches.write.mode("append").parquet(folder)
+    return count
+
+
 def maintain_order_totals(store: TableStore, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
     """Keep each order's fees, refunds and disputes current with what ``log_revisions``, started earlier, appends."""
-    reader = store.spark.readStream.schema(corrections.REVISIONS).option("maxFilesPerTrigger", files_per_batch)
-    return _table(store, ORDER_TOTALS).follow(corrections.order_totals(reader.parquet(store.path(REVISIONS))), every)
+    reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    revisions = reader.schema(corrections.REVISIONS).parquet(store.path(REVISIONS))
+    rematches = reader.schema(rematching.REMATCHES).parquet(_rematch_folder(store))
+    return _table(store, ORDER_TOTALS).follow(corrections.order_totals(revisions, rematches), every)
 
 
 def read_order_totals(store: TableStore) -> DataFrame:
     return _table(store, ORDER_TOTALS).read().where("transactions > 0")
 
 
+def _rematch_folder(store: TableStore) -> str:
+    """The folder of the rematches, made if need be, since a stream cannot follow one that is missing."""
+    small_table(store.spark, [], rematching.REMATCHES).write.mode("ignore").parquet(store.path(REMATCHES))
+    return store.path(REMATCHES)
+
+
 def _table(store: TableStore, name: str) -> ChangeTable:
     return ChangeTable(store, name, _KEYS[name])

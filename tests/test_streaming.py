@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from seatledger.__main__ import main
 from seatledger.models import payments
 from seatledger.operators.relational import aggregate
+from seatledger.plans import streams
 from seatledger.sources import spend_loader
 from seatledger.sources.landed import stream_landed
 from seatledger.staging.payments import clean_objects, stage_transactions
@@ -66,6 +67,7 @@ def test_an_older_version_never_replaces_a_newer_one_and_a_batch_writes_only_its
     deliver("shop_log", [newest, *(record("tickets", str(n), v=1) for n in range(20_000))], start)
     before = store.current(live_tables.SHOP_RECORDS).folders
     deliver("shop_log", [record("orders", "a", "2026-07-02", loaded="2026-08-01"), newest], start)
+    assert rows_appended_last(store, live_tables.SHOP_RECORDS) == 0
     deliver("shop_log", [record("tickets", str(n), loaded="2026-07-09", v=2) for n in range(1000)] * 2, start)
     assert rows_appended_last(store, live_tables.SHOP_RECORDS) == 1000
     assert store.current(live_tables.SHOP_RECORDS).folders[:-2] == before
@@ -73,6 +75,23 @@ def test_an_older_version_never_replaces_a_newer_one_and_a_batch_writes_only_its
     assert (len(payloads), payloads["a"], payloads["7"], payloads["1000"]) == (20_001, None, '{"v": 2}', '{"v": 1}')
 
 
+def test_a_change_among_replays_is_written_although_its_batch_fails_once(store, deliver, monkeypatch):
+    def start(stream):
+        return live_tables.maintain_shop_records(stream, store)
+
+    def refuse(*_):
+        raise OSError("stopped")
+
+    known = [record("tickets", str(n), v=1) for n in range(50)]
+    deliver("shop_log", known, start)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(store, "commit", refuse)
+        deliver("shop_log", [*known, record("tickets", "7", "2026-07-02", v=2)], start)
+    deliver("shop_log", known, start)
+    assert store.read(live_tables.SHOP_RECORDS).count() == 51
+    assert keyed(live_tables.read_shop_records(store), "record_key", "payload")["7"] == '{"v": 2}'
+
+
 def test_many_batches_are_merged_without_their_superseded_rows(spark, store, tmp_path):
     for last in (50_000, 3, 2, 3, 1):
         spark.range(last).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
@@ -166,6 +185,59 @@ def test_order_totals_follow_their_transactions(spark, store, deliver, stop_afte
     assert "@" not in str(state.collect() + spark.read.parquet(store.path(live_tables.REVISIONS)).collect())
 
 
+def test_charges_follow_orders_that_arrive_or_change_after_them(spark, store, deliver):
+    log, objects = [], []
+
+    def rematched_after(records: list[dict], fetches: list[dict]) -> tuple[int, dict]:
+        log.extend(records)
+        objects.extend(fetches)
+        orders = stage_entity(frame(spark, "shop_log", log), "orders")
+        if fetches:
+            deliver("payment_objects", fetches, lambda stream: live_tables.log_revisions(stream, orders, store))
+        moved = live_tables.rematch_charges(orders, store)
+        live_tables.maintain_order_totals(store).awaitTermination()
+        return moved, keyed(live_tables.read_order_totals(store), "order_key", "transactions")
+
+    named = {"OrderNumber": "A", "order_id": "1"}
+    early = [charge("a", 900, 30, named), refund("a", 100), charge("b", 500, 20, {"OrderNumber": "B"})]
+    assert rematched_after([], [*early, charge("c", 100, 5, {"order_id": "2"})]) == (0, {"woo-1": 2, "woo-2": 1})
+    arrived = [shop_order("a", 900, orderNumber="A"), shop_order("b", 500, orderNumber="B")]
+    assert rematched_after(arrived, []) == (2, {"a": 2, "b": 1, "woo-2": 1})
+    assert rows_appended_last(store, live_tables.ORDER_TOTALS) == 3
+    # Order b gives up its number, while the charge that was moved to order a is fetched again with another fee.
+    renumbered = shop_order("b", 500, orderNumber="Z", updated="2026-07-05")
+    refetched = charge("a", 900, 45, named, fetched="2026-07-06")
+    assert rematched_after([renumbered], [refetched]) == (1, {"a": 2, "woo-2": 1})
+
+    typed = stage_transactions(clean_objects(frame(spark, "payment_objects", objects)))
+    matched = payments.match_orders(typed, stage_entity(frame(spark, "shop_log", log), "orders"))
+    expected = keyed(payments.order_totals(matched), "order_key", TOTALS)
+    assert keyed(live_tables.read_order_totals(store), "order_key", TOTALS) == expected
+
+
+def test_a_running_job_credits_an_order_that_lands_after_its_start(spark, store, tmp_path, monkeypatch):
+    def land(table: str, *rows: dict) -> None:
+        frame(spark, table, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def rematch_and_stop_once_moved(orders, store) -> None:
+        moved = rematch(orders, store)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        if moved:
+            raise InterruptedError
+        assert orders.isEmpty()
+        land("shop_log", shop_order("o", 100, orderNumber="N"))
+
+    rematch = live_tables.rematch_charges
+    monkeypatch.setattr(live_tables, "rematch_charges", rematch_and_stop_once_moved)
+    land("shop_log")
+    land("payment_objects", charge("a", 100, 33, {"OrderNumber": "N"}))
+    with pytest.raises(InterruptedError):
+        streams.follow(store, str(tmp_path), "payment_objects", every="0.2 seconds", rematch_seconds=0)
+    assert keyed(live_tables.read_order_totals(store), "order_key", TOTALS) == {"o": (0.33, 0, 0, 1)}
+    assert not spark.streams.active
+
+
 def test_the_command_line_catches_up_on_a_folder_even_if_it_starts_empty(spark, store, tmp_path):
     data_dir = tmp_path / "data"
     (data_dir / "payment_objects.parquet").mkdir(parents=True)
