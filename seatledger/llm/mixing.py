@@ -90,7 +90,7 @@ def plan_mix(
 
     ``documents`` have ``doc_id``, ``source``, ``size`` and ``quality``, and are read several times, so they should
     be a stored table. Documents stay whole, however long: one joins the sample if at least half of it fits, so a
-    source misses its target by at most half a document.
+    source misses its target by at most half a document. Rows that draw the same key count as one document here.
     """
     if max_epochs <= 0 or (budget or 0) < 0:
         raise ValueError("max_epochs must be positive and the budget must not be negative")
@@ -100,7 +100,9 @@ def plan_mix(
     unmet = targets.selectExpr("stratum", "seed", "target - epochs * source_size AS rest").where("rest > 0")
     rows = documents.selectExpr(_SOURCE, "doc_id", f"{_SIZE} AS size", "quality").where("size > 0")
     keyed = attach(rows, unmet, "stratum", "inner").selectExpr("stratum", "rest", "size", f"{_key()} AS key")
-    summed = running_totals(keyed, ["stratum"], ["key", "size"], {"before": "size"})
+    # A cut cannot part equal keys, and neither can the range shuffle, so they are added up before both.
+    draws = aggregate(keyed, ["stratum", "rest", "key"], "sum(size) AS size")
+    summed = running_totals(draws, ["stratum"], ["key"], {"before": "size"})
     cuts = aggregate(summed.where("before + size / 2 <= rest"), ["stratum"], "max(key) AS last_key")
     return materialize(targets.join(cuts, "stratum", "left").drop("stratum"), "mix_plan")
 
@@ -110,9 +112,9 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     Keys depend only on the seed and the row, so reruns agree however the table is partitioned. Repeated rows each
     count, and since they draw the same key they share their fate; so do null ids of one size and quality. A row
-    without a positive quality comes after all others, and one without a positive size is never taken. The null
-    source is a source; one that the plan lacks gets nothing. Other columns are carried along, but for earlier
-    ones named like the four new ones. An empty table stays empty.
+    of infinite quality comes before all others, one without a positive quality after them, and one without a
+    positive size is never taken. The null source is a source; one that the plan lacks gets nothing. Other columns
+    are carried along, but for earlier ones named like the four new ones. An empty table stays empty.
     """
     rows = documents.drop(*_ADDED).selectExpr("struct(*) AS row", _SOURCE, "doc_id", f"{_SIZE} AS size", "quality")
     copies = f"IF(size > 0, coalesce(epochs, 0) + IF({_key()} <= last_key, 1, 0), 0)"
@@ -129,4 +131,4 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 def _key() -> str:
     """An exponential number at the rate of the row's quality; the least key is drawn first."""
     uniform = f"(shiftrightunsigned(xxhash64(seed, doc_id, size), 12) + 0.5D) / {1 << 52}D"
-    return f"(-ln({uniform}) / greatest(nanvl(double(quality), 0D), 1E-200D))"
+    return f"(-ln({uniform}) / least(greatest(nanvl(double(quality), 0D), 1E-200D), 1E200D))"

@@ -73,6 +73,19 @@ def test_a_small_sample_takes_documents_in_proportion_to_their_quality(spark):
     assert sum(taken.values()) == 2500
 
 
+@pytest.mark.parametrize(("budget", "taken"), [(100, 0), (499, 0), (500, 1000), (1100, 1000)])
+def test_repeated_rows_join_the_sample_only_if_half_of_them_fit(spark, budget, taken):
+    documents = small_table(spark, [(7, "a", 10, 1.0)] * 100, MEASURED)
+    mixed = apply_mix(documents, plan_mix(documents, weights_of(spark, {"a": 1}), budget))
+    assert mixed.selectExpr("sum(taken)").first() == (taken,)
+
+
+def test_infinite_qualities_come_first_and_still_meet_the_target(spark):
+    documents = small_table(spark, [(n, "a", 1, float("inf") if n < 500 else 1.0) for n in range(1000)], MEASURED)
+    mixed = apply_mix(documents, plan_mix(documents, weights_of(spark, {"a": 1}), budget=100))
+    assert keyed(mixed.groupBy("quality").sum("taken"), "quality", "sum(taken)") == {float("inf"): 100, 1: 0}
+
+
 def test_junk_and_repetition_lower_the_quality(spark):
     texts = enumerate([prose(1), prose(1, 40) + " 12 %%" * 20, "buy it now " * 30, None])
     found = keyed(with_size_and_quality(rows_of(spark, texts)), "doc_id", "size quality")
