@@ -9,18 +9,18 @@ key are combined where they are read, so a hot transaction or charge sends its t
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from operator import add, sub
+from collections.abc import Iterator
+from operator import add, itemgetter, sub
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seatledger.models import payments
 from seatledger.operators.relational import aggregate, stack
 from seatledger.runtime import materialize
 from seatledger.shipping import ship_library
+from seatledger.streaming.buckets import STATE_BUCKETS, fold_by_key
 from seatledger.streaming.rematching import REFERENCE
 
 _SUMS = (*payments.ORDER_AMOUNTS, "transactions")
@@ -28,15 +28,11 @@ _NOTHING = (0,) * len(_SUMS)
 # A transaction that is the charge itself claims the charge for an order, or for none. The earliest claim decides.
 _CLAIM = ("claimed_at", "claimant", "reference", "order_key")
 _NO_CLAIM = (0, None, None, None)
+_NEWS_VALUES = itemgetter("generation", *_CLAIM, *_SUMS)
 
 _SUM_TYPES = ", ".join(f"{name} long" for name in _SUMS)
 _CLAIM_TYPES = "claimed_at long, claimant string, reference string, order_key string"
 REVISIONS = f"charge_id string, {_CLAIM_TYPES}, {_SUM_TYPES}"
-_FETCH_STATE = f"""
-    created long, fetched long, charge_id string, claims boolean, reference string, order_key string, {_SUM_TYPES}"""
-_CHARGE_STATE = f"""
-    sums array<long>, claims array<struct<{_CLAIM_TYPES}, times long>>,
-    rematches array<struct<reference string, generation long, order_key string>>"""
 
 # The generation and the order of each reference's last rematch.
 _Rematches = dict[str, tuple[int, str | None]]
@@ -65,11 +61,11 @@ class _Fetch(NamedTuple):
         return self.charge_id, *claim, *(sign * getattr(self, name) for name in _SUMS)
 
 
-def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame) -> DataFrame:
+def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """What each streamed fetch that is its transaction's newest adds to a charge, and negated, what it replaces.
 
     Older, repeated and unchanged fetches give nothing, nor do transactions without a charge, which have no order.
-    The state is one small row per transaction, without even a customer's hash.
+    The state is one small entry per transaction, without even a customer's hash.
     """
     ship_library(fetches.sparkSession)
     lookups = {key: materialize(rows, key) for key, rows in payments.order_lookups(shop_orders).items()}
@@ -84,23 +80,19 @@ def transaction_revisions(fetches: DataFrame, shop_orders: DataFrame) -> DataFra
         *(f"bigint(rint(coalesce({amount}, 0) * 100)) AS {name}" for name, amount in payments.ORDER_AMOUNTS.items()),
         "1L AS transactions",
     )
-    by_txn = typed.mapInPandas(_newest_of_each_batch, typed.schema).groupBy("txn_id")
-    revised = by_txn.applyInPandasWithState(_revise, REVISIONS, _FETCH_STATE, "append", GroupStateTimeout.NoTimeout)
-    return revised.where("charge_id IS NOT NULL")
+    newest = typed.mapInPandas(_newest_of_each_batch, typed.schema)
+    return fold_by_key(newest, "txn_id", _revise, REVISIONS, buckets).where("charge_id IS NOT NULL")
 
 
-def order_totals(revisions: DataFrame, rematches: DataFrame) -> DataFrame:
+def order_totals(revisions: DataFrame, rematches: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """The streaming sum, per order and in dollars, of the corrections that its charges send.
 
     A charge's state has its sums, however many refunds and disputes it gets, and its claims, of which the processor
     makes one. Until a claim names an order the sums wait there, and a rematch of the claim's reference moves them.
     An order whose charges all left has no ``transactions``.
     """
-    news = stack(revisions, rematches).fillna(0)
-    by_charge = news.mapInPandas(_sums_of_each_batch, f"generation long, {REVISIONS}").groupBy("charge_id")
-    corrections = by_charge.applyInPandasWithState(
-        _correct, f"order_key string, {_SUM_TYPES}", _CHARGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    news = stack(revisions, rematches).fillna(0).mapInPandas(_sums_of_each_batch, f"generation long, {REVISIONS}")
+    corrections = fold_by_key(news, "charge_id", _correct, f"order_key string, {_SUM_TYPES}", buckets)
     dollars = (f"sum({name}) / 100 AS {name}" for name in payments.ORDER_AMOUNTS)
     return aggregate(corrections, ["order_key"], *dollars, "sum(transactions) AS transactions")
 
@@ -114,37 +106,35 @@ def _sums_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     return (batch.groupby(alike, as_index=False, dropna=False, sort=False).sum() for batch in batches)
 
 
-def _revise(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = _Fetch(*state.get) if state.exists else None
-    newest = max(map(_Fetch._make, _rows(batches, _Fetch._fields)), key=lambda fetch: fetch.version)
+def _revise(txn_id: str, state: list | None, fetches: list[dict]) -> tuple[list, list[tuple]]:
+    stored = _Fetch(*state) if state else None
+    newest = max((_Fetch(**fetch) for fetch in fetches), key=lambda fetch: fetch.version)
     if stored and newest.version <= stored.version:
-        return
-    state.update(tuple(newest))
-    if stored is None or newest != stored._replace(fetched=newest.fetched):
-        revisions = [fetch.revision(*key, sign) for sign, fetch in ((-1, stored), (1, newest)) if fetch]
-        yield pd.DataFrame(revisions, columns=["charge_id", *_CLAIM, *_SUMS])
+        return state, []
+    if stored and newest == stored._replace(fetched=newest.fetched):
+        return list(newest), []
+    return list(newest), [fetch.revision(txn_id, sign) for sign, fetch in ((-1, stored), (1, newest)) if fetch]
 
 
-def _correct(_: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old_sums, listed, rematched = state.get if state.exists else (_NOTHING, [], [])
+def _correct(_: str, state: list | None, news: list[dict]) -> tuple[list, list[tuple]]:
+    old_sums, listed, rematched = state or (_NOTHING, [], [])
     claims = Counter({tuple(claim): times for *claim, times in listed})
     rematches = {reference: tuple(rematch) for reference, *rematch in rematched}
     old_order, sums = _claimed_order(claims, rematches), tuple(old_sums)
-    news = _rows(batches, ("generation", *_CLAIM, *_SUMS))
-    for generation, claimed_at, claimant, reference, order_key, *amounts, transactions in news:
+    for generation, claimed_at, claimant, reference, order_key, *amounts, transactions in map(_NEWS_VALUES, news):
         sums = tuple(map(add, sums, (*amounts, transactions)))
         if claimant is not None:
             claims[claimed_at, claimant, reference, order_key] += transactions
         elif generation > rematches.get(reference, (0, None))[0]:
             rematches[reference] = generation, order_key
     listed = [(*claim, times) for claim, times in claims.items() if times]
-    state.update((list(sums), listed, [(reference, *rematch) for reference, rematch in rematches.items()]))
+    rematched = [(reference, *rematch) for reference, rematch in rematches.items()]
 
     owed = defaultdict(lambda: _NOTHING)
     for order_key, change, amounts in ((old_order, sub, old_sums), (_claimed_order(claims, rematches), add, sums)):
         owed[order_key] = tuple(map(change, owed[order_key], amounts))
-    if corrections := [(key, *amounts) for key, amounts in owed.items() if key is not None and any(amounts)]:
-        yield pd.DataFrame(corrections, columns=["order_key", *_SUMS])
+    corrections = [(key, *amounts) for key, amounts in owed.items() if key is not None and any(amounts)]
+    return [sums, listed, rematched], corrections
 
 
 def _claimed_order(claims: Counter, rematches: _Rematches) -> str | None:
@@ -152,9 +142,3 @@ def _claimed_order(claims: Counter, rematches: _Rematches) -> str | None:
     standing = [claim for claim, times in claims.items() if times > 0]
     *_, reference, order_key = min(standing, key=lambda claim: claim[:2], default=_NO_CLAIM)
     return rematches.get(reference, (0, order_key))[1]
-
-
-def _rows(batches: Iterator[pd.DataFrame], columns: Iterable[str]) -> Iterator[tuple]:
-    """Plain Python values, with None for missing text whichever way pandas marks it."""
-    for batch in batches:
-        yield from zip(*([None if pd.isna(value) else value for value in batch[name].tolist()] for name in columns))

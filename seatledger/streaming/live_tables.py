@@ -18,6 +18,7 @@ from seatledger.staging import hits, shop
 from seatledger.staging.payments import clean_objects, transaction_fetches
 from seatledger.streaming import corrections, rematching
 from seatledger.streaming.batches import start_stream
+from seatledger.streaming.buckets import STATE_BUCKETS
 from seatledger.streaming.changes import ChangeTable
 from seatledger.streaming.newest import newest_per_key
 
@@ -52,15 +53,21 @@ def read_sessions(store: TableStore) -> DataFrame:
 
 
 def log_revisions(
-    payment_objects: DataFrame, shop_orders: DataFrame, store: TableStore, every: str | None = None
+    payment_objects: DataFrame,
+    shop_orders: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Append to the store's log of revisions how streamed payment objects change the transactions.
 
     Objects lose their personal data before anything is stored. A fetch is matched with the orders as they were
-    when this query started; ``rematch_charges`` catches up with later ones.
+    when this query started; ``rematch_charges`` catches up with later ones. The state of this query and that of
+    ``maintain_order_totals`` keep the number of ``buckets`` given at the very first start; see ``fold_by_key``.
     """
     fetches = transaction_fetches(clean_objects(payment_objects))
-    writer = corrections.transaction_revisions(fetches, shop_orders).writeStream.format("parquet")
+    revisions = corrections.transaction_revisions(fetches, shop_orders, _state_buckets(store, buckets))
+    writer = revisions.writeStream.format("parquet")
     return start_stream(writer.option("path", store.path(REVISIONS)), store, REVISIONS, every)
 
 
@@ -85,13 +92,22 @@ def maintain_order_totals(store: TableStore, every: str | None = None, files_per
     reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     revisions = reader.schema(corrections.REVISIONS).parquet(store.path(REVISIONS))
     rematches = reader.schema(rematching.REMATCHES).parquet(_rematch_folder(store))
-    return _table(store, ORDER_TOTALS).follow(corrections.order_totals(revisions, rematches), every)
+    totals = corrections.order_totals(revisions, rematches, _state_buckets(store))
+    return _table(store, ORDER_TOTALS).follow(totals, every)
 
 
 def read_order_totals(store: TableStore) -> DataFrame:
     return _table(store, ORDER_TOTALS).read().where("transactions > 0")
 
 
+def _state_buckets(store: TableStore, if_new: int = STATE_BUCKETS) -> int:
+    """The number of buckets of the first start, since with any other the keys would not find their state."""
+    note = store.qualified(f"{REVISIONS}_checkpoint/buckets")
+    if not store.folder.exists(note):
+        store.folder.create_text(note, str(if_new))
+    return int(store.folder.read_text(note))
+
+
 def _rematch_folder(store: TableStore) -> str:
     """The folder of the rematches, made if need be, since a stream cannot follow one that is missing."""
     small_table(store.spark, [], rematching.REMATCHES).write.mode("ignore").parquet(store.path(REMATCHES))

@@ -132,6 +132,21 @@ def test_a_charge_with_thousands_of_refunds_keeps_one_small_state(spark, store,
     assert "ch_hot" in str(state) and len(str(state)) < 400
 
 
+def test_many_transactions_share_the_state_buckets_of_the_first_start(spark, store, deliver):
+    def charges(fee: int, fetched: str) -> list[dict]:
+        return [charge(f'{n}"é', 5000, fee, {"order_id": str(n)}, fetched=fetched) for n in range(300)]
+
+    orders = stage_entity(frame(spark, "shop_log", []), "orders")
+    first = charges(100, "2026-07-02")
+    deliver("payment_objects", first, lambda stream: live_tables.log_revisions(stream, orders, store, buckets=4))
+    deliver("payment_objects", first + charges(250, "2026-07-03")[:100], follow_payments(store, orders))
+    totals = keyed(live_tables.read_order_totals(store), "order_key", "fees transactions")
+    assert totals == {f"woo-{n}": (2.5 if n < 100 else 1, 1) for n in range(300)}
+    for name, operator in ((live_tables.REVISIONS, 0), (live_tables.ORDER_TOTALS, 1)):
+        state = spark.read.format("statestore").option("operatorId", operator).load(store.path(f"{name}_checkpoint"))
+        assert state.count() == 4
+
+
 def test_fetches_that_change_everything_in_any_order_end_on_the_batch_result(spark, store, deliver):
     draw = random.Random(4)
 
