@@ -19,6 +19,7 @@ from seatledger.plans.warehouse import Reread, TableFailed, Warehouse, table, vi
 from seatledger.runtime import concurrently
 from seatledger.settings import DEFAULTS
 from seatledger.sources.landed import SCHEMAS
+from seatledger.staging.payments import sanitized_payloads
 from seatledger.streaming.lookback import recent_sessions
 from tests.expected import assert_same_rows, sql_result
 
@@ -143,6 +144,19 @@ def test_versions_of_a_hot_key_are_thinned_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit.*Partial", below_shuffle)
 
 
+def test_keys_that_begin_alike_are_sorted_by_their_hash_first(spark, tiny_data):
+    tables = [derive(spark, tiny_data, name) for name in ("search_statements", "payment_transactions")]
+    for rows in (*tables, sanitized_payloads(derive(spark, tiny_data, "clean_payments"))):
+        below_shuffle = plan_of(rows).partition("Exchange")[2]
+        assert re.search(r"WindowGroupLimit \[_w0#\d+L, .*Partial", below_shuffle)
+
+
+def test_hit_parameters_and_spend_cells_are_worked_out_once(spark, tiny_data):
+    hits, records = (plan_of(derive(spark, tiny_data, name)) for name in ("hits", "spend_records"))
+    assert [hits.count(f", {key}) as int") for key in ("source", "medium", "campaign", "session_engaged")] == [1] * 4
+    assert records.count("[^0-9.,()-]") == 3 and records.count("$3/$1/$2") == 1
+
+
 def test_top_rows_need_no_full_sort(skewed):
     assert "TakeOrderedAndProject" in plan_of(top_rows(skewed, "text", 5))
 
