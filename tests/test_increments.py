@@ -6,6 +6,7 @@ import json
 import shutil
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from threading import Event
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,6 +133,29 @@ def test_changes_reach_other_orders_through_charges_accounts_events_and_transfer
     shop.assert_equals_a_whole_build()
 
 
+def test_a_slow_patch_of_the_catalog_delays_neither_its_checks_nor_the_payments(shop, monkeypatch):
+    awaited = {"audit.unified_events.unique_key": Event(), "publish.payment_order_match": Event()}
+    record_step, patched = Run.record, DatedTable.patched
+
+    def announcing(run, step, *outcome, **details):
+        record_step(run, step, *outcome, **details)
+        if step in awaited:
+            awaited[step].set()
+
+    def slow_for_events(table, changes, key):
+        if table.name == "unified_events":
+            for step, ended in awaited.items():
+                assert ended.wait(120), f"{step} waited for the patch"
+        return patched(table, changes, key)
+
+    monkeypatch.setattr(Run, "record", announcing)
+    monkeypatch.setattr(DatedTable, "patched", slow_for_events)
+    event = record("events", "new", LATEST, title="Pottery", eventDate="2026-12-01", capacity=10)
+    shop.receive([event, shop_order("new", 100), shop_item("line", "new", 100, eventKey="new")])
+    assert shop.run_hourly()["unified_events"] == {"20261201"}
+    shop.assert_equals_a_whole_build()
+
+
 def test_a_run_that_stops_between_tables_is_followed_by_a_whole_build(shop, monkeypatch):
     commit = shop.store.commit
 
